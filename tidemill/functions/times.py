@@ -12,9 +12,8 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-# The accepted ISO-8601 forms: a date, a time to the second or finer, and optionally a zone.
-_DATE_AND_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
-_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
+# An ISO-8601 date, a time to the second or finer, and a zone; then maybe a spare "Z".
+_ZONED_TIME = r"\A((?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d))Z?\z"
 
 
 def as_utc(moment: datetime | None) -> datetime:
@@ -81,9 +80,7 @@ def elapsed(start: Column | str, end: Column | str, unit: timedelta) -> Column:
 def parse_instant(text: Column) -> Column:
     """Read ISO-8601 text, in UTC unless it names a zone. Anything else gives null.
 
-    A plain cast would also accept a bare year or a time of day, so the shape is checked first.
+    A plain cast would also accept a bare year or a time of day, so the shape is checked first. The
+    appended "Z" serves as the zone where the text has none.
     """
-    zoned = F.when(text.rlike(rf"{_DATE_AND_TIME}{_ZONE}\z"), text).when(
-        text.rlike(rf"{_DATE_AND_TIME}\z"), F.concat(text, F.lit("Z"))
-    )
-    return zoned.try_cast("timestamp")
+    return F.regexp_extract(F.concat(text, F.lit("Z")), _ZONED_TIME, 1).try_cast("timestamp")

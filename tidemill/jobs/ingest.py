@@ -44,9 +44,9 @@ def store_all(triaged: DataFrame, warehouse: Warehouse, batch_id: str) -> None:
             store_dead_letters(triaged, warehouse, batch_id)
 
 
-def store_audit(triaged: DataFrame, warehouse: Warehouse, batch_id: str) -> None:
+def store_audit(screened: DataFrame, warehouse: Warehouse, batch_id: str) -> None:
     """Append every gated event, with its verdict, to the audit table."""
-    warehouse.audit.append(triage.audit_rows(triaged), batch_id)
+    warehouse.audit.append(triage.audit_rows(screened), batch_id)
 
 
 def store_facts(triaged: DataFrame, warehouse: Warehouse, batch_id: str) -> None:
@@ -55,9 +55,9 @@ def store_facts(triaged: DataFrame, warehouse: Warehouse, batch_id: str) -> None
     warehouse.set_aside(triage.refused_facts(triaged), FACTS, batch_id)
 
 
-def store_dead_letters(triaged: DataFrame, warehouse: Warehouse, batch_id: str) -> None:
+def store_dead_letters(screened: DataFrame, warehouse: Warehouse, batch_id: str) -> None:
     """Keep the envelopes that got no audit row, whole and with the reason."""
-    warehouse.dead_letters.write(triage.dead_letters(triaged), batch_id)
+    warehouse.dead_letters.write(triage.dead_letters(screened), batch_id)
 
 
 def merge_backlog(
@@ -70,7 +70,7 @@ def merge_backlog(
     """Audit a redelivered backlog without storing a known message again; return the rows added."""
     audit = warehouse.audit
     audit.prepare()
-    offered = triage.audit_rows(triage.triage(messages, as_of, checks))
+    offered = triage.audit_rows(triage.screen(messages, as_of, checks))
     with cached(offered):
         unseen = unseen_messages(offered, audit.read(without_batch=batch_id))
         audit.append(unseen, batch_id, rebalance=True)

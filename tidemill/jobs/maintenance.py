@@ -21,9 +21,9 @@ TARGET_FILE_BYTES = 256 * 2**20
 def load_rows(rows: DataFrame, warehouse: Warehouse, table: Table, batch_id: str) -> None:
     """Append rows from elsewhere, converted to the declared types. Misfits go to quarantine."""
     spec = table.spec
-    table.append(accepted(conform(rows, spec), spec), batch_id, rebalance=True)
+    table.append(accepted(conform(rows, spec.schema), spec), batch_id, rebalance=True)
     message_id = F.col("message_id") if "message_id" in rows.columns else F.lit(None)
-    evidence = conform(rows.withColumn("offered", F.struct("*")), spec).withColumns(
+    evidence = conform(rows.withColumn("offered", F.struct("*")), spec.schema).withColumns(
         {"raw_json": F.to_json("offered"), "message_id": message_id.cast("string")}
     )
     warehouse.set_aside(refused(evidence, spec), spec, batch_id)

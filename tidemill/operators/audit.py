@@ -37,7 +37,7 @@ def error_breakdown(audit: DataFrame) -> DataFrame:
     texts = audit.groupBy(*group, "errors").agg(F.count("*").alias("rows"), *_seen("ingested_at"))
     errors = F.array_distinct(variants.as_string_list(F.col("listed")))
     failures = (
-        compute_once(texts, listed=variants.parse_whole(F.col("errors")))
+        compute_once(texts, "listed", variants.parse_whole(F.col("errors")))
         .withColumn("error", F.explode(errors))
         .groupBy(*group, "error")
         .agg(

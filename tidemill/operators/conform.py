@@ -1,11 +1,14 @@
 """Hold rows to a table's declared types and required columns."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemill.functions import variants
 from tidemill.functions.times import parse_instant
+from tidemill.operators.selection import compute_once
 from tidemill.schemas import BIGINT, DOUBLE, QUARANTINED_ROW, STRING, TIMESTAMP, TableSpec
 
 _FROM_JSON = {
@@ -16,31 +19,33 @@ _FROM_JSON = {
 }
 
 
-def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Convert the declared columns to their types and add ``bad_columns``.
+def conform(rows: DataFrame, fields: Iterable[T.StructField]) -> DataFrame:
+    """Convert the columns that ``fields`` declare, and list the offending ones in ``bad_columns``.
 
-    ``bad_columns`` names, in table order and joined by commas, each column whose value does not
-    convert or that is required but null; it is empty for a row that fits. Variant columns must
-    have the matching JSON type. Missing columns count as null, and undeclared ones pass through.
+    A column offends if its value does not convert, or if it is required but null. The names are
+    joined by commas, after any from an earlier call, so a row that fits has none. Variant columns
+    must have the matching JSON type. Missing columns count as null, and others pass through.
     """
     offered_types = {field.name: field.dataType for field in rows.schema}
-    converted, was_given, faults = {}, {}, []
-    for field in spec.schema:
+    converted, was_given = {}, {}
+    faults = [F.nullif("bad_columns", F.lit(""))] if "bad_columns" in offered_types else []
+    for field in fields:
         name, offered_type = field.name, offered_types.get(field.name)
+        value = F.col(name)
         if offered_type is None:
             converted[name] = F.lit(None).cast(field.dataType)
         elif offered_type != field.dataType:
-            converted[name] = _convert(F.col(name), offered_type, field.dataType)
+            converted[name] = _convert(value, offered_type, field.dataType)
 
         if not field.nullable:
-            faults.append(F.when(F.isnull(name), name))
+            faults.append(F.when(value.isNull(), name))
         elif offered_type not in (None, field.dataType):
             is_json = isinstance(offered_type, T.VariantType)
             flag = f"_had_{name}"
-            was_given[flag] = variants.is_given(F.col(name)) if is_json else F.isnotnull(name)
-            faults.append(F.when(F.col(flag) & F.isnull(name), name))
-    checked = rows.withColumns(converted | was_given)
-    return checked.withColumn("bad_columns", F.concat_ws(",", *faults)).drop(*was_given)
+            was_given[flag] = variants.is_given(value) if is_json else value.isNotNull()
+            faults.append(F.when(F.col(flag) & value.isNull(), name))
+    typed = rows.withColumns(converted | was_given)
+    return compute_once(typed, "bad_columns", F.concat_ws(",", *faults)).drop(*was_given)
 
 
 def accepted(checked: DataFrame, spec: TableSpec) -> DataFrame:

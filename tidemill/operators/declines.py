@@ -1,25 +1,46 @@
-"""A model of which payments get declined."""
-
+"""A scorecard for the risk that a payment gets declined.
+
+Each input adds its weight of evidence to the overall log odds of a decline: how far the odds
+among payments with that value lie from the overall ones. Training is a single aggregation, and
+scoring needs no join. Values are hashed into a fixed number of slots, so the model's size does
+not depend on the number of merchants.
+"""
+
+import json
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidemill.functions.times import instant, utc_hour
 from tidemill.operators.payments import is_approved, is_declined
 from tidemill.operators.selection import of_type, since
 from tidemill.schemas import PAYMENT
-from tidemill.scratch import materialize
 
-_CONTEXT = ["magnitude", "amount_class", "currency", "payment_method", "region", "day_part"]
-_INPUTS = [*_CONTEXT, "merchant"]
+SLOTS = 2**14
 
 # No payment is scored as certain to pass or to fail.
-_MIN_PROBABILITY = 1e-6
+_MAX_LOG_ODDS = 12.0
+
+
+@dataclass(frozen=True)
+class Scorecard:
+    """The overall log odds, and for each input the evidence of each slot seen in training."""
+
+    log_odds: float
+    evidence: Mapping[str, Mapping[int, float]]
+
+    def probability(self) -> Column:
+        """A payment's risk. Its own status plays no part, and an unseen value adds nothing."""
+        total = F.lit(self.log_odds)
+        for name, slot in _input_slots().items():
+            weights = [self.evidence[name].get(number, 0) for number in range(SLOTS)]
+            total += F.from_json(F.lit(json.dumps(weights)), "array<double>")[slot]
+        bounded = F.greatest(F.lit(-_MAX_LOG_ODDS), F.least(F.lit(_MAX_LOG_ODDS), total))
+        return 1 / (1 + F.exp(-bounded))
 
 
 def settled_payments(facts: DataFrame) -> DataFrame:
@@ -28,67 +49,57 @@ def settled_payments(facts: DataFrame) -> DataFrame:
     return settled.withColumn("declined", is_declined())
 
 
-def train_decline_model(
-    payments: DataFrame, merchant_slots: int = 2**14, shrinkage: float = 4.0
-) -> PipelineModel:
-    """Fit a logistic regression to :func:`settled_payments`.
-
-    Payments with equal inputs are counted first and train as one weighted row. Categories are
-    hashed, so no vocabulary is built and unseen values need no care; merchants, being many, get
-    slots of their own. ``shrinkage`` pulls the effects of rarely seen values toward none.
-    """
-    cells = (
-        _with_inputs(payments)
-        .groupBy(*_INPUTS, F.col("declined").cast("double").alias("label"))
-        .agg(F.count("*").cast("double").alias("weight"))
+def train_scorecard(payments: DataFrame) -> Scorecard:
+    """Learn from :func:`settled_payments`."""
+    slots = _input_slots()
+    counts = (
+        payments.select("declined", F.posexplode(F.array(*slots.values())).alias("input", "slot"))
+        .groupBy("input", "slot")
+        .agg(F.count("*").alias("payments"), F.count_if("declined").alias("declines"))
+        .collect()
     )
-    # Half a payment of each outcome keeps the fit defined on an empty or one-sided history.
-    prior = payments.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").cast("double").alias("label"),
-        F.lit(0.5).alias("weight"),
-        F.lit(0.0).alias("magnitude"),
-    )
-    training = materialize(cells.unionByName(prior, allowMissingColumns=True))
-    total_weight = training.agg(F.sum("weight")).first()[0]
-    stages = [
-        FeatureHasher(inputCols=_CONTEXT, outputCol="context", numFeatures=2**11),
-        FeatureHasher(inputCols=["merchant"], outputCol="payee", numFeatures=merchant_slots),
-        VectorAssembler(inputCols=["context", "payee"], outputCol="features"),
-        LogisticRegression(
-            weightCol="weight",
-            regParam=shrinkage / total_weight,
-            standardization=False,
-            maxIter=50,
-            tol=1e-4,
-        ),
-    ]
-    return Pipeline(stages=stages).fit(training)
-
-
-def score_payments(model: PipelineModel, payments: DataFrame) -> DataFrame:
-    """Add each payment's ``decline_probability``. Its own status plays no part."""
-    probability = vector_to_array(F.col("probability"))[1]
-    bounded = F.greatest(F.lit(_MIN_PROBABILITY), F.least(F.lit(1 - _MIN_PROBABILITY), probability))
-    scored = model.transform(_with_inputs(payments))
-    return scored.select(*payments.columns, bounded.alias("decline_probability"))
+    cells = [[row for row in counts if row.input == number] for number in range(len(slots))]
+    # Half a payment of each outcome keeps the odds finite on an empty or one-sided history.
+    rate = (sum(c.declines for c in cells[0]) + 0.5) / (sum(c.payments for c in cells[0]) + 1)
+    return Scorecard(_log_odds(rate), {n: _evidence(c, rate) for n, c in zip(slots, cells)})
 
 
 def decline_risk(facts: DataFrame, cut: datetime) -> DataFrame:
     """Train on the settled payments before ``cut``, and score those from then on."""
     payments = settled_payments(facts)
-    model = train_decline_model(payments.where(F.col("event_time") < instant(cut)))
-    return score_payments(model, since(payments, "event_time", cut)).select(
-        "transaction_id", "event_time", "declined", "decline_probability"
-    )
+    scorecard = train_scorecard(payments.where(F.col("event_time") < instant(cut)))
+    risk = scorecard.probability().alias("decline_probability")
+    return since(payments, "event_time", cut).select("transaction_id", "event_time", "declined", risk)
 
 
-def _with_inputs(payments: DataFrame) -> DataFrame:
-    """The amount enters on a log scale, as a trend and as classes that can depart from it."""
-    digits = F.log10(1 + F.abs("amount_usd"))
-    return payments.withColumns(
-        {
-            "magnitude": F.coalesce(F.round(digits, 1) - 1.5, F.lit(0.0)),
-            "amount_class": F.floor(2 * digits).cast("string"),
-            "day_part": F.floor(utc_hour("event_time") / 6).cast("string"),
-        }
-    )
+def _input_slots() -> dict[str, Column]:
+    inputs = {
+        "amount": F.floor(2 * F.log10(1 + F.abs("amount_usd"))),
+        "currency": F.col("currency"),
+        "merchant": F.col("merchant"),
+        "payment_method": F.col("payment_method"),
+        "region": F.col("region"),
+        "time_of_day": F.floor(utc_hour("event_time") / 6),
+    }
+    return {name: F.pmod(F.hash(value), F.lit(SLOTS)) for name, value in inputs.items()}
+
+
+def _evidence(cells: Sequence[Row], rate: float) -> dict[int, float]:
+    """Each slot's log odds ratio, after shrinking its rate toward the overall ``rate``.
+
+    The shrinkage is empirical Bayes: the less an input's values differ beyond what chance
+    explains, the more payments a value needs to be believed. A useless input so drops out.
+    """
+    noise = rate * (1 - rate)
+    excess = sum((c.declines - rate * c.payments) ** 2 / c.payments - noise for c in cells)
+    if excess <= 0:
+        return {}
+    prior = max(1.0, noise * sum(c.payments for c in cells) / excess)
+    return {
+        c.slot: _log_odds((c.declines + prior * rate) / (c.payments + prior)) - _log_odds(rate)
+        for c in cells
+    }
+
+
+def _log_odds(probability: float) -> float:
+    return math.log(probability / (1 - probability))

@@ -20,7 +20,7 @@ DROP_REASONS = (UNDECODABLE, UNKNOWN_TYPE, MISSING_TIMESTAMP)
 
 def parse_events(rows: DataFrame) -> DataFrame:
     """Add ``event``, the variant of ``raw_json``; null unless that is a JSON object."""
-    return compute_once(rows, event=variants.parse_object(F.col("raw_json")))
+    return compute_once(rows, "event", variants.parse_object(F.col("raw_json")))
 
 
 def open_envelopes(messages: DataFrame) -> DataFrame:
@@ -63,15 +63,16 @@ def decode(messages: DataFrame, as_of: datetime | None) -> DataFrame:
     return enrich(open_envelopes(messages).where(F.isnotnull("event")), as_of)
 
 
-def drop_reason() -> Column:
-    """Why an opened envelope is not worth auditing; null if it is."""
-    return (
+def with_drop_reason(opened: DataFrame) -> DataFrame:
+    """Add the ``reason`` why an opened envelope is not worth auditing; null if it is."""
+    reason = (
         F.when(F.isnull("event"), UNDECODABLE)
         .when(~F.coalesce("event_type", F.lit("")).isin(*EVENT_TYPES), UNKNOWN_TYPE)
         .when(variants.is_empty(variants.field("event", "timestamp")), MISSING_TIMESTAMP)
     )
+    return compute_once(opened, "reason", reason)
 
 
 def gate(events: DataFrame) -> DataFrame:
     """The events of a known family that carry a timestamp, readable or not."""
-    return events.where(F.isnull(drop_reason()))
+    return with_drop_reason(events).where(F.isnull("reason")).drop("reason")

@@ -5,6 +5,8 @@ exactly those that validation keeps out of the fact table.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,19 +14,32 @@ from pyspark.sql import functions as F
 from tidemill.functions import variants
 from tidemill.functions.times import parse_instant
 from tidemill.operators.conform import accepted, conform
-from tidemill.operators.selection import of_type
+from tidemill.operators.selection import compute_once, of_type
 from tidemill.rules import SEVERITY_CUTS, STANDARD_RULES, Band, DetectionRules
 from tidemill.schemas import ANOMALIES, LOG, PAYMENT, SENSOR
 
-# A detector turns the rules into findings: columns made by `finding`, null where nothing is wrong.
-Detector = Callable[[DetectionRules], list[Column]]
-
 # The top-level key that names what an anomaly of each family is about.
 _ENTITY_KEYS = {SENSOR: "device_id", LOG: "service", PAYMENT: "transaction_id"}
 
+_EVIDENCE = ("message_id", "raw_json")
+
+
+@dataclass(frozen=True)
+class Probe:
+    """One rule: the ``value`` that it reads from the variant ``event`` of its ``family``.
+
+    ``judge`` turns that value into a :func:`finding`, and may also use the ``entity_id``.
+    """
+
+    family: str
+    value: Column
+    judge: Callable[[Column], Column]
+
+
+Detector = Callable[[DetectionRules], list[Probe]]
+
 
 def finding(
-    family: str,
     fires: Column,
     anomaly_type: str,
     severity: Column | str,
@@ -32,10 +47,7 @@ def finding(
     raw_value: Column | None = None,
     threshold: Column | float | None = None,
 ) -> Column:
-    """What one rule reports for those events of ``family`` on which it ``fires``.
-
-    The expressions may use the variant ``event`` and its ``entity_id``.
-    """
+    """What a rule reports where it ``fires``; null elsewhere."""
     details = F.struct(
         F.lit(anomaly_type).alias("anomaly_type"),
         F.lit(severity).alias("severity"),
@@ -43,7 +55,7 @@ def finding(
         F.lit(raw_value).cast("double").alias("raw_value"),
         F.lit(threshold).cast("double").alias("threshold"),
     )
-    return F.when((F.col("event_type") == family) & fires, details)
+    return F.when(fires, details)
 
 
 def breach_severity(value: Column, band: Band) -> Column:
@@ -54,25 +66,31 @@ def breach_severity(value: Column, band: Band) -> Column:
     return F.coalesce(*grades, F.lit("LOW"))
 
 
-def out_of_band(rules: DetectionRules) -> list[Column]:
-    """A finding for each sensor measure outside its band."""
-    return [_band_breach(band) for band in rules.bands]
+def out_of_band(rules: DetectionRules) -> list[Probe]:
+    """Flag each sensor measure outside its band."""
+    return [
+        Probe(SENSOR, variants.as_number(_payload(band.measure)), partial(_band_breach, band))
+        for band in rules.bands
+    ]
 
 
-def error_logs(rules: DetectionRules) -> list[Column]:
-    """A HIGH finding for a log at an alarming level, quoting 120 characters of its message."""
-    level = variants.as_string(_payload("level"))
+def error_logs(rules: DetectionRules) -> list[Probe]:
+    """Flag a log at an alarming level as HIGH. The description quotes 120 characters of it."""
     quote = F.substring(F.coalesce(variants.as_string(_payload("message")), F.lit("")), 1, 120)
-    description = F.concat(level, F.lit(" in "), "entity_id", F.lit(": "), quote)
-    return [finding(LOG, level.isin(list(rules.log_levels)), "error_log", "HIGH", description)]
 
+    def judge(level: Column) -> Column:
+        description = F.concat(level, F.lit(" in "), "entity_id", F.lit(": "), quote)
+        return finding(level.isin(list(rules.log_levels)), "error_log", "HIGH", description)
 
-def high_value_payments(rules: DetectionRules) -> list[Column]:
-    """A finding for a payment above the limit, whatever its status or currency."""
-    amount, limit = _amount(), float(rules.amount_limit)
-    return [
-        finding(
-            PAYMENT,
+    return [Probe(LOG, variants.as_string(_payload("level")), judge)]
+
+
+def high_value_payments(rules: DetectionRules) -> list[Probe]:
+    """Flag a payment above the limit, whatever its status or currency."""
+    limit = float(rules.amount_limit)
+
+    def judge(amount: Column) -> Column:
+        return finding(
             amount > limit,
             "high_value_transaction",
             F.when(amount > rules.critical_amount, "CRITICAL").otherwise("HIGH"),
@@ -80,22 +98,23 @@ def high_value_payments(rules: DetectionRules) -> list[Column]:
             raw_value=amount,
             threshold=limit,
         )
-    ]
 
+    return [Probe(PAYMENT, _amount(), judge)]
 
-def flagged_merchants(rules: DetectionRules) -> list[Column]:
-    """A MEDIUM finding for a payment to a flagged merchant, whatever its amount."""
-    merchant = variants.as_string(_payload("merchant"))
-    return [
-        finding(
-            PAYMENT,
+
+def flagged_merchants(rules: DetectionRules) -> list[Probe]:
+    """Flag a payment to a flagged merchant as MEDIUM, whatever its amount."""
+
+    def judge(merchant: Column) -> Column:
+        return finding(
             merchant.isin(list(rules.flagged_merchants)),
             "suspicious_merchant",
             "MEDIUM",
             F.concat(F.lit("Transaction with flagged merchant: "), merchant),
             raw_value=_amount(),
         )
-    ]
+
+    return [Probe(PAYMENT, variants.as_string(_payload("merchant")), judge)]
 
 
 ALL_DETECTORS = (out_of_band, error_logs, high_value_payments, flagged_merchants)
@@ -111,31 +130,29 @@ def find_breaches(
     All rules run in one scan, without a shuffle. An absent entity is ``unknown`` and an absent
     timestamp is the arrival time; null or unreadable ones are reported in ``bad_columns``.
     """
+    family = F.col("event_type")
     identity = F.coalesce(
-        *(
-            F.when(F.col("event_type") == family, variants.field("event", key))
-            for family, key in _ENTITY_KEYS.items()
-        )
+        *(F.when(family == name, variants.field("event", key)) for name, key in _ENTITY_KEYS.items())
+    )
+    listed = [probe for detector in detectors for probe in detector(rules)]
+    probes = {f"_probed_{number}": probe for number, probe in enumerate(listed)}
+    findings = F.array(*(probe.judge(F.col(name)) for name, probe in probes.items()))
+    found = (
+        compute_once(events, "entity_id", variants.string_or(identity, if_absent="unknown"))
+        .withColumns({name: F.when(family == p.family, p.value) for name, p in probes.items()})
+        .withColumn("finding", F.explode(findings))
+        .where(F.isnotnull("finding"))
     )
-    findings = [column for detector in detectors for column in detector(rules)]
+
     stamp = variants.field("event", "timestamp")
+    timestamp = F.when(stamp.isNotNull(), parse_instant(variants.as_string(stamp)))
+    region = variants.string_or(variants.field("event", "region"), if_absent="")
     breaches = (
-        events.withColumn("entity_id", variants.string_or(identity, if_absent="unknown"))
-        .withColumn("finding", F.explode(F.array(*findings)))
-        .where(F.isnotnull("finding"))
-        .select(
-            "event_type",
-            "entity_id",
-            F.when(F.isnull(stamp), F.col("ingested_at"))
-            .otherwise(parse_instant(variants.as_string(stamp)))
-            .alias("timestamp"),
-            "finding.*",
-            variants.string_or(variants.field("event", "region"), if_absent="").alias("region"),
-            "message_id",
-            "raw_json",
-        )
+        compute_once(found, "timestamp", timestamp.otherwise(F.col("ingested_at")))
+        .withColumn("region", region)
+        .select("event_type", "entity_id", "timestamp", "finding.*", "region", *_EVIDENCE)
     )
-    return conform(breaches, ANOMALIES)
+    return conform(breaches, ANOMALIES.schema)
 
 
 def detect(
@@ -181,9 +198,8 @@ def _amount() -> Column:
     return F.when(F.isnull(amount), 0.0).otherwise(variants.as_number(amount))
 
 
-def _band_breach(band: Band) -> Column:
+def _band_breach(band: Band, value: Column) -> Column:
     reading = _payload(band.measure)
-    value = variants.as_number(reading)
     as_sent = F.when(variants.is_integer_literal(reading), reading.try_cast("string"))
     description = F.concat(
         F.lit(f"{band.measure}="),
@@ -192,7 +208,6 @@ def _band_breach(band: Band) -> Column:
         "entity_id",
     )
     return finding(
-        SENSOR,
         ~band.holds(value),
         f"threshold:{band.measure}",
         breach_severity(value, band),

@@ -1,5 +1,7 @@
 """Shape events into audit rows and wide fact rows."""
 
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,13 +32,15 @@ _FACT_FIELDS = {
     "status": ([PAYMENT], "payload.status"),
 }
 
+# Few enough for the generated code of each step to stay within what the JVM compiles.
+_COLUMNS_PER_STEP = 6
+
 
 def event_id() -> Column:
     """What an event is about: its payment, else its device, else its service. It is not unique."""
 
     def unless_empty(key: str) -> Column:
-        text = variants.as_string(variants.field("event", key))
-        return F.when(text != "", text)
+        return F.nullif(variants.as_string(variants.field("event", key)), F.lit(""))
 
     service = variants.string_or(variants.field("event", "service"), if_absent="")
     return F.coalesce(unless_empty("transaction_id"), unless_empty("device_id"), service)
@@ -48,17 +52,21 @@ def flatten(events: DataFrame) -> DataFrame:
     Other families' columns are null. The region is the top-level one if that key exists, even
     as null; otherwise the payload's; otherwise empty.
     """
-    fields = {
-        name: F.when(F.col("event_type").isin(families), variants.field("event", *path.split(".")))
-        for name, (families, path) in _FACT_FIELDS.items()
+    values = {
+        "event_time": variants.field("event", "timestamp"),
+        "region": F.coalesce(
+            variants.field("event", "region"),
+            variants.field("event", "payload", "region"),
+            F.lit("").cast("variant"),
+        ),
     }
-    fields["event_time"] = variants.field("event", "timestamp")
-    fields["region"] = F.coalesce(
-        variants.field("event", "region"),
-        variants.field("event", "payload", "region"),
-        F.lit("").cast("variant"),
-    )
-    return conform(events.withColumns(fields), FACTS)
+    event, family = F.col("event"), F.col("event_type")
+    for name, (families, path) in _FACT_FIELDS.items():
+        values[name] = F.when(family.isin(families), variants.field(event, *path.split(".")))
+    for fields in batched(FACTS.schema, _COLUMNS_PER_STEP):
+        extracted = {field.name: values[field.name] for field in fields if field.name in values}
+        events = conform(events.withColumns(extracted), fields)
+    return events
 
 
 def flatten_audit(audit: DataFrame) -> DataFrame:

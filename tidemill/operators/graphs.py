@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tidemill.scratch import materialize
 
+_STEPS_PER_PLAN = 5
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` of the undirected ``source``-``target`` edges to its ``component``.
@@ -30,31 +32,37 @@ def page_rank(
 ) -> DataFrame:
     """The ``score`` of each ``node`` after exactly ``iterations`` steps of weighted PageRank.
 
-    ``edges`` has ``source``, ``target`` and a positive ``weight``. A node without outgoing edges
-    shares its score among all. Scores start equal and always add up to 1.
+    ``edges`` has ``source``, ``target`` and a positive ``weight``. Scores start equal. In each
+    step, what travels along no edge, by damping or for lack of one, is spread evenly again.
+
+    That remainder is a global sum, which would cost a job per step. But every even spread goes on
+    exactly as the first one did. So only the first is followed, keeping where
+    its mass is after each number of steps, and the scores are a weighted sum of those.
     """
-    nodes = materialize(nodes.select("node", F.lit(0.0).alias("inflow")))
-    size = nodes.count()
+    nodes = materialize(nodes.select("node"))
+    size = max(1, nodes.count())
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = materialize(
-        edges.join(totals, "source").select(
-            F.col("source").alias("node"),
-            "target",
-            (damping * F.col("weight") / F.col("total")).alias("share"),
-        )
+    onward = edges.join(totals, "source").select(
+        "source", "target", damping * F.col("weight") / F.col("total"), F.lit(1)
     )
-    scores = nodes.select("node", F.try_divide(F.lit(1), F.lit(size)).alias("score"))
-    for _ in range(iterations if size else 0):
-        flows = scores.join(shares, "node").select(
-            F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("inflow")
-        )
-        inflows = materialize(
-            flows.unionByName(nodes).groupBy("node").agg(F.sum("inflow").alias("inflow"))
-        )
-        # What did not travel along an edge, by damping or for lack of one, is spread evenly.
-        remainder = 1 - inflows.agg(F.sum("inflow")).first()[0]
-        scores = inflows.select("node", (F.col("inflow") + remainder / size).alias("score"))
-    return scores
+    staying = nodes.select("node", "node", F.lit(1.0), F.lit(0))
+    moves = materialize(onward.union(staying).toDF("node", "target", "share", "advance"))
+
+    arrival = F.expr("target AS node"), F.expr("steps + advance AS steps"), F.expr("advance AS live")
+    walks = nodes.withColumns({"steps": F.lit(0), "live": F.lit(1), "mass": F.lit(1 / size)})
+    for step in range(1, iterations + 1):
+        moved = walks.join(moves, "node").where("advance <= live")
+        walks = moved.groupBy(*arrival).agg(F.expr("sum(mass * share) AS mass"))
+        if step % _STEPS_PER_PLAN == 0 or step == iterations:
+            walks = materialize(walks)
+
+    left_after = dict(walks.groupBy("steps").sum("mass").collect())
+    spreads: list[float] = []
+    for _ in range(iterations + 1):
+        under_way = sum(part * left_after.get(age, 0) for age, part in enumerate(spreads, 1))
+        spreads.insert(0, 1 - under_way)
+    score = F.sum(F.col("mass") * F.lit(list(map(float, spreads)))[F.col("steps")])
+    return walks.groupBy("node").agg(score.alias("score"))
 
 
 def _least_neighbors(links: DataFrame, name: str) -> DataFrame:

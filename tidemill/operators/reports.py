@@ -45,7 +45,7 @@ def ingestion_lag(audit: DataFrame, as_of: datetime, lookback: timedelta = HOUR)
     lag = elapsed(parse_instant(variants.as_string(stamp)), "ingested_at", SECOND)
     valid = within_last(audit, "ingested_at", as_of, lookback).where("is_valid")
     return (
-        compute_once(valid, lag=lag)
+        compute_once(valid, "lag", lag)
         .groupBy("event_type")
         .agg(exact_mean("lag").alias("avg_lag_seconds"), F.max("lag").alias("max_lag_seconds"))
     )

@@ -38,11 +38,17 @@ def within_last(rows: DataFrame, time: str, as_of: datetime, lookback: timedelta
     return since(rows, time, as_utc(as_of) - lookback, inclusive=False)
 
 
-def compute_once(rows: DataFrame, **values: Column) -> DataFrame:
-    """Add costly columns so that each is evaluated once per row.
+def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add or replace a costly column, as the output of a generator that yields a single row.
 
-    After ``withColumn``, the optimizer copies an expression into every later filter on it. A
-    generator's output cannot be copied, so the columns come from one that yields a single row.
+    That has two advantages over a projection. The optimizer cannot copy the expression into later
+    filters on the column. And the generated code starts a new method here: a long chain of JSON
+    expressions in one method exceeds what the JVM compiles, and runs several times slower.
     """
-    record = F.struct(*(value.alias(name) for name, value in values.items()))
-    return rows.select("*", F.inline(F.array(record)))
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a batch of too few splits over all cores, ahead of costly work on each row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows

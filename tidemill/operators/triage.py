@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.operators.conform import accepted, refused
-from tidemill.operators.decode import DROP_REASONS, drop_reason, enrich, open_envelopes
+from tidemill.operators.decode import DROP_REASONS, enrich, open_envelopes, with_drop_reason
 from tidemill.operators.flatten import event_id, flatten
+from tidemill.operators.selection import compute_once
 from tidemill.operators.validate import validate
 from tidemill.rules import STANDARD_CHECKS, Checks
 from tidemill.schemas import AUDIT, ENVELOPE, FACTS
@@ -18,33 +19,36 @@ STORED = "stored_facts"
 OUTCOMES = (*DROP_REASONS, INVALID, SCHEMA_REJECTED, STORED)
 
 
-def triage(
+def screen(
     messages: DataFrame, as_of: datetime | None, checks: Checks = STANDARD_CHECKS
 ) -> DataFrame:
-    """Decode, gate, enrich, validate and flatten, without a shuffle and without losing a row.
+    """Decode, gate, validate and enrich, without a shuffle and without losing a row.
 
-    Each message gets the audit and the fact columns, and an ``outcome`` from :data:`OUTCOMES`.
-    A dropped one also has a ``reason`` and keeps its untouched ``envelope``.
+    Each message gets the audit columns. A dropped one has a ``reason`` and keeps its untouched
+    ``envelope``. That is all that :func:`audit_rows` and :func:`dead_letters` need.
     """
-    is_dropped = F.isnotnull("reason")
-    gated = (
-        open_envelopes(messages)
-        .withColumn("reason", drop_reason())
-        .withColumn("envelope", F.when(is_dropped, F.struct(*ENVELOPE.fieldNames())))
-    )
-    judged = validate(enrich(gated, as_of), checks).withColumn("event_id", event_id())
-    outcome = (
-        F.when(is_dropped, F.col("reason"))
-        .when(~F.col("is_valid"), INVALID)
+    envelope = F.when(F.isnotnull("reason"), F.struct(*ENVELOPE.fieldNames()))
+    gated = with_drop_reason(open_envelopes(messages)).withColumn("envelope", envelope)
+    judged = validate(enrich(gated, as_of).drop("data", "attributes"), checks)
+    return compute_once(judged, "event_id", event_id())
+
+
+def triage(
+    messages: DataFrame, as_of: datetime | None, checks: Checks = STANDARD_CHECKS
+) -> DataFrame:
+    """:func:`screen` the messages, and add the fact columns and one of the :data:`OUTCOMES`."""
+    unless_dropped = (
+        F.when(~F.col("is_valid"), INVALID)
         .when(F.col("bad_columns") != "", SCHEMA_REJECTED)
         .otherwise(STORED)
     )
-    return flatten(judged).withColumn("outcome", outcome).drop("data", "attributes", "event")
+    flattened = flatten(screen(messages, as_of, checks)).drop("event")
+    return flattened.withColumn("outcome", F.coalesce("reason", unless_dropped))
 
 
-def audit_rows(triaged: DataFrame) -> DataFrame:
+def audit_rows(screened: DataFrame) -> DataFrame:
     """One row for each event that passed the gate, valid or not."""
-    return triaged.where(F.isnull("reason")).select(*AUDIT.columns)
+    return screened.where(F.isnull("reason")).select(*AUDIT.columns)
 
 
 def valid_events(triaged: DataFrame) -> DataFrame:
@@ -62,9 +66,9 @@ def refused_facts(triaged: DataFrame) -> DataFrame:
     return refused(valid_events(triaged), FACTS)
 
 
-def dead_letters(triaged: DataFrame) -> DataFrame:
+def dead_letters(screened: DataFrame) -> DataFrame:
     """The envelopes that got no audit row, whole, with their producer and the reason."""
-    return triaged.where(F.isnotnull("reason")).select("envelope.*", "source", "reason")
+    return screened.where(F.isnotnull("reason")).select("envelope.*", "source", "reason")
 
 
 def reconcile(triaged: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemill.functions import variants
 from tidemill.operators.decode import parse_events
+from tidemill.operators.selection import compute_once
 from tidemill.rules import STANDARD_CHECKS, Checks
 
 UNREADABLE_EVENT = "unreadable event"
@@ -26,7 +27,7 @@ def validate(events: DataFrame, checks: Checks = STANDARD_CHECKS) -> DataFrame:
             failures.append(F.when(fails, json.dumps(check.error)))
     listed = F.concat(F.lit("["), F.concat_ws(", ", *failures), F.lit("]"))
     errors = F.when(F.isnull("event"), json.dumps([UNREADABLE_EVENT])).otherwise(listed)
-    return events.withColumn("errors", errors).withColumn("is_valid", F.col("errors") == "[]")
+    return compute_once(events, "errors", errors).withColumn("is_valid", F.col("errors") == "[]")
 
 
 def revalidate(audit: DataFrame, checks: Checks = STANDARD_CHECKS) -> DataFrame:

@@ -9,7 +9,7 @@ from tidemill.jobs import ingest as jobs
 from tidemill.operators import decode, triage
 from tidemill.operators.conform import refused
 from tidemill.operators.detect import find_breaches
-from tidemill.operators.selection import of_type
+from tidemill.operators.selection import of_type, spread
 from tidemill.operators.validate import validate
 from tidemill.plans import inputs
 from tidemill.plans.inputs import PRESENT
@@ -76,7 +76,7 @@ def route_by_validity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_raw_events(spark: SparkSession, data_dir: str, as_of: datetime = PRESENT) -> DataFrame:
     """The audit rows that the feed would add. Nothing is stored."""
-    return triage.audit_rows(_triaged(spark, data_dir, as_of))
+    return triage.audit_rows(_screened(spark, data_dir, as_of))
 
 
 def flatten_processed_events(
@@ -99,8 +99,8 @@ def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_audit_table(spark: SparkSession, data_dir: str, as_of: datetime = PRESENT) -> DataFrame:
     """Store every gated event of the feed with its verdict; return the audit table."""
-    triaged, warehouse = _triaged(spark, data_dir, as_of), inputs.new_warehouse(spark)
-    jobs.store_audit(triaged, warehouse, batch_id_of(triaged))
+    screened, warehouse = _screened(spark, data_dir, as_of), inputs.new_warehouse(spark)
+    jobs.store_audit(screened, warehouse, batch_id_of(screened))
     return warehouse.audit.read()
 
 
@@ -115,8 +115,8 @@ def ingest_fact_table(spark: SparkSession, data_dir: str, as_of: datetime = PRES
 
 def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the messages that get no audit row, each with its reason, and return them."""
-    triaged, warehouse = _triaged(spark, data_dir), inputs.new_warehouse(spark)
-    jobs.store_dead_letters(triaged, warehouse, batch_id_of(triaged))
+    screened, warehouse = _screened(spark, data_dir), inputs.new_warehouse(spark)
+    jobs.store_dead_letters(screened, warehouse, batch_id_of(screened))
     return warehouse.dead_letters.read().drop("attributes")
 
 
@@ -140,7 +140,7 @@ def merge_new_messages(spark: SparkSession, data_dir: str, as_of: datetime = PRE
 def replay_audit_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the fact table from the JSON kept in the audit log, and return it."""
     audit, warehouse = inputs.audit(spark, data_dir), inputs.new_warehouse(spark)
-    jobs.rebuild_facts(audit, warehouse, batch_id_of(audit))
+    jobs.rebuild_facts(spread(audit), warehouse, batch_id_of(audit))
     return warehouse.facts.read()
 
 
@@ -148,6 +148,10 @@ def _gated(spark: SparkSession, data_dir: str, as_of: datetime = PRESENT) -> Dat
     return decode.gate(decode.decode(inputs.messages(spark, data_dir), as_of))
 
 
+def _screened(spark: SparkSession, data_dir: str, as_of: datetime = PRESENT) -> DataFrame:
+    return triage.screen(inputs.messages(spark, data_dir), as_of)
+
+
 def _triaged(spark: SparkSession, data_dir: str, as_of: datetime = PRESENT) -> DataFrame:
     return triage.triage(inputs.messages(spark, data_dir), as_of)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tidemill import schemas
+from tidemill.operators.selection import spread
 from tidemill.schemas import TableSpec
 from tidemill.scratch import new_scratch
 from tidemill.session import configure
@@ -19,7 +20,7 @@ PRESENT = datetime(2024, 1, 31, 12, 0, 30, tzinfo=UTC)
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed: one envelope per delivery."""
-    return _export(spark, data_dir, "bus_messages", schemas.ENVELOPE)
+    return spread(_export(spark, data_dir, "bus_messages", schemas.ENVELOPE))
 
 
 def envelope_lines(spark: SparkSession, data_dir: str) -> DataFrame:

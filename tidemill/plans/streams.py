@@ -1,7 +1,7 @@
 """The streaming jobs, run over recorded traffic.
 
 Each query plays its input back in several deliveries into an empty warehouse. The job is stopped
-after each delivery and resumes from its saved progress. The result is read from what it wrote.
+before the last one and resumes from its saved progress. The result is read from what it wrote.
 """
 
 from collections.abc import Callable
@@ -131,6 +131,6 @@ def _anomalies(spark: SparkSession, data_dir: str) -> Replay:
 
 def _run(job: Job, replay: Replay) -> Warehouse:
     warehouse = inputs.new_warehouse(replay.stream.sparkSession)
-    progress = Progress((warehouse.location / "progress").path)
+    progress = Progress((warehouse.location / "progress").path, interval=timedelta(0))
     replay.play(lambda stream: job(stream, warehouse, progress))
     return warehouse

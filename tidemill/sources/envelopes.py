@@ -53,7 +53,7 @@ def _file_name() -> Column:
 def _parse_lines(lines: DataFrame) -> DataFrame:
     """Hold lines to the envelope schema. Spark's JSON reader would pass any value as a string."""
     line = F.col("value")
-    parsed = compute_once(lines.where(line.rlike(r"(?U)\S")), envelope=variants.parse_whole(line))
+    parsed = compute_once(lines.where(line.rlike(r"(?U)\S")), "envelope", variants.parse_whole(line))
     texts = {name: variants.field("envelope", key) for name, key in _JSON_KEYS.items()}
     attributes = variants.field("envelope", "attributes")
 

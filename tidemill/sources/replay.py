@@ -27,13 +27,28 @@ class Replay:
         self.stream = stream
 
     def play(self, start: Callable[[DataFrame], StreamingQuery]) -> None:
-        """Land each delivery while the job is stopped, then ``start`` it until it has caught up."""
+        """Run the job that ``start`` starts over all deliveries, with a restart on the way.
+
+        Each lands once the job has caught up with the one before; the last while it is stopped.
+        """
         deliveries = _visible(self._waiting)
-        if not deliveries:
-            start(self.stream).awaitTermination()
-        for name in deliveries:
-            (self._waiting / name).move_to(self._landing / name)
-            start(self.stream).awaitTermination()
+        self._run(start, while_running=deliveries[:-1])
+        for name in deliveries[-1:]:
+            self._land(name)
+        self._run(start, while_running=[])
+
+    def _run(self, start: Callable[[DataFrame], StreamingQuery], while_running: list[str]) -> None:
+        query = start(self.stream)
+        try:
+            query.processAllAvailable()
+            for name in while_running:
+                self._land(name)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
+    def _land(self, name: str) -> None:
+        (self._waiting / name).move_to(self._landing / name)
 
 
 def delivery_number(rows: DataFrame, arrival: Column | str, deliveries: int = DELIVERIES) -> Column:

@@ -127,14 +127,14 @@ def start_device_state(
     """Upsert each device's newest reading into :data:`DEVICE_STATE`. State is a row per device."""
     table = warehouse.table(DEVICE_STATE)
     table.prepare()
+    buckets = [str(number) for number in range(DEVICE_STATE.partitioning.buckets)]
 
     def upsert(updated: DataFrame, batch_id: str) -> None:
-        with cached(updated):
-            table.revise(
-                table.partitions_of(updated),
-                lambda stored: stored.join(updated, "device_id", "left_anti").unionByName(updated),
-                batch_id,
-            )
+        def keep_newest(stored: DataFrame) -> DataFrame:
+            newest = F.max_by(F.struct(*DEVICE_STATE.columns), "readings").alias("newest")
+            return stored.unionByName(updated).groupBy("device_id").agg(newest).select("newest.*")
+
+        table.revise(buckets, keep_newest, batch_id)
 
     return start_batches(latest_readings(facts, max_clock_lead), progress, upsert, "update")
 
