@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.odd_tables import write_with_odd_rows
 from tests.support import assert_matches_sql
 from tidemill.plans import (
     dashboard,
@@ -127,6 +128,11 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def folder(data_dir, tmp_path_factory):
+    return write_with_odd_rows(data_dir, tmp_path_factory.mktemp("tables"))
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+def test_query_matches_its_sql(spark, folder, query):
+    assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)

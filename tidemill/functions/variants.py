@@ -5,13 +5,15 @@ own casts are lenient and would read ``"12"`` or ``true`` as numbers, so every a
 checks the JSON type first and gives null for any other.
 """
 
+from __future__ import annotations
+
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tidemill.functions.binding import let
-
-# How the values that count as empty, other than the empty string, print as JSON.
-_EMPTY_VALUES = ("null", "false", "0", "0.0", "-0.0", "[]", "{}")
+from tidemill.functions.times import parse_instant
 
 
 def parse_object(text: Column) -> Column:
@@ -33,76 +35,105 @@ def parse_whole(text: Column) -> Column:
     )
 
 
-def field(value: Column | str, *keys: str) -> Column:
-    """The value under the nested ``keys``; SQL null if one is absent or its parent no object."""
-    path = "".join(f'["{key}"]' for key in keys)
-    return F.try_variant_get(value, f"${path}", "variant")
-
-
-def entries(value: Column) -> Column:
-    """The keys and values of an object as a map; null for other values."""
-    return value.try_cast("map<string,variant>")
-
-
-def is_given(value: Column) -> Column:
-    """Whether the value is present and not JSON null."""
-    return F.isnotnull(value) & ~F.is_variant_null(value)
-
-
-def is_string(value: Column) -> Column:
-    """Whether the value is a string; null if it is absent."""
-    return F.schema_of_variant(value) == "STRING"
-
-
-def is_integer_literal(value: Column) -> Column:
-    """Whether the value is a number written without a fraction or an exponent."""
-    return F.schema_of_variant(value) == "BIGINT"
-
-
-def is_empty(value: Column) -> Column:
-    """Whether the value is absent, null, false, zero, or an empty string, list or object."""
-    other_is_empty = F.to_json(value).isin(*_EMPTY_VALUES)
-    return F.coalesce(as_string(value) == "", other_is_empty, F.lit(True))
-
-
-def as_string(value: Column) -> Column:
-    """The text of a JSON string."""
-    return F.when(is_string(value), value.try_cast("string"))
-
-
-def string_or(value: Column, if_absent: str) -> Column:
-    """Like :func:`as_string`, with a default that only an absent key gets."""
-    return F.when(F.isnull(value), if_absent).otherwise(as_string(value))
-
-
-def as_number(value: Column) -> Column:
-    """A JSON number as a double."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))
-
-
-def as_whole_number(value: Column) -> Column:
-    """A JSON number without a fractional part, such as 64 or 64.0, as a bigint."""
-    kind = F.schema_of_variant(value)
-    is_whole = (
-        (kind == "BIGINT")
-        | kind.like("DECIMAL(%,0)")
-        | ((kind == "DOUBLE") & (value.try_cast("double") % 1 == 0))
-    )
-    return F.when(is_whole, value.try_cast("bigint"))
-
-
-def as_string_list(value: Column) -> Column:
-    """A JSON list that holds nothing but strings, as an array."""
-    only_strings = F.forall(value.try_cast("array<variant>"), is_string)
-    return F.when(only_strings, value.try_cast("array<string>"))
+@dataclass(frozen=True)
+class Json:
+    """A value inside a variant column, as in ``Json("event")["payload"]["level"].string()``.
 
+    It is absent if one of its keys is, or if a parent is no object.
+    """
 
-def json_type(value: Column) -> Column:
-    """The value's type in JSON's words: string, number, boolean, null, array or object."""
-    kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    return (
-        F.when(kind.isin("string", "boolean", "array", "object"), kind)
-        .when(kind == "void", "null")
-        .when(F.isnotnull(value), "number")
-    )
+    column: str
+    keys: tuple[str, ...] = ()
+
+    def __getitem__(self, key: str) -> Json:
+        if set(key) & set("\"'\\"):
+            raise ValueError(f"a JSON key with a quote or a backslash cannot be addressed: {key}")
+        return Json(self.column, (*self.keys, key))
+
+    def variant(self) -> Column:
+        """The value as it is; SQL null if it is absent."""
+        return F.expr(self._sql)
+
+    def is_absent(self) -> Column:
+        """Whether there is no such value, not even a JSON null."""
+        return F.expr(f"{self._sql} IS NULL")
+
+    def is_given(self) -> Column:
+        """Whether the value is present and not JSON null."""
+        return F.expr(f"({self._kind} != 'VOID') IS TRUE")
+
+    def is_empty(self) -> Column:
+        """Whether the value is absent, null, false, zero, or an empty string, list or object."""
+        others = f"to_json({self._sql}) IN ('null', 'false', '0', '0.0', '-0.0', '[]', '{{}}')"
+        return F.expr(f"coalesce({self._string} = '', {others}, true)")
+
+    def type_name(self) -> Column:
+        """The type in JSON's words: string, number, boolean, null, array or object."""
+        kind = F.expr(f"lower(substring_index({self._kind}, '<', 1))")
+        return (
+            F.when(kind.isin("string", "boolean", "array", "object"), kind)
+            .when(kind == "void", "null")
+            .when(kind.isNotNull(), "number")
+        )
+
+    def string(self, if_absent: str | None = None) -> Column:
+        """The text of a string. Only an absent value gets the default."""
+        text = F.expr(self._string)
+        return text if if_absent is None else F.when(self.is_absent(), if_absent).otherwise(text)
+
+    def instant(self) -> Column:
+        """A string that holds an ISO-8601 time, as a timestamp."""
+        return parse_instant(self.string())
+
+    def number(self) -> Column:
+        """A number as a double."""
+        is_number = f"substring_index({self._kind}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
+        return F.expr(self._cast_if(is_number, "DOUBLE"))
+
+    def whole_number(self) -> Column:
+        """A number without a fractional part, such as 64 or 64.0, as a bigint."""
+        is_whole = f"""{self._kind} = 'BIGINT' OR {self._kind} LIKE 'DECIMAL(%,0)'
+            OR {self._kind} = 'DOUBLE' AND try_cast({self._sql} AS DOUBLE) % 1 = 0"""
+        return F.expr(self._cast_if(is_whole, "BIGINT"))
+
+    def integer_text(self) -> Column:
+        """The digits of a number that was written without a fraction or an exponent."""
+        return F.expr(self._cast_if(f"{self._kind} = 'BIGINT'", "STRING"))
+
+    def entries(self) -> Column:
+        """An object as a map from its keys to variants."""
+        return F.expr(self._entries)
+
+    def string_map(self) -> Column:
+        """An object whose values are all strings or null, as a map."""
+        is_text = "value -> schema_of_variant(value) IN ('STRING', 'VOID')"
+        only_text = f"forall(map_values({self._entries}), {is_text})"
+        return F.expr(self._cast_if(only_text, "MAP<STRING, STRING>"))
+
+    def string_list(self) -> Column:
+        """A list that holds nothing but strings, as an array."""
+        items = f"try_cast({self._sql} AS ARRAY<VARIANT>)"
+        only_strings = f"forall({items}, item -> schema_of_variant(item) = 'STRING')"
+        return F.expr(self._cast_if(only_strings, "ARRAY<STRING>"))
+
+    @property
+    def _sql(self) -> str:
+        if not self.keys:
+            return f"`{self.column}`"
+        path = "".join(f'["{key}"]' for key in self.keys)
+        return f"try_variant_get(`{self.column}`, '${path}')"
+
+    @property
+    def _kind(self) -> str:
+        return f"schema_of_variant({self._sql})"
+
+    @property
+    def _string(self) -> str:
+        return self._cast_if(f"{self._kind} = 'STRING'", "STRING")
+
+    @property
+    def _entries(self) -> str:
+        return f"try_cast({self._sql} AS MAP<STRING, VARIANT>)"
+
+    def _cast_if(self, condition: str, target: str) -> str:
+        return f"if({condition}, try_cast({self._sql} AS {target}), NULL)"

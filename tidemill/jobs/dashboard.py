@@ -27,14 +27,15 @@ def refresh_dashboard(
     audit: DataFrame,
     anomalies: DataFrame,
     rollups: DataFrame,
-    output: Location,
+    path: str,
     as_of: datetime,
     filters: Filters = DEFAULT_FILTERS,
 ) -> dict[str, DataFrame]:
-    """Replace each panel's Parquet folder under ``output``; return the panels as written.
+    """Replace each panel's Parquet folder under ``path``; return the panels as written.
 
     The panels of a deselected event type are omitted, and emptied if an earlier refresh wrote them.
     """
+    output = Location(audit.sparkSession, path)
     bound = filters.bound(as_of)
     timeline = panels.anomaly_timeline(anomalies, bound, filters.severities)
     shown = {

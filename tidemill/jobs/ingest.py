@@ -1,10 +1,12 @@
 """Fill the audit and fact tables from a batch of messages, or from the audit log itself."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemill.jobs.concurrency import run_together
 from tidemill.operators import triage
 from tidemill.operators.audit import unseen_messages
 from tidemill.operators.conform import accepted, refused
@@ -32,16 +34,14 @@ def store_all(triaged: DataFrame, warehouse: Warehouse, batch_id: str) -> None:
     Each output remembers the batch by itself, so a run that stops between two can be repeated.
     Messages read from envelope files also leave their corrupt lines and a tally per file.
     """
+    writes = [partial(store_audit, triaged), partial(store_facts, triaged)]
+    if "corrupt_line" in triaged.columns:
+        writes.append(partial(_store_file_accounts, triaged))
+        writes.append(partial(store_dead_letters, triaged.where(F.isnull("corrupt_line"))))
+    else:
+        writes.append(partial(store_dead_letters, triaged))
     with cached(triaged):
-        store_audit(triaged, warehouse, batch_id)
-        store_facts(triaged, warehouse, batch_id)
-        if "corrupt_line" in triaged.columns:
-            is_corrupt = F.isnotnull("corrupt_line")
-            store_dead_letters(triaged.where(~is_corrupt), warehouse, batch_id)
-            warehouse.corrupt_lines.write(triaged.where(is_corrupt), batch_id)
-            warehouse.file_tallies.write(triage.tally_files(triaged), batch_id)
-        else:
-            store_dead_letters(triaged, warehouse, batch_id)
+        run_together(triaged.sparkSession, [partial(w, warehouse, batch_id) for w in writes])
 
 
 def store_audit(screened: DataFrame, warehouse: Warehouse, batch_id: str) -> None:
@@ -85,3 +85,8 @@ def rebuild_facts(audit: DataFrame, warehouse: Warehouse, batch_id: str) -> None
     with cached(flatten_audit(audit).drop("event")) as checked:
         warehouse.facts.replace_partitions(accepted(checked, FACTS), batch_id)
         warehouse.set_aside(refused(checked, FACTS), FACTS, batch_id)
+
+
+def _store_file_accounts(triaged: DataFrame, warehouse: Warehouse, batch_id: str) -> None:
+    warehouse.corrupt_lines.write(triaged.where(F.isnotnull("corrupt_line")), batch_id)
+    warehouse.file_tallies.write(triage.tally_files(triaged), batch_id)

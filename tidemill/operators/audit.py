@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.functions import variants
-from tidemill.operators.decode import parse_events
+from tidemill.functions.variants import Json, parse_whole
+from tidemill.operators.decode import EVENT, PAYLOAD, parse_events
 from tidemill.operators.selection import compute_once
 from tidemill.operators.skew import join_null_safe
 from tidemill.schemas import AUDIT
@@ -35,9 +35,9 @@ def error_breakdown(audit: DataFrame) -> DataFrame:
     """
     group = ["source", "event_type"]
     texts = audit.groupBy(*group, "errors").agg(F.count("*").alias("rows"), *_seen("ingested_at"))
-    errors = F.array_distinct(variants.as_string_list(F.col("listed")))
+    errors = F.array_distinct(Json("listed").string_list())
     failures = (
-        compute_once(texts, "listed", variants.parse_whole(F.col("errors")))
+        compute_once(texts, "listed", parse_whole(F.col("errors")))
         .withColumn("error", F.explode(errors))
         .groupBy(*group, "error")
         .agg(
@@ -67,12 +67,12 @@ def field_profile(audit: DataFrame) -> DataFrame:
     # The scope without fields yields one row per event, which counts events in the same pass.
     scopes = F.stack(
         F.lit(3),
-        *(F.lit("event"), F.col("event")),
-        *(F.lit("payload"), variants.field("event", "payload")),
+        *(F.lit("event"), EVENT.variant()),
+        *(F.lit("payload"), PAYLOAD.variant()),
         *(F.lit("total"), F.lit(None).cast("variant")),
     )
-    fields = F.explode_outer(variants.entries(F.col("object"))).alias("field_name", "value")
-    json_type = variants.json_type(F.col("value")).alias("json_type")
+    fields = F.explode_outer(Json("object").entries()).alias("field_name", "value")
+    json_type = Json("value").type_name().alias("json_type")
     counts = materialize(
         events.select("event_type", "ingested_at", scopes.alias("scope", "object"))
         .select("event_type", "ingested_at", "scope", fields)

@@ -6,16 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemill.functions import variants
 from tidemill.functions.times import parse_instant
+from tidemill.functions.variants import Json
 from tidemill.operators.selection import compute_once
 from tidemill.schemas import BIGINT, DOUBLE, QUARANTINED_ROW, STRING, TIMESTAMP, TableSpec
 
 _FROM_JSON = {
-    STRING: variants.as_string,
-    DOUBLE: variants.as_number,
-    BIGINT: variants.as_whole_number,
-    TIMESTAMP: lambda value: parse_instant(variants.as_string(value)),
+    STRING: Json.string,
+    DOUBLE: Json.number,
+    BIGINT: Json.whole_number,
+    TIMESTAMP: Json.instant,
 }
 
 
@@ -31,19 +31,17 @@ def conform(rows: DataFrame, fields: Iterable[T.StructField]) -> DataFrame:
     faults = [F.nullif("bad_columns", F.lit(""))] if "bad_columns" in offered_types else []
     for field in fields:
         name, offered_type = field.name, offered_types.get(field.name)
-        value = F.col(name)
         if offered_type is None:
             converted[name] = F.lit(None).cast(field.dataType)
         elif offered_type != field.dataType:
-            converted[name] = _convert(value, offered_type, field.dataType)
+            converted[name] = _convert(name, offered_type, field.dataType)
 
         if not field.nullable:
-            faults.append(F.when(value.isNull(), name))
+            faults.append(F.when(F.isnull(name), name))
         elif offered_type not in (None, field.dataType):
             is_json = isinstance(offered_type, T.VariantType)
-            flag = f"_had_{name}"
-            was_given[flag] = variants.is_given(value) if is_json else value.isNotNull()
-            faults.append(F.when(F.col(flag) & value.isNull(), name))
+            was_given[f"_had_{name}"] = Json(name).is_given() if is_json else F.isnotnull(name)
+            faults.append(F.expr(f"if(`_had_{name}` AND `{name}` IS NULL, '{name}', NULL)"))
     typed = rows.withColumns(converted | was_given)
     return compute_once(typed, "bad_columns", F.concat_ws(",", *faults)).drop(*was_given)
 
@@ -62,9 +60,10 @@ def refused(checked: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def _convert(value: Column, source: T.DataType, target: T.DataType) -> Column:
+def _convert(name: str, source: T.DataType, target: T.DataType) -> Column:
     if isinstance(source, T.VariantType) and target in _FROM_JSON:
-        return _FROM_JSON[target](value)
+        return _FROM_JSON[target](Json(name))
+    value = F.col(name)
     if target == TIMESTAMP:
         return parse_instant(value.cast("string"))
     if target == BIGINT and isinstance(source, T.FractionalType):

@@ -5,11 +5,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions import variants
 from tidemill.functions.times import instant, parse_instant
+from tidemill.functions.variants import Json, parse_object
 from tidemill.operators.selection import compute_once
 from tidemill.schemas import EVENT_TYPES
 
+EVENT = Json("event")
+PAYLOAD = EVENT["payload"]
+
 INGEST_VERSION = "1.0"
 
 UNDECODABLE = "undecodable"
@@ -20,7 +23,7 @@ DROP_REASONS = (UNDECODABLE, UNKNOWN_TYPE, MISSING_TIMESTAMP)
 
 def parse_events(rows: DataFrame) -> DataFrame:
     """Add ``event``, the variant of ``raw_json``; null unless that is a JSON object."""
-    return compute_once(rows, "event", variants.parse_object(F.col("raw_json")))
+    return compute_once(rows, "event", parse_object(F.col("raw_json")))
 
 
 def open_envelopes(messages: DataFrame) -> DataFrame:
@@ -32,8 +35,7 @@ def open_envelopes(messages: DataFrame) -> DataFrame:
         F.try_to_binary(F.regexp_replace("data", r"\s+", ""), base64),
     )
     texts = messages.withColumn("raw_json", F.try_validate_utf8(body.cast("string")))
-    event_type = variants.as_string(variants.field("event", "event_type"))
-    return parse_events(texts).withColumn("event_type", event_type)
+    return parse_events(texts).withColumn("event_type", EVENT["event_type"].string())
 
 
 def published_at() -> Column:
@@ -68,7 +70,7 @@ def with_drop_reason(opened: DataFrame) -> DataFrame:
     reason = (
         F.when(F.isnull("event"), UNDECODABLE)
         .when(~F.coalesce("event_type", F.lit("")).isin(*EVENT_TYPES), UNKNOWN_TYPE)
-        .when(variants.is_empty(variants.field("event", "timestamp")), MISSING_TIMESTAMP)
+        .when(EVENT["timestamp"].is_empty(), MISSING_TIMESTAMP)
     )
     return compute_once(opened, "reason", reason)
 

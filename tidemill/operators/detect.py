@@ -11,9 +11,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions import variants
-from tidemill.functions.times import parse_instant
 from tidemill.operators.conform import accepted, conform
+from tidemill.operators.decode import EVENT, PAYLOAD
 from tidemill.operators.selection import compute_once, of_type
 from tidemill.rules import SEVERITY_CUTS, STANDARD_RULES, Band, DetectionRules
 from tidemill.schemas import ANOMALIES, LOG, PAYMENT, SENSOR
@@ -69,20 +68,20 @@ def breach_severity(value: Column, band: Band) -> Column:
 def out_of_band(rules: DetectionRules) -> list[Probe]:
     """Flag each sensor measure outside its band."""
     return [
-        Probe(SENSOR, variants.as_number(_payload(band.measure)), partial(_band_breach, band))
+        Probe(SENSOR, PAYLOAD[band.measure].number(), partial(_band_breach, band))
         for band in rules.bands
     ]
 
 
 def error_logs(rules: DetectionRules) -> list[Probe]:
     """Flag a log at an alarming level as HIGH. The description quotes 120 characters of it."""
-    quote = F.substring(F.coalesce(variants.as_string(_payload("message")), F.lit("")), 1, 120)
+    quote = F.substring(F.coalesce(PAYLOAD["message"].string(), F.lit("")), 1, 120)
 
     def judge(level: Column) -> Column:
         description = F.concat(level, F.lit(" in "), "entity_id", F.lit(": "), quote)
         return finding(level.isin(list(rules.log_levels)), "error_log", "HIGH", description)
 
-    return [Probe(LOG, variants.as_string(_payload("level")), judge)]
+    return [Probe(LOG, PAYLOAD["level"].string(), judge)]
 
 
 def high_value_payments(rules: DetectionRules) -> list[Probe]:
@@ -114,7 +113,7 @@ def flagged_merchants(rules: DetectionRules) -> list[Probe]:
             raw_value=_amount(),
         )
 
-    return [Probe(PAYMENT, variants.as_string(_payload("merchant")), judge)]
+    return [Probe(PAYMENT, PAYLOAD["merchant"].string(), judge)]
 
 
 ALL_DETECTORS = (out_of_band, error_logs, high_value_payments, flagged_merchants)
@@ -131,25 +130,25 @@ def find_breaches(
     timestamp is the arrival time; null or unreadable ones are reported in ``bad_columns``.
     """
     family = F.col("event_type")
-    identity = F.coalesce(
-        *(F.when(family == name, variants.field("event", key)) for name, key in _ENTITY_KEYS.items())
-    )
+    entities = [
+        F.when(family == name, EVENT[key].string(if_absent="unknown"))
+        for name, key in _ENTITY_KEYS.items()
+    ]
     listed = [probe for detector in detectors for probe in detector(rules)]
     probes = {f"_probed_{number}": probe for number, probe in enumerate(listed)}
     findings = F.array(*(probe.judge(F.col(name)) for name, probe in probes.items()))
     found = (
-        compute_once(events, "entity_id", variants.string_or(identity, if_absent="unknown"))
+        compute_once(events, "entity_id", F.coalesce(*entities))
         .withColumns({name: F.when(family == p.family, p.value) for name, p in probes.items()})
         .withColumn("finding", F.explode(findings))
         .where(F.isnotnull("finding"))
     )
 
-    stamp = variants.field("event", "timestamp")
-    timestamp = F.when(stamp.isNotNull(), parse_instant(variants.as_string(stamp)))
-    region = variants.string_or(variants.field("event", "region"), if_absent="")
+    stamp = EVENT["timestamp"]
+    timestamp = F.when(stamp.is_absent(), F.col("ingested_at")).otherwise(stamp.instant())
     breaches = (
-        compute_once(found, "timestamp", timestamp.otherwise(F.col("ingested_at")))
-        .withColumn("region", region)
+        compute_once(found, "timestamp", timestamp)
+        .withColumn("region", EVENT["region"].string(if_absent=""))
         .select("event_type", "entity_id", "timestamp", "finding.*", "region", *_EVIDENCE)
     )
     return conform(breaches, ANOMALIES.schema)
@@ -189,21 +188,15 @@ def grade_readings(facts: DataFrame, bands: Sequence[Band] = STANDARD_RULES.band
     )
 
 
-def _payload(key: str) -> Column:
-    return variants.field("event", "payload", key)
-
-
 def _amount() -> Column:
-    amount = _payload("amount_usd")
-    return F.when(F.isnull(amount), 0.0).otherwise(variants.as_number(amount))
+    amount = PAYLOAD["amount_usd"]
+    return F.when(amount.is_absent(), 0.0).otherwise(amount.number())
 
 
 def _band_breach(band: Band, value: Column) -> Column:
-    reading = _payload(band.measure)
-    as_sent = F.when(variants.is_integer_literal(reading), reading.try_cast("string"))
     description = F.concat(
         F.lit(f"{band.measure}="),
-        as_sent.otherwise(value.cast("string")),
+        F.coalesce(PAYLOAD[band.measure].integer_text(), value.cast("string")),
         F.lit(f" outside [{band.low},{band.high}] on "),
         "entity_id",
     )

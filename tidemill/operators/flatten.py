@@ -1,35 +1,36 @@
 """Shape events into audit rows and wide fact rows."""
 
+from functools import reduce
 from itertools import batched
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions import variants
 from tidemill.operators.conform import conform
-from tidemill.operators.decode import INGEST_VERSION, parse_events
+from tidemill.operators.decode import EVENT, INGEST_VERSION, PAYLOAD, parse_events
 from tidemill.operators.selection import of_type
 from tidemill.schemas import EVENT_TYPES, FACTS, LOG, PAYMENT, SENSOR
 
 # Each family-specific fact column: the families that fill it, and where it lies in the event.
 _FACT_FIELDS = {
-    "device_id": ([SENSOR], "device_id"),
-    "temperature_c": ([SENSOR], "payload.temperature_c"),
-    "humidity_pct": ([SENSOR], "payload.humidity_pct"),
-    "pressure_hpa": ([SENSOR], "payload.pressure_hpa"),
-    "battery_pct": ([SENSOR], "payload.battery_pct"),
-    "service": ([LOG], "service"),
-    "log_level": ([LOG], "payload.level"),
-    "message": ([LOG], "payload.message"),
-    "request_id": ([LOG], "payload.request_id"),
-    "user_id": ([LOG, PAYMENT], "payload.user_id"),
-    "latency_ms": ([LOG], "payload.latency_ms"),
-    "transaction_id": ([PAYMENT], "transaction_id"),
-    "amount_usd": ([PAYMENT], "payload.amount_usd"),
-    "currency": ([PAYMENT], "payload.currency"),
-    "merchant": ([PAYMENT], "payload.merchant"),
-    "payment_method": ([PAYMENT], "payload.payment_method"),
-    "status": ([PAYMENT], "payload.status"),
+    "device_id": ([SENSOR], EVENT["device_id"]),
+    "temperature_c": ([SENSOR], PAYLOAD["temperature_c"]),
+    "humidity_pct": ([SENSOR], PAYLOAD["humidity_pct"]),
+    "pressure_hpa": ([SENSOR], PAYLOAD["pressure_hpa"]),
+    "battery_pct": ([SENSOR], PAYLOAD["battery_pct"]),
+    "service": ([LOG], EVENT["service"]),
+    "log_level": ([LOG], PAYLOAD["level"]),
+    "message": ([LOG], PAYLOAD["message"]),
+    "request_id": ([LOG], PAYLOAD["request_id"]),
+    "user_id": ([LOG, PAYMENT], PAYLOAD["user_id"]),
+    "latency_ms": ([LOG], PAYLOAD["latency_ms"]),
+    "transaction_id": ([PAYMENT], EVENT["transaction_id"]),
+    "amount_usd": ([PAYMENT], PAYLOAD["amount_usd"]),
+    "currency": ([PAYMENT], PAYLOAD["currency"]),
+    "merchant": ([PAYMENT], PAYLOAD["merchant"]),
+    "payment_method": ([PAYMENT], PAYLOAD["payment_method"]),
+    "status": ([PAYMENT], PAYLOAD["status"]),
 }
 
 # Few enough for the generated code of each step to stay within what the JVM compiles.
@@ -38,12 +39,10 @@ _COLUMNS_PER_STEP = 6
 
 def event_id() -> Column:
     """What an event is about: its payment, else its device, else its service. It is not unique."""
-
-    def unless_empty(key: str) -> Column:
-        return F.nullif(variants.as_string(variants.field("event", key)), F.lit(""))
-
-    service = variants.string_or(variants.field("event", "service"), if_absent="")
-    return F.coalesce(unless_empty("transaction_id"), unless_empty("device_id"), service)
+    payment, device = (
+        F.nullif(EVENT[key].string(), F.lit("")) for key in ("transaction_id", "device_id")
+    )
+    return F.coalesce(payment, device, EVENT["service"].string(if_absent=""))
 
 
 def flatten(events: DataFrame) -> DataFrame:
@@ -52,17 +51,11 @@ def flatten(events: DataFrame) -> DataFrame:
     Other families' columns are null. The region is the top-level one if that key exists, even
     as null; otherwise the payload's; otherwise empty.
     """
-    values = {
-        "event_time": variants.field("event", "timestamp"),
-        "region": F.coalesce(
-            variants.field("event", "region"),
-            variants.field("event", "payload", "region"),
-            F.lit("").cast("variant"),
-        ),
-    }
-    event, family = F.col("event"), F.col("event_type")
-    for name, (families, path) in _FACT_FIELDS.items():
-        values[name] = F.when(family.isin(families), variants.field(event, *path.split(".")))
+    regions = EVENT["region"].variant(), PAYLOAD["region"].variant(), F.lit("").cast("variant")
+    values = {"event_time": EVENT["timestamp"].variant(), "region": F.coalesce(*regions)}
+    is_family = {family: F.col("event_type") == family for family in EVENT_TYPES}
+    for name, (families, source) in _FACT_FIELDS.items():
+        values[name] = F.when(reduce(or_, map(is_family.get, families)), source.variant())
     for fields in batched(FACTS.schema, _COLUMNS_PER_STEP):
         extracted = {field.name: values[field.name] for field in fields if field.name in values}
         events = conform(events.withColumns(extracted), fields)

@@ -9,7 +9,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions import variants
 from tidemill.functions.exact import exact_mean, exact_percent, exact_sum
 from tidemill.functions.times import (
     DAY,
@@ -20,10 +19,10 @@ from tidemill.functions.times import (
     floor_moment,
     floor_time,
     instant,
-    parse_instant,
     utc_hour,
 )
 from tidemill.operators.alerts import is_severe
+from tidemill.operators.decode import EVENT, parse_events
 from tidemill.operators.selection import compute_once, of_type, since, within_last
 from tidemill.rules import TEMPERATURE_BAND, Band
 from tidemill.schemas import ANOMALIES, LOG, PAYMENT, SENSOR
@@ -41,11 +40,10 @@ def ingest_health(audit: DataFrame, as_of: datetime, lookback: timedelta = HOUR)
 
 def ingestion_lag(audit: DataFrame, as_of: datetime, lookback: timedelta = HOUR) -> DataFrame:
     """Per family, the mean and worst whole seconds from a valid event's timestamp to its arrival."""
-    stamp = variants.field(variants.parse_object(F.col("raw_json")), "timestamp")
-    lag = elapsed(parse_instant(variants.as_string(stamp)), "ingested_at", SECOND)
+    lag = elapsed(EVENT["timestamp"].instant(), "ingested_at", SECOND)
     valid = within_last(audit, "ingested_at", as_of, lookback).where("is_valid")
     return (
-        compute_once(valid, "lag", lag)
+        compute_once(parse_events(valid), "lag", lag)
         .groupBy("event_type")
         .agg(exact_mean("lag").alias("avg_lag_seconds"), F.max("lag").alias("max_lag_seconds"))
     )

@@ -90,6 +90,7 @@ def noisy_entities(
             F.expr(f"approx_top_k_accumulate(entity, {counters})").alias("sketch"),
             F.count("*").alias("rows"),
         )
+        .groupBy(F.lit("no group without rows"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
             F.sum("rows").alias("total_anomalies"),

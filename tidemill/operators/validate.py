@@ -5,8 +5,7 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions import variants
-from tidemill.operators.decode import parse_events
+from tidemill.operators.decode import PAYLOAD, parse_events
 from tidemill.operators.selection import compute_once
 from tidemill.rules import STANDARD_CHECKS, Checks
 
@@ -22,7 +21,7 @@ def validate(events: DataFrame, checks: Checks = STANDARD_CHECKS) -> DataFrame:
     for family, family_checks in checks.items():
         applies = F.col("event_type") == family
         for check in family_checks:
-            passes = check.accepts(variants.field("event", "payload", check.field))
+            passes = check.accepts(PAYLOAD[check.field])
             fails = applies & ~F.coalesce(passes, F.lit(False))
             failures.append(F.when(fails, json.dumps(check.error)))
     listed = F.concat(F.lit("["), F.concat_ws(", ", *failures), F.lit("]"))

@@ -126,7 +126,7 @@ def dashboard_refresh(
         inputs.audit(spark, data_dir),
         inputs.anomalies(spark, data_dir),
         inputs.rollups(spark, data_dir),
-        new_scratch(spark, "dashboard").location,
+        new_scratch(spark, "dashboard").location.path,
         as_of,
         filters,
     )

@@ -30,7 +30,8 @@ def _rule(family: str, identity: str, details: str, fires: str) -> str:
 def _band(measure: str, low: int, high: int) -> str:
     path = f"payload.{measure}"
     value = number(path)
-    printed = f"CASE WHEN {kind(path)} = 'DOUBLE' THEN {value}::VARCHAR ELSE doc ->> '$.{path}' END"
+    as_double = f"replace({value}::VARCHAR, 'e+', 'E')"
+    printed = f"CASE WHEN {kind(path)} = 'DOUBLE' THEN {as_double} ELSE doc ->> '$.{path}' END"
     details = f"""'threshold:{measure}' AS anomaly_type, {_severity(value, low, high)} AS severity,
         '{measure}=' || {printed} || ' outside [{low},{high}] on ' || entity_id AS description,
         {value} AS raw_value, CASE WHEN {value} > {high} THEN {high} ELSE {low} END AS threshold"""

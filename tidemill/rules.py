@@ -7,9 +7,8 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from tidemill.functions import variants
+from tidemill.functions.variants import Json
 from tidemill.schemas import LOG, PAYMENT, SENSOR
 
 
@@ -21,8 +20,8 @@ class Check(ABC):
     error: str
 
     @abstractmethod
-    def accepts(self, value: Column) -> Column:
-        """Whether the field's variant ``value`` passes. Null counts as a failure."""
+    def accepts(self, value: Json) -> Column:
+        """Whether the field's ``value`` passes. Null counts as a failure."""
 
 
 @dataclass(frozen=True)
@@ -33,9 +32,9 @@ class NumberBetween(Check):
     high: float = math.inf
     optional: bool = False
 
-    def accepts(self, value: Column) -> Column:
-        in_range = variants.as_number(value).between(self.low, self.high)
-        return F.isnull(value) | in_range if self.optional else in_range
+    def accepts(self, value: Json) -> Column:
+        in_range = value.number().between(self.low, self.high)
+        return value.is_absent() | in_range if self.optional else in_range
 
 
 @dataclass(frozen=True)
@@ -44,24 +43,24 @@ class OneOf(Check):
 
     values: Sequence[str]
 
-    def accepts(self, value: Column) -> Column:
-        return variants.as_string(value).isin(*self.values)
+    def accepts(self, value: Json) -> Column:
+        return value.string().isin(*self.values)
 
 
 @dataclass(frozen=True)
 class NotEmpty(Check):
     """The field has a value of any type other than null, false, 0, "", [] or {}."""
 
-    def accepts(self, value: Column) -> Column:
-        return ~variants.is_empty(value)
+    def accepts(self, value: Json) -> Column:
+        return ~value.is_empty()
 
 
 @dataclass(frozen=True)
 class NonEmptyString(Check):
     """The field is a string of at least one character."""
 
-    def accepts(self, value: Column) -> Column:
-        return variants.as_string(value) != ""
+    def accepts(self, value: Json) -> Column:
+        return value.string() != ""
 
 
 Checks = Mapping[str, Sequence[Check]]

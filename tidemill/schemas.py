@@ -172,6 +172,8 @@ ROLLUPS = TableSpec(
     cluster_by=("event_type",),
 )
 
+CORE_TABLES = (AUDIT, FACTS, ANOMALIES, ROLLUPS)
+
 ALERT_MESSAGE = columns(body=STRING, attributes=STRING_MAP)
 
 DEAD_LETTER = T.StructType([*ENVELOPE, *columns(source=STRING, reason=STRING)])

@@ -4,15 +4,20 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tidemill.functions import variants
+from tidemill.functions.variants import Json, parse_whole
 from tidemill.operators.selection import compute_once
-from tidemill.schemas import ENVELOPE, STRING_MAP
+from tidemill.schemas import ENVELOPE
 from tidemill.session import configure
 
 FORMATS = ("json", "parquet", "orc")
 
-# The JSON key of each text column of an envelope.
-_JSON_KEYS = {"message_id": "messageId", "publish_time": "publishTime", "data": "data"}
+# Each envelope column: its key in a JSON line, and how it is read.
+_JSON_FIELDS = {
+    "message_id": ("messageId", Json.string),
+    "publish_time": ("publishTime", Json.string),
+    "data": ("data", Json.string),
+    "attributes": ("attributes", Json.string_map),
+}
 
 
 def read_envelopes(spark: SparkSession, path: str, file_format: str = "json") -> DataFrame:
@@ -52,25 +57,18 @@ def _file_name() -> Column:
 
 def _parse_lines(lines: DataFrame) -> DataFrame:
     """Hold lines to the envelope schema. Spark's JSON reader would pass any value as a string."""
-    line = F.col("value")
-    parsed = compute_once(lines.where(line.rlike(r"(?U)\S")), "envelope", variants.parse_whole(line))
-    texts = {name: variants.field("envelope", key) for name, key in _JSON_KEYS.items()}
-    attributes = variants.field("envelope", "attributes")
-
-    def is_text(value: Column) -> Column:
-        return ~variants.is_given(value) | variants.is_string(value)
-
-    is_sound = line.rlike(r"\A\s*\{") & F.isnotnull("envelope")
-    is_sound &= ~variants.is_given(attributes) | F.forall(
-        F.map_values(variants.entries(attributes)), is_text
-    )
-    for value in texts.values():
-        is_sound &= is_text(value)
-
-    sound = F.col("sound")
-    return parsed.withColumn("sound", F.coalesce(is_sound, F.lit(False))).select(
-        *(F.when(sound, value.try_cast("string")).alias(name) for name, value in texts.items()),
-        F.when(sound, attributes.try_cast(STRING_MAP)).alias("attributes"),
-        "file_name",
-        F.when(~sound, line).alias("corrupt_line"),
+    line, envelope = F.col("value"), Json("envelope")
+    parsed = F.when(line.rlike(r"\A\s*\{"), parse_whole(line))
+    is_corrupt = envelope.is_absent()
+    for name, (key, _) in _JSON_FIELDS.items():
+        is_corrupt |= envelope[key].is_given() & F.isnull(name)
+    return (
+        compute_once(lines.where(line.rlike(r"(?U)\S")), "envelope", parsed)
+        .withColumns({name: read(envelope[key]) for name, (key, read) in _JSON_FIELDS.items()})
+        .withColumn("corrupt_line", F.when(is_corrupt, line))
+        .select(
+            *(F.when(F.isnull("corrupt_line"), F.col(name)).alias(name) for name in _JSON_FIELDS),
+            "file_name",
+            "corrupt_line",
+        )
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemill.operators.selection import spread
 from tidemill.scratch import Scratch
 from tidemill.sources.envelopes import stream_envelopes
 from tidemill.sources.locations import Location
@@ -65,7 +66,7 @@ def replay_rows(
     """Write ``rows`` as Parquet deliveries, in order of the timestamp ``arrival``."""
     delivery = delivery_number(rows, arrival, deliveries)
     waiting, landing = scratch / "waiting", scratch / "landing"
-    numbered = rows.withColumn("delivery", F.lpad(delivery.cast("string"), 6, "0"))
+    numbered = spread(rows).withColumn("delivery", F.lpad(delivery.cast("string"), 6, "0"))
     numbered.write.partitionBy("delivery").parquet(waiting.path)
     landing.make_folder()
     reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", True)

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tidemill.operators.selection import of_type, since
 from tidemill.schemas import TableSpec
-from tidemill.scratch import Scratch
+from tidemill.scratch import Scratch, materialize
 from tidemill.sources.batches import BATCH_ID, BatchLog
 from tidemill.sources.locations import Location
 
@@ -78,11 +78,6 @@ class Table:
             rows = of_type(rows, event_type)
         return rows.select(*self.spec.columns)
 
-    def stream(self) -> DataFrame:
-        """The table's files as a stream. Rewriting a partition would deliver its rows again."""
-        reader = self.location.spark.readStream.schema(self.spec.schema)
-        return reader.option("recursiveFileLookup", True).parquet(self.location.path)
-
     def partitions(self) -> list[str]:
         """The stored partition values, as text."""
         prefix = f"{self._partition}="
@@ -211,7 +206,7 @@ class Table:
         maps = [field.name for field in self.spec.schema if isinstance(field.dataType, T.MapType)]
         comparable = {name: F.map_entries(name) for name in maps}
         written = self.read_batch(batch_id).withColumns(comparable)
-        missing = rows.withColumns(comparable).exceptAll(written)
+        missing = materialize(rows.withColumns(comparable)).exceptAll(written)
         return missing.withColumns({name: F.map_from_entries(name) for name in maps})
 
     def _stage_and_publish(

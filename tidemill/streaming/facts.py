@@ -129,12 +129,13 @@ def start_device_state(
     table.prepare()
     buckets = [str(number) for number in range(DEVICE_STATE.partitioning.buckets)]
 
-    def upsert(updated: DataFrame, batch_id: str) -> None:
+    # A repeated batch is merged again, not skipped: Spark only saves state that was read in full.
+    def upsert(updated: DataFrame, _batch_id: str) -> None:
         def keep_newest(stored: DataFrame) -> DataFrame:
             newest = F.max_by(F.struct(*DEVICE_STATE.columns), "readings").alias("newest")
             return stored.unionByName(updated).groupBy("device_id").agg(newest).select("newest.*")
 
-        table.revise(buckets, keep_newest, batch_id)
+        table.revise(buckets, keep_newest)
 
     return start_batches(latest_readings(facts, max_clock_lead), progress, upsert, "update")
 

@@ -35,6 +35,8 @@ def start_ingest(
     checks: Checks = STANDARD_CHECKS,
 ) -> StreamingQuery:
     """Feed the audit and the fact table continuously. It keeps no state and drops nothing late."""
+    warehouse.audit.create()
+    warehouse.facts.create()
     return start_batches(
         triage(messages, as_of, checks),
         progress,
@@ -50,6 +52,7 @@ def start_detection(
     rules: DetectionRules = STANDARD_RULES,
 ) -> StreamingQuery:
     """Store anomalies and emit their alerts continuously. It keeps no state."""
+    warehouse.anomalies.create()
     return start_batches(
         find_breaches(decode(messages, as_of), rules),
         progress,
