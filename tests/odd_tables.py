@@ -93,7 +93,8 @@ def _odd_row(generator, table, schema, number):
 
     by_type = {pa.string(): NAMES, pa.float64(): MEASURES, pa.int64(): COUNTS}
     by_type[pa.bool_()] = [True, True, False, None]
-    row = {field.name: pick(POOLS.get(field.name, by_type.get(field.type, TIMES))) for field in schema}
+    pools = {field.name: by_type.get(field.type, TIMES) for field in schema}
+    row = {name: pick(POOLS.get(name, pool)) for name, pool in pools.items()}
     row |= {name: row[name] or "" for name in REQUIRED_TEXT.get(table, ())}
     if table == "raw_events":
         row["raw_json"] = _odd_json(generator)

@@ -81,12 +81,12 @@ def physical_plan(rows: DataFrame):
 
 
 def sensor_event(top=None, **payload):
-    normal = {"temperature_c": 21.5, "humidity_pct": 50.0, "pressure_hpa": 1010.0, "battery_pct": 80}
+    normal = {"temperature_c": 21.5, "humidity_pct": 50.0, "pressure_hpa": 1010, "battery_pct": 80}
     return _event(SENSOR, {"device_id": "d1", "region": "north"}, top, normal | payload)
 
 
 def log_event(top=None, **payload):
-    normal = {"level": "INFO", "message": "ok", "request_id": "r1", "user_id": "u1", "latency_ms": 4}
+    normal = {"level": "INFO", "message": "ok", "request_id": "r", "user_id": "u", "latency_ms": 4}
     return _event(LOG, {"service": "web"}, top, normal | payload)
 
 
@@ -161,7 +161,8 @@ def _event(family, identity, top, payload):
 
 
 def _fact(family, time, columns):
-    return {"event_type": family, "event_time": time, "ingested_at": time, "region": "north"} | columns
+    common = {"event_type": family, "event_time": time, "ingested_at": time, "region": "north"}
+    return common | columns
 
 
 def _order(row):

@@ -35,17 +35,18 @@ def run(warehouse, capsys):
 def test_a_day_of_batch_operation(spark, run, feed_option, warehouse, tmp_path):
     rules = tmp_path / "rules.json"
     rules.write_text(json.dumps({"bands": {"temperature_c": [0, 40]}}))
-    run("create")
+    run("create", "--slice-minutes=60")
     for _ in range(2):
         run("ingest", feed_option, CLOCK)
     run("detect", feed_option, CLOCK, f"--rules={rules}")
     assert values(warehouse.anomalies.read(), "entity_id") == ["d1", "web"]
-    assert values(warehouse.file_tallies.read(), "line_count", "corrupt", "facts") == [(2, 1, 1)] * 3
+    tallies = warehouse.file_tallies.read()
+    assert values(tallies, "line_count", "corrupt", "facts") == [(2, 1, 1)] * 3
 
     assert run("merge-backlog", feed_option, "--batch-id=backlog") == "0 audit rows added\n"
     assert run("refresh-rollups", CLOCK) == "3 rollup rows computed\n"
     assert "|replaced|    3|" in run("backfill-rollups", CLOCK)
-    assert run("compact", "--table=processed_events") == "1 days rewritten\n"
+    assert run("compact", "--table=processed_events") == "1 partitions rewritten\n"
     assert "|3" in run("sql", "SELECT count(*) FROM processed_events").replace(" ", "")
 
     assert run("expired", CLOCK) == ""
@@ -56,8 +57,8 @@ def test_a_day_of_batch_operation(spark, run, feed_option, warehouse, tmp_path):
     table = spark.read.parquet(str(tmp_path / "panels" / "anomaly_table"))
     assert values(table, "entity_id") == ["d1"]
 
-    output = str(tmp_path / "report")
-    main(["query", "regional_revenue", "--data", warehouse.location.path, "--output", output, CLOCK])
+    data, output = warehouse.location.path, str(tmp_path / "report")
+    main(["query", "regional_revenue", "--data", data, "--output", output, CLOCK])
     assert values(spark.read.parquet(output), "region", "revenue_usd") == [("south", 42.5)]
 
 

@@ -108,7 +108,8 @@ def test_anomalies_without_entity_or_time_are_set_aside(spark, warehouse):
     for _ in range(2):
         detect_and_alert(messages, warehouse, "batch", NOW)
     assert values(warehouse.anomalies.read(), "timestamp") == [at(seconds=1)]
-    assert values(warehouse.quarantine.read(), "bad_columns") == ["entity_id,timestamp", "timestamp"]
+    set_aside = warehouse.quarantine.read()
+    assert values(set_aside, "bad_columns") == ["entity_id,timestamp", "timestamp"]
     assert warehouse.alerts.read().count() == 1
 
 

@@ -55,7 +55,10 @@ def test_time_is_floored_in_utc_also_before_the_epoch(spark):
             Json.whole_number,
             {"64": 64, "64.0": 64, "1e2": 100, "64.5": None, '"64"': None, str(2**63): None},
         ),
-        (Json.is_empty, dict.fromkeys(["null", '""', "0", "0.0", "0e0", "false", "[]", "{}"], True)),
+        (
+            Json.is_empty,
+            dict.fromkeys(["null", '""', "0", "0.0", "0e0", "false", "[]", "{}"], True),
+        ),
         (Json.is_empty, dict.fromkeys(['" "', '"0"', '"null"', "1", "true", "[0]"], False)),
         (Json.string_list, {'["a", "b"]': ["a", "b"], "[]": [], '["a", 1]': None, '"a"': None}),
         (

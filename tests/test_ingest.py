@@ -73,7 +73,10 @@ CASES = {
         sensor_event({"service": "web"}, amount_usd="junk"),
         STORED | {"service": None, "amount_usd": None, "event_id": "d1"},
     ),
-    "bad log": (log_event(level="error", message=""), invalid("invalid log level", "missing message")),
+    "bad log": (
+        log_event(level="error", message=""),
+        invalid("invalid log level", "missing message"),
+    ),
     "blank message": (log_event(message=" "), STORED | {"message": " ", "region": ""}),
     "long message": (log_event(message="ü\n" * 50_000), STORED | {"message": "ü\n" * 50_000}),
     "numeric message": (log_event(message=5), refused("message")),
@@ -155,7 +158,7 @@ def test_facts_rebuilt_from_the_audit_log_equal_the_ingested_ones(messages, ware
     ingest(messages, warehouse, "batch", NOW)
     ingested = records(warehouse.facts.read())
     for _ in range(2):
-        rebuild_facts(warehouse.audit.read(), warehouse, "rebuild")
+        rebuild_facts(warehouse.audit.read(), warehouse)
     assert_same_rows(warehouse.facts.read(), ingested)
 
 

@@ -53,7 +53,7 @@ def expected_ranks(logs):
         if caller[0] == callee[0] and caller[2] != callee[2] and hops[callee]
     )
     names = {service for _, _, service in hops}
-    outgoing = {name: sum(n for (source, _), n in edges.items() if source == name) for name in names}
+    outgoing = {name: sum(edges[name, target] for target in names) for name in names}
     scores = dict.fromkeys(names, 1 / len(names))
     for _ in range(20):
         scores = {

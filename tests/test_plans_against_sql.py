@@ -110,6 +110,7 @@ STATEMENTS = {
     streams.stream_alert_throttle: streams_sql.THROTTLED_ALERTS,
     streams.stream_anomaly_incidents: streams_sql.INCIDENTS,
     quality.custom_validation_rules: quality_sql.STRICT_VERDICTS,
+    quality.custom_rules: quality_sql.RULE_HITS,
     quality.validation_error_breakdown: quality_sql.FAILED_CHECKS,
     quality.payload_schema_drift: quality_sql.FIELD_PROFILE,
     sensors.sensor_rolling_outliers: sensors_sql.ROLLING_OUTLIERS,

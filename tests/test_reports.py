@@ -65,7 +65,10 @@ def test_a_row_on_the_bound_is_on_the_dashboard_but_not_in_a_report(spark):
 
 def test_lag_counts_whole_seconds_toward_zero(spark):
     stamps = ["2024-01-31T12:00:00.9Z", "2024-01-31T12:00:02Z", "2024-01-31 11:59:59", "junk"]
-    rows = [{"raw_json": json.dumps({"timestamp": s}), "ingested_at": at(seconds=1.1)} for s in stamps]
+    rows = [
+        {"raw_json": json.dumps({"timestamp": stamp}), "ingested_at": at(seconds=1.1)}
+        for stamp in stamps
+    ]
     lag = reports.ingestion_lag(audit_of(spark, rows), NOW)
     assert values(lag, "avg_lag_seconds", "max_lag_seconds") == [(0.67, 2)]
 

@@ -27,6 +27,7 @@ from tidemill.jobs.rollups import backfill_rollups, refresh_rollups
 from tidemill.operators.rollups import latest_per_key, minute_rollups
 from tidemill.operators.schedule import rollups_left_by_runs, schedule_coverage
 from tidemill.schemas import LOG, PAYMENT, SCHEDULER_TICK
+from tidemill.sources.warehouse import Warehouse
 
 
 def test_each_family_fills_only_its_own_measures(spark):
@@ -57,7 +58,10 @@ def test_each_family_fills_only_its_own_measures(spark):
 def test_the_latest_version_of_a_key_is_kept_whole(spark):
     winner = rollup(NOON, computed_at=NOW, event_count=2, avg_temperature_c=1.0)
     others = [rollup(NOON, region=None), rollup(NOON, region="")]
-    losers = [rollup(NOON, event_count=9), rollup(NOON, computed_at=NOW, event_count=2, txn_count=9)]
+    losers = [
+        rollup(NOON, event_count=9),
+        rollup(NOON, computed_at=NOW, event_count=2, txn_count=9),
+    ]
     versions = rollups_of(spark, [*losers, winner, winner, *others])
 
     assert_same_rows(latest_per_key(versions), rollups_of(spark, [winner, *others]))
@@ -82,6 +86,19 @@ def test_a_refresh_completes_its_oldest_minute_and_keeps_history(spark, warehous
         assert_same_rows(warehouse.rollups.read(), rollups_of(spark, expected))
 
 
+def test_a_sliced_warehouse_rewrites_only_the_slices_in_reach(spark, tmp_path):
+    history = rollups_of(spark, [rollup(at(minutes=-16)), rollup(at(minutes=-15))])
+    Warehouse(spark, str(tmp_path), slice_minutes=15).rollups.append(history, "history")
+    untouched = list(tmp_path.glob("*/dt=2024-01-31/slice=690/*.parquet"))
+
+    table = Warehouse(spark, str(tmp_path)).rollups
+    refresh_rollups(facts_of(spark, [reading(NOON - TICK), reading(NOON)]), table, NOW)
+    assert values(table.read_partitioned(), "slice") == [690, 705, 705, 720]
+    assert len(untouched) == 1 and untouched[0].exists()
+    with pytest.raises(ValueError, match="layout cannot change"):
+        Warehouse(spark, str(tmp_path), slice_minutes=5)
+
+
 def test_a_backfill_reports_what_became_of_each_key(spark, warehouse):
     stored = [
         rollup(NOON, "stale", event_count=7),

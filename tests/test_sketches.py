@@ -89,7 +89,8 @@ def test_active_users(facts):
 def assert_finds_the_noisy(anomalies):
     counts = Counter(tuple(row) for row in anomalies.select("event_type", "entity_id").collect())
     total = counts.total()
-    found = {(r["event_type"], r["entity_id"]): r for r in records(sketches.noisy_entities(anomalies))}
+    noisy = records(sketches.noisy_entities(anomalies))
+    found = {(row["event_type"], row["entity_id"]): row for row in noisy}
     assert found
     assert {key for key, count in counts.items() if count >= 0.005 * total} <= found.keys()
     for key, row in found.items():
@@ -110,7 +111,7 @@ def test_noisy_entities_among_more_than_the_sketch_can_count(spark):
         .when(number % 200 < 60, "")
         .otherwise(number.cast("string"))
     )
-    rows = spark.range(100_000).select(F.lit("odd type").alias("event_type"), entity.alias("entity_id"))
+    rows = spark.range(100_000).withColumns({"event_type": F.lit("odd type"), "entity_id": entity})
     assert_finds_the_noisy(rows)
 
 

@@ -100,7 +100,9 @@ def declines_after_errors(facts, hot_key_rows):
         pytest.param(declines_after_errors, 3, streams_sql.DECLINES_AFTER_ERRORS, id="declines"),
     ],
 )
-def test_operators_match_their_sql_with_many_keys_split(spark, data_dir, operator, hot_key_rows, sql):
+def test_operators_match_their_sql_with_many_keys_split(
+    spark, data_dir, operator, hot_key_rows, sql
+):
     result = operator(inputs.facts(spark, data_dir), hot_key_rows=hot_key_rows)
     assert_matches_sql(result, sql, data_dir)
 

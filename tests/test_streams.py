@@ -1,7 +1,7 @@
 """Streams under late, disordered and repeated input, and after a stop at the worst moment."""
 
 import random
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial
 from itertools import count, pairwise
 
@@ -28,6 +28,7 @@ from tests.support import (
 from tidemill.plans import streams_sql
 from tidemill.schemas import ANOMALIES, ENVELOPE, FACTS
 from tidemill.sources.batches import BatchLog
+from tidemill.sources.warehouse import Warehouse
 from tidemill.streaming import anomalies, facts, feed
 from tidemill.streaming.progress import Progress
 from tidemill.streaming.rollups import start_rollups
@@ -65,6 +66,12 @@ class Stream:
                 self.deliver(rows)
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    """Short slices, so that related rows lie in different partitions."""
+    return Warehouse(spark, str(tmp_path / "warehouse"), slice_minutes=3)
+
+
 @pytest.fixture
 def stream(warehouse, tmp_path):
     numbers = count()
@@ -160,9 +167,10 @@ def test_fact_streams_ignore_the_order_of_arrival(stream, warehouse, job, spec,
         first, second, third = (around_midnight(generator, 20) for _ in range(3))
         user = {"user_id": pick(["u1", "u1", "u2", "", None])}
         measures = {"temperature_c": pick([1, 2, None]), "battery_pct": pick([5, None])}
+        attempt = {"status": pick(["declined", None]), "transaction_id": pick(["t", None])}
         rows += [
             log(first, pick(["web", None]), pick(["ERROR", "ERROR", "INFO", None]), **user),
-            payment(second, status=pick(["declined", None]), transaction_id=pick(["t", None]), **user),
+            payment(second, **attempt, **user),
             reading(third, pick(["d1", "", None]), ingested_at=at(hours=12), **measures),
         ]
     arrivals = stream(job, FACTS.name, FACTS.schema)
@@ -188,6 +196,14 @@ def test_a_late_anomaly_joins_two_incidents_across_midnight(stream, warehouse):
     ]
 
 
+def test_times_at_the_ends_of_the_calendar_do_not_stop_a_stream(stream, warehouse):
+    extremes = [anomaly(time.replace(tzinfo=UTC)) for time in (datetime.min, datetime.max)]
+    rows = stream(anomalies.start_incidents, ANOMALIES.name, ANOMALIES.schema)
+    for _ in range(2):
+        rows.deliver(extremes)
+    assert values(warehouse.table(anomalies.INCIDENTS).read(), "anomaly_count") == [2, 2]
+
+
 def test_the_throttle_carries_its_pause_across_batches_and_counts_late_rows(stream, warehouse):
     generator = random.Random(9)
     times = sorted(around_midnight(generator, 25) for _ in range(150))

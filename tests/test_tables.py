@@ -47,7 +47,7 @@ def data_files(table, day="*"):
 
 def lose_day(table, day, tmp_path):
     """Take a day out of the table, as a commit that stopped halfway leaves it."""
-    return Path(table.partition_folder(day).path).rename(tmp_path / f"dt={day}")
+    return Path(table.location.path, f"dt={day}").rename(tmp_path / f"dt={day}")
 
 
 @pytest.fixture
@@ -65,7 +65,7 @@ def test_rows_lie_in_their_utc_day_sorted_by_the_clustering(spark, table):
     rows = [reading(midnight - TICK), reading(midnight, region="b"), reading(NOON, region="a")]
     table.append(facts_of(spark, [*rows, log(NOON)]), "batch", rebalance=True)
 
-    assert table.partitions() == ["2024-01-30", "2024-01-31"]
+    assert table.days() == ["dt=2024-01-30", "dt=2024-01-31"]
     [file] = data_files(table, "2024-01-31")
     assert pq.ParquetFile(file).read()["region"].to_pylist() == ["north", "a", "b"]
 
@@ -130,10 +130,10 @@ def test_an_interrupted_revision_is_completed_exactly_once(table, two_days, monk
     table.append(two_days, "batch")
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(BatchLog, "finish", stop)
-        table.revise(table.partitions(), double, "revision")
+        table.revise(table.days(), double, "revision")
     lose_day(table, "2024-01-30", tmp_path)
 
-    table.revise(table.partitions(), double, "revision")
+    table.revise(table.days(), double, "revision")
     assert_same_rows(table.read(), double(two_days))
 
 
@@ -143,10 +143,10 @@ def test_a_revision_may_move_rows_only_between_the_days_it_read(table, two_days)
 
     table.append(two_days, "batch")
     with pytest.raises(ValueError, match="unread partitions"):
-        table.revise(["2024-01-30"], to_noon)
+        table.revise(["dt=2024-01-30"], to_noon)
     assert_same_rows(table.read(), two_days)
 
-    table.revise(table.partitions(), to_noon)
+    table.revise(table.days(), to_noon)
     assert_same_rows(table.read(), to_noon(two_days))
     assert (table.location / "_staged").names() == []
 
@@ -166,7 +166,7 @@ def test_compaction_rewrites_only_fragmented_days(spark, table, two_days):
     table.append(facts_of(spark, [log(NOW)]), "second")
     before, untouched = records(table.read()), data_files(table, "2024-01-30")
 
-    assert maintenance.compact(table) == ["2024-01-31"]
+    assert maintenance.compact(table) == ["dt=2024-01-31"]
     assert len(data_files(table, "2024-01-31")) == 1
     assert data_files(table, "2024-01-30") == untouched
     assert maintenance.compact(table) == []
@@ -181,7 +181,7 @@ def test_a_large_day_is_compacted_into_sorted_ranges(spark, table):
         for _ in range(1500)
     ]
     table.append(facts_of(spark, rows).repartition(24), "batch")
-    assert maintenance.compact(table, target_bytes=200_000) == ["2024-01-31"]
+    assert maintenance.compact(table, target_bytes=200_000) == ["dt=2024-01-31"]
 
     regions = [pq.ParquetFile(file).read()["region"].to_pylist() for file in data_files(table)]
     assert 3 <= len(regions) <= 5
@@ -202,9 +202,9 @@ def test_retention_keeps_the_ninetieth_day_and_the_future(spark, tmp_path):
     table = Warehouse(spark, scratch.location.path).facts
     table.append(facts_of(spark, [reading(at(days=age)) for age in (-91, -90, 30)]), "batch")
 
-    assert maintenance.expire(table, scratch.remove, NOW) == ["2023-11-01"]
+    assert maintenance.expire(table, scratch.remove, NOW) == 1
     assert [file.parent.name for file in data_files(table)] == ["dt=2023-11-02", "dt=2024-03-01"]
-    assert maintenance.expire(table, scratch.remove, NOW) == []
+    assert maintenance.expire(table, scratch.remove, NOW) == 0
 
 
 def test_a_scratch_folder_deletes_nothing_outside_itself(spark, tmp_path):

@@ -61,6 +61,7 @@ def _duration(unit: timedelta) -> Callable[[str], timedelta]:
 
 _OPTIONS: dict[str, dict[str, Any]] = {
     "--warehouse": {"required": True, "help": "folder of the stored tables"},
+    "--slice-minutes": {"type": int, "help": "split the days of upserted tables into slices"},
     "--feed": {"required": True, "help": "file or folder of message envelopes"},
     "--format": {"choices": FORMATS, "default": "json", "help": "of the envelope files"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the clock, in ISO-8601; default: now"},
@@ -101,6 +102,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
 }
 
 _FEED = ("--feed", "--format", "--warehouse", "--as-of")
+_FILTERS = ("--hours", "--event-types", "--severities")
+_PACING = ("--progress", "--every", "--max-files")
 _RESULT = ("--output", "--show")
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -127,10 +130,10 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("create", "--warehouse")
+@_command("create", "--warehouse", "--slice-minutes")
 def _create(spark: SparkSession, args: Namespace) -> None:
     """Create the four core tables. Existing ones keep their rows."""
-    Warehouse(spark, args.warehouse).create()
+    Warehouse(spark, args.warehouse, args.slice_minutes).create()
 
 
 @_command("load", "--warehouse", "--table", "--input", "--batch-id")
@@ -169,26 +172,25 @@ def _merge_backlog(spark: SparkSession, args: Namespace) -> None:
 def _rebuild_facts(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the fact table from the audit log."""
     warehouse = Warehouse(spark, args.warehouse)
-    audit = warehouse.audit.read()
-    ingest.rebuild_facts(audit, warehouse, batch_id_of(audit))
+    ingest.rebuild_facts(warehouse.audit.read(), warehouse)
 
 
 @_command("refresh-rollups", "--warehouse", "--as-of", "--lookback")
 def _refresh_rollups(spark: SparkSession, args: Namespace) -> None:
     """Recompute the rollups of the last minutes, two by default. Schedule it every minute."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse, as_of = Warehouse(spark, args.warehouse), as_utc(args.as_of)
     lookback = LOOKBACK if args.lookback is None else args.lookback
-    facts = warehouse.facts.read_partitioned()
-    count = rollups.refresh_rollups(facts, warehouse.rollups, as_utc(args.as_of), lookback)
+    facts = warehouse.facts.scan(rollups.first_minute(as_of, lookback))
+    count = rollups.refresh_rollups(facts, warehouse.rollups, as_of, lookback)
     print(f"{count} rollup rows computed")
 
 
 @_command("backfill-rollups", "--warehouse", "--as-of", "--lookback")
 def _backfill_rollups(spark: SparkSession, args: Namespace) -> None:
     """Repair the rollups from the facts, over the whole history by default."""
-    warehouse = Warehouse(spark, args.warehouse)
-    facts = warehouse.facts.read_partitioned()
-    outcomes = rollups.backfill_rollups(facts, warehouse.rollups, as_utc(args.as_of), args.lookback)
+    warehouse, as_of = Warehouse(spark, args.warehouse), as_utc(args.as_of)
+    facts = warehouse.facts.scan(rollups.first_minute(as_of, args.lookback))
+    outcomes = rollups.backfill_rollups(facts, warehouse.rollups, as_of, args.lookback)
     outcomes.groupBy("outcome").count().show()
 
 
@@ -196,34 +198,28 @@ def _backfill_rollups(spark: SparkSession, args: Namespace) -> None:
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge a table's small files."""
     table = Warehouse(spark, args.warehouse).table(_TABLES[args.table])
-    print(f"{len(maintenance.compact(table, args.target_mb * 2**20))} days rewritten")
+    print(f"{len(maintenance.compact(table, args.target_mb * 2**20))} partitions rewritten")
 
 
 @_command("expired", "--warehouse", "--as-of", "--days")
 def _expired(spark: SparkSession, args: Namespace) -> None:
     """Print the folders of the days past retention, one per line, for their owner to delete."""
     for table in Warehouse(spark, args.warehouse).core_tables:
-        for day in maintenance.expired_days(table, as_utc(args.as_of), args.days):
-            print(table.partition_folder(day).path)
+        for folder in maintenance.expired_days(table, as_utc(args.as_of), args.days):
+            print(folder.path)
 
 
-@_command("dashboard", "--warehouse", "--panels", "--as-of", "--hours", "--event-types", "--severities")
+@_command("dashboard", "--warehouse", "--panels", "--as-of", *_FILTERS)
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Publish the data of every dashboard panel."""
-    warehouse = Warehouse(spark, args.warehouse)
-    dashboard.refresh_dashboard(
-        warehouse.audit.read_partitioned(),
-        warehouse.anomalies.read_partitioned(),
-        warehouse.rollups.read_partitioned(),
-        args.panels,
-        as_utc(args.as_of),
-        Filters(args.hours, args.event_types, args.severities),
-    )
-
-
-@_command(
-    "stream", "job", *_FEED, "--progress", "--every", "--max-files", "--checks", "--rules", "--lateness"
-)
+    warehouse, as_of = Warehouse(spark, args.warehouse), as_utc(args.as_of)
+    filters = Filters(args.hours, args.event_types, args.severities)
+    tables = warehouse.audit, warehouse.anomalies, warehouse.rollups
+    recent = [table.scan(filters.bound(as_of)) for table in tables]
+    dashboard.refresh_dashboard(*recent, args.panels, as_of, filters)
+
+
+@_command("stream", "job", *_FEED, *_PACING, "--checks", "--rules", "--lateness")
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on a folder of arriving envelope files."""
     messages = stream_envelopes(spark, args.feed, args.format, args.max_files)

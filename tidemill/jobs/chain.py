@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from tidemill.jobs.concurrency import run_together
 from tidemill.jobs.detection import detect_and_alert
 from tidemill.jobs.ingest import ingest
+from tidemill.jobs.rollups import upsert_rollups
 from tidemill.operators.reports import hourly_overview
-from tidemill.operators.rollups import merge_rollups, minute_rollups
+from tidemill.operators.rollups import minute_rollups
 from tidemill.rules import STANDARD_CHECKS, STANDARD_RULES, Checks, DetectionRules
 from tidemill.sources.warehouse import Warehouse
 
@@ -31,8 +32,7 @@ def process_feed(
         ingest(messages, warehouse, batch_id, as_of, checks)
         facts = warehouse.facts
         days = facts.partitions_of(facts.read_batch(batch_id))
-        fresh = minute_rollups(facts.read(days), as_of)
-        warehouse.rollups.revise(days, lambda stored: merge_rollups(stored, fresh), batch_id)
+        upsert_rollups(minute_rollups(facts.read(days), as_of), warehouse.rollups, batch_id)
 
     warehouse.create()
     detect = partial(detect_and_alert, messages, warehouse, batch_id, as_of, rules)

@@ -77,14 +77,14 @@ def merge_backlog(
     return audit.read_batch(batch_id)
 
 
-def rebuild_facts(audit: DataFrame, warehouse: Warehouse, batch_id: str) -> None:
+def rebuild_facts(audit: DataFrame, warehouse: Warehouse) -> None:
     """Rebuild the fact table from the JSON in the audit log, after a loss or a schema change.
 
     Each day that the log has events for is replaced, so a second rebuild doubles nothing.
     """
     with cached(flatten_audit(audit).drop("event")) as checked:
-        warehouse.facts.replace_partitions(accepted(checked, FACTS), batch_id)
-        warehouse.set_aside(refused(checked, FACTS), FACTS, batch_id)
+        warehouse.facts.replace_partitions(accepted(checked, FACTS), "rebuild")
+        warehouse.quarantine.replace(refused(checked, FACTS), "rebuild")
 
 
 def _store_file_accounts(triaged: DataFrame, warehouse: Warehouse, batch_id: str) -> None:

@@ -1,5 +1,6 @@
 """Load, compact and expire stored tables."""
 
+import logging
 import math
 from collections.abc import Callable
 from datetime import datetime, timedelta
@@ -14,8 +15,10 @@ from tidemill.sources.locations import Location
 from tidemill.sources.tables import Table
 from tidemill.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 RETENTION_DAYS = 90
-TARGET_FILE_BYTES = 256 * 2**20
+TARGET_FILE_BYTES = 128 * 2**20
 
 
 def load_rows(rows: DataFrame, warehouse: Warehouse, table: Table, batch_id: str) -> None:
@@ -29,26 +32,28 @@ def load_rows(rows: DataFrame, warehouse: Warehouse, table: Table, batch_id: str
     warehouse.set_aside(refused(evidence, spec), spec, batch_id)
 
 
-def expired_days(table: Table, as_of: datetime, days: int = RETENTION_DAYS) -> list[str]:
-    """The stored days that lie more than ``days`` before the UTC date of ``as_of``."""
+def expired_days(table: Table, as_of: datetime, days: int = RETENTION_DAYS) -> list[Location]:
+    """The folders of the days that lie more than ``days`` before the UTC date of ``as_of``."""
     if days < 0:
         raise ValueError(f"the retention cannot be negative: {days}")
-    return table.days_before(as_utc(as_of).date() - timedelta(days=days))
+    oldest_kept = as_utc(as_of).date() - timedelta(days=days)
+    return [table.location / name for name in table.days_before(oldest_kept)]
 
 
 def expire(
     table: Table, remove: Callable[[Location], None], as_of: datetime, days: int = RETENTION_DAYS
-) -> list[str]:
-    """Pass the folder of each expired day to ``remove``, and return those days. No row is read.
+) -> int:
+    """Pass the folder of each expired day to ``remove``, and return their number. No row is read.
 
     Deleting is up to whoever owns the storage: the library deletes only from a scratch folder
     that it has just made, through that folder's own ``remove``.
     """
     table.prepare()
     expired = expired_days(table, as_of, days)
-    for day in expired:
-        remove(table.partition_folder(day))
-    return expired
+    for folder in expired:
+        remove(folder)
+    logger.info("expired %d days of %s", len(expired), table.spec.name)
+    return len(expired)
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
@@ -69,11 +74,12 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
         for partition in wanted.keys() - small:
             table.rearrange([partition], partial(_sorted_ranges, table, wanted[partition]))
         rewritten.update(wanted)
+    logger.info("compacted %d partitions of %s", len(rewritten), table.spec.name)
     return sorted(rewritten)
 
 
 def _one_task_each(table: Table, tasks: int, rows: DataFrame) -> DataFrame:
-    return rows.repartition(tasks, table.spec.partitioning.field.name)
+    return rows.repartition(tasks, *table.spec.partitioning.schema.fieldNames())
 
 
 def _sorted_ranges(table: Table, files: int, rows: DataFrame) -> DataFrame:

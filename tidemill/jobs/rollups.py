@@ -1,6 +1,6 @@
 """Keep the rollup table current, and repair it."""
 
-from collections.abc import Collection
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -8,62 +8,58 @@ from pyspark.sql import DataFrame
 from tidemill.functions.times import MINUTE, as_utc, floor_moment
 from tidemill.operators.rollups import merge_outcomes, merge_rollups, minute_rollups
 from tidemill.operators.schedule import LOOKBACK
-from tidemill.operators.selection import since
 from tidemill.scratch import cached, materialize
 from tidemill.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
+
+def first_minute(as_of: datetime, lookback: timedelta | None) -> datetime | None:
+    """A run's bound: a whole minute, or a partial count would replace that minute's full one."""
+    return None if lookback is None else floor_moment(as_utc(as_of) - lookback, MINUTE)
+
 
 def refresh_rollups(
-    facts: DataFrame, table: Table, as_of: datetime, lookback: timedelta | None = LOOKBACK
+    facts: DataFrame, table: Table, as_of: datetime, lookback: timedelta = LOOKBACK
 ) -> int:
-    """Recompute the minutes within the look-back, or all, and upsert them; return their number.
+    """Recompute the minutes within the look-back and upsert them; return the number of new rows.
 
     Each key from the bound on is left with one row, and earlier history stays as it is. Without
     any new row the table is not touched. A run can be repeated, also if it stopped midway.
     """
-    bound = _first_minute(as_of, lookback)
+    bound = first_minute(as_of, lookback)
     table.prepare()
     with cached(minute_rollups(facts, as_of, bound)) as fresh:
         count = fresh.count()
         if count:
-            upsert_rollups(fresh, table, bound, _days_from(table, bound))
+            _merge_from(bound, fresh, table)
+    logger.info("refreshed %d rollup rows from %s on", count, bound)
     return count
 
 
 def backfill_rollups(
     facts: DataFrame, table: Table, as_of: datetime, lookback: timedelta | None = None
 ) -> DataFrame:
-    """Repair the table after late data or an outage; return the ``outcome`` for each key in reach.
+    """Repair the table after late data or an outage; return the ``outcome`` of each key in reach.
 
     Unlike a refresh, it reaches over the whole history by default, and removes outdated versions
     of a key even if there are no facts.
     """
-    bound = _first_minute(as_of, lookback)
+    bound = first_minute(as_of, lookback)
     table.prepare()
     with cached(minute_rollups(facts, as_of, bound)) as fresh:
-        stored = since(table.read_partitioned(), "window_start", bound)
-        outcomes = materialize(merge_outcomes(stored, fresh))
-        upsert_rollups(fresh, table, bound, _days_from(table, bound))
+        outcomes = materialize(merge_outcomes(table.scan(bound), fresh))
+        _merge_from(bound, fresh, table)
     return outcomes
 
 
-def upsert_rollups(
-    fresh: DataFrame,
-    table: Table,
-    bound: datetime | None = None,
-    more_days: Collection[str] = (),
-    batch_id: str | None = None,
-) -> None:
-    """Merge ``fresh`` into the days that it falls in and ``more_days``. No other day is read."""
-    days = {*table.partitions_of(fresh), *more_days}
-    table.revise(days, lambda stored: merge_rollups(stored, fresh, bound), batch_id)
-
-
-def _first_minute(as_of: datetime, lookback: timedelta | None) -> datetime | None:
-    """The bound is a whole minute, or a partial count would replace the oldest minute's full one."""
-    return None if lookback is None else floor_moment(as_utc(as_of) - lookback, MINUTE)
+def upsert_rollups(fresh: DataFrame, table: Table, batch_id: str | None = None) -> None:
+    """Merge ``fresh`` into the partitions that it falls in. No other partition is read."""
+    with cached(fresh):
+        partitions = table.partitions_of(fresh)
+        table.revise(partitions, lambda stored: merge_rollups(stored, fresh), batch_id)
 
 
-def _days_from(table: Table, bound: datetime | None) -> set[str]:
-    earlier = [] if bound is None else table.days_before(bound.date())
-    return set(table.partitions()).difference(earlier)
+def _merge_from(bound: datetime | None, fresh: DataFrame, table: Table) -> None:
+    partitions = table.partitions_of(fresh.unionByName(table.scan(bound)))
+    table.revise(partitions, lambda stored: merge_rollups(stored, fresh, bound))

@@ -54,7 +54,8 @@ def joint_outliers(
     )
     return (
         join_lookup(since(readings, "event_time", cut), models, "device_id")
-        .select("device_id", "event_time", t, h, "training_readings", distance_sq.alias("distance_sq"))
+        .withColumn("distance_sq", distance_sq)
+        .select("device_id", "event_time", t, h, "training_readings", "distance_sq")
         .where(F.col("distance_sq") > max_distance_sq)
     )
 
@@ -94,11 +95,12 @@ def forecast_temperature(
         .agg(F.avg("temperature_c").alias("actual_temp"))
     )
 
+    hour_starts = F.array([instant(cut + number * HOUR) for number in range(hours)])
     mid_hour = _phase("hour_start") + math.pi / 24
     expected = F.col("level") + F.col("a") * F.cos(mid_hour) + F.col("b") * F.sin(mid_hour)
     return (
         models.where(F.col("training_readings") >= min_training)
-        .withColumn("hour_start", F.explode(F.array([instant(cut + n * HOUR) for n in range(hours)])))
+        .withColumn("hour_start", F.explode(hour_starts))
         .join(actuals, ["device_id", "hour_start"], "left")
         .select(
             "device_id",

@@ -43,7 +43,9 @@ def conform(rows: DataFrame, fields: Iterable[T.StructField]) -> DataFrame:
             was_given[f"_had_{name}"] = Json(name).is_given() if is_json else F.isnotnull(name)
             faults.append(F.expr(f"if(`_had_{name}` AND `{name}` IS NULL, '{name}', NULL)"))
     typed = rows.withColumns(converted | was_given)
-    return compute_once(typed, "bad_columns", F.concat_ws(",", *faults)).drop(*was_given)
+    # Mere null checks are cheap, and a filter on them should reach the scan.
+    add = compute_once if converted else DataFrame.withColumn
+    return add(typed, "bad_columns", F.concat_ws(",", *faults)).drop(*was_given)
 
 
 def accepted(checked: DataFrame, spec: TableSpec) -> DataFrame:

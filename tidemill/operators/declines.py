@@ -69,7 +69,8 @@ def decline_risk(facts: DataFrame, cut: datetime) -> DataFrame:
     payments = settled_payments(facts)
     scorecard = train_scorecard(payments.where(F.col("event_time") < instant(cut)))
     risk = scorecard.probability().alias("decline_probability")
-    return since(payments, "event_time", cut).select("transaction_id", "event_time", "declined", risk)
+    recent = since(payments, "event_time", cut)
+    return recent.select("transaction_id", "event_time", "declined", risk)
 
 
 def _input_slots() -> dict[str, Column]:

@@ -1,4 +1,4 @@
-"""Graph algorithms as iterated joins. Intermediate results are checkpointed in the shared folder."""
+"""Graph algorithms as iterated joins, with checkpoints in the shared folder."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +48,8 @@ def page_rank(
     staying = nodes.select("node", "node", F.lit(1.0), F.lit(0))
     moves = materialize(onward.union(staying).toDF("node", "target", "share", "advance"))
 
-    arrival = F.expr("target AS node"), F.expr("steps + advance AS steps"), F.expr("advance AS live")
+    # Mass that has just moved is live: it moves on, and also stays as the record of its step.
+    arrival = [F.expr(e) for e in ("target AS node", "steps + advance AS steps", "advance AS live")]
     walks = nodes.withColumns({"steps": F.lit(0), "live": F.lit(1), "mass": F.lit(1 / size)})
     for step in range(1, iterations + 1):
         moved = walks.join(moves, "node").where("advance <= live")

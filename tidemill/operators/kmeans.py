@@ -55,7 +55,8 @@ def _rank(splits: list[Row]) -> Column:
     """A row's rank from 0, given each sorted split's number, first serial number and size."""
     numbers, firsts, sizes = zip(*sorted(splits))
     shifts = [before - first for before, first in zip(accumulate(sizes, initial=0), firsts)]
-    return F.col("_serial") + F.map_from_arrays(F.lit(list(numbers)), F.lit(shifts))[F.col("_split")]
+    shift_of = F.map_from_arrays(F.lit(list(numbers)), F.lit(shifts))
+    return F.col("_serial") + shift_of[F.col("_split")]
 
 
 def _standardized(rows: DataFrame, features: Sequence[str]) -> Column:

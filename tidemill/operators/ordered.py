@@ -76,7 +76,7 @@ def with_trailing(
     slice_length = length // _SLICES_PER_WINDOW
     placed = points.withColumn("_at", F.unix_micros(time))
     width = F.when(split, slice_length).otherwise(length)
-    ends = _window_ends(placed, key, measures, length, width, closed, prefix="trailing_")
+    ends = _window_ends(placed, key, measures, length, width, closed, prefix="_ends_")
 
     # The whole slices between a window's two ends are an open window over the slices' totals.
     slice_totals = (
@@ -88,11 +88,12 @@ def with_trailing(
         slice_totals, key, measures, length, F.lit(length), "neither", prefix="_middle_"
     ).select(key, F.col("_at").alias("_slice"), *(f"_middle_{name}" for name in measures))
 
-    totals = (
-        _COMBINE[kind](F.col(f"trailing_{name}"), F.col(f"_middle_{name}")).alias(f"trailing_{name}")
+    totals = {
+        f"trailing_{name}": _COMBINE[kind](F.col(f"_ends_{name}"), F.col(f"_middle_{name}"))
         for name, kind in measures.items()
-    )
-    return ends.join(middles, [key, "_slice"], "left").select(*points.columns, *totals)
+    }
+    whole = ends.join(middles, [key, "_slice"], "left").withColumns(totals)
+    return whole.select(*points.columns, *totals)
 
 
 def _window_ends(

@@ -61,7 +61,7 @@ def payment_bursts(
 
 
 def repeated_payments(facts: DataFrame) -> DataFrame:
-    """The payments stored more than once, each a ``redelivery``, a ``retry`` or a ``double_charge``.
+    """Payments stored more than once: each a ``redelivery``, ``retry`` or ``double_charge``.
 
     Rows with the same event time are deliveries of one attempt.
     """

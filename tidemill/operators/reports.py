@@ -39,7 +39,7 @@ def ingest_health(audit: DataFrame, as_of: datetime, lookback: timedelta = HOUR)
 
 
 def ingestion_lag(audit: DataFrame, as_of: datetime, lookback: timedelta = HOUR) -> DataFrame:
-    """Per family, the mean and worst whole seconds from a valid event's timestamp to its arrival."""
+    """Per family, the mean and worst whole seconds from a valid event's time to its arrival."""
     lag = elapsed(EVENT["timestamp"].instant(), "ingested_at", SECOND)
     valid = within_last(audit, "ingested_at", as_of, lookback).where("is_valid")
     return (
@@ -73,7 +73,7 @@ def anomalous_devices(
 def service_error_rates(
     facts: DataFrame, as_of: datetime, lookback: timedelta = HOUR, accuracy: int = 10_000
 ) -> DataFrame:
-    """Error rate and latency per service, worst first. The percentile's rank error is 1/accuracy."""
+    """Error rate and latency per service, worst first. The p95's rank error is 1/accuracy."""
     return (
         within_last(of_type(facts, LOG), "event_time", as_of, lookback)
         .groupBy("service")

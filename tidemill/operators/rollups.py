@@ -136,7 +136,7 @@ def condense_to_hours(rollups: DataFrame) -> DataFrame:
 
 
 def find_drift(facts: DataFrame, rollups: DataFrame) -> DataFrame:
-    """The keys whose stored counts are ``missing``, ``orphaned`` or ``different`` from the facts'."""
+    """The keys whose stored counts the facts show to be missing, orphaned or different."""
 
     def counts(rows: DataFrame, side: str) -> DataFrame:
         return rows.select(

@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.functions.times import HOUR, MINUTE, floor_time, interval_number, micros
+from tidemill.functions.times import DAY, HOUR, MINUTE, floor_time, interval_number, micros
 from tidemill.operators.rollups import aggregate_minutes, rollup_inputs
 from tidemill.operators.skew import join_lookup
 
@@ -56,13 +56,18 @@ def _with_last_run(facts: DataFrame, ticks: DataFrame, lookback: timedelta) -> D
     """Add each fact's ``minute`` number and ``last_run``, the last run to reach that minute."""
     facts = facts.withColumn("minute", interval_number("event_time", MINUTE))
     runs = ticks.select(_first_minute_of_run("fired_at", lookback).alias("minute"), "fired_at")
-    # This window sees one row per minute of the calendar, whatever the number of facts.
-    so_far = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
+    day = F.floor(F.col("minute") / (DAY // MINUTE))
+    earlier_that_day = F.max("fired_at").over(Window.partitionBy(day).orderBy("minute"))
+    # The last run of each day of the tick log: a short list, however many facts there are.
+    daily = runs.groupBy(day.alias("day")).agg(F.max("fired_at").alias("fired_at"))
+    closing_runs = daily.agg(F.collect_list(F.struct("day", "fired_at"))).scalar()
+    on_earlier_days = F.array_max(F.filter("closing_runs", lambda run: run.day < day))["fired_at"]
     last_runs = (
         runs.unionByName(facts.select("minute"), allowMissingColumns=True)
         .groupBy("minute")
         .agg(F.max("fired_at").alias("fired_at"))
-        .select("minute", F.max("fired_at").over(so_far).alias("last_run"))
+        .withColumn("closing_runs", closing_runs)
+        .select("minute", F.coalesce(earlier_that_day, on_earlier_days).alias("last_run"))
         .where(F.isnotnull("last_run"))
     )
     return join_lookup(facts, last_runs, "minute", "left")

@@ -2,13 +2,19 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemill.functions.times import as_utc, instant
 from tidemill.schemas import DAY_COLUMN
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.range(1).select(F.inline(F.lit(None).cast(T.ArrayType(schema)))).limit(0)
+
+
 def of_type(rows: DataFrame, *event_types: str) -> DataFrame:
     """The rows of some event families."""
     return rows.where(F.col("event_type").isin(*event_types))

@@ -77,9 +77,7 @@ def frequent_errors(facts: DataFrame, per_service: int = 5) -> DataFrame:
     )
 
 
-def dense_series(
-    rollups: DataFrame, as_of: datetime, lookback: timedelta = 2 * HOUR
-) -> DataFrame:
+def dense_series(rollups: DataFrame, as_of: datetime, lookback: timedelta = 2 * HOUR) -> DataFrame:
     """A row for every known service and minute of the look-back, so that silence shows as zero.
 
     The error rate is smoothed over five minutes, and reaches back before the first one shown.
@@ -93,9 +91,8 @@ def dense_series(
     in_range = since(logs, "window_start", start).where(
         F.col("window_start") < instant(last + MINUTE)
     )
-    counted = latest_per_key(in_range).select(
-        "entity_id", floor_time("window_start", MINUTE).alias("minute"), "event_count", "error_count"
-    )
+    minute = floor_time("window_start", MINUTE).alias("minute")
+    counted = latest_per_key(in_range).select("entity_id", minute, "event_count", "error_count")
     calendar = F.sequence(
         F.unix_micros(instant(start)), F.unix_micros(instant(last)), F.lit(micros(MINUTE))
     )

@@ -63,7 +63,9 @@ def template_activity(
 
     seen, expected = F.col("recent_count"), F.col("expected_recent")
     earlier = F.col("occurrences") - seen
-    growth = shapes.groupBy("service").agg(F.try_divide(F.sum(seen), F.sum(earlier)).alias("growth"))
+    growth = shapes.groupBy("service").agg(
+        F.try_divide(F.sum(seen), F.sum(earlier)).alias("growth")
+    )
     is_surging = (F.col("surge_score") >= min_surge_score) & (seen >= min_surge_factor * expected)
     status = F.when(earlier == 0, "new").when(is_surging, "surging").otherwise("steady")
     return (
@@ -98,7 +100,8 @@ def _line_templates(lines: DataFrame, min_variants: int) -> DataFrame:
         "line", F.size(split).alias("length"), F.posexplode(split).alias("position", "word")
     )
     slot = ["length", "position", "word"]
-    supports = words.where(F.col("word") != WILDCARD).groupBy(*slot).agg(F.count("*").alias("support"))
+    unmasked = words.where(F.col("word") != WILDCARD)
+    supports = unmasked.groupBy(*slot).agg(F.count("*").alias("support"))
 
     # Most words of a line are fixed, so its median support is that of a fixed word.
     ranked = F.sort_array(F.array_compact("words.support"))

@@ -18,7 +18,11 @@ from tidemill.sources.warehouse import Warehouse
 
 # A stricter profile: narrower bands, low batteries, warnings and smaller payments.
 CAUTIOUS_RULES = DetectionRules(
-    bands=(Band("temperature_c", 0, 40), Band("humidity_pct", 20, 85), Band("battery_pct", 15, 100)),
+    bands=(
+        Band("temperature_c", 0, 40),
+        Band("humidity_pct", 20, 85),
+        Band("battery_pct", 15, 100),
+    ),
     log_levels=("ERROR", "FATAL", "WARN"),
     amount_limit=500.0,
     critical_amount=5000.0,
@@ -85,7 +89,7 @@ def filter_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit the alerts of all stored anomalies again, as for a new subscriber, and read them back."""
+    """Emit the alerts of all stored anomalies again, as for a new subscriber; return them."""
     anomalies, warehouse = inputs.anomalies(spark, data_dir), inputs.new_warehouse(spark)
     emit_alerts(anomalies, warehouse, batch_id_of(anomalies))
     return parse_alerts(warehouse.alerts.read()).drop("body")

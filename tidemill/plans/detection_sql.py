@@ -100,7 +100,8 @@ SELECT 'processed_events' AS target_table, known_id AS message_id, event_type, b
 FROM ({TRIAGED_MESSAGES}) WHERE outcome = 'schema_rejected'
 UNION ALL
 SELECT 'anomalies', known_id, event_type,
-    concat_ws(',', if(entity_id IS NULL, 'entity_id', NULL), if(timestamp IS NULL, 'timestamp', NULL)),
+    concat_ws(',', if(entity_id IS NULL, 'entity_id', NULL),
+        if(timestamp IS NULL, 'timestamp', NULL)),
     raw_json
 FROM ({_breaches(*_BANDS, _ERRORS, _HIGH_VALUE, _FLAGGED)})
 WHERE entity_id IS NULL OR timestamp IS NULL"""

@@ -13,7 +13,7 @@ from tidemill.operators.selection import of_type, spread
 from tidemill.operators.validate import validate
 from tidemill.plans import inputs
 from tidemill.plans.inputs import PRESENT
-from tidemill.schemas import ANOMALIES, FACTS, LOG, PAYMENT, SENSOR
+from tidemill.schemas import ANOMALIES, LOG, PAYMENT, SENSOR
 from tidemill.scratch import cached, new_scratch
 from tidemill.sources.batches import batch_id_of
 from tidemill.sources.envelopes import read_envelopes
@@ -125,13 +125,12 @@ def quarantine_schema_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     messages, warehouse = inputs.messages(spark, data_dir), inputs.new_warehouse(spark)
     facts = triage.refused_facts(triage.triage(messages, PRESENT))
     anomalies = refused(find_breaches(decode.decode(messages, PRESENT)), ANOMALIES)
-    warehouse.set_aside(facts, FACTS, batch_id_of(messages))
-    warehouse.set_aside(anomalies, ANOMALIES, batch_id_of(messages))
+    warehouse.quarantine.write(facts.unionByName(anomalies), batch_id_of(messages))
     return warehouse.quarantine.read()
 
 
 def merge_new_messages(spark: SparkSession, data_dir: str, as_of: datetime = PRESENT) -> DataFrame:
-    """Merge the feed, as a redelivered backlog, into a copy of the audit log; return what is new."""
+    """Merge the feed, as a backlog, into a copy of the audit log; return the rows added."""
     messages, warehouse = inputs.messages(spark, data_dir), inputs.new_warehouse(spark)
     inputs.copy_into(warehouse.audit, data_dir)
     return jobs.merge_backlog(messages, warehouse, batch_id_of(messages), as_of)
@@ -140,7 +139,7 @@ def merge_new_messages(spark: SparkSession, data_dir: str, as_of: datetime = PRE
 def replay_audit_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the fact table from the JSON kept in the audit log, and return it."""
     audit, warehouse = inputs.audit(spark, data_dir), inputs.new_warehouse(spark)
-    jobs.rebuild_facts(spread(audit), warehouse, batch_id_of(audit))
+    jobs.rebuild_facts(spread(audit), warehouse)
     return warehouse.facts.read()
 
 

@@ -10,7 +10,6 @@ from tidemill.operators.selection import spread
 from tidemill.schemas import TableSpec
 from tidemill.scratch import new_scratch
 from tidemill.session import configure
-from tidemill.sources.locations import Location
 from tidemill.sources.tables import Table
 from tidemill.sources.warehouse import Warehouse
 
@@ -55,9 +54,9 @@ def rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """A core table. From a warehouse it comes with its day column, so time filters skip days."""
-    folder = Location(configure(spark), data_dir) / spec.name
-    if folder.exists():
-        return Table(folder, spec).read_partitioned()
+    table = Warehouse(spark, data_dir).table(spec)
+    if table.location.exists():
+        return table.read_partitioned()
     return _export(spark, data_dir, spec.name, spec.schema)
 
 

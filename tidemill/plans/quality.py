@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.operators import audit
+from tidemill.operators.decode import decode
+from tidemill.operators.impact import rule_hits
 from tidemill.operators.validate import revalidate
 from tidemill.plans import inputs
-from tidemill.rules import Checks, NonEmptyString, NumberBetween, OneOf
+from tidemill.plans.detection import CAUTIOUS_RULES
+from tidemill.plans.inputs import PRESENT
+from tidemill.rules import Checks, DetectionRules, NonEmptyString, NumberBetween, OneOf
 from tidemill.schemas import LOG, PAYMENT, SENSOR
 
 # A stricter profile: plausible weather, traceable logs and settled payments of ordinary size.
@@ -32,6 +36,16 @@ def custom_validation_rules(
     return revalidate(inputs.audit(spark, data_dir), checks)
 
 
+def custom_rules(
+    spark: SparkSession,
+    data_dir: str,
+    checks: Checks = STRICT_CHECKS,
+    rules: DetectionRules = CAUTIOUS_RULES,
+) -> DataFrame:
+    """A dry run of the caller's checks and rules over the feed: how often would each one hit?"""
+    return rule_hits(decode(inputs.messages(spark, data_dir), PRESENT), checks, rules)
+
+
 def validation_error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which checks fail, for which producer and family, how often and since when."""
     return audit.error_breakdown(inputs.audit(spark, data_dir))

@@ -1,5 +1,7 @@
 """The results of the data quality queries in DuckDB's SQL."""
 
+from tidemill.plans.detection_sql import CAUTIOUS_ANOMALIES
+from tidemill.plans.ingest_sql import OPENED_MESSAGES
 from tidemill.plans.inputs_sql import error_list, json_object, kind, number, text
 
 _EVENTS = f"SELECT *, {json_object('raw_json')} AS doc FROM raw_events"
@@ -39,6 +41,15 @@ FROM (
     SELECT *, if(doc IS NULL, '["unreadable event"]', {_STRICT_ERRORS}) AS failures FROM ({_EVENTS})
 )"""
 
+RULE_HITS = f"""
+SELECT 'validation' AS stage, event_type, rule, count(*) AS hits
+FROM (
+    SELECT event_type, unnest(({_STRICT_ERRORS}) ->> '$[*]') AS rule
+    FROM ({OPENED_MESSAGES}) WHERE reason IS NULL
+) GROUP BY ALL
+UNION ALL
+SELECT 'detection', event_type, anomaly_type, count(*) FROM ({CAUTIOUS_ANOMALIES}) GROUP BY ALL"""
+
 FAILED_CHECKS = f"""
 WITH counted AS (
     SELECT *, TRY_CAST(errors AS JSON) AS listed,
@@ -68,7 +79,8 @@ WITH documents AS (
 )
 SELECT event_type, scope, field_name,
     CASE WHEN kind = 'VARCHAR' THEN 'string'
-        WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(kind) END AS json_type,
+        WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+        ELSE lower(kind) END AS json_type,
     count(*) AS events, 100 * count(*) / max(total) AS share_pct,
     min(ingested_at) AS first_seen, max(ingested_at) AS last_seen
 FROM fields GROUP BY ALL"""

@@ -1,5 +1,6 @@
 """Queries that build, refresh, repair and check the minute rollups."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,6 @@ from tidemill.operators.skew import join_null_safe
 from tidemill.plans import inputs
 from tidemill.plans.inputs import PRESENT
 from tidemill.schemas import LOG, PAYMENT, SENSOR
-from tidemill.scratch import cached
 from tidemill.sources.tables import Table
 
 
@@ -44,9 +44,11 @@ def rollup_transactions(
     return rollups.minute_rollups(inputs.facts(spark, data_dir), as_of, bound, [PAYMENT])
 
 
-def latest_rollup_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_rollup_per_key(
+    spark: SparkSession, data_dir: str, keys: Sequence[str] = rollups.ROLLUP_KEY
+) -> DataFrame:
     """The stored rollups without the duplicate windows that overlapping and retried runs leave."""
-    return rollups.latest_per_key(inputs.rollups(spark, data_dir))
+    return rollups.latest_per_key(inputs.rollups(spark, data_dir), keys)
 
 
 def hourly_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +83,8 @@ def backfill_rollups(
 def sink_rollup_upsert(spark: SparkSession, data_dir: str, as_of: datetime = PRESENT) -> DataFrame:
     """Upsert the rollups of today and later into a copy of the rollup table; return those days."""
     table, midnight = _copy_of_rollups(spark, data_dir), floor_moment(as_of, DAY)
-    with cached(rollup_all(spark, data_dir, as_of, midnight)) as fresh:
-        jobs.upsert_rollups(fresh, table)
-        return table.read(table.partitions_of(fresh))
+    jobs.upsert_rollups(rollup_all(spark, data_dir, as_of, midnight), table, "today")
+    return table.read_batch("today")
 
 
 def scheduled_rollup_runs(

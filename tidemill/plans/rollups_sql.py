@@ -105,7 +105,8 @@ SELECT coalesce(a.event_type, b.event_type) AS event_type,
     b.event_count AS stored_events, b.error_count AS stored_errors
 FROM ({MINUTE_ROLLUPS}) a FULL JOIN ({LATEST_ROLLUPS}) b ON {_SAME_KEY}
 WHERE a.event_type IS NULL OR b.event_type IS NULL
-    OR a.event_count IS DISTINCT FROM b.event_count OR a.error_count IS DISTINCT FROM b.error_count"""
+    OR a.event_count IS DISTINCT FROM b.event_count
+    OR a.error_count IS DISTINCT FROM b.error_count"""
 
 HOURLY_ROLLUPS = f"""
 SELECT event_type, {hour("window_start")} AS hour_start, region, entity_id, count(*) AS minutes,

@@ -15,7 +15,7 @@ DENSE_SERIES = f"""
 WITH logs AS (FROM ({LATEST_ROLLUPS}) WHERE event_type = 'app_log' AND entity_id IS NOT NULL),
 grid AS (
     SELECT service, age, date_trunc('minute', {PRESENT}) - to_minutes(age) AS minute
-    FROM (SELECT service, unnest(range(124)) AS age FROM (SELECT DISTINCT entity_id FROM logs) s(service))
+    FROM (SELECT entity_id AS service, unnest(range(124)) AS age FROM logs GROUP BY entity_id)
 ), counted AS (
     SELECT service, minute, age, coalesce(sum(event_count), 0)::BIGINT AS event_count,
         coalesce(sum(error_count), 0)::BIGINT AS error_count
@@ -23,7 +23,8 @@ grid AS (
     GROUP BY ALL
 )
 SELECT * EXCLUDE (age),
-    100 * sum(error_count) OVER recent / nullif(sum(event_count) OVER recent, 0) AS error_rate_5m_pct
+    100 * sum(error_count) OVER recent / nullif(sum(event_count) OVER recent, 0)
+        AS error_rate_5m_pct
 FROM counted WINDOW recent AS (PARTITION BY service ORDER BY minute ROWS 4 PRECEDING)
 QUALIFY age < 120"""
 
@@ -43,7 +44,8 @@ WITH worded AS (
 ), patterns AS (
     SELECT service,
         translate(
-            coalesce(array_to_string([if(regexp_matches(w, '[0-9]'), '#', w) FOR w IN words], ' '), ''),
+            coalesce(
+                array_to_string([if(regexp_matches(w, '[0-9]'), '#', w) FOR w IN words], ' '), ''),
             'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS pattern,
         count(*) AS occurrences, min(event_time) AS first_seen, max(event_time) AS last_seen
     FROM worded GROUP BY ALL

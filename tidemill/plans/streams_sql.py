@@ -40,7 +40,8 @@ ON_TIME_FEED_ROLLUPS = rollups_of(f"(FROM ({FACT_ROWS}) WHERE {_ON_TIME})")
 ERROR_WINDOWS = f"""
 SELECT service, time_bucket(INTERVAL 15 SECOND, event_time) - to_seconds(shift) AS window_start,
     count(*) AS total_logs, count(*) FILTER (failed) AS errors,
-    100 * errors / total_logs AS error_rate_pct, errors >= 3 AND 4 * errors >= total_logs AS alerting
+    100 * errors / total_logs AS error_rate_pct,
+    errors >= 3 AND 4 * errors >= total_logs AS alerting
 FROM (SELECT *, unnest([0, 15, 30, 45]) AS shift FROM {LOGS})
 GROUP BY service, window_start HAVING errors > 0"""
 
@@ -56,7 +57,8 @@ WITH declines AS (
     SELECT DISTINCT user_id, transaction_id, event_time AS declined_at
     FROM {PAYMENTS} WHERE status = 'declined' AND user_id <> ''
 ), errors AS (SELECT DISTINCT user_id, service, event_time FROM {LOGS} WHERE failed)
-SELECT user_id, transaction_id, declined_at, count(*) AS error_count, max(event_time) AS last_error_at
+SELECT user_id, transaction_id, declined_at,
+    count(*) AS error_count, max(event_time) AS last_error_at
 FROM declines JOIN errors USING (user_id)
 WHERE event_time BETWEEN declined_at - INTERVAL 5 MINUTE AND declined_at GROUP BY ALL"""
 
@@ -72,7 +74,8 @@ WITH RECURSIVE severe AS (
 )
 SELECT a.subject[1] AS event_type, a.subject[2] AS entity_id, a.subject[3] AS anomaly_type,
     alerted_at, count(*) - 1 AS suppressed, min(severity) AS worst_severity
-FROM severe s ASOF JOIN alerts a ON s.subject = a.subject AND timestamp >= alerted_at GROUP BY ALL"""
+FROM severe s ASOF JOIN alerts a ON s.subject = a.subject AND timestamp >= alerted_at
+GROUP BY ALL"""
 
 INCIDENTS = f"""
 WITH marked AS (

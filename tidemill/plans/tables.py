@@ -86,7 +86,7 @@ def compact_fact_table(
         table.append(facts.where(delivery == number), f"delivery-{number}", rebalance=True)
 
     def count_files(name: str) -> DataFrame:
-        day = F.col("partition").cast("date").alias("day")
+        day = F.substring_index("partition", "=", -1).cast("date").alias("day")
         return table.file_summary().select(day, F.col("files").alias(name))
 
     before = materialize(count_files("files_before"))

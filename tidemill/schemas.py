@@ -1,13 +1,12 @@
 """Event families, and the columns and layout of every stored table."""
 
 from dataclasses import dataclass
-from typing import ClassVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemill.functions.times import utc_date
+from tidemill.functions.times import DAY, MINUTE, floor_to, interval_number, utc_date
 
 SENSOR = "iot_reading"
 LOG = "app_log"
@@ -33,14 +32,24 @@ def columns(*, required: tuple[str, ...] = (), **types: T.DataType) -> T.StructT
 
 @dataclass(frozen=True)
 class ByDay:
-    """One partition for each UTC day of a timestamp column."""
+    """One partition for each UTC day of a timestamp column, or for each slice of such a day."""
 
     column: str
-    field: ClassVar[T.StructField] = T.StructField(DAY_COLUMN, T.DateType())
+    slice_minutes: int | None = None
 
-    def value(self) -> Column:
-        """The partition that a row belongs in."""
-        return utc_date(self.column)
+    @property
+    def schema(self) -> T.StructType:
+        """The partition columns."""
+        day = {DAY_COLUMN: T.DateType()}
+        return columns(**day, slice=BIGINT) if self.slice_minutes else columns(**day)
+
+    def values(self) -> dict[str, Column]:
+        """A row's values of the partition columns. A slice goes by its first minute of the day."""
+        values = {DAY_COLUMN: utc_date(self.column)}
+        if self.slice_minutes:
+            minute_of_day = F.pmod(interval_number(self.column, MINUTE), F.lit(DAY // MINUTE))
+            values["slice"] = floor_to(minute_of_day, self.slice_minutes)
+        return values
 
 
 @dataclass(frozen=True)
@@ -49,21 +58,33 @@ class ByHash:
 
     column: str
     buckets: int
-    field: ClassVar[T.StructField] = T.StructField("bucket", T.IntegerType())
 
-    def value(self) -> Column:
-        """The partition that a row belongs in."""
-        return F.pmod(F.hash(self.column), F.lit(self.buckets))
+    @property
+    def schema(self) -> T.StructType:
+        """The partition columns."""
+        return columns(bucket=T.IntegerType())
+
+    def values(self) -> dict[str, Column]:
+        """A row's values of the partition columns."""
+        return {"bucket": F.pmod(F.hash(self.column), F.lit(self.buckets))}
+
+    def names(self) -> list[str]:
+        """The names of all partitions."""
+        return [f"bucket={number}" for number in range(self.buckets)]
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's declared columns, its partitioning and the sort order within its files."""
+    """A table's declared columns, its partitioning and the sort order within its files.
+
+    A table is ``revisited`` if its writer reads or rewrites the partitions that it adds to.
+    """
 
     name: str
     schema: T.StructType
     partitioning: ByDay | ByHash
     cluster_by: tuple[str, ...] = ()
+    revisited: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -75,6 +96,12 @@ class TableSpec:
         """The clustering columns, then the column that the partitions derive from."""
         return [*self.cluster_by, self.partitioning.column]
 
+    def partition_name(self) -> Column:
+        """The name of the partition that a row belongs in."""
+        values = self.partitioning.values()
+        parts = [F.concat(F.lit(f"{name}="), values[name].cast("string")) for name in values]
+        return F.concat_ws("/", *parts)
+
 
 ENVELOPE = columns(message_id=STRING, publish_time=STRING, data=STRING, attributes=STRING_MAP)
 
@@ -170,6 +197,7 @@ ROLLUPS = TableSpec(
     ),
     ByDay("window_start"),
     cluster_by=("event_type",),
+    revisited=True,
 )
 
 CORE_TABLES = (AUDIT, FACTS, ANOMALIES, ROLLUPS)

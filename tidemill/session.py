@@ -22,11 +22,13 @@ _SQL_SETTINGS = {
 _SINGLE_MACHINE_SQL_SETTINGS = {
     # Listing a local folder is quicker than launching a task that lists it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-    # A small table still has many day folders to write, which should keep every core busy.
+    # Tasks are cheap here, so even a small table is written by all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     # The default manager starts a process for each link that it resolves on a local disk.
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
     ),
 }
 

@@ -2,11 +2,13 @@
 
 import hashlib
 import re
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemill.operators.selection import no_rows
 from tidemill.schemas import STRING
 from tidemill.sources.locations import Location
 
@@ -14,8 +16,10 @@ BATCH_ID = T.StructField("batch_id", STRING)
 
 
 def batch_id_of(rows: DataFrame) -> str:
-    """An id for a batch that consists of whole files: the same files give the same id."""
+    """The same id for rows read from the same paths; a new one for rows that come from no file."""
     files = sorted(rows.inputFiles())
+    if not files:
+        return uuid.uuid4().hex
     return "files-" + hashlib.sha256("\n".join(files).encode()).hexdigest()[:32]
 
 
@@ -58,8 +62,11 @@ class BatchFolder:
 
     def write(self, rows: DataFrame, batch_id: str) -> None:
         """Add a batch, once. An interrupted write is redone; an empty batch leaves no data file."""
-        if self._batches.is_finished(batch_id):
-            return
+        if not self._batches.is_finished(batch_id):
+            self.replace(rows, batch_id)
+
+    def replace(self, rows: DataFrame, batch_id: str) -> None:
+        """Write a batch's rows, in place of any that it has written before."""
         (
             rows.select(*self._schema.fieldNames(), F.lit(batch_id).alias(BATCH_ID.name))
             .write.format(self._format)
@@ -73,6 +80,6 @@ class BatchFolder:
         """The rows of all batches written so far."""
         spark = self.location.spark
         if not self.location.exists():
-            return spark.createDataFrame([], self._schema)
+            return no_rows(spark, self._schema)
         reader = spark.read.format(self._format).schema(T.StructType([*self._schema, BATCH_ID]))
         return reader.load(self.location.path).drop(BATCH_ID.name)

@@ -16,7 +16,8 @@ DELIVERIES = 3
 _LINES_PER_TASK = 1_000_000
 
 # A name that Spark reads as an ordinary text file: not hidden, not a path and not compressed.
-_PLAIN_NAME = r"\A(?!.*\.(?i:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_)\z)[A-Za-z0-9][\w.-]*\z"
+_SPECIAL_SUFFIXES = "gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_"
+_PLAIN_NAME = rf"\A(?!.*\.(?i:{_SPECIAL_SUFFIXES})\z)[A-Za-z0-9][\w.-]*\z"
 
 
 class Replay:
@@ -53,7 +54,7 @@ class Replay:
 
 
 def delivery_number(rows: DataFrame, arrival: Column | str, deliveries: int = DELIVERIES) -> Column:
-    """Cut ``rows`` into about equal parts, numbered from 0 in order of the timestamp ``arrival``."""
+    """Cut ``rows`` into about equal parts, numbered from 0 in order of ``arrival`` time."""
     moment = F.unix_micros(arrival)
     shares = [number / deliveries for number in range(1, deliveries + 1)]
     ends = rows.agg(F.percentile_approx(moment, shares, 100)).first()[0] or []

@@ -1,22 +1,25 @@
 """Partitioned, clustered Parquet tables whose writes can be interrupted and repeated.
 
 A table is a plain Parquet folder that any reader can open. Beside the declared columns, each row
-carries the id of the batch that wrote it. A table takes one writer at a time, and a reader that
-runs while a partition is being replaced may have to try again.
+carries the id of the batch that wrote it. A partition goes by its folder's name, such as
+``dt=2024-01-31``. A table takes one writer at a time, and a reader that runs while a partition is
+being replaced may have to try again.
 """
 
 import json
 import re
 import uuid
 from collections.abc import Callable, Collection
+from dataclasses import asdict
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemill.operators.selection import of_type, since
-from tidemill.schemas import TableSpec
+from tidemill.functions.times import as_utc
+from tidemill.operators.selection import no_rows, of_type, since
+from tidemill.schemas import DAY_COLUMN, TableSpec
 from tidemill.scratch import Scratch, materialize
 from tidemill.sources.batches import BATCH_ID, BatchLog
 from tidemill.sources.locations import Location
@@ -30,8 +33,8 @@ class Table:
     def __init__(self, location: Location, spec: TableSpec) -> None:
         self.location = location
         self.spec = spec
-        self._partition = spec.partitioning.field.name
-        self._stored_schema = T.StructType([*spec.schema, BATCH_ID, spec.partitioning.field])
+        self._partition_columns = spec.partitioning.schema.fieldNames()
+        self._stored_schema = T.StructType([*spec.schema, BATCH_ID, *spec.partitioning.schema])
         self._batches = BatchLog(location)
         self._staging = location / "_staged"
 
@@ -39,7 +42,7 @@ class Table:
         """Create the table if it is missing. An existing one keeps its rows but must match."""
         declared = {
             "schema": self.spec.schema.jsonValue(),
-            "partitioned_by": {self._partition: vars(self.spec.partitioning)},
+            "partitioned_by": asdict(self.spec.partitioning),
             "clustered_by": list(self.spec.cluster_by),
         }
         declaration = self.location / "_table.json"
@@ -48,6 +51,13 @@ class Table:
         elif json.loads(declaration.read_text()) != declared:
             raise ValueError(f"{self.location.path} holds another table than {self.spec.name}")
 
+    def prepare(self) -> None:
+        """Get ready to write: create the table, and complete any replacement left half done."""
+        self.create()
+        for name in self._staging.names():
+            if (self._staging / name / "plan.json").exists():
+                self._publish(self._staging / name, self._rebalance)
+
     def read(
         self, partitions: Collection[str] | None = None, without_batch: str | None = None
     ) -> DataFrame:
@@ -62,7 +72,7 @@ class Table:
         return rows.select(*self.spec.columns)
 
     def read_partitioned(self) -> DataFrame:
-        """All rows with their partition column, through which time filters skip whole days."""
+        """All rows with their partition columns, through which time filters skip whole days."""
         return self._stored().drop(BATCH_ID.name)
 
     def read_batch(self, batch_id: str) -> DataFrame:
@@ -70,41 +80,35 @@ class Table:
         return self._stored().where(F.col(BATCH_ID.name) == batch_id).select(*self.spec.columns)
 
     def scan(
-        self, bound: datetime, inclusive: bool = True, event_type: str | None = None
+        self, bound: datetime | None, inclusive: bool = True, event_type: str | None = None
     ) -> DataFrame:
-        """The rows from ``bound`` on, optionally of one type. No earlier day is opened."""
-        rows = since(self.read_partitioned(), self.spec.partitioning.column, bound, inclusive)
+        """The rows from ``bound`` on, optionally of one type. Earlier days aren't even listed."""
+        earlier = [] if bound is None else self.days_before(as_utc(bound).date())
+        rows = self.read(set(self.days()).difference(earlier))
         if event_type is not None:
             rows = of_type(rows, event_type)
-        return rows.select(*self.spec.columns)
+        return since(rows, self.spec.partitioning.column, bound, inclusive)
 
-    def partitions(self) -> list[str]:
-        """The stored partition values, as text."""
-        prefix = f"{self._partition}="
-        names = self.location.names()
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+    def days(self) -> list[str]:
+        """The names of the stored day folders."""
+        return [name for name in self.location.names() if name.startswith(f"{DAY_COLUMN}=")]
 
     def days_before(self, day: date) -> list[str]:
-        """The stored day partitions earlier than ``day``. Folders that name no date never are."""
-        dated = [value for value in self.partitions() if re.fullmatch(r"\d{4}-\d\d-\d\d", value)]
-        return [value for value in dated if value < day.isoformat()]
+        """The day folders earlier than ``day``. One that names no plain date never is."""
+        dated = [name for name in self.days() if re.search(r"=\d{4}-\d\d-\d\d$", name)]
+        return [name for name in dated if name < f"{DAY_COLUMN}={day.isoformat()}"]
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
+    def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong in."""
-        values = rows.select(self.spec.partitioning.value()).distinct().toDF("value")
-        return [row[0] for row in values.select(F.col("value").cast("string")).collect()]
-
-    def partition_folder(self, partition: str) -> Location:
-        """Where a partition's files lie."""
-        return self.location / f"{self._partition}={partition}"
+        return {name for (name,) in rows.select(self.spec.partition_name()).distinct().collect()}
 
     def file_summary(self) -> DataFrame:
-        """Per partition, the number of data ``files`` and their ``bytes``, from the listing."""
+        """Per ``partition``, the number of data ``files`` and their ``bytes``. None is opened."""
         files = self.location.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        value = F.regexp_extract("path", rf"/{self._partition}=([^/]+)/[^/]+$", 1)
+        folders = "/".join(f"{name}=[^/]+" for name in self._partition_columns)
         return (
             files.load(self.location.path)
-            .groupBy(value.alias("partition"))
+            .groupBy(F.regexp_extract("path", f"/({folders})/[^/]+$", 1).alias("partition"))
             .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
         )
 
@@ -117,11 +121,10 @@ class Table:
         self.prepare()
         if self._batches.is_finished(batch_id):
             return
-        rows = rows.select(*self.spec.columns)
         if self._batches.is_begun(batch_id):
-            rows = self._not_yet_written(rows, batch_id)
-        self._batches.begin(batch_id)
+            rows = self._not_yet_written(rows.select(*self.spec.columns), batch_id)
         rows = self._to_stored(rows, batch_id)
+        self._batches.begin(batch_id)
         self._writer(self._rebalance(rows) if rebalance else rows).save(mode="append")
         self._batches.finish(batch_id)
 
@@ -147,26 +150,21 @@ class Table:
     def rearrange(self, partitions: Collection[str], distribute: Transform) -> None:
         """Rewrite ``partitions`` unchanged, as safely as :meth:`revise` does.
 
-        ``distribute`` repartitions the rows; each task writes one file per partition that it holds.
+        ``distribute`` repartitions the rows. A task writes one file per partition that it holds.
         """
         self.prepare()
         if partitions:
             rows = self._stored(partitions)
             self._stage_and_publish(rows, partitions, uuid.uuid4().hex, distribute)
 
-    def prepare(self) -> None:
-        """Get ready to write: create the table, and complete any replacement left half done."""
-        self.create()
-        for name in self._staging.names():
-            if (self._staging / name / "plan.json").exists():
-                self._publish(self._staging / name, self._rebalance)
-
     def _stored(self, partitions: Collection[str] | None = None) -> DataFrame:
-        rows = self.location.spark.read.schema(self._stored_schema).parquet(self.location.path)
+        spark, root = self.location.spark, self.location.path
+        reader = spark.read.schema(self._stored_schema).option("basePath", root)
         if partitions is None:
-            return rows
-        wanted = F.split(F.lit(",".join(partitions)), ",")
-        return rows.where(F.array_contains(wanted, F.col(self._partition).cast("string")))
+            return reader.parquet(root)
+        folders = [self.location / name for name in sorted(partitions)]
+        paths = [folder.path for folder in folders if folder.exists()]
+        return reader.parquet(*paths) if paths else no_rows(spark, self._stored_schema)
 
     def _to_stored(self, rows: DataFrame, batch_id: str) -> DataFrame:
         """Add the bookkeeping columns. Wrong types fail here, nulls in required columns later."""
@@ -181,21 +179,18 @@ class Table:
             else:
                 refusal = F.raise_error(f"{self.spec.name}.{field.name} must not be null")
                 values.append(F.coalesce(field.name, refusal).alias(field.name))
-        return rows.select(
-            *values,
-            F.lit(batch_id).alias(BATCH_ID.name),
-            self.spec.partitioning.value().alias(self._partition),
-        )
+        batch = F.lit(batch_id).alias(BATCH_ID.name)
+        return rows.select(*values, batch).withColumns(self.spec.partitioning.values())
 
     def _rebalance(self, rows: DataFrame) -> DataFrame:
         """Gather small partitions into one task each, and split large ones over many."""
-        return rows.hint("rebalance", self._partition)
+        return rows.hint("rebalance", *self._partition_columns)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return (
-            rows.sortWithinPartitions(self._partition, *self.spec.sort_order)
+            rows.sortWithinPartitions(*self._partition_columns, *self.spec.sort_order)
             .write.format("parquet")
-            .partitionBy(self._partition)
+            .partitionBy(*self._partition_columns)
             .options(path=self.location.path, partitionOverwriteMode="dynamic")
         )
 
@@ -215,7 +210,7 @@ class Table:
         stage = Scratch(self._staging, batch_id)
         try:
             rows.write.parquet((stage / "rows").path)
-            filled = set(self.partitions_of(self._staged_rows(stage.location)))
+            filled = self.partitions_of(self._staged_rows(stage.location))
             if strays := filled.difference(partitions):
                 raise ValueError(f"rows for {sorted(strays)} would replace unread partitions")
         except Exception:
@@ -235,7 +230,9 @@ class Table:
             return
         rows = self._staged_rows(stage)
         self._writer(distribute(rows)).save(mode="overwrite")
-        for folder in map(self.partition_folder, plan["emptied"]):
+        # That left alone any partition whose rows have all moved to other partitions.
+        nothing = rows.drop(*self._partition_columns).limit(0)
+        for folder in (self.location / name for name in plan["emptied"]):
             if folder.exists():
-                rows.drop(self._partition).limit(0).write.parquet(folder.path, mode="overwrite")
+                nothing.write.parquet(folder.path, mode="overwrite")
         self._batches.finish(plan["batch_id"])

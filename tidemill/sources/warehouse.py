@@ -1,5 +1,7 @@
 """The stored tables and side outputs of one deployment, under one folder."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill import schemas
@@ -11,10 +13,16 @@ from tidemill.sources.tables import Table
 
 
 class Warehouse:
-    """Where the jobs keep their results. Nothing is created until something is written."""
+    """Where the jobs keep their results. A table is created when it is first written.
+
+    An upsert rewrites whole partitions, by default days. Where a day is too much to rewrite every
+    minute, give a new warehouse ``slice_minutes``: the days of all upserted tables are then split
+    into slices of that length. The warehouse remembers the choice.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, slice_minutes: int | None = None) -> None:
         self.location = root = Location(configure(spark), path)
+        self._slice_minutes = _settle_slices(root, slice_minutes)
         self.audit = self.table(schemas.AUDIT)
         self.facts = self.table(schemas.FACTS)
         self.anomalies = self.table(schemas.ANOMALIES)
@@ -32,6 +40,9 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The table of this warehouse that ``spec`` declares."""
+        if spec.revisited:
+            sliced = replace(spec.partitioning, slice_minutes=self._slice_minutes)
+            spec = replace(spec, partitioning=sliced)
         return Table(self.location / spec.name, spec)
 
     def set_aside(self, refused: DataFrame, spec: TableSpec, batch_id: str) -> None:
@@ -47,3 +58,16 @@ class Warehouse:
         """Let this session query the core tables by name in SQL, as they are stored now."""
         for table in self.core_tables:
             table.read_partitioned().createOrReplaceTempView(table.spec.name)
+
+
+def _settle_slices(root: Location, wanted: int | None) -> int | None:
+    setting = root / "_slice_minutes"
+    chosen = int(setting.read_text()) if setting.exists() else None
+    if wanted is None or wanted == chosen:
+        return chosen
+    if wanted < 1:
+        raise ValueError(f"a slice must last at least a minute, not {wanted}")
+    if root.names():
+        raise ValueError(f"{root.path} is already in use, so its layout cannot change")
+    setting.write_text(str(wanted))
+    return wanted

@@ -3,10 +3,8 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemill.functions.times import instant
 from tidemill.operators.alerts import is_severe
 from tidemill.operators.incidents import (
     ALERT_KEY,
@@ -34,6 +32,7 @@ INCIDENTS = TableSpec(
         severe_count=BIGINT,
     ),
     ByDay("ended_at"),
+    revisited=True,
 )
 
 THROTTLED_ALERTS = TableSpec(
@@ -47,6 +46,7 @@ THROTTLED_ALERTS = TableSpec(
         worst_severity=STRING,
     ),
     ByDay("alerted_at"),
+    revisited=True,
 )
 
 
@@ -59,12 +59,12 @@ def start_incidents(
 
     def update(batch: DataFrame, batch_id: str) -> None:
         with cached(batch):
-            reach = reach_of(batch, "timestamp", gap)
+            reach = reach_of(batch, "timestamp", table.spec, gap)
             if reach is None:
                 return
             known = (
-                table.scan(reach.first)
-                .where(F.col("started_at") <= instant(reach.last))
+                table.scan(reach.start)
+                .where(reach.overlaps("started_at", "ended_at"))
                 .join(batch.select(*INCIDENT_KEY).distinct(), list(INCIDENT_KEY), "left_semi")
             )
             merged = group_incidents(batch, gap, known)
@@ -86,10 +86,10 @@ def start_alert_throttle(
 
     def update(batch: DataFrame, batch_id: str) -> None:
         with cached(batch):
-            reach = reach_of(batch, "timestamp", pause)
+            reach = reach_of(batch, "timestamp", table.spec, pause)
             if reach is None:
                 return
-            known = table.read(reach.days).where(reach.spans("alerted_at"))
+            known = table.read(reach.partitions).where(reach.overlaps("alerted_at"))
             alerts = throttle_alerts(batch, pause, known)
             replace_rows(table, known, alerts, [*ALERT_KEY, "alerted_at"], batch_id)
 

@@ -40,6 +40,7 @@ ERROR_WINDOWS = TableSpec(
         alerting=BOOLEAN,
     ),
     ByDay("window_start"),
+    revisited=True,
 )
 
 DEVICE_STATE = TableSpec(
@@ -60,6 +61,7 @@ USER_SETBACKS = TableSpec(
     "user_setbacks",
     columns(user_id=STRING, event_time=TIMESTAMP, is_decline=BOOLEAN, subject=STRING),
     ByDay("event_time"),
+    revisited=True,
 )
 
 DECLINES_AFTER_ERRORS = TableSpec(
@@ -72,6 +74,7 @@ DECLINES_AFTER_ERRORS = TableSpec(
         last_error_at=TIMESTAMP,
     ),
     ByDay("declined_at"),
+    revisited=True,
 )
 
 
@@ -127,7 +130,6 @@ def start_device_state(
     """Upsert each device's newest reading into :data:`DEVICE_STATE`. State is a row per device."""
     table = warehouse.table(DEVICE_STATE)
     table.prepare()
-    buckets = [str(number) for number in range(DEVICE_STATE.partitioning.buckets)]
 
     # A repeated batch is merged again, not skipped: Spark only saves state that was read in full.
     def upsert(updated: DataFrame, _batch_id: str) -> None:
@@ -135,7 +137,7 @@ def start_device_state(
             newest = F.max_by(F.struct(*DEVICE_STATE.columns), "readings").alias("newest")
             return stored.unionByName(updated).groupBy("device_id").agg(newest).select("newest.*")
 
-        table.revise(buckets, keep_newest)
+        table.revise(DEVICE_STATE.partitioning.names(), keep_newest)
 
     return start_batches(latest_readings(facts, max_clock_lead), progress, upsert, "update")
 
@@ -160,16 +162,17 @@ def start_decline_matching(
 
     def update(batch: DataFrame, batch_id: str) -> None:
         with cached(batch.distinct()) as setbacks:
-            reach = reach_of(setbacks, "event_time", window)
+            reach = reach_of(setbacks, "event_time", history.spec, window)
             if reach is None:
                 return
             history.append(setbacks, batch_id, rebalance=True)
             around = F.explode(F.sequence(interval - 1, interval + 1)).alias("interval")
+            touched = setbacks.select("user_id", around).distinct()
             nearby = (
-                history.read(reach.days)
-                .where(reach.spans("event_time"))
+                history.read(reach.partitions)
+                .where(reach.overlaps("event_time"))
                 .withColumn("interval", interval)
-                .join(setbacks.select("user_id", around).distinct(), ["user_id", "interval"], "semi")
+                .join(touched, ["user_id", "interval"], "left_semi")
                 .drop("interval")
             )
             with cached(nearby), cached(declines_after_errors(nearby, window)) as found:

@@ -24,6 +24,7 @@ UNIQUE_MESSAGES = TableSpec(
     "unique_messages",
     T.StructType([*ENVELOPE, *columns(published_at=TIMESTAMP, digest=T.BinaryType())]),
     ByDay("published_at"),
+    revisited=True,
 )
 
 
@@ -81,14 +82,14 @@ def start_deduplication(
 
     def pass_on(batch: DataFrame, batch_id: str) -> None:
         with cached(batch):
-            reach = reach_of(batch, "published_at")
+            reach = reach_of(batch, "published_at", table.spec)
             if reach is None:
                 return
-            seen = table.read(reach.days, without_batch=batch_id).where(reach.spans("published_at"))
+            seen = table.read(reach.partitions, without_batch=batch_id)
             first_deliveries = (
                 batch.where(F.isnotnull("digest"))
                 .dropDuplicates(["digest"])
-                .join(seen.select("digest"), "digest", "left_anti")
+                .join(seen.where(reach.overlaps("published_at")), "digest", "left_anti")
             )
             passed = first_deliveries.unionByName(batch.where(F.isnull("digest")))
             table.append(passed, batch_id, rebalance=True)

@@ -20,7 +20,6 @@ from tidemill.operators.decode import published_at
 from tidemill.operators.rollups import aggregate_minutes, rollup_inputs
 from tidemill.operators.triage import fact_rows, triage
 from tidemill.rules import STANDARD_CHECKS, Checks
-from tidemill.scratch import cached
 from tidemill.sources.warehouse import Warehouse
 from tidemill.streaming.progress import Progress, start_batches
 
@@ -81,8 +80,7 @@ def _start(
         inputs = _paced_by_arrival(inputs, arrivals, open_for + max_disorder)
 
     def upsert(updated: DataFrame, batch_id: str) -> None:
-        with cached(updated.where(F.isnotnull("event_type"))) as windows:
-            upsert_rollups(windows, warehouse.rollups, batch_id=batch_id)
+        upsert_rollups(updated.where(F.isnotnull("event_type")), warehouse.rollups, batch_id)
 
     warehouse.rollups.create()
     return start_batches(aggregate_minutes(inputs, instant(as_of)), progress, upsert, "update")

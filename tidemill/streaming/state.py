@@ -1,8 +1,8 @@
-"""Stream state that lives in day-partitioned tables.
+"""Stream state that lives in time-partitioned tables.
 
 A stream that must count rows however late they come cannot use a watermark, and without one
 Spark's state store never lets go of anything. Such streams keep their state in their output
-table instead, and each micro-batch reads and rewrites only the days within its reach.
+table instead, and each micro-batch reads and rewrites only the partitions within its reach.
 """
 
 from collections.abc import Sequence
@@ -12,43 +12,60 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.times import EPOCH, instant, micros, utc_date
+from tidemill.functions.times import EPOCH, MINUTE, floor_to, interval_number, micros
+from tidemill.schemas import TableSpec
 from tidemill.scratch import cached
 from tidemill.sources.tables import Table
 
 
 @dataclass(frozen=True)
 class Reach:
-    """The UTC days that some rows lie in or near, and the first and last such moment."""
-
-    days: frozenset[str]
-    first: datetime
-    last: datetime
-
-    def spans(self, time: str) -> Column:
-        """Whether ``time`` lies between the first and the last moment."""
-        return F.col(time).between(instant(self.first), instant(self.last))
-
-
-def reach_of(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -> Reach | None:
-    """Everything within ``margin`` of the ``time`` of some row; ``None`` if there are no rows."""
-    first, last = F.unix_micros(time) - micros(margin), F.unix_micros(time) + micros(margin)
-    per_day = rows.groupBy(utc_date(time)).agg(F.min(first).alias("first"), F.max(last).alias("last"))
-    days = F.sequence(utc_date(F.timestamp_micros("first")), utc_date(F.timestamp_micros("last")))
-    spans = per_day.select("first", "last", days.cast("array<string>").alias("days")).collect()
-    if not spans:
-        return None
-    return Reach(
-        frozenset(day for span in spans for day in span.days),
-        EPOCH + timedelta(microseconds=min(span.first for span in spans)),
-        EPOCH + timedelta(microseconds=max(span.last for span in spans)),
+    """The partitions that some rows lie in or near, and the first and last such microsecond."""
+
+    partitions: frozenset[str]
+    first: int
+    last: int
+
+    @property
+    def start(self) -> datetime | None:
+        """The first moment as the bound of a scan; none if it is outside the calendar."""
+        try:
+            return EPOCH + timedelta(microseconds=self.first)
+        except OverflowError:
+            return None
+
+    def overlaps(self, start: str, end: str | None = None) -> Column:
+        """Whether a time, or a span of time, touches the reach."""
+        return (F.col(start) <= F.timestamp_micros(F.lit(self.last))) & (
+            F.col(end or start) >= F.timestamp_micros(F.lit(self.first))
+        )
+
+
+def reach_of(
+    rows: DataFrame, time: str, spec: TableSpec, margin: timedelta = timedelta(0)
+) -> Reach | None:
+    """All of table ``spec`` within ``margin`` of the ``time`` of a row; ``None`` without rows."""
+    moment, step = F.unix_micros(time), micros(MINUTE)
+    minutes = F.sequence(floor_to(F.col("first"), step), "last", F.lit(step))
+    spans = (
+        rows.groupBy(interval_number(time, MINUTE))
+        .agg(
+            (F.min(moment) - micros(margin)).alias("first"),
+            (F.max(moment) + micros(margin)).alias("last"),
+        )
+        .withColumn("minute", F.explode(minutes))
+        .withColumn(spec.partitioning.column, F.timestamp_micros("minute"))
     )
+    names, first, last = spans.agg(
+        F.collect_set(spec.partition_name()), F.min("first"), F.max("last")
+    ).first()
+    return Reach(frozenset(names), first, last) if names else None
 
 
 def replace_rows(
     table: Table, old: DataFrame, new: DataFrame, key: Sequence[str], batch_id: str
 ) -> None:
-    """Put ``new`` in place of the stored rows ``old``, rewriting only the days that differ."""
+    """Put ``new`` in place of the stored rows ``old``, rewriting only partitions that differ."""
     signed = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
     difference = signed.groupBy(*table.spec.columns).agg(F.sum("sign").alias("sign"))
     with cached(difference.where("sign != 0")) as changes:
