@@ -1,5 +1,7 @@
 """Every ready-made query whose result SQL can state returns exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.odd_tables import write_with_odd_rows
@@ -130,10 +132,20 @@ STATEMENTS = {
 
 
 @pytest.fixture(scope="module")
-def folder(data_dir, tmp_path_factory):
-    return write_with_odd_rows(data_dir, tmp_path_factory.mktemp("tables"))
+def comparisons(request, spark, data_dir, tmp_path_factory):
+    """The comparisons of all selected tests, running side by side since each is small."""
+    folder = write_with_odd_rows(data_dir, tmp_path_factory.mktemp("tables"))
+    tests = [item for item in request.session.items if item.module is request.module]
+
+    def compare(query):
+        assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
+
+    pool = ThreadPoolExecutor(4)
+    queries = [test.callspec.params["query"] for test in tests]
+    yield {query: pool.submit(compare, query) for query in queries}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, folder, query):
-    assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()

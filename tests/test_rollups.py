@@ -93,7 +93,7 @@ def test_a_sliced_warehouse_rewrites_only_the_slices_in_reach(spark, tmp_path):
 
     table = Warehouse(spark, str(tmp_path)).rollups
     refresh_rollups(facts_of(spark, [reading(NOON - TICK), reading(NOON)]), table, NOW)
-    assert values(table.read_partitioned(), "slice") == [690, 705, 705, 720]
+    assert values(table.read_stored(), "slice") == [690, 705, 705, 720]
     assert len(untouched) == 1 and untouched[0].exists()
     with pytest.raises(ValueError, match="layout cannot change"):
         Warehouse(spark, str(tmp_path), slice_minutes=5)

@@ -1,18 +1,20 @@
 """Splitting a busy key over many tasks never changes a result."""
 
 import random
+from collections import Counter
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, values
+from tests.support import assert_matches_sql, assert_same_rows, at, frame, physical_plan, values
 from tidemill.operators import payments, sensors, services, skew
 from tidemill.operators.bands import clipped_bands
 from tidemill.operators.ordered import with_previous, with_trailing
 from tidemill.plans import inputs, payments_sql, sensors_sql, services_sql, streams_sql
 from tidemill.plans.inputs import PRESENT
 from tidemill.schemas import BIGINT, STRING, TIMESTAMP, columns
+from tidemill.session import configure
 
 POINT = columns(key=STRING, time=TIMESTAMP, value=BIGINT)
 WINDOW = timedelta(seconds=100)
@@ -81,6 +83,21 @@ def test_a_lookup_too_large_to_broadcast_joins_the_same(spark, points, how):
     assert_same_rows(joined, rows.join(lookup, "key", how))
 
 
+def test_joining_aggregates_back_splits_a_hot_group_and_matches_nulls(spark):
+    session = configure(spark.newSession())
+    for setting, value in {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    }.items():
+        session.conf.set(setting, value)
+    rows = session.range(100_000).withColumn("key", F.when(F.col("id") % 100 == 0, F.col("id")))
+    joined = skew.join_back(rows, rows.groupBy("key").count(), ["key"])
+
+    assert Counter(row["count"] for row in joined.collect()) == {1: 1_000, 99_000: 99_000}
+    assert "skew=true" in physical_plan(joined)
+
+
 def battery_forecast(facts, hot_key_rows):
     return sensors.battery_forecast(facts, PRESENT, hot_key_rows=hot_key_rows)
 

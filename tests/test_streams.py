@@ -10,7 +10,6 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import (
     NOON,
-    NOW,
     TICK,
     anomaly,
     assert_matches_sql,
@@ -125,21 +124,23 @@ def test_deduplication_remembers_across_restarts(stream, warehouse):
     assert set(values(passed, "attributes.source")) == {"hub"}
 
 
-def test_rollups_are_corrected_despite_a_fast_clock_and_old_state_is_dropped(stream, warehouse):
+def test_rollups_are_corrected_despite_fast_clocks_and_old_state_is_dropped(stream, warehouse):
     def arriving(time, arrival, temperature=10):
         return reading(time, ingested_at=arrival, temperature_c=temperature)
 
-    ahead, closing = at(days=30), at(minutes=3)
-    rows = stream(partial(start_rollups, as_of=NOW), FACTS.name, FACTS.schema)
-    rows.deliver([arriving(NOON, NOON), arriving(ahead, NOON)])
+    ahead, closing, next_day = at(days=30), at(minutes=3), at(days=1)
+    rows = stream(partial(start_rollups, as_of=closing), FACTS.name, FACTS.schema)
+    rows.deliver([arriving(NOON, NOON), arriving(ahead, NOON), arriving(NOON, ahead)])
     rows.deliver_and_die([arriving(NOON, at(minutes=1))])
     rows.deliver([arriving(NOON, closing - TICK, 40), arriving(NOON, closing, 99)])
-    rows.deliver([arriving(at(days=1), at(days=1))])
-    query = rows.deliver([arriving(ahead, at(days=1), 20)])
+
+    rows.job = partial(start_rollups, as_of=next_day)
+    rows.deliver([arriving(next_day, next_day)])
+    query = rows.deliver([arriving(ahead, next_day, 20)])
 
     assert values(warehouse.rollups.read(), "window_start", "event_count", "avg_temperature_c") == [
         (NOON, 3, 20.0),
-        (at(days=1), 1, 10.0),
+        (next_day, 1, 10.0),
         (ahead, 2, 15.0),
     ]
     assert query.lastProgress.stateOperators[0].numRowsRemoved > 0

@@ -2,6 +2,7 @@
 
 import inspect
 import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
@@ -34,7 +35,7 @@ from tidemill.streaming import anomalies as anomaly_streams
 from tidemill.streaming import facts as fact_streams
 from tidemill.streaming import feed as feed_streams
 from tidemill.streaming.progress import Progress
-from tidemill.streaming.rollups import ALLOWED_LATENESS, start_feed_rollups
+from tidemill.streaming.rollups import ALLOWED_LATENESS, MAX_DISORDER, start_feed_rollups
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -94,6 +95,12 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     },
     "--max-files": {"type": int, "help": "most files per micro-batch"},
     "--lateness": {"type": _duration(MINUTE), "default": ALLOWED_LATENESS, "metavar": "MINUTES"},
+    "--max-disorder": {
+        "type": _duration(MINUTE),
+        "default": MAX_DISORDER,
+        "metavar": "MINUTES",
+        "help": "how far out of publishing order messages may reach the rollup stream",
+    },
     "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "see the queries command"},
     "--data": {"required": True, "help": "a warehouse, or a folder of <table>.parquet files"},
     "statement": {"help": "Spark SQL over the core tables"},
@@ -119,6 +126,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tidemill").setLevel(logging.INFO)
     args.run(build_session(), args)
 
 
@@ -190,8 +199,8 @@ def _backfill_rollups(spark: SparkSession, args: Namespace) -> None:
     """Repair the rollups from the facts, over the whole history by default."""
     warehouse, as_of = Warehouse(spark, args.warehouse), as_utc(args.as_of)
     facts = warehouse.facts.scan(rollups.first_minute(as_of, args.lookback))
-    outcomes = rollups.backfill_rollups(facts, warehouse.rollups, as_of, args.lookback)
-    outcomes.groupBy("outcome").count().show()
+    repaired = rollups.backfill_rollups(facts, warehouse.rollups, as_of, args.lookback)
+    repaired.groupBy("outcome").count().show()
 
 
 @_command("compact", "--warehouse", "--table", "--target-mb")
@@ -219,7 +228,7 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
     dashboard.refresh_dashboard(*recent, args.panels, as_of, filters)
 
 
-@_command("stream", "job", *_FEED, *_PACING, "--checks", "--rules", "--lateness")
+@_command("stream", "job", *_FEED, *_PACING, "--checks", "--rules", "--lateness", "--max-disorder")
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on a folder of arriving envelope files."""
     messages = stream_envelopes(spark, args.feed, args.format, args.max_files)
@@ -229,7 +238,9 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     elif args.job == "detect":
         query = feed_streams.start_detection(messages, *target, args.as_of, args.rules)
     elif args.job == "rollups":
-        query = start_feed_rollups(messages, *target, args.as_of, args.lateness, checks=args.checks)
+        query = start_feed_rollups(
+            messages, *target, args.as_of, args.lateness, args.max_disorder, args.checks
+        )
     elif args.job == "dedup":
         query = feed_streams.start_deduplication(messages, *target)
     elif args.job in _FACT_STREAMS:

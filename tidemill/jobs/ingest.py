@@ -73,7 +73,7 @@ def merge_backlog(
     offered = triage.audit_rows(triage.screen(messages, as_of, checks))
     with cached(offered):
         unseen = unseen_messages(offered, audit.read(without_batch=batch_id))
-        audit.append(unseen, batch_id, rebalance=True)
+        audit.append(unseen, batch_id)
     return audit.read_batch(batch_id)
 
 

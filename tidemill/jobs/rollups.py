@@ -1,14 +1,18 @@
 """Keep the rollup table current, and repair it."""
 
 import logging
+import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemill.functions.times import MINUTE, as_utc, floor_moment
-from tidemill.operators.rollups import merge_outcomes, merge_rollups, minute_rollups
+from tidemill.operators.rollups import merge_rollups, minute_rollups, rollup_inputs
 from tidemill.operators.schedule import LOOKBACK
-from tidemill.scratch import cached, materialize
+from tidemill.operators.selection import since
+from tidemill.scratch import cached
+from tidemill.sources.batches import BATCH_ID
 from tidemill.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -32,7 +36,8 @@ def refresh_rollups(
     with cached(minute_rollups(facts, as_of, bound)) as fresh:
         count = fresh.count()
         if count:
-            _merge_from(bound, fresh, table)
+            partitions = _partitions_from(bound, fresh, table)
+            table.revise(partitions, lambda stored: merge_rollups(stored, fresh, bound))
     logger.info("refreshed %d rollup rows from %s on", count, bound)
     return count
 
@@ -40,17 +45,26 @@ def refresh_rollups(
 def backfill_rollups(
     facts: DataFrame, table: Table, as_of: datetime, lookback: timedelta | None = None
 ) -> DataFrame:
-    """Repair the table after late data or an outage; return the ``outcome`` of each key in reach.
+    """Repair the table after late data or an outage; return it with each row's ``outcome``.
 
     Unlike a refresh, it reaches over the whole history by default, and removes outdated versions
-    of a key even if there are no facts.
+    of a key even if there are no facts. The outcomes stay on record, in the rows' batch ids.
     """
-    bound = first_minute(as_of, lookback)
+    bound, label = first_minute(as_of, lookback), f"backfill-{uuid.uuid4().hex}."
+    fresh = minute_rollups(facts, as_of, bound)
+
+    def repair(stored: DataFrame) -> DataFrame:
+        merged = merge_rollups(stored, fresh, bound)
+        return merged.withColumn(BATCH_ID.name, F.concat(F.lit(label), "outcome"))
+
     table.prepare()
-    with cached(minute_rollups(facts, as_of, bound)) as fresh:
-        outcomes = materialize(merge_outcomes(table.scan(bound), fresh))
-        _merge_from(bound, fresh, table)
-    return outcomes
+    minutes = rollup_inputs(since(facts, "event_time", bound))
+    table.revise(_partitions_from(bound, minutes, table), repair)
+
+    batch_id = F.col(BATCH_ID.name)
+    recorded = F.when(batch_id.startswith(label), F.substring_index(batch_id, ".", -1))
+    outcome = recorded.otherwise("kept").alias("outcome")
+    return table.read_stored().select(*table.spec.columns, outcome)
 
 
 def upsert_rollups(fresh: DataFrame, table: Table, batch_id: str | None = None) -> None:
@@ -60,6 +74,7 @@ def upsert_rollups(fresh: DataFrame, table: Table, batch_id: str | None = None)
         table.revise(partitions, lambda stored: merge_rollups(stored, fresh), batch_id)
 
 
-def _merge_from(bound: datetime | None, fresh: DataFrame, table: Table) -> None:
-    partitions = table.partitions_of(fresh.unionByName(table.scan(bound)))
-    table.revise(partitions, lambda stored: merge_rollups(stored, fresh, bound))
+def _partitions_from(bound: datetime | None, new: DataFrame, table: Table) -> set[str]:
+    """The partitions that get ``new`` minutes, or have stored ones from the bound on."""
+    stored = table.scan(bound).select("window_start")
+    return table.partitions_of(new.select("window_start").union(stored))

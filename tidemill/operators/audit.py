@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.variants import Json, parse_whole
 from tidemill.operators.decode import EVENT, PAYLOAD, parse_events
 from tidemill.operators.selection import compute_once
-from tidemill.operators.skew import join_null_safe
+from tidemill.operators.skew import join_back
 from tidemill.schemas import AUDIT
 from tidemill.scratch import materialize
 
@@ -47,7 +47,7 @@ def error_breakdown(audit: DataFrame) -> DataFrame:
         )
     )
     totals = audit.groupBy(*group).agg(F.count("*").alias("total_events"))
-    return join_null_safe(failures, totals, group).select(
+    return join_back(failures, totals, group).select(
         *group,
         "error",
         "failures",
@@ -80,19 +80,15 @@ def field_profile(audit: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("events"), *_seen("ingested_at"))
     )
     totals = counts.where("scope = 'total'").select("event_type", F.col("events").alias("total"))
-    return (
-        counts.where(F.isnotnull("field_name"))
-        .join(totals, "event_type")
-        .select(
-            "event_type",
-            "scope",
-            "field_name",
-            "json_type",
-            "events",
-            (100 * F.col("events") / F.col("total")).alias("share_pct"),
-            "first_seen",
-            "last_seen",
-        )
+    return join_back(counts.where(F.isnotnull("field_name")), totals, ["event_type"]).select(
+        "event_type",
+        "scope",
+        "field_name",
+        "json_type",
+        "events",
+        (100 * F.col("events") / F.col("total")).alias("share_pct"),
+        "first_seen",
+        "last_seen",
     )
 
 

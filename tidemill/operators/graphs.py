@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemill.operators.skew import join_back
 from tidemill.scratch import materialize
 
 _STEPS_PER_PLAN = 5
@@ -42,7 +43,7 @@ def page_rank(
     nodes = materialize(nodes.select("node"))
     size = max(1, nodes.count())
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    onward = edges.join(totals, "source").select(
+    onward = join_back(edges, totals, ["source"]).select(
         "source", "target", damping * F.col("weight") / F.col("total"), F.lit(1)
     )
     staying = nodes.select("node", "node", F.lit(1.0), F.lit(0))
@@ -72,14 +73,14 @@ def _least_neighbors(links: DataFrame, name: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbors to the least of its neighborhood."""
-    joined = links.join(_least_neighbors(links, "low"), "low", "left")
+    joined = join_back(links, _least_neighbors(links, "low"), ["low"], "left")
     return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbors to the least of them."""
     high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    joined = links.join(_least_neighbors(links, "high"), "high")
+    joined = join_back(links, _least_neighbors(links, "high"), ["high"])
     return joined.select(high.alias("high"), F.col("least").alias("low")).distinct()
 
 

@@ -8,7 +8,7 @@ from tidemill.operators.graphs import connected_components, page_rank
 from tidemill.operators.ordered import with_previous
 from tidemill.operators.selection import of_type, with_values
 from tidemill.operators.services import is_error, request_logs
-from tidemill.operators.skew import HOT_KEY_ROWS, needs_splitting
+from tidemill.operators.skew import HOT_KEY_ROWS, join_back, needs_splitting
 from tidemill.schemas import LOG
 from tidemill.scratch import materialize
 
@@ -26,7 +26,7 @@ def cluster_failures(facts: DataFrame) -> DataFrame:
 
     linked = members.where(F.col("request_id") != "")
     anchors = linked.groupBy("request_id").agg(F.min("node").alias("target"))
-    edges = linked.join(anchors, "request_id").select(F.col("node").alias("source"), "target")
+    edges = join_back(linked, anchors, ["request_id"]).withColumnRenamed("node", "source")
 
     nodes = (
         members.groupBy("node")
@@ -37,7 +37,7 @@ def cluster_failures(facts: DataFrame) -> DataFrame:
     sizes = nodes.groupBy("cluster").agg(
         F.count("*").alias("cluster_nodes"), F.count_distinct("service").alias("cluster_services")
     )
-    return nodes.join(sizes, "cluster").select(
+    return join_back(nodes, sizes, ["cluster"]).select(
         "service",
         "minute",
         "errors",

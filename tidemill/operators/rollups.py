@@ -75,34 +75,42 @@ def minute_rollups(
 def latest_per_key(rollups: DataFrame, keys: Sequence[str] = ROLLUP_KEY) -> DataFrame:
     """Keep the most recently computed row of each key, whole.
 
-    Ties go to the greatest measures in column order, so the input's order never matters.
+    Ties go to the greatest measures in column order, so the input's order never matters. Spark
+    applies the rank limit before the shuffle too, so copies of a key never pile up in one task.
     """
-    return _first_per_key(rollups.select(*ROLLUPS.columns), keys, ["computed_at"])
+    order = [name for name in ("computed_at", *MEASURES, *ROLLUP_KEY) if name not in keys]
+    best_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, order))
+    ranked = rollups.withColumn("rank", F.row_number().over(best_first))
+    return ranked.where("rank = 1").select(*ROLLUPS.columns)
 
 
 def merge_rollups(stored: DataFrame, fresh: DataFrame, bound: datetime | None = None) -> DataFrame:
     """Upsert ``fresh`` rows, none of them before ``bound``, into ``stored`` ones.
 
     From the bound on, the most recently computed row of each key remains and a fresh row wins a
-    tie. Earlier rows pass through as they are, without a shuffle.
+    tie. Earlier rows pass through as they are, without a shuffle. Each row gets an ``outcome``:
+    ``inserted`` or ``replaced`` if it is fresh, and ``kept`` if it was stored.
     """
     is_open = F.lit(True) if bound is None else F.col("window_start") >= instant(bound)
-    versions = _versions(stored.where(is_open), fresh)
-    merged = _first_per_key(versions, ROLLUP_KEY, ["computed_at", "is_fresh"]).drop("is_fresh")
-    return merged.unionByName(stored.where(~is_open).select(*ROLLUPS.columns))
-
-
-def merge_outcomes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """What :func:`merge_rollups` does to each key: ``inserted``, ``replaced`` or ``kept``."""
-    is_fresh, computed_at = F.col("is_fresh"), F.col("computed_at")
-    stored_at = F.max(F.when(~is_fresh, computed_at))
-    fresh_at = F.max(F.when(is_fresh, computed_at))
+    stored, fresh = stored.select(*ROLLUPS.columns), fresh.select(*ROLLUPS.columns)
     outcome = (
-        F.when(F.isnull(stored_at), "inserted")
-        .when(fresh_at >= stored_at, "replaced")
-        .otherwise("kept")
+        F.when(~F.col("winner.is_fresh"), "kept")
+        .when(F.col("only_fresh"), "inserted")
+        .otherwise("replaced")
+    )
+    merged = (
+        stored.where(is_open)
+        .withColumn("is_fresh", F.lit(False))
+        .union(fresh.withColumn("is_fresh", F.lit(True)))
+        .groupBy(*ROLLUP_KEY)
+        .agg(
+            F.max(F.struct("computed_at", "is_fresh", *MEASURES)).alias("winner"),
+            F.every("is_fresh").alias("only_fresh"),
+        )
+        .select(*ROLLUP_KEY, "winner.*", outcome.alias("outcome"))
+        .drop("is_fresh")
     )
-    return _versions(stored, fresh).groupBy(*ROLLUP_KEY).agg(outcome.alias("outcome"))
+    return stored.where(~is_open).withColumn("outcome", F.lit("kept")).unionByName(merged)
 
 
 def condense_to_hours(rollups: DataFrame) -> DataFrame:
@@ -160,17 +168,3 @@ def find_drift(facts: DataFrame, rollups: DataFrame) -> DataFrame:
         F.col("stored.event_count").alias("stored_events"),
         F.col("stored.error_count").alias("stored_errors"),
     )
-
-
-def _versions(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    def tagged(rows: DataFrame, is_fresh: bool) -> DataFrame:
-        return rows.select(*ROLLUPS.columns, F.lit(is_fresh).alias("is_fresh"))
-
-    return tagged(stored, False).unionByName(tagged(fresh, True))
-
-
-def _first_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
-    """Spark applies the rank limit before the shuffle too, so copies of a key never pile up."""
-    order = [name for name in (*precedence, *MEASURES, *ROLLUP_KEY) if name not in keys]
-    best_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, order))
-    return rows.withColumn("rank", F.row_number().over(best_first)).where("rank = 1").drop("rank")

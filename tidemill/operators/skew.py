@@ -53,10 +53,14 @@ def join_lookup(
     return in_place.unionByName(rows.where(~stays).join(lookup, key, how))
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+def join_back(
+    rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join on ``keys`` in which null matches null."""
-    twins = {key: f"_right_{key}" for key in keys}
-    matches = [F.equal_null(key, twin) for key, twin in twins.items()]
-    return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
+    """Give ``rows`` the aggregates of their group, in place of a window that would gather it.
+
+    The keys are joined as one struct. That makes null match null. It also gives the aggregate side
+    a shuffle of its own, without which Spark would not split a hot group over several tasks.
+    """
+    group = F.struct(*keys)
+    aggregates = per_group.withColumn("_group", group).drop(*keys)
+    return rows.withColumn("_group", group).join(aggregates, "_group", how).drop("_group")

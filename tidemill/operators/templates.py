@@ -16,7 +16,7 @@ from tidemill.functions.text import mask_numbers
 from tidemill.functions.times import HOUR, as_utc, instant
 from tidemill.operators.selection import of_type
 from tidemill.operators.services import is_error
-from tidemill.operators.skew import join_null_safe
+from tidemill.operators.skew import join_back
 from tidemill.schemas import LOG
 from tidemill.scratch import materialize
 
@@ -52,7 +52,7 @@ def template_activity(
         )
     )
     templates = (
-        shapes.join(mine_templates(shapes, min_variants), "shape")
+        join_back(shapes, mine_templates(shapes, min_variants), ["shape"])
         .groupBy("service", "template")
         .agg(
             *(F.sum(name).alias(name) for name in ("occurrences", "errors", "recent_count")),
@@ -69,7 +69,7 @@ def template_activity(
     is_surging = (F.col("surge_score") >= min_surge_score) & (seen >= min_surge_factor * expected)
     status = F.when(earlier == 0, "new").when(is_surging, "surging").otherwise("steady")
     return (
-        join_null_safe(templates, growth, ["service"])
+        join_back(templates, growth, ["service"])
         .withColumn("expected_recent", F.coalesce(earlier * F.col("growth"), F.lit(0.0)))
         .withColumn("surge_score", (seen - expected) / F.sqrt(expected + 1))
         .withColumn("status", status)
@@ -88,7 +88,7 @@ def mine_templates(shapes: DataFrame, min_variants: int = 3) -> DataFrame:
         .select("shape", F.posexplode(F.split("shape", "\n")).alias("position", "line"))
     )
     return (
-        lines.join(_line_templates(lines.select("line").distinct(), min_variants), "line")
+        join_back(lines, _line_templates(lines.select("line").distinct(), min_variants), ["line"])
         .groupBy("shape")
         .agg(_distinct_lines(_in_position_order("template")["template"]).alias("template"))
     )
@@ -110,7 +110,7 @@ def _line_templates(lines: DataFrame, min_variants: int) -> DataFrame:
         lambda w: F.when(w.support * min_variants > F.col("typical"), w.word).otherwise(WILDCARD),
     )
     drafted = (
-        words.join(supports, slot, "left")
+        join_back(words, supports, slot, "left")
         .groupBy("line")
         .agg(_in_position_order("word", "support").alias("words"))
         .withColumn("typical", F.get(ranked, (F.size(ranked) / 2).cast("int")))
@@ -121,7 +121,7 @@ def _line_templates(lines: DataFrame, min_variants: int) -> DataFrame:
     variants = drafted.groupBy("draft", "position").agg(F.count_distinct("word").alias("variants"))
     word = F.when(F.col("variants") >= min_variants, WILDCARD).otherwise(F.col("word"))
     return (
-        drafted.join(variants, ["draft", "position"])
+        join_back(drafted, variants, ["draft", "position"])
         .withColumn("word", word)
         .groupBy("line")
         .agg(F.array_join(_in_position_order("word")["word"], " ").alias("template"))

@@ -56,7 +56,7 @@ def stored(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """A core table. From a warehouse it comes with its day column, so time filters skip days."""
     table = Warehouse(spark, data_dir).table(spec)
     if table.location.exists():
-        return table.read_partitioned()
+        return table.read_stored()
     return _export(spark, data_dir, spec.name, spec.schema)
 
 

@@ -9,7 +9,6 @@ from tidemill.functions.times import DAY, floor_moment
 from tidemill.jobs import rollups as jobs
 from tidemill.operators import rollups, schedule
 from tidemill.operators.schedule import LOOKBACK
-from tidemill.operators.skew import join_null_safe
 from tidemill.plans import inputs
 from tidemill.plans.inputs import PRESENT
 from tidemill.schemas import LOG, PAYMENT, SENSOR
@@ -75,9 +74,7 @@ def backfill_rollups(
 ) -> DataFrame:
     """Repair a copy of the rollup table from the facts; return it with each row's ``outcome``."""
     table = _copy_of_rollups(spark, data_dir)
-    outcomes = jobs.backfill_rollups(inputs.facts(spark, data_dir), table, as_of, lookback)
-    labeled = join_null_safe(table.read(), outcomes, rollups.ROLLUP_KEY, "left")
-    return labeled.fillna({"outcome": "kept"})
+    return jobs.backfill_rollups(inputs.facts(spark, data_dir), table, as_of, lookback)
 
 
 def sink_rollup_upsert(spark: SparkSession, data_dir: str, as_of: datetime = PRESENT) -> DataFrame:

@@ -96,7 +96,7 @@ def compact_fact_table(
 
 
 def _labeled(table: Table) -> DataFrame:
-    rows = table.read_partitioned().withColumnRenamed(DAY_COLUMN, "day")
+    rows = table.read_stored().withColumnRenamed(DAY_COLUMN, "day")
     return rows.withColumn("table_name", F.lit(table.spec.name))
 
 

@@ -11,6 +11,8 @@ _SQL_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a join's oversized partitions even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A cached batch is read a few times and dropped, so compressing it costs more than it saves.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

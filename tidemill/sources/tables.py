@@ -13,7 +13,7 @@ from collections.abc import Callable, Collection
 from dataclasses import asdict
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,9 +71,9 @@ class Table:
             rows = rows.where(F.col(BATCH_ID.name) != without_batch)
         return rows.select(*self.spec.columns)
 
-    def read_partitioned(self) -> DataFrame:
-        """All rows with their partition columns, through which time filters skip whole days."""
-        return self._stored().drop(BATCH_ID.name)
+    def read_stored(self) -> DataFrame:
+        """All rows with their batch id and partition columns, by which time filters skip days."""
+        return self._stored()
 
     def read_batch(self, batch_id: str) -> DataFrame:
         """The rows that one batch wrote."""
@@ -139,12 +139,15 @@ class Table:
         """Replace the rows of ``partitions`` by ``change(those rows)``, once per batch id.
 
         The new content is staged in full before any partition is touched, so a run that stops
-        midway loses nothing: the next writer completes it.
+        midway loses nothing: the next writer completes it. The rows get this batch's id, unless
+        ``change`` gives them one.
         """
         batch_id = batch_id or uuid.uuid4().hex
         self.prepare()
         if partitions and not self._batches.is_finished(batch_id):
-            revised = self._to_stored(change(self.read(partitions)), batch_id)
+            rows = change(self.read(partitions))
+            row_ids = F.col(BATCH_ID.name) if BATCH_ID.name in rows.columns else batch_id
+            revised = self._to_stored(rows, row_ids)
             self._stage_and_publish(revised, partitions, batch_id, self._rebalance)
 
     def rearrange(self, partitions: Collection[str], distribute: Transform) -> None:
@@ -166,7 +169,7 @@ class Table:
         paths = [folder.path for folder in folders if folder.exists()]
         return reader.parquet(*paths) if paths else no_rows(spark, self._stored_schema)
 
-    def _to_stored(self, rows: DataFrame, batch_id: str) -> DataFrame:
+    def _to_stored(self, rows: DataFrame, batch_id: Column | str) -> DataFrame:
         """Add the bookkeeping columns. Wrong types fail here, nulls in required columns later."""
         offered = dict(rows.dtypes)
         values = []

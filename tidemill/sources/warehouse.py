@@ -57,7 +57,7 @@ class Warehouse:
     def create_views(self) -> None:
         """Let this session query the core tables by name in SQL, as they are stored now."""
         for table in self.core_tables:
-            table.read_partitioned().createOrReplaceTempView(table.spec.name)
+            table.read_stored().createOrReplaceTempView(table.spec.name)
 
 
 def _settle_slices(root: Location, wanted: int | None) -> int | None:

@@ -92,6 +92,6 @@ def start_deduplication(
                 .join(seen.where(reach.overlaps("published_at")), "digest", "left_anti")
             )
             passed = first_deliveries.unionByName(batch.where(F.isnull("digest")))
-            table.append(passed, batch_id, rebalance=True)
+            table.append(passed, batch_id)
 
     return start_batches(keyed, progress, pass_on)

@@ -77,7 +77,7 @@ def _start(
         elapsed_micros("window_start", "ingested_at") < micros(open_for)
     )
     if max_disorder is not None:
-        inputs = _paced_by_arrival(inputs, arrivals, open_for + max_disorder)
+        inputs = _paced_by_arrival(inputs, arrivals, as_of, open_for + max_disorder)
 
     def upsert(updated: DataFrame, batch_id: str) -> None:
         upsert_rollups(updated.where(F.isnotnull("event_type")), warehouse.rollups, batch_id)
@@ -86,16 +86,19 @@ def _start(
     return start_batches(aggregate_minutes(inputs, instant(as_of)), progress, upsert, "update")
 
 
-def _paced_by_arrival(inputs: DataFrame, arrivals: DataFrame, delay: timedelta) -> DataFrame:
+def _paced_by_arrival(
+    inputs: DataFrame, arrivals: DataFrame, as_of: datetime | None, delay: timedelta
+) -> DataFrame:
     """Set a watermark on the windows that never runs ahead of the ingestion clock.
 
     A plain watermark follows the greatest event time, so one producer whose clock is a month fast
     would close every open window. A query's watermark is the least of its inputs', so the arrival
-    times join as a second input. They form one group per minute, whose event type is null.
+    times, up to the present, join as a second input. They form one group per minute, whose event
+    type is null.
     """
     threshold = f"{delay // MILLISECOND} milliseconds"
     heartbeats = arrivals.where(F.isnotnull("ingested_at")).select(
-        floor_time("ingested_at", MINUTE).alias("window_start")
+        floor_time(F.least("ingested_at", instant(as_of)), MINUTE).alias("window_start")
     )
     return inputs.withWatermark("window_start", threshold).unionByName(
         heartbeats.withWatermark("window_start", threshold), allowMissingColumns=True
