@@ -11,7 +11,7 @@ from tests.support import frame, records, values
 from tidemill.functions import times
 from tidemill.functions.exact import exact_mean, exact_percent, exact_sum
 from tidemill.functions.text import headline_pattern
-from tidemill.functions.variants import Json, parse_whole
+from tidemill.functions.variants import Json, is_sealed, parse_sealed
 from tidemill.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, columns
 
 
@@ -77,8 +77,11 @@ def test_an_absent_key_is_not_a_json_null(spark):
 
 
 def test_nothing_may_follow_a_whole_json_value(spark):
-    expected = {' {"a": 1} ': '{"a":1}'} | dict.fromkeys(["{} x", "{}{}", "{},{}", "{}]", "", None])
-    assert evaluate(spark, expected, F.to_json(parse_whole(F.col("x")))) == expected
+    expected = dict.fromkeys(["{} x", "{}{}", "{},{}", "{}]", "{},0]", "", None], False)
+    expected[' {"a": 1} '] = True
+    texts = frame(spark, columns(x=STRING), [{"x": text} for text in expected])
+    parsed = texts.withColumn("parsed", parse_sealed(F.col("x")))
+    assert dict(parsed.select("x", is_sealed(Json("parsed"), F.col("x"))).collect()) == expected
 
 
 def test_sums_and_means_equal_decimal_arithmetic(spark):

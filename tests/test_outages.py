@@ -95,11 +95,12 @@ def sample_logs(spark, data_dir):
     return records(inputs.facts(spark, data_dir).where(f"event_type = '{LOG}'"))
 
 
-def test_a_long_shuffled_chain_is_one_component(spark):
-    chain = random.Random(6).sample(range(200), 200)
-    edges = [*pairwise(chain), (500, 501), (501, 500), (600, 600)]
+def test_chains_of_any_length_and_order_are_one_component_each(spark):
+    shuffled, long = random.Random(6).sample(range(200), 200), range(1_000, 11_000)
+    edges = [*pairwise(shuffled), *pairwise(long), (1_001, 1_000), (600, 600)]
     found = connected_components(spark.createDataFrame(edges, "source long, target long"))
-    assert values(found, "node", "component") == [*((n, 0) for n in range(1, 200)), (501, 500)]
+    expected = [(node, 0) for node in range(1, 200)] + [(node, 1_000) for node in long[1:]]
+    assert values(found, "node", "component") == expected
 
 
 def test_clusters_of_odd_logs(spark, odd_logs):

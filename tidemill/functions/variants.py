@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidemill.functions.binding import let
 from tidemill.functions.times import parse_instant
 
 
@@ -21,32 +20,33 @@ def parse_object(text: Column) -> Column:
     return F.when(text.rlike(r"\A\s*\{"), F.try_parse_json(text))
 
 
-def parse_whole(text: Column) -> Column:
-    """The JSON value of ``text``, or null if it is malformed or anything follows the value.
+def parse_sealed(text: Column) -> Column:
+    """``text`` parsed as the head of a two-element list that ends in the text's own hash.
 
-    Spark's parser stops at the end of the first value. Parsing the text as the head of a list
-    makes it read on, up to a closing element that the text cannot supply itself: its own hash.
+    Spark's parser stops at the end of the first value and ignores whatever follows. The list makes
+    it read on: the text is exactly one JSON value if and only if :func:`is_sealed` holds.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    return let(
-        sealed.try_cast("array<variant>"),
-        lambda pair: F.when(F.to_json(F.get(pair, 1)) == seal, F.get(pair, 0)),
-    )
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+
+
+def is_sealed(parsed: Json, text: Column) -> Column:
+    """Whether the result of :func:`parse_sealed` has its seal right after the first value."""
+    return F.equal_null(parsed[1].whole_number(), F.xxhash64(text))
 
 
 @dataclass(frozen=True)
 class Json:
     """A value inside a variant column, as in ``Json("event")["payload"]["level"].string()``.
 
-    It is absent if one of its keys is, or if a parent is no object.
+    It is absent if one of its keys is, or if a parent is no object or list.
     """
 
     column: str
-    keys: tuple[str, ...] = ()
+    keys: tuple[str | int, ...] = ()
 
-    def __getitem__(self, key: str) -> Json:
-        if set(key) & set("\"'\\"):
+    def __getitem__(self, key: str | int) -> Json:
+        if set(str(key)) & set("\"'\\"):
             raise ValueError(f"a JSON key with a quote or a backslash cannot be addressed: {key}")
         return Json(self.column, (*self.keys, key))
 
@@ -120,7 +120,7 @@ class Json:
     def _sql(self) -> str:
         if not self.keys:
             return f"`{self.column}`"
-        path = "".join(f'["{key}"]' for key in self.keys)
+        path = "".join(f"[{key}]" if isinstance(key, int) else f'["{key}"]' for key in self.keys)
         return f"try_variant_get(`{self.column}`, '${path}')"
 
     @property

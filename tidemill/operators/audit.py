@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.functions.variants import Json, parse_whole
+from tidemill.functions.variants import Json, is_sealed, parse_sealed
 from tidemill.operators.decode import EVENT, PAYLOAD, parse_events
 from tidemill.operators.selection import compute_once
 from tidemill.operators.skew import join_back
@@ -35,9 +35,10 @@ def error_breakdown(audit: DataFrame) -> DataFrame:
     """
     group = ["source", "event_type"]
     texts = audit.groupBy(*group, "errors").agg(F.count("*").alias("rows"), *_seen("ingested_at"))
-    errors = F.array_distinct(Json("listed").string_list())
+    errors = F.array_distinct(Json("parsed")[0].string_list())
     failures = (
-        compute_once(texts, "listed", parse_whole(F.col("errors")))
+        compute_once(texts, "parsed", parse_sealed(F.col("errors")))
+        .where(is_sealed(Json("parsed"), F.col("errors")))
         .withColumn("error", F.explode(errors))
         .groupBy(*group, "error")
         .agg(

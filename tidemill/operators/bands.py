@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.binding import let
 from tidemill.operators.sensors import readings_with
-from tidemill.operators.skew import HOT_KEY_ROWS, needs_splitting
-from tidemill.scratch import materialize
+from tidemill.operators.skew import HOT_KEY_ROWS, join_back, needs_splitting
+from tidemill.scratch import Generations, materialize
 
 _SERIES = ["device_id", "measure"]
 
@@ -115,7 +115,7 @@ def _clip_spread(values: DataFrame, sigmas: float, max_passes: int) -> DataFrame
         means = rows.groupBy(*_SERIES).agg((F.sum(weight * value) / F.sum(weight)).alias("mean"))
         variance = F.try_divide(F.sum(weight * (value - mean) ** 2), F.sum(weight) - 1)
         return materialize(
-            rows.join(means, _SERIES)
+            join_back(rows, means, _SERIES)
             .groupBy(*_SERIES)
             .agg(
                 F.sum("weight").alias("readings"),
@@ -126,12 +126,13 @@ def _clip_spread(values: DataFrame, sigmas: float, max_passes: int) -> DataFrame
             )
         )
 
-    values = materialize(values.withColumn("dropped_in", F.lit(None).cast("int")))
+    generations = Generations(values.sparkSession)
+    values = generations.advance(values.withColumn("dropped_in", F.lit(None).cast("int")))
     fits = fit(values)
     for number in range(1, max_passes + 1):
         dropped_now = F.when(~_is_kept(value, mean, F.col("sd"), sigmas), number)
-        values = materialize(
-            values.join(fits, _SERIES)
+        values = generations.advance(
+            join_back(values, fits, _SERIES)
             .withColumn("dropped_in", F.coalesce("dropped_in", dropped_now))
             .select(*values.columns)
         )

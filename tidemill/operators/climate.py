@@ -124,13 +124,13 @@ def _fit_daily_cycles(readings: DataFrame) -> DataFrame:
     hours far outside the device's interquartile range get no weight.
     """
     phase = _phase("event_time")
-    # Both middle values of an even count. The lower one alone would bias every forecast down.
-    middle = F.percentile_approx("temperature_c", [0.499, 0.501], 200)
+    # An exact median keeps a count per distinct value, so a fixed resolution keeps it small.
+    median = F.median(F.rint(F.col("temperature_c") * 100)) / 100
     hourly = readings.groupBy("device_id", utc_hour("event_time")).agg(
         F.count("*").alias("readings"),
         F.min("temperature_c").alias("coldest"),
         F.max("temperature_c").alias("warmest"),
-        ((middle[0] + middle[1]) / 2).alias("y"),
+        median.alias("y"),
         F.avg(F.cos(phase)).alias("c"),
         F.avg(F.sin(phase)).alias("s"),
     )

@@ -1,10 +1,10 @@
-"""Graph algorithms as iterated joins, with checkpoints in the shared folder."""
+"""Graph algorithms as iterated joins, with intermediate results in the shared folder."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.operators.skew import join_back
-from tidemill.scratch import materialize
+from tidemill.scratch import Generations, materialize
 
 _STEPS_PER_PLAN = 5
 
@@ -16,7 +16,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It never
     adds edges, and a chain of n nodes takes about log n passes instead of n.
     """
-    links = materialize(
+    generations = Generations(edges.sparkSession)
+    links = generations.advance(
         edges.where(F.col("source") != F.col("target"))
         .select(
             F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
@@ -24,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = generations.advance(_small_star(_large_star(links)))
     return links.toDF("node", "component")
 
 
@@ -37,8 +38,8 @@ def page_rank(
     step, what travels along no edge, by damping or for lack of one, is spread evenly again.
 
     That remainder is a global sum, which would cost a job per step. But every even spread goes on
-    exactly as the first one did. So only the first is followed, keeping where
-    its mass is after each number of steps, and the scores are a weighted sum of those.
+    exactly as the first one did. So only the first is followed, keeping where its mass is after
+    each number of steps, and the scores are a weighted sum of those.
     """
     nodes = materialize(nodes.select("node"))
     size = max(1, nodes.count())

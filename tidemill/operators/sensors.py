@@ -192,7 +192,7 @@ def battery_forecast(
         .agg(F.max("event_time").alias("recharged_at"))
     )
 
-    days = elapsed_micros(instant(as_of), "event_time") / micros(DAY)
+    slope = F.regr_slope("level", elapsed_micros(instant(as_of), "event_time")) * micros(DAY)
     drain = F.when(-F.col("slope") >= min_drain, -F.col("slope"))
     return (
         join_lookup(levels, recharges, "device_id", "left", hot_key_rows=hot_key_rows)
@@ -202,7 +202,7 @@ def battery_forecast(
             F.count("*").alias("points"),
             F.min("event_time").alias("fitted_from"),
             F.max_by("level", "event_time").alias("last_battery_pct"),
-            F.regr_slope("level", days).alias("slope"),
+            slope.alias("slope"),
         )
         .where(F.col("points") >= min_points)
         .withColumn("drain_pct_per_day", F.coalesce(drain, F.lit(0.0)))

@@ -64,3 +64,23 @@ class Scratch:
 def new_scratch(spark: SparkSession, label: str) -> Scratch:
     """A scratch folder inside the shared folder."""
     return Scratch(shared_folder(spark), label)
+
+
+class Generations:
+    """The successive results of an open-ended iteration, as tables in the shared folder.
+
+    Checkpoints won't do for that. They keep their plan's size estimate, which every self-join
+    squares, until multiplying the estimates takes longer than the work.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._scratch = new_scratch(spark, "iteration")
+        self._count = 0
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` and return them as stored. The generation before is deleted."""
+        previous, current = (self._scratch / str(self._count + step) for step in (0, 1))
+        rows.write.parquet(current.path)
+        self._scratch.remove(previous)
+        self._count += 1
+        return rows.sparkSession.read.schema(rows.schema).parquet(current.path)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tidemill.functions.variants import Json, parse_whole
+from tidemill.functions.variants import Json, is_sealed, parse_sealed
 from tidemill.operators.selection import compute_once
 from tidemill.schemas import ENVELOPE
 from tidemill.session import configure
@@ -57,18 +57,17 @@ def _file_name() -> Column:
 
 def _parse_lines(lines: DataFrame) -> DataFrame:
     """Hold lines to the envelope schema. Spark's JSON reader would pass any value as a string."""
-    line, envelope = F.col("value"), Json("envelope")
-    parsed = F.when(line.rlike(r"\A\s*\{"), parse_whole(line))
-    is_corrupt = envelope.is_absent()
+    line, parsed = F.col("value"), Json("parsed")
+    is_corrupt = ~line.rlike(r"\A\s*\{") | ~is_sealed(parsed, line)
     for name, (key, _) in _JSON_FIELDS.items():
-        is_corrupt |= envelope[key].is_given() & F.isnull(name)
-    return (
-        compute_once(lines.where(line.rlike(r"(?U)\S")), "envelope", parsed)
-        .withColumns({name: read(envelope[key]) for name, (key, read) in _JSON_FIELDS.items()})
-        .withColumn("corrupt_line", F.when(is_corrupt, line))
-        .select(
-            *(F.when(F.isnull("corrupt_line"), F.col(name)).alias(name) for name in _JSON_FIELDS),
-            "file_name",
-            "corrupt_line",
-        )
+        is_corrupt |= F.isnull(name) & parsed[0][key].is_given()
+
+    texts = compute_once(lines.where(line.rlike(r"(?U)\S")), "parsed", parse_sealed(line))
+    typed = texts.withColumns(
+        {name: read(parsed[0][key]) for name, (key, read) in _JSON_FIELDS.items()}
+    )
+    return compute_once(typed, "corrupt_line", F.when(is_corrupt, line)).select(
+        *(F.when(F.isnull("corrupt_line"), F.col(name)).alias(name) for name in _JSON_FIELDS),
+        "file_name",
+        "corrupt_line",
     )
