@@ -104,6 +104,9 @@ def test_a_refresh_replaces_the_one_before(spark, tmp_path):
     assert values(second["kpi_events"], "iot_events") == [1]
     assert values(second["kpi_anomalies"], "high_anomalies") == [1]
 
+    with pytest.raises(ValueError, match="something else"):
+        refresh_dashboard(*tables, str(tmp_path.parent), NOW)
+
 
 @pytest.mark.parametrize(
     "choice", [{"lookback_hours": 25}, {"event_types": ["click"]}, {"severities": ["high"]}]

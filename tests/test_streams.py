@@ -1,5 +1,7 @@
 """Streams under late, disordered and repeated input, and after a stop at the worst moment."""
 
+import json
+import os
 import random
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -27,6 +29,7 @@ from tests.support import (
 from tidemill.plans import streams_sql
 from tidemill.schemas import ANOMALIES, ENVELOPE, FACTS
 from tidemill.sources.batches import BatchLog
+from tidemill.sources.envelopes import stream_envelopes
 from tidemill.sources.warehouse import Warehouse
 from tidemill.streaming import anomalies, facts, feed
 from tidemill.streaming.progress import Progress
@@ -99,6 +102,22 @@ def test_ingest_recovers_from_a_stop_between_its_two_tables(stream, warehouse):
     assert warehouse.facts.read().count() == 3
 
 
+def test_a_restart_skips_finished_files_and_takes_new_ones_of_any_age(spark, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, modified in [("first.jsonl", 1_700_000_000), ("older.jsonl", 1_000_000_000)]:
+        (landing / name).write_text(json.dumps({"data": envelope(log_event())["data"]}) + "\n{")
+        os.utime(landing / name, (modified, modified))
+        messages = stream_envelopes(spark, str(landing))
+        progress = Progress(str(tmp_path / "progress"))
+        feed.start_ingest(messages, warehouse, progress).awaitTermination()
+
+    tallies = values(warehouse.file_tallies.read(), "file_name", "corrupt", "audited")
+    assert tallies == [("first.jsonl", 1, 1), ("older.jsonl", 1, 1)]
+    assert values(warehouse.corrupt_lines.read(), "corrupt_line") == ["{", "{"]
+    assert (warehouse.audit.read().count(), warehouse.dead_letters.read().count()) == (2, 0)
+
+
 def test_detection_stores_before_it_alerts_and_doubles_neither(stream, warehouse):
     messages = stream(feed.start_detection, "bus_messages", ENVELOPE)
     messages.deliver_and_die([envelope(log_event(level="ERROR"))] * 2, warehouse.alerts, "write")

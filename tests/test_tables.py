@@ -91,11 +91,18 @@ def test_rows_must_fit_the_declaration(spark, table, two_days):
         table.append(facts_of(spark, [reading(NOON, event_type=None)]), "incomplete")
     with pytest.raises(ValueError, match="batch id"):
         table.append(two_days, "../elsewhere")
-    with pytest.raises(ValueError, match="another table"):
+    with pytest.raises(ValueError, match="something else"):
         Table(table.location, replace(FACTS, cluster_by=())).create()
     assert table.read().isEmpty()
 
 
+def test_a_folder_with_other_content_does_not_become_a_table(spark, two_days, tmp_path):
+    (tmp_path / "dt=2024-01-31").mkdir()
+    with pytest.raises(ValueError, match="something else"):
+        Table(Location(spark, str(tmp_path)), FACTS).replace_partitions(two_days, "batch")
+    assert [path.name for path in tmp_path.rglob("*")] == ["dt=2024-01-31"]
+
+
 def test_loading_converts_types_and_quarantines_misfits(spark, warehouse):
     rows = spark.createDataFrame(
         [(LOG, "2024-01-31 12:00:00", 5.0), (LOG, "2024-01-31 12:00:00", 5.5), (LOG, "soon", None)],

@@ -36,6 +36,7 @@ def refresh_dashboard(
     The panels of a deselected event type are omitted, and emptied if an earlier refresh wrote them.
     """
     output = Location(audit.sparkSession, path)
+    output.claim("_dashboard", "Each refresh replaces the panels in this folder.")
     bound = filters.bound(as_of)
     timeline = panels.anomaly_timeline(anomalies, bound, filters.severities)
     shown = {

@@ -24,7 +24,8 @@ _SQL_SETTINGS = {
 _SINGLE_MACHINE_SQL_SETTINGS = {
     # Listing a local folder is quicker than launching a task that lists it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-    # Tasks are cheap here, so even a small table is written by all cores.
+    # Tasks are cheap here, so even a small table is read and written by all cores.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     # The default manager starts a process for each link that it resolves on a local disk.

@@ -33,7 +33,8 @@ def stream_envelopes(
     spark: SparkSession, path: str, file_format: str = "json", max_files: int | None = None
 ) -> DataFrame:
     """Like :func:`read_envelopes`, taking each arriving file once, ``max_files`` per batch."""
-    reader = configure(spark).readStream
+    # By default Spark would ignore a file that arrives with a modification time a week old.
+    reader = configure(spark).readStream.option("maxFileAge", "36500d")
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return _load(reader, path, file_format)

@@ -71,3 +71,15 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    def claim(self, marker: str, description: str) -> None:
+        """Mark this folder as one job's own output, or check that it already is.
+
+        Jobs replace parts of their output, so none may adopt a folder that holds anything else.
+        """
+        if (self / marker).exists():
+            is_own = (self / marker).read_text() == description
+        elif is_own := all(name.startswith(marker) for name in self.names()):
+            (self / marker).write_text(description)
+        if not is_own:
+            raise ValueError(f"{self.path} already holds something else")

@@ -41,15 +41,11 @@ class Table:
     def create(self) -> None:
         """Create the table if it is missing. An existing one keeps its rows but must match."""
         declared = {
-            "schema": self.spec.schema.jsonValue(),
+            "columns": [[f.name, f.dataType.simpleString(), f.nullable] for f in self.spec.schema],
             "partitioned_by": asdict(self.spec.partitioning),
             "clustered_by": list(self.spec.cluster_by),
         }
-        declaration = self.location / "_table.json"
-        if not declaration.exists():
-            declaration.write_text(json.dumps(declared))
-        elif json.loads(declaration.read_text()) != declared:
-            raise ValueError(f"{self.location.path} holds another table than {self.spec.name}")
+        self.location.claim("_table.json", json.dumps(declared, sort_keys=True))
 
     def prepare(self) -> None:
         """Get ready to write: create the table, and complete any replacement left half done."""
