@@ -129,10 +129,10 @@ def test_rules_come_from_configuration(spark):
 
 def test_a_new_detector_can_be_plugged_in(spark):
     def slow_requests(_rules):
-        def judge(latency):
+        def assess(latency):
             return finding(latency > 1000, "slow", "LOW", F.lit("Slow request"), latency, 1000)
 
-        return [Probe(LOG, PAYLOAD["latency_ms"].number(), judge)]
+        return [Probe(LOG, PAYLOAD["latency_ms"].number(), assess)]
 
     events = decode(feed(spark, [log_event(latency_ms=1500), log_event()]), NOW)
     assert values(detect(events, detectors=[slow_requests]), "entity_id", "raw_value") == [

@@ -162,7 +162,7 @@ def test_facts_rebuilt_from_the_audit_log_equal_the_ingested_ones(messages, ware
     assert_same_rows(warehouse.facts.read(), ingested)
 
 
-def test_history_can_be_judged_by_other_checks(spark):
+def test_history_can_be_validated_by_other_checks(spark):
     check = {"field": "battery_pct", "error": 'battery "low"', "low": 90}
     checks = checks_from_config({SENSOR: [{"kind": "number_between"} | check]})
     assert checks == {SENSOR: (NumberBetween(**check),)}

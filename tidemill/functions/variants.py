@@ -78,17 +78,16 @@ class Json:
 
     def string(self, if_absent: str | None = None) -> Column:
         """The text of a string. Only an absent value gets the default."""
-        text = F.expr(self._string)
-        return text if if_absent is None else F.when(self.is_absent(), if_absent).otherwise(text)
+        return self._with_default(self._string, if_absent)
 
     def instant(self) -> Column:
         """A string that holds an ISO-8601 time, as a timestamp."""
         return parse_instant(self.string())
 
-    def number(self) -> Column:
-        """A number as a double."""
+    def number(self, if_absent: float | None = None) -> Column:
+        """A number as a double. Only an absent value gets the default."""
         is_number = f"substring_index({self._kind}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
-        return F.expr(self._cast_if(is_number, "DOUBLE"))
+        return self._with_default(self._cast_if(is_number, "DOUBLE"), if_absent)
 
     def whole_number(self) -> Column:
         """A number without a fractional part, such as 64 or 64.0, as a bigint."""
@@ -135,5 +134,9 @@ class Json:
     def _entries(self) -> str:
         return f"try_cast({self._sql} AS MAP<STRING, VARIANT>)"
 
+    def _with_default(self, sql: str, default: str | float | None) -> Column:
+        value = F.expr(sql)
+        return value if default is None else F.coalesce(value, F.when(self.is_absent(), default))
+
     def _cast_if(self, condition: str, target: str) -> str:
         return f"if({condition}, try_cast({self._sql} AS {target}), NULL)"

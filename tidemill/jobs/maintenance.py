@@ -6,7 +6,7 @@ from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidemill.functions.times import as_utc
@@ -64,18 +64,23 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     its own, so a run that stops keeps the partitions that it has finished.
     """
     table.prepare()
-    rewritten = set()
     is_fragmented = (F.col("files") > 1) & (2 * F.col("bytes") < F.col("files") * target_bytes)
-    # Merged files compress better, which can leave a partition worth merging once more.
-    while fragmented := table.file_summary().where(is_fragmented).collect():
-        wanted = {row.partition: math.ceil(row.bytes / target_bytes) for row in fragmented}
+    files_before: dict[str, int] = {}
+
+    def worth_merging() -> list[Row]:
+        """Merged files compress better, so a partition may come again while its files get fewer."""
+        fragmented = table.file_summary().where(is_fragmented).collect()
+        return [row for row in fragmented if row.files < files_before.get(row.partition, math.inf)]
+
+    while pending := worth_merging():
+        wanted = {row.partition: math.ceil(row.bytes / target_bytes) for row in pending}
         small = [partition for partition, files in wanted.items() if files == 1]
         table.rearrange(small, partial(_one_task_each, table, len(small)))
         for partition in wanted.keys() - small:
             table.rearrange([partition], partial(_sorted_ranges, table, wanted[partition]))
-        rewritten.update(wanted)
-    logger.info("compacted %d partitions of %s", len(rewritten), table.spec.name)
-    return sorted(rewritten)
+        files_before.update((row.partition, row.files) for row in pending)
+    logger.info("compacted %d partitions of %s", len(files_before), table.spec.name)
+    return sorted(files_before)
 
 
 def _one_task_each(table: Table, tasks: int, rows: DataFrame) -> DataFrame:

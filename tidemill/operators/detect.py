@@ -27,12 +27,12 @@ _EVIDENCE = ("message_id", "raw_json")
 class Probe:
     """One rule: the ``value`` that it reads from the variant ``event`` of its ``family``.
 
-    ``judge`` turns that value into a :func:`finding`, and may also use the ``entity_id``.
+    ``assess`` turns that value into a :func:`finding`, and may also use the ``entity_id``.
     """
 
     family: str
     value: Column
-    judge: Callable[[Column], Column]
+    assess: Callable[[Column], Column]
 
 
 Detector = Callable[[DetectionRules], list[Probe]]
@@ -77,18 +77,18 @@ def error_logs(rules: DetectionRules) -> list[Probe]:
     """Flag a log at an alarming level as HIGH. The description quotes 120 characters of it."""
     quote = F.substring(F.coalesce(PAYLOAD["message"].string(), F.lit("")), 1, 120)
 
-    def judge(level: Column) -> Column:
+    def assess(level: Column) -> Column:
         description = F.concat(level, F.lit(" in "), "entity_id", F.lit(": "), quote)
         return finding(level.isin(list(rules.log_levels)), "error_log", "HIGH", description)
 
-    return [Probe(LOG, PAYLOAD["level"].string(), judge)]
+    return [Probe(LOG, PAYLOAD["level"].string(), assess)]
 
 
 def high_value_payments(rules: DetectionRules) -> list[Probe]:
     """Flag a payment above the limit, whatever its status or currency."""
     limit = float(rules.amount_limit)
 
-    def judge(amount: Column) -> Column:
+    def assess(amount: Column) -> Column:
         return finding(
             amount > limit,
             "high_value_transaction",
@@ -98,13 +98,13 @@ def high_value_payments(rules: DetectionRules) -> list[Probe]:
             threshold=limit,
         )
 
-    return [Probe(PAYMENT, _amount(), judge)]
+    return [Probe(PAYMENT, _amount(), assess)]
 
 
 def flagged_merchants(rules: DetectionRules) -> list[Probe]:
     """Flag a payment to a flagged merchant as MEDIUM, whatever its amount."""
 
-    def judge(merchant: Column) -> Column:
+    def assess(merchant: Column) -> Column:
         return finding(
             merchant.isin(list(rules.flagged_merchants)),
             "suspicious_merchant",
@@ -113,7 +113,7 @@ def flagged_merchants(rules: DetectionRules) -> list[Probe]:
             raw_value=_amount(),
         )
 
-    return [Probe(PAYMENT, PAYLOAD["merchant"].string(), judge)]
+    return [Probe(PAYMENT, PAYLOAD["merchant"].string(), assess)]
 
 
 ALL_DETECTORS = (out_of_band, error_logs, high_value_payments, flagged_merchants)
@@ -136,7 +136,7 @@ def find_breaches(
     ]
     listed = [probe for detector in detectors for probe in detector(rules)]
     probes = {f"_probed_{number}": probe for number, probe in enumerate(listed)}
-    findings = F.array(*(probe.judge(F.col(name)) for name, probe in probes.items()))
+    findings = F.array(*(probe.assess(F.col(name)) for name, probe in probes.items()))
     found = (
         compute_once(events, "entity_id", F.coalesce(*entities))
         .withColumns({name: F.when(family == p.family, p.value) for name, p in probes.items()})
@@ -189,8 +189,7 @@ def grade_readings(facts: DataFrame, bands: Sequence[Band] = STANDARD_RULES.band
 
 
 def _amount() -> Column:
-    amount = PAYLOAD["amount_usd"]
-    return F.when(amount.is_absent(), 0.0).otherwise(amount.number())
+    return PAYLOAD["amount_usd"].number(if_absent=0.0)
 
 
 def _band_breach(band: Band, value: Column) -> Column:

@@ -4,7 +4,7 @@ from functools import reduce
 from itertools import batched
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.operators.conform import conform
@@ -37,12 +37,12 @@ _FACT_FIELDS = {
 _COLUMNS_PER_STEP = 6
 
 
-def event_id() -> Column:
-    """What an event is about: its payment, else its device, else its service. It is not unique."""
-    payment, device = (
-        F.nullif(EVENT[key].string(), F.lit("")) for key in ("transaction_id", "device_id")
-    )
-    return F.coalesce(payment, device, EVENT["service"].string(if_absent=""))
+def with_event_id(events: DataFrame) -> DataFrame:
+    """Add what an event is about: its payment, else its device, else its service. Not unique."""
+    payment, device = (F.nullif(name, F.lit("")) for name in ("_payment", "_device"))
+    ids = {"_payment": EVENT["transaction_id"].string(), "_device": EVENT["device_id"].string()}
+    event_id = F.coalesce(payment, device, EVENT["service"].string(if_absent=""))
+    return events.withColumns(ids).withColumn("event_id", event_id).drop(*ids)
 
 
 def flatten(events: DataFrame) -> DataFrame:

@@ -1,29 +1,17 @@
-"""Condense anomalies into fewer things to act on: incidents, throttled alerts and daily rates."""
+"""Condense anomalies into fewer things to act on: incidents and daily rates."""
 
-from collections.abc import Callable, Iterator
 from datetime import timedelta
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.functions.times import (
-    MINUTE,
-    SECOND,
-    elapsed_micros,
-    interval_number,
-    micros,
-    utc_date,
-)
+from tidemill.functions.times import MINUTE, elapsed_micros, interval_number, micros, utc_date
 from tidemill.operators.alerts import is_severe
 from tidemill.operators.selection import of_type
 from tidemill.schemas import LOG, SENSOR
 
 INCIDENT_KEY = ("event_type", "entity_id")
-ALERT_KEY = ("event_type", "entity_id", "anomaly_type")
-
 QUIET_GAP = 5 * MINUTE
-ALERT_PAUSE = 5 * MINUTE
 
 
 def group_incidents(
@@ -64,46 +52,6 @@ def group_incidents(
     )
 
 
-def throttle_alerts(
-    anomalies: DataFrame, pause: timedelta = ALERT_PAUSE, known: DataFrame | None = None
-) -> DataFrame:
-    """At most one alert per entity and anomaly type every ``pause``, counting what it covers.
-
-    The earliest severe anomaly alerts and covers those in the following ``pause``; the next one
-    after that alerts again. ``known`` alerts, from earlier anomalies, take part with their counts.
-
-    Each alert depends on the one before, so a key is walked in order. Its anomalies are first
-    packed into one row per second, in parallel, and the walk holds one batch of those at a time.
-    """
-    rows = anomalies.where(is_severe()).select(
-        *ALERT_KEY, "timestamp", "severity", F.lit(1).cast("long").alias("rows")
-    )
-    if known is not None:
-        covered = F.col("suppressed") + 1
-        rows = rows.union(known.select(*ALERT_KEY, "alerted_at", "worst_severity", covered))
-
-    instants = rows.groupBy(*ALERT_KEY, "timestamp").agg(
-        F.sum("rows").alias("rows"), F.max(F.col("severity") == "CRITICAL").alias("critical")
-    )
-    point = F.struct(F.unix_micros("timestamp").alias("at"), "rows", "critical")
-    packs = (
-        instants.groupBy(*ALERT_KEY, interval_number("timestamp", min(SECOND, pause)).alias("pack"))
-        .agg(F.sort_array(F.collect_list(point)).alias("points"))
-        .repartition(*ALERT_KEY)
-        .sortWithinPartitions(*ALERT_KEY, "pack")
-        .select(*ALERT_KEY, "points.at", "points.rows", "points.critical")
-    )
-    keys = ", ".join(f"{name} string" for name in ALERT_KEY)
-    return (
-        packs.mapInPandas(_walker(micros(pause)), f"{keys}, at long, rows long, critical boolean")
-        .groupBy(*ALERT_KEY, F.timestamp_micros("at").alias("alerted_at"))
-        .agg(
-            (F.sum("rows") - 1).alias("suppressed"),
-            F.when(F.max("critical"), "CRITICAL").otherwise("HIGH").alias("worst_severity"),
-        )
-    )
-
-
 def anomaly_rates(anomalies: DataFrame, facts: DataFrame) -> DataFrame:
     """Each device's and service's daily anomalies per thousand events: faulty, or merely busy?"""
     entity = F.when(F.col("event_type") == SENSOR, F.col("device_id")).otherwise(F.col("service"))
@@ -125,22 +73,3 @@ def anomaly_rates(anomalies: DataFrame, facts: DataFrame) -> DataFrame:
         )
         .withColumn("per_thousand_events", F.try_divide(1000 * F.col("anomaly_count"), "events"))
     )
-
-
-def _walker(pause: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """A task that assigns ordered packs to alerts. No pack is long enough to open two."""
-
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current_key, alerted_at = None, 0
-        for batch in batches:
-            shares = []
-            for *key, at, rows, critical in batch.itertuples(index=False, name=None):
-                cut = at.searchsorted(alerted_at + pause) if key == current_key else 0
-                if cut > 0:
-                    shares.append((*key, alerted_at, rows[:cut].sum(), critical[:cut].any()))
-                if cut < len(at):
-                    current_key, alerted_at = key, at[cut]
-                    shares.append((*key, alerted_at, rows[cut:].sum(), critical[cut:].any()))
-            yield pd.DataFrame(shares, columns=batch.columns)
-
-    return walk

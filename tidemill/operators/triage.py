@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemill.operators.conform import accepted, refused
 from tidemill.operators.decode import DROP_REASONS, enrich, open_envelopes, with_drop_reason
-from tidemill.operators.flatten import event_id, flatten
-from tidemill.operators.selection import compute_once
+from tidemill.operators.flatten import flatten, with_event_id
 from tidemill.operators.validate import validate
 from tidemill.rules import STANDARD_CHECKS, Checks
 from tidemill.schemas import AUDIT, ENVELOPE, FACTS
@@ -29,8 +28,7 @@ def screen(
     """
     envelope = F.when(F.isnotnull("reason"), F.struct(*ENVELOPE.fieldNames()))
     gated = with_drop_reason(open_envelopes(messages)).withColumn("envelope", envelope)
-    judged = validate(enrich(gated, as_of).drop("data", "attributes"), checks)
-    return compute_once(judged, "event_id", event_id())
+    return with_event_id(enrich(validate(gated, checks), as_of)).drop("data", "attributes")
 
 
 def triage(

@@ -17,20 +17,22 @@ def validate(events: DataFrame, checks: Checks = STANDARD_CHECKS) -> DataFrame:
 
     A payload that is no object has no fields, and a family without checks is always valid.
     """
-    failures = []
+    values, failures = {}, []
     for family, family_checks in checks.items():
         applies = F.col("event_type") == family
         for check in family_checks:
-            passes = check.accepts(PAYLOAD[check.field])
-            fails = applies & ~F.coalesce(passes, F.lit(False))
-            failures.append(F.when(fails, json.dumps(check.error)))
+            name = f"_checked_{len(values)}"
+            values[name] = F.when(applies, check.read(PAYLOAD[check.field]))
+            passes = F.coalesce(check.accepts(F.col(name)), F.lit(False))
+            failures.append(F.when(applies & ~passes, json.dumps(check.error)))
     listed = F.concat(F.lit("["), F.concat_ws(", ", *failures), F.lit("]"))
     errors = F.when(F.isnull("event"), json.dumps([UNREADABLE_EVENT])).otherwise(listed)
-    return compute_once(events, "errors", errors).withColumn("is_valid", F.col("errors") == "[]")
+    validated = compute_once(events.withColumns(values), "errors", errors).drop(*values)
+    return validated.withColumn("is_valid", F.col("errors") == "[]")
 
 
 def revalidate(audit: DataFrame, checks: Checks = STANDARD_CHECKS) -> DataFrame:
-    """Judge stored audit rows again, to see what a change of checks would reject or let in."""
+    """Validate stored audit rows again, to see what a change of checks would reject or let in."""
     events = parse_events(audit.withColumnRenamed("is_valid", "was_valid"))
     return validate(events, checks).select(
         "message_id", "event_type", "ingested_at", "was_valid", "is_valid", "errors"

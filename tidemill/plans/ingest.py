@@ -156,5 +156,5 @@ def _triaged(spark: SparkSession, data_dir: str, as_of: datetime = PRESENT) -> D
 
 
 def _verdicts(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
-    judged = validate(of_type(_gated(spark, data_dir), family))
-    return judged.select("message_id", "raw_json", "is_valid", "errors")
+    validated = validate(of_type(_gated(spark, data_dir), family))
+    return validated.select("message_id", "raw_json", "is_valid", "errors")

@@ -40,7 +40,7 @@ def _opened(messages: str) -> str:
     FROM documents"""
 
 
-def _judged(messages: str) -> str:
+def _validated(messages: str) -> str:
     temperature, level = "payload.temperature_c", text("payload.level")
     errors = error_list(
         [
@@ -126,8 +126,9 @@ _OUTCOME = """CASE
 END"""
 
 OPENED_MESSAGES = _opened("bus_messages")
-_GATED = f"SELECT * FROM ({_judged('bus_messages')}) WHERE reason IS NULL"
-TRIAGED_MESSAGES = f"SELECT *, {_OUTCOME} AS outcome FROM ({_flattened(_judged('bus_messages'))})"
+_GATED = f"SELECT * FROM ({_validated('bus_messages')}) WHERE reason IS NULL"
+TRIAGED_MESSAGES = f"""
+SELECT *, {_OUTCOME} AS outcome FROM ({_flattened(_validated("bus_messages"))})"""
 
 DELIVERED_ENVELOPES = """
 SELECT message_id, publish_time, data, attributes['source'] AS source FROM bus_messages"""
@@ -218,4 +219,4 @@ SELECT file_name, message_id, publish_time, data, attributes['source'] AS source
 FROM ({_FILE_ENVELOPES})"""
 
 TRIAGED_LINES = f"""
-SELECT *, {_OUTCOME} AS outcome FROM ({_flattened(_judged(f"({_FILE_ENVELOPES})"))})"""
+SELECT *, {_OUTCOME} AS outcome FROM ({_flattened(_validated(f"({_FILE_ENVELOPES})"))})"""

@@ -32,7 +32,7 @@ STRICT_CHECKS: Checks = {
 def custom_validation_rules(
     spark: SparkSession, data_dir: str, checks: Checks = STRICT_CHECKS
 ) -> DataFrame:
-    """The audit history judged again by the caller's own checks, beside the stored verdicts."""
+    """The audit history validated again by the caller's own checks, beside the stored verdicts."""
     return revalidate(inputs.audit(spark, data_dir), checks)
 
 

@@ -20,8 +20,12 @@ class Check(ABC):
     error: str
 
     @abstractmethod
-    def accepts(self, value: Json) -> Column:
-        """Whether the field's ``value`` passes. Null counts as a failure."""
+    def read(self, field: Json) -> Column:
+        """What the check looks at. Reading JSON is costly, so this is evaluated only once."""
+
+    @abstractmethod
+    def accepts(self, value: Column) -> Column:
+        """Whether the ``value`` that was read passes. Null counts as a failure."""
 
 
 @dataclass(frozen=True)
@@ -32,9 +36,11 @@ class NumberBetween(Check):
     high: float = math.inf
     optional: bool = False
 
-    def accepts(self, value: Json) -> Column:
-        in_range = value.number().between(self.low, self.high)
-        return value.is_absent() | in_range if self.optional else in_range
+    def read(self, field: Json) -> Column:
+        return field.number(if_absent=self.low if self.optional else None)
+
+    def accepts(self, value: Column) -> Column:
+        return value.between(self.low, self.high)
 
 
 @dataclass(frozen=True)
@@ -43,24 +49,33 @@ class OneOf(Check):
 
     values: Sequence[str]
 
-    def accepts(self, value: Json) -> Column:
-        return value.string().isin(*self.values)
+    def read(self, field: Json) -> Column:
+        return field.string()
+
+    def accepts(self, value: Column) -> Column:
+        return value.isin(list(self.values))
 
 
 @dataclass(frozen=True)
 class NotEmpty(Check):
     """The field has a value of any type other than null, false, 0, "", [] or {}."""
 
-    def accepts(self, value: Json) -> Column:
-        return ~value.is_empty()
+    def read(self, field: Json) -> Column:
+        return field.is_empty()
+
+    def accepts(self, value: Column) -> Column:
+        return ~value
 
 
 @dataclass(frozen=True)
 class NonEmptyString(Check):
     """The field is a string of at least one character."""
 
-    def accepts(self, value: Json) -> Column:
-        return value.string() != ""
+    def read(self, field: Json) -> Column:
+        return field.string()
+
+    def accepts(self, value: Column) -> Column:
+        return value != ""
 
 
 Checks = Mapping[str, Sequence[Check]]

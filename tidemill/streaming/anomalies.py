@@ -6,14 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemill.operators.alerts import is_severe
-from tidemill.operators.incidents import (
-    ALERT_KEY,
-    ALERT_PAUSE,
-    INCIDENT_KEY,
-    QUIET_GAP,
-    group_incidents,
-    throttle_alerts,
-)
+from tidemill.operators.incidents import INCIDENT_KEY, QUIET_GAP, group_incidents
+from tidemill.operators.throttle import ALERT_KEY, ALERT_PAUSE, throttle_alerts
 from tidemill.schemas import BIGINT, STRING, TIMESTAMP, ByDay, TableSpec, columns
 from tidemill.scratch import cached
 from tidemill.sources.warehouse import Warehouse

@@ -41,8 +41,9 @@ def start_rollups(
     decided from the fact alone, so batch boundaries don't matter.
 
     The stream must deliver facts in order of ``ingested_at``, give or take ``max_disorder``. A
-    window's state is dropped that long after its last fact could have arrived. With ``None`` any
-    order is allowed, and all state is kept.
+    window's state is dropped that long after its last fact could have arrived; facts delivered
+    later still show in the query's ``numRowsDroppedByWatermark``, and need a backfill. With
+    ``None`` any order is allowed, and all state is kept.
     """
     arrivals = facts.select("ingested_at")
     return _start(facts, arrivals, warehouse, progress, as_of, lateness, max_disorder)
