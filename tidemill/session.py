@@ -38,6 +38,8 @@ _SINGLE_MACHINE_SQL_SETTINGS = {
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream's batches repeat more generated classes than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for each column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
