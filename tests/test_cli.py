@@ -8,6 +8,7 @@ from tests.support import envelope, log_event, payment_event, sensor_event, valu
 from tidemill.cli import main
 from tidemill.streaming.anomalies import INCIDENTS
 from tidemill.streaming.facts import DEVICE_STATE
+from tidemill.streaming.feed import UNIQUE_MESSAGES
 
 CLOCK = "--as-of=2024-01-31T12:00:30Z"
 
@@ -70,6 +71,14 @@ def test_streams_derive_facts_and_anomalies_from_the_feed(run, feed_option, ware
     assert values(warehouse.table(INCIDENTS).read(), "entity_id") == ["web"]
 
 
+def test_the_deduplicated_feed_can_feed_another_job(run, feed_option, warehouse, tmp_path):
+    (tmp_path / "feed" / "again.jsonl").write_text((tmp_path / "feed" / "0.jsonl").read_text())
+    run("stream", "dedup", feed_option, f"--progress={tmp_path / 'progress'}")
+    unique = warehouse.table(UNIQUE_MESSAGES).location.path
+    run("ingest", f"--feed={unique}", "--format=parquet")
+    assert values(warehouse.audit.read(), "message_id") == ["0", "1", "2"]
+
+
 def test_every_query_is_listed_with_its_purpose(spark, capsys):
     main(["queries"])
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

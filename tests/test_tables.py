@@ -112,6 +112,11 @@ def test_loading_converts_types_and_quarantines_misfits(spark, warehouse):
     assert values(warehouse.facts.read(), "event_time", "latency_ms", "region") == [(NOON, 5, None)]
     assert values(warehouse.quarantine.read(), "bad_columns") == ["event_time", "latency_ms"]
 
+    typed = facts_of(spark, [reading(NOON), reading(NOON, ingested_at=None)])
+    maintenance.load_rows(typed, warehouse, warehouse.facts, "typed")
+    assert warehouse.facts.read().count() == 2
+    assert "ingested_at" in values(warehouse.quarantine.read(), "bad_columns")
+
 
 @pytest.mark.parametrize("task_output_remains", [False, True])
 def test_an_interrupted_append_is_completed(

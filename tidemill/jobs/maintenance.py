@@ -4,13 +4,15 @@ import logging
 import math
 from collections.abc import Callable
 from datetime import datetime, timedelta
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidemill.functions.times import as_utc
 from tidemill.operators.conform import accepted, conform, refused
+from tidemill.operators.selection import no_rows
 from tidemill.sources.locations import Location
 from tidemill.sources.tables import Table
 from tidemill.sources.warehouse import Warehouse
@@ -25,6 +27,11 @@ def load_rows(rows: DataFrame, warehouse: Warehouse, table: Table, batch_id: str
     """Append rows from elsewhere, converted to the declared types. Misfits go to quarantine."""
     spec = table.spec
     table.append(accepted(conform(rows, spec.schema), spec), batch_id, rebalance=True)
+
+    if set(no_rows(rows.sparkSession, spec.schema).dtypes) <= set(rows.dtypes):
+        # Only a null can offend then, and file statistics rule that out without a second read.
+        required = [F.isnull(field.name) for field in spec.schema if not field.nullable]
+        rows = rows.where(reduce(or_, required, F.lit(False)))
     message_id = F.col("message_id") if "message_id" in rows.columns else F.lit(None)
     evidence = conform(rows.withColumn("offered", F.struct("*")), spec.schema).withColumns(
         {"raw_json": F.to_json("offered"), "message_id": message_id.cast("string")}

@@ -1,51 +1,56 @@
 """Approximate statistics from mergeable sketches, whose size does not grow with the data."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.times import MILLISECOND, elapsed, utc_date
 from tidemill.operators.selection import of_type, with_values
 from tidemill.schemas import LOG
 
-# Sketches are merged in this many groups first, so that no task receives one from every split.
+# A quantile sketch of this size is exact for as many values, and then off by about 0.07% in rank.
+QUANTILE_SKETCH_SIZE = 4096
+
 _MERGE_GROUPS = 256
 
 
-def latency_percentiles(facts: DataFrame, accuracy: int = 1_000) -> DataFrame:
-    """Percentiles 0 to 100 of each service's latency, within a rank error of 1/accuracy.
+def latency_percentiles(facts: DataFrame, size: int = QUANTILE_SKETCH_SIZE) -> DataFrame:
+    """Percentiles 0 to 100 of each service's latency.
 
     The two ends are exact, and every value is one of the service's own latencies.
     """
-    inner = F.percentile_approx(
-        "latency_ms", F.expr(f"array({','.join(f'{p / 100}D' for p in range(1, 100))})"), accuracy
-    )
-    ladder = F.concat(F.array(F.min("latency_ms")), inner, F.array(F.max("latency_ms")))
-    return (
-        with_values(of_type(facts, LOG), "latency_ms")
-        .groupBy("service")
-        .agg(F.count("*").alias("samples"), ladder.alias("ladder"))
-        .select("service", "samples", F.posexplode("ladder").alias("percentile", "latency_ms"))
-        .select("service", "percentile", "samples", "latency_ms")
+    sketches = _summarize(
+        with_values(of_type(facts, LOG), "latency_ms").select("service", "latency_ms"),
+        ["service"],
+        samples=("count(*)", "sum(samples)"),
+        least=("min(latency_ms)", "min(least)"),
+        greatest=("max(latency_ms)", "max(greatest)"),
+        sketch=_quantile_sketch("latency_ms", size),
     )
+    inner = _quantiles([percentile / 100 for percentile in range(1, 100)])
+    ladder = F.posexplode(F.concat(F.array("least"), inner, F.array("greatest")))
+    rungs = sketches.select("service", "samples", ladder.alias("percentile", "latency_ms"))
+    return rungs.select("service", "percentile", "samples", "latency_ms")
 
 
-def lag_percentiles(facts: DataFrame, accuracy: int = 1_000) -> DataFrame:
+def lag_percentiles(facts: DataFrame, size: int = QUANTILE_SKETCH_SIZE) -> DataFrame:
     """Per day of arrival and family, the milliseconds from an event to its ingestion.
 
-    The percentiles are within a rank error of 1/accuracy; the counts and the maximum are exact.
+    The counts and the maximum are exact.
     """
-    levels = {"p50_lag_ms": 0.5, "p95_lag_ms": 0.95, "p99_lag_ms": 0.99}
-    percentiles = F.percentile_approx("lag", list(levels.values()), accuracy)
-    return (
-        facts.withColumn("lag", elapsed("event_time", "ingested_at", MILLISECOND))
-        .groupBy(utc_date("ingested_at").alias("day"), "event_type")
-        .agg(
-            F.count("*").alias("events"),
-            F.count_if(F.col("lag") < 1000).alias("sub_second"),
-            F.max("lag").alias("max_lag_ms"),
-            *(percentiles[position].alias(name) for position, name in enumerate(levels)),
-        )
+    lag = elapsed("event_time", "ingested_at", MILLISECOND).alias("lag")
+    sketches = _summarize(
+        facts.select(utc_date("ingested_at").alias("day"), "event_type", lag),
+        ["day", "event_type"],
+        events=("count(*)", "sum(events)"),
+        sub_second=("count_if(lag < 1000)", "sum(sub_second)"),
+        max_lag_ms=("max(lag)", "max(max_lag_ms)"),
+        sketch=_quantile_sketch("lag", size),
     )
+    levels = {"p50_lag_ms": 0.5, "p95_lag_ms": 0.95, "p99_lag_ms": 0.99}
+    found = _quantiles(list(levels.values()))
+    return sketches.withColumns({name: found[at] for at, name in enumerate(levels)}).drop("sketch")
 
 
 def active_users(facts: DataFrame, precision: int = 14) -> DataFrame:
@@ -54,10 +59,11 @@ def active_users(facts: DataFrame, precision: int = 14) -> DataFrame:
     The facts are read once into a HyperLogLog sketch per day, and each sketch is merged into the
     seven days that it counts for. The standard error is about ``1.04 / sqrt(2 ** precision)``.
     """
-    daily = (
-        facts.where(F.col("user_id") != "")
-        .groupBy(utc_date("event_time").alias("day"))
-        .agg(F.count("*").alias("events"), F.hll_sketch_agg("user_id", precision).alias("users"))
+    daily = _summarize(
+        facts.where(F.col("user_id") != "").select(utc_date("event_time").alias("day"), "user_id"),
+        ["day"],
+        events=("count(*)", "sum(events)"),
+        users=(f"hll_sketch_agg(user_id, {precision})", "hll_union_agg(users)"),
     )
     is_own_day = F.col("age") == 0
     return (
@@ -82,19 +88,15 @@ def noisy_entities(
     """
     cut = min_share - tolerance / 2
     counters, most = round(8 / tolerance), round(2 / cut)
-    entity = F.concat_ws(" ", F.hex("event_type"), "entity_id")
-    sketch = (
-        anomalies.select(entity.alias("entity"), F.spark_partition_id().alias("split"))
-        .groupBy(F.col("split") % _MERGE_GROUPS)
-        .agg(
-            F.expr(f"approx_top_k_accumulate(entity, {counters})").alias("sketch"),
-            F.count("*").alias("rows"),
-        )
-        .groupBy(F.lit("no group without rows"))
-        .agg(
-            F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
-            F.sum("rows").alias("total_anomalies"),
-        )
+    entity = F.concat_ws(" ", F.hex("event_type"), "entity_id").alias("entity")
+    sketch = _summarize(
+        anomalies.select(F.lit(True).alias("everything"), entity),
+        ["everything"],
+        total_anomalies=("count(*)", "sum(total_anomalies)"),
+        sketch=(
+            f"approx_top_k_accumulate(entity, {counters})",
+            f"approx_top_k_combine(sketch, {counters})",
+        ),
     )
     parts = F.split("item", " ", 2)
     return (
@@ -107,3 +109,27 @@ def noisy_entities(
             "total_anomalies",
         )
     )
+
+
+def _summarize(rows: DataFrame, keys: Sequence[str], **steps: tuple[str, str]) -> DataFrame:
+    """Aggregate in two steps, each column given as the SQL that builds it and that merges it.
+
+    Every input split yields a sketch for each busy key. Merging them in groups first keeps any one
+    task from receiving the sketches of a million splits.
+    """
+    built = (
+        rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy(*keys, "_group")
+        .agg(*(F.expr(build).alias(name) for name, (build, _) in steps.items()))
+    )
+    merged = [F.expr(merge).alias(name) for name, (_, merge) in steps.items()]
+    return built.groupBy(*keys).agg(*merged)
+
+
+def _quantile_sketch(column: str, size: int) -> tuple[str, str]:
+    return f"kll_sketch_agg_bigint({column}, {size})", f"kll_merge_agg_bigint(sketch, {size})"
+
+
+def _quantiles(levels: Sequence[float]) -> Column:
+    ranks = ", ".join(f"{level}D" for level in levels)
+    return F.expr(f"kll_sketch_get_quantile_bigint(sketch, array({ranks}))")
