@@ -79,7 +79,7 @@ def test_the_deduplicated_feed_can_feed_another_job(run, feed_option, warehouse,
     assert values(warehouse.audit.read(), "message_id") == ["0", "1", "2"]
 
 
-def test_every_query_is_listed_with_its_purpose(spark, capsys):
+def test_every_query_is_listed_with_its_purpose(capsys):
     main(["queries"])
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
     assert len(listed) > 100

@@ -163,6 +163,17 @@ def test_a_revision_may_move_rows_only_between_the_days_it_read(table, two_days)
     assert (table.location / "_staged").names() == []
 
 
+def test_a_revision_gives_way_if_rows_arrived_while_it_was_staged(table, two_days):
+    def overtaken(stored):
+        table.append(two_days, "second")
+        return stored
+
+    table.append(two_days, "first")
+    with pytest.raises(RuntimeError, match="another job"):
+        table.revise(table.days(), overtaken)
+    assert_same_rows(table.read(), two_days.union(two_days))
+
+
 def test_a_scan_opens_no_earlier_day(table, two_days):
     table.append(two_days, "batch")
     # The earlier day is corrupted on purpose, so that opening it would fail.

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tidemill import schemas
 from tidemill.functions.times import MINUTE, SECOND, as_utc
@@ -37,7 +37,7 @@ from tidemill.streaming import feed as feed_streams
 from tidemill.streaming.progress import Progress
 from tidemill.streaming.rollups import ALLOWED_LATENESS, MAX_DISORDER, start_feed_rollups
 
-Command = Callable[[SparkSession, Namespace], None]
+Command = Callable[[Namespace], None]
 
 _TABLES = {spec.name: spec for spec in schemas.CORE_TABLES}
 
@@ -128,7 +128,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tidemill").setLevel(logging.INFO)
-    args.run(build_session(), args)
+    args.run(args)
 
 
 def _command(name: str, *options: str) -> Callable[[Command], Command]:
@@ -140,54 +140,54 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
 
 
 @_command("create", "--warehouse", "--slice-minutes")
-def _create(spark: SparkSession, args: Namespace) -> None:
+def _create(args: Namespace) -> None:
     """Create the four core tables. Existing ones keep their rows."""
-    Warehouse(spark, args.warehouse, args.slice_minutes).create()
+    Warehouse(build_session(), args.warehouse, args.slice_minutes).create()
 
 
 @_command("load", "--warehouse", "--table", "--input", "--batch-id")
-def _load(spark: SparkSession, args: Namespace) -> None:
+def _load(args: Namespace) -> None:
     """Append existing rows to a core table."""
-    warehouse, rows = Warehouse(spark, args.warehouse), spark.read.parquet(args.input)
+    warehouse, rows = _warehouse(args), build_session().read.parquet(args.input)
     table = warehouse.table(_TABLES[args.table])
     maintenance.load_rows(rows, warehouse, table, args.batch_id or batch_id_of(rows))
 
 
 @_command("ingest", *_FEED, "--batch-id", "--checks")
-def _ingest(spark: SparkSession, args: Namespace) -> None:
+def _ingest(args: Namespace) -> None:
     """Store a batch of messages in the audit and fact tables."""
-    ingest.ingest(*_batch(spark, args), args.checks)
+    ingest.ingest(*_batch(args), args.checks)
 
 
 @_command("detect", *_FEED, "--batch-id", "--rules")
-def _detect(spark: SparkSession, args: Namespace) -> None:
+def _detect(args: Namespace) -> None:
     """Store the anomalies in a batch of messages, and emit their alerts."""
-    detection.detect_and_alert(*_batch(spark, args), args.rules)
+    detection.detect_and_alert(*_batch(args), args.rules)
 
 
 @_command("process", *_FEED, "--batch-id", "--checks", "--rules", *_RESULT)
-def _process(spark: SparkSession, args: Namespace) -> None:
+def _process(args: Namespace) -> None:
     """Ingest, detect and roll up a batch of messages, and report by the hour."""
-    _deliver(chain.process_feed(*_batch(spark, args), args.checks, args.rules), args)
+    _deliver(chain.process_feed(*_batch(args), args.checks, args.rules), args)
 
 
 @_command("merge-backlog", *_FEED, "--batch-id", "--checks")
-def _merge_backlog(spark: SparkSession, args: Namespace) -> None:
+def _merge_backlog(args: Namespace) -> None:
     """Audit a redelivered backlog, skipping the messages that are already stored."""
-    print(f"{ingest.merge_backlog(*_batch(spark, args), args.checks).count()} audit rows added")
+    print(f"{ingest.merge_backlog(*_batch(args), args.checks).count()} audit rows added")
 
 
 @_command("rebuild-facts", "--warehouse")
-def _rebuild_facts(spark: SparkSession, args: Namespace) -> None:
+def _rebuild_facts(args: Namespace) -> None:
     """Rebuild the fact table from the audit log."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(args)
     ingest.rebuild_facts(warehouse.audit.read(), warehouse)
 
 
 @_command("refresh-rollups", "--warehouse", "--as-of", "--lookback")
-def _refresh_rollups(spark: SparkSession, args: Namespace) -> None:
+def _refresh_rollups(args: Namespace) -> None:
     """Recompute the rollups of the last minutes, two by default. Schedule it every minute."""
-    warehouse, as_of = Warehouse(spark, args.warehouse), as_utc(args.as_of)
+    warehouse, as_of = _warehouse(args), as_utc(args.as_of)
     lookback = LOOKBACK if args.lookback is None else args.lookback
     facts = warehouse.facts.scan(rollups.first_minute(as_of, lookback))
     count = rollups.refresh_rollups(facts, warehouse.rollups, as_of, lookback)
@@ -195,33 +195,33 @@ def _refresh_rollups(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command("backfill-rollups", "--warehouse", "--as-of", "--lookback")
-def _backfill_rollups(spark: SparkSession, args: Namespace) -> None:
+def _backfill_rollups(args: Namespace) -> None:
     """Repair the rollups from the facts, over the whole history by default."""
-    warehouse, as_of = Warehouse(spark, args.warehouse), as_utc(args.as_of)
+    warehouse, as_of = _warehouse(args), as_utc(args.as_of)
     facts = warehouse.facts.scan(rollups.first_minute(as_of, args.lookback))
     repaired = rollups.backfill_rollups(facts, warehouse.rollups, as_of, args.lookback)
     repaired.groupBy("outcome").count().show()
 
 
 @_command("compact", "--warehouse", "--table", "--target-mb")
-def _compact(spark: SparkSession, args: Namespace) -> None:
+def _compact(args: Namespace) -> None:
     """Merge a table's small files."""
-    table = Warehouse(spark, args.warehouse).table(_TABLES[args.table])
+    table = _warehouse(args).table(_TABLES[args.table])
     print(f"{len(maintenance.compact(table, args.target_mb * 2**20))} partitions rewritten")
 
 
 @_command("expired", "--warehouse", "--as-of", "--days")
-def _expired(spark: SparkSession, args: Namespace) -> None:
+def _expired(args: Namespace) -> None:
     """Print the folders of the days past retention, one per line, for their owner to delete."""
-    for table in Warehouse(spark, args.warehouse).core_tables:
+    for table in _warehouse(args).core_tables:
         for folder in maintenance.expired_days(table, as_utc(args.as_of), args.days):
             print(folder.path)
 
 
 @_command("dashboard", "--warehouse", "--panels", "--as-of", *_FILTERS)
-def _dashboard(spark: SparkSession, args: Namespace) -> None:
+def _dashboard(args: Namespace) -> None:
     """Publish the data of every dashboard panel."""
-    warehouse, as_of = Warehouse(spark, args.warehouse), as_utc(args.as_of)
+    warehouse, as_of = _warehouse(args), as_utc(args.as_of)
     filters = Filters(args.hours, args.event_types, args.severities)
     tables = warehouse.audit, warehouse.anomalies, warehouse.rollups
     recent = [table.scan(filters.bound(as_of)) for table in tables]
@@ -229,10 +229,10 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command("stream", "job", *_FEED, *_PACING, "--checks", "--rules", "--lateness", "--max-disorder")
-def _stream(spark: SparkSession, args: Namespace) -> None:
+def _stream(args: Namespace) -> None:
     """Run a streaming job on a folder of arriving envelope files."""
-    messages = stream_envelopes(spark, args.feed, args.format, args.max_files)
-    target = Warehouse(spark, args.warehouse), Progress(args.progress, args.every)
+    messages = stream_envelopes(build_session(), args.feed, args.format, args.max_files)
+    target = _warehouse(args), Progress(args.progress, args.every)
     if args.job == "ingest":
         query = feed_streams.start_ingest(messages, *target, args.as_of, args.checks)
     elif args.job == "detect":
@@ -253,31 +253,35 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command("queries")
-def _queries(_spark: SparkSession, _args: Namespace) -> None:
+def _queries(_args: Namespace) -> None:
     """List the ready-made queries."""
     for name, query in all_queries().items():
         print(f"{name:30} {query.__doc__}")
 
 
 @_command("query", "name", "--data", "--as-of", *_RESULT)
-def _query(spark: SparkSession, args: Namespace) -> None:
+def _query(args: Namespace) -> None:
     """Run a ready-made query."""
     query = all_queries()[args.name]
     clock = {"as_of": as_utc(args.as_of)} if "as_of" in inspect.signature(query).parameters else {}
-    _deliver(query(spark, args.data, **clock), args)
+    _deliver(query(build_session(), args.data, **clock), args)
 
 
 @_command("sql", "statement", "--warehouse", *_RESULT)
-def _sql(spark: SparkSession, args: Namespace) -> None:
+def _sql(args: Namespace) -> None:
     """Run your own SQL over a warehouse."""
-    Warehouse(spark, args.warehouse).create_views()
-    _deliver(spark.sql(args.statement), args)
+    _warehouse(args).create_views()
+    _deliver(build_session().sql(args.statement), args)
 
 
-def _batch(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Warehouse, str, datetime]:
-    messages = read_envelopes(spark, args.feed, args.format)
+def _warehouse(args: Namespace) -> Warehouse:
+    return Warehouse(build_session(), args.warehouse)
+
+
+def _batch(args: Namespace) -> tuple[DataFrame, Warehouse, str, datetime]:
+    messages = read_envelopes(build_session(), args.feed, args.format)
     batch_id = args.batch_id or batch_id_of(messages)
-    return messages, Warehouse(spark, args.warehouse), batch_id, as_utc(args.as_of)
+    return messages, _warehouse(args), batch_id, as_utc(args.as_of)
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:

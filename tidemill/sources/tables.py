@@ -139,22 +139,20 @@ class Table:
         ``change`` gives them one.
         """
         batch_id = batch_id or uuid.uuid4().hex
-        self.prepare()
-        if partitions and not self._batches.is_finished(batch_id):
-            rows = change(self.read(partitions))
-            row_ids = F.col(BATCH_ID.name) if BATCH_ID.name in rows.columns else batch_id
-            revised = self._to_stored(rows, row_ids)
-            self._stage_and_publish(revised, partitions, batch_id, self._rebalance)
+
+        def revised(stored: DataFrame) -> DataFrame:
+            rows = change(stored.select(*self.spec.columns))
+            has_ids = BATCH_ID.name in rows.columns
+            return self._to_stored(rows, F.col(BATCH_ID.name) if has_ids else batch_id)
+
+        self._rewrite(partitions, revised, self._rebalance, batch_id)
 
     def rearrange(self, partitions: Collection[str], distribute: Transform) -> None:
         """Rewrite ``partitions`` unchanged, as safely as :meth:`revise` does.
 
         ``distribute`` repartitions the rows. A task writes one file per partition that it holds.
         """
-        self.prepare()
-        if partitions:
-            rows = self._stored(partitions)
-            self._stage_and_publish(rows, partitions, uuid.uuid4().hex, distribute)
+        self._rewrite(partitions, lambda stored: stored, distribute, uuid.uuid4().hex)
 
     def _stored(self, partitions: Collection[str] | None = None) -> DataFrame:
         spark, root = self.location.spark, self.location.path
@@ -203,15 +201,20 @@ class Table:
         missing = materialize(rows.withColumns(comparable)).exceptAll(written)
         return missing.withColumns({name: F.map_from_entries(name) for name in maps})
 
-    def _stage_and_publish(
-        self, rows: DataFrame, partitions: Collection[str], batch_id: str, distribute: Transform
+    def _rewrite(
+        self, partitions: Collection[str], change: Transform, distribute: Transform, batch_id: str
     ) -> None:
-        stage = Scratch(self._staging, batch_id)
+        self.prepare()
+        if not partitions or self._batches.is_finished(batch_id):
+            return
+        stored, stage = self._stored(partitions), Scratch(self._staging, batch_id)
         try:
-            rows.write.parquet((stage / "rows").path)
+            change(stored).write.parquet((stage / "rows").path)
             filled = self.partitions_of(self._staged_rows(stage.location))
             if strays := filled.difference(partitions):
                 raise ValueError(f"rows for {sorted(strays)} would replace unread partitions")
+            if set(stored.inputFiles()) != set(self._stored(partitions).inputFiles()):
+                raise RuntimeError(f"another job is writing to {self.location.path}")
         except Exception:
             stage.remove(stage.location)
             raise

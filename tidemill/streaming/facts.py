@@ -134,8 +134,14 @@ def start_device_state(
     # A repeated batch is merged again, not skipped: Spark only saves state that was read in full.
     def upsert(updated: DataFrame, _batch_id: str) -> None:
         def keep_newest(stored: DataFrame) -> DataFrame:
-            newest = F.max_by(F.struct(*DEVICE_STATE.columns), "readings").alias("newest")
-            return stored.unionByName(updated).groupBy("device_id").agg(newest).select("newest.*")
+            newest = F.max_by(F.struct(*DEVICE_STATE.columns), "is_update").alias("newest")
+            return (
+                stored.withColumn("is_update", F.lit(False))
+                .unionByName(updated.withColumn("is_update", F.lit(True)))
+                .groupBy("device_id")
+                .agg(newest)
+                .select("newest.*")
+            )
 
         table.revise(DEVICE_STATE.partitioning.names(), keep_newest)
 
