@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 from tidemill.functions.times import as_utc, instant
 from tidemill.schemas import DAY_COLUMN
 
+_SMALL_BATCH_BYTES = 24 << 20
+
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -55,6 +57,21 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a batch of too few splits over all cores, ahead of costly work on each row."""
+    """Deal a small batch over all cores, ahead of costly work on each row.
+
+    Its size decides, not its number of splits: a small file is one row group, however it is split.
+    """
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores) if size <= _SMALL_BATCH_BYTES else rows
+
+
+def unpack_row(rows: DataFrame, name: str) -> DataFrame:
+    """The fields of the struct column ``name``, then the other columns, which win a name clash.
+
+    Carrying a caller's columns in one struct keeps them apart from an operator's working columns.
+    """
+    added = [column for column in rows.columns if column != name]
+    taken = {column.lower() for column in added}
+    fields = [field for field in rows.schema[name].dataType.names if field.lower() not in taken]
+    return rows.select(*(F.col(name)[field].alias(field) for field in fields), *added)

@@ -53,6 +53,11 @@ def join_lookup(
     return in_place.unionByName(rows.where(~stays).join(lookup, key, how))
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Count rows of a small, fixed width, and have a join broadcast them if they are few."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def join_back(
     rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

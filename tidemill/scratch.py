@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemill.session import is_single_machine
+from tidemill.session import is_single_machine, setting
 from tidemill.sources.locations import Location
 
 
@@ -66,6 +66,19 @@ def new_scratch(spark: SparkSession, label: str) -> Scratch:
     return Scratch(shared_folder(spark), label)
 
 
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Write ``rows`` to a new table in the shared folder, and return them as stored.
+
+    Unlike a checkpoint, the table is compressed, can be read by column and has a known size. The
+    shuffle files that led to it are released at once, since nothing will be recomputed from them.
+    """
+    spark = rows.sparkSession
+    path = (new_scratch(spark, label) / "rows").path
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 class Generations:
     """The successive results of an open-ended iteration, as tables in the shared folder.
 

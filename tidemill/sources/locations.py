@@ -30,6 +30,11 @@ class Location:
         """The Hadoop file system that holds the path."""
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified_uri(self) -> str:
+        """The absolute URI, which means the same to every process."""
+        return self.file_system.makeQualified(self.hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self.file_system.exists(self.hadoop_path)
@@ -55,11 +60,15 @@ class Location:
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def write_text(self, text: str) -> None:
+        """Create a small new text file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small new file. Readers see all of it or nothing."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}")
         stream = self.file_system.create(draft.hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
