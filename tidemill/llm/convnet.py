@@ -11,13 +11,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tidemill.llm.arrays import flat_bytes, offsets_of, ranges
+from tidemill.llm.arrays import flat_bytes, offsets_of, ranges, slices_of_about
 
 CHUNK_BYTES = 256
 CHUNK_OVERLAP = 16
 
 _PAST_THE_END = 256
 _CHUNKS_IN_CACHE = 32
+_FEATURE_BYTES = 1 << 20
+_NEWTON_STEPS = 40
 
 
 class _Chunks(NamedTuple):
@@ -58,9 +60,16 @@ class ByteConvNet:
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each text. Null is empty."""
-        chunks = _Chunks.of(texts)
-        peaks = [self._responses(part).max(axis=0) for part in self._cache_sized(chunks)]
-        return self._output(_pool(np.concatenate(peaks), chunks.counts))
+        return self._output(self.features(texts))
+
+    def features(self, texts: pa.Array) -> np.ndarray:
+        """What the output unit sees of each text."""
+        pooled = [np.empty((0, len(self.weights)))]
+        for some in slices_of_about(np.diff(flat_bytes(texts)[1]), _FEATURE_BYTES):
+            chunks = _Chunks.of(texts[some])
+            peaks = [self._responses(part).max(axis=0) for part in self._cache_sized(chunks)]
+            pooled.append(_pool(np.concatenate(peaks), chunks.counts))
+        return np.concatenate(pooled)
 
     def gradients(self, texts: pa.Array, labels: np.ndarray) -> list[np.ndarray]:
         """The gradient of the mean log loss by ``filters``, ``weights`` and ``bias``."""
@@ -97,7 +106,7 @@ class ByteConvNet:
         return responses
 
     def _output(self, features: np.ndarray) -> np.ndarray:
-        return 0.5 + 0.5 * np.tanh(((features * self.weights).sum(axis=1) + self.bias) / 2)
+        return _sigmoid((features * self.weights).sum(axis=1) + self.bias)
 
 
 def train(
@@ -106,29 +115,51 @@ def train(
     *,
     filters: int = 24,
     width: int = 5,
-    steps: int = 500,
+    steps: int = 300,
     batch_size: int = 32,
     rate: float = 0.03,
     decay: float = 0.1,
     seed: int = 0,
 ) -> ByteConvNet:
-    """Fit a network with AdamW, at a learning rate that falls to zero.
+    """Fit a network. The same input gives the same weights; no input leaves it untrained.
 
-    The same input gives the same weights. Without examples, the network stays untrained.
+    The filters are learned with AdamW, at a rate that falls to zero, on batches that have both
+    labels about equally often. The output unit is then fitted exactly, to the labels as they are.
     """
     random = np.random.default_rng(seed)
     net = ByteConvNet.untrained(filters, width, random)
+    if not len(labels):
+        return net
+    chances = labels / (labels.sum() + 1) + (1 - labels) / ((1 - labels).sum() + 1)
     parameters = [net.filters, net.weights, net.bias]
     moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
-    for step in range(1, steps + 1 if len(labels) else 0):
-        batch = random.choice(len(labels), min(batch_size, len(labels)), replace=False)
+    for step in range(1, steps + 1):
+        batch = random.choice(len(labels), batch_size, p=chances / chances.sum())
         gradients = net.gradients(texts.take(batch), labels[batch])
         for parameter, gradient, (mean, square) in zip(parameters, gradients, moments):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-4)
             parameter -= rate * (1 - (step - 1) / steps) * (direction + decay * parameter)
-    return net
+    return ByteConvNet(net.filters, *_logistic_regression(net.features(texts), labels))
+
+
+def _logistic_regression(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and bias by Newton's method, with a unit ridge on the standardized features."""
+    center, scale = features.mean(axis=0), features.std(axis=0) + 1e-3
+    inputs = np.column_stack([(features - center) / scale, np.ones(len(labels))])
+    fitted = np.zeros(inputs.shape[1])
+    for _ in range(_NEWTON_STEPS):
+        predicted = _sigmoid(inputs @ fitted)
+        curvature = (inputs.T * predicted * (1 - predicted)) @ inputs + np.eye(len(fitted))
+        step = np.linalg.solve(curvature, inputs.T @ (predicted - labels) + fitted)
+        fitted -= step / max(1.0, np.linalg.norm(step))
+    weights = fitted[:-1] / scale
+    return weights, fitted[-1:] - center @ weights
+
+
+def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
 def _pool(peaks: np.ndarray, counts: np.ndarray) -> np.ndarray:
