@@ -97,7 +97,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.splits_words = _splits_words(json.loads(definition))
+        config = json.loads(definition)
+        self.splits_words = _splits_words(config)
+        self._starts_word = _first_bytes_of_words(config)
         self._capacity = capacity if self.splits_words else 0
         self._fragments = pa.array([], pa.binary())
         self._ids = np.empty(0, ID_TYPE)
@@ -107,7 +109,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text's."""
         data, text_offsets = flat_bytes(texts)
-        is_cut = _word_edges(data) if self.splits_words else np.zeros(len(data) + 1, bool)
+        is_cut = _word_edges(data, self._starts_word) & self.splits_words
         is_cut[text_offsets] = True
         cuts = is_cut.nonzero()[0]
         entries = self._look_up(binaries(data, cuts))
@@ -179,13 +181,20 @@ def _splits_words(config: dict) -> bool:
     )
 
 
-def _word_edges(data: np.ndarray) -> np.ndarray:
+def _first_bytes_of_words(config: dict) -> np.ndarray:
+    """For each byte, whether it surely begins neither white space nor a special token."""
+    table = np.arange(256) > ord(" ")
+    # White space beyond ASCII starts with one of these bytes.
+    table[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+    table[[token["content"].encode()[0] for token in config["added_tokens"]]] = False
+    return table
+
+
+def _word_edges(data: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
     """Mark the last blank before each word, and each full stop or comma after an ASCII letter."""
     left, right = data[:-1], data[1:]
-    # White space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
-    starts_word = (right > 0x20) & (right != 0xC2) & (right - np.uint8(0xE1) > 2)
     is_letter = (left | 0x20) - np.uint8(ord("a")) < 26
     is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[: len(left)] = ((left == ord(" ")) | (left == ord("\n"))) & starts_word
+    is_edge[: len(left)] = ((left == ord(" ")) | (left == ord("\n"))) & starts_word[right]
     is_edge[1 : len(data)] |= is_letter & ((right == ord(".")) | (right == ord(",")))
     return is_edge
