@@ -4,18 +4,21 @@ import inspect
 import json
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType
 
 from tidemill import schemas
 from tidemill.functions.times import MINUTE, SECOND, as_utc
-from tidemill.jobs import chain, dashboard, detection, ingest, maintenance, rollups
-from tidemill.operators.decode import decode
+from tidemill.jobs import chain, dashboard, detection, ingest, maintenance, migration, rollups
+from tidemill.jobs.erasure import erase_users
+from tidemill.operators.decode import Clock, IngestClock, decode
 from tidemill.operators.detect import detect
+from tidemill.operators.flatten import FactField
 from tidemill.operators.panels import DEFAULT_FILTERS, Filters
 from tidemill.operators.schedule import LOOKBACK
 from tidemill.operators.triage import fact_rows, triage
@@ -28,14 +31,13 @@ from tidemill.rules import (
     rules_from_config,
 )
 from tidemill.session import build_session
-from tidemill.sources.batches import batch_id_of
 from tidemill.sources.envelopes import FORMATS, read_envelopes, stream_envelopes
 from tidemill.sources.warehouse import Warehouse
 from tidemill.streaming import anomalies as anomaly_streams
 from tidemill.streaming import facts as fact_streams
 from tidemill.streaming import feed as feed_streams
 from tidemill.streaming.progress import Progress
-from tidemill.streaming.rollups import ALLOWED_LATENESS, MAX_DISORDER, start_feed_rollups
+from tidemill.streaming.rollups import ALLOWED_LATENESS, start_feed_rollups
 
 Command = Callable[[Namespace], None]
 
@@ -60,13 +62,22 @@ def _duration(unit: timedelta) -> Callable[[str], timedelta]:
     return lambda text: float(text) * unit
 
 
+def _clock(text: str) -> IngestClock:
+    return Clock(text) if text in Clock else datetime.fromisoformat(text)
+
+
 _OPTIONS: dict[str, dict[str, Any]] = {
     "--warehouse": {"required": True, "help": "folder of the stored tables"},
-    "--slice-minutes": {"type": int, "help": "split the days of upserted tables into slices"},
+    "--slice-minutes": {"type": int, "help": "of upserted tables; default: by their volume"},
     "--feed": {"required": True, "help": "file or folder of message envelopes"},
     "--format": {"choices": FORMATS, "default": "json", "help": "of the envelope files"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the clock, in ISO-8601; default: now"},
-    "--batch-id": {"help": "a batch is stored once per id; default: derived from its file names"},
+    "--batch-id": {"help": "a batch is stored once per id; default: each file is taken once"},
+    "--clock": {
+        "type": _clock,
+        "default": Clock.PUBLISHED,
+        "help": "the source of ingested_at: published, processing, or an instant in ISO-8601",
+    },
     "--checks": {
         "type": _json_file(checks_from_config),
         "default": STANDARD_CHECKS,
@@ -78,6 +89,17 @@ _OPTIONS: dict[str, dict[str, Any]] = {
         "help": "JSON file of detection rules",
     },
     "--table": {"required": True, "choices": list(_TABLES)},
+    "--tables": {"nargs": "+", "help": "default: all tables of the warehouse"},
+    "--adopt": {"action": "store_true", "help": "make it the live table, and keep the former one"},
+    "--users": {"required": True, "help": "text file or folder with one user id per line"},
+    "--column": {
+        "required": True,
+        "action": "append",
+        "nargs": 4,
+        "metavar": ("NAME", "FAMILY", "PATH", "TYPE"),
+        "help": "as in: lux iot_reading payload.lux double",
+    },
+    "--version": {"required": True, "help": "the pipeline_ver of facts from now on"},
     "--input": {"required": True, "help": "Parquet file or folder of rows"},
     "--lookback": {"type": _duration(MINUTE), "metavar": "MINUTES"},
     "--target-mb": {"type": int, "default": maintenance.TARGET_FILE_BYTES // 2**20},
@@ -95,12 +117,6 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     },
     "--max-files": {"type": int, "help": "most files per micro-batch"},
     "--lateness": {"type": _duration(MINUTE), "default": ALLOWED_LATENESS, "metavar": "MINUTES"},
-    "--max-disorder": {
-        "type": _duration(MINUTE),
-        "default": MAX_DISORDER,
-        "metavar": "MINUTES",
-        "help": "how far out of publishing order messages may reach the rollup stream",
-    },
     "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "see the queries command"},
     "--data": {"required": True, "help": "a warehouse, or a folder of <table>.parquet files"},
     "statement": {"help": "Spark SQL over the core tables"},
@@ -148,40 +164,74 @@ def _create(args: Namespace) -> None:
 @_command("load", "--warehouse", "--table", "--input", "--batch-id")
 def _load(args: Namespace) -> None:
     """Append existing rows to a core table."""
-    warehouse, rows = _warehouse(args), build_session().read.parquet(args.input)
+    warehouse, reader = _warehouse(args), build_session().read.option("basePath", args.input)
     table = warehouse.table(_TABLES[args.table])
-    maintenance.load_rows(rows, warehouse, table, args.batch_id or batch_id_of(rows))
+    for batch_id, files in _pending(warehouse, args.input, f"load-{args.table}", args.batch_id):
+        maintenance.load_rows(reader.parquet(*files), warehouse, table, batch_id)
 
 
-@_command("ingest", *_FEED, "--batch-id", "--checks")
+@_command("ingest", *_FEED, "--batch-id", "--checks", "--clock")
 def _ingest(args: Namespace) -> None:
-    """Store a batch of messages in the audit and fact tables."""
-    ingest.ingest(*_batch(args), args.checks)
+    """Store new messages in the audit and fact tables."""
+    for batch in _batches(args, "ingest"):
+        ingest.ingest(*batch, args.checks, args.clock)
 
 
 @_command("detect", *_FEED, "--batch-id", "--rules")
 def _detect(args: Namespace) -> None:
-    """Store the anomalies in a batch of messages, and emit their alerts."""
-    detection.detect_and_alert(*_batch(args), args.rules)
+    """Store the anomalies in new messages, and emit their alerts."""
+    for batch in _batches(args, "detect"):
+        detection.detect_and_alert(*batch, args.rules)
 
 
 @_command("process", *_FEED, "--batch-id", "--checks", "--rules", *_RESULT)
 def _process(args: Namespace) -> None:
-    """Ingest, detect and roll up a batch of messages, and report by the hour."""
-    _deliver(chain.process_feed(*_batch(args), args.checks, args.rules), args)
+    """Ingest, detect and roll up new messages, and report by the hour."""
+    for batch in _batches(args, "process"):
+        chain.process_feed(*batch, args.checks, args.rules)
+    warehouse = _warehouse(args)
+    warehouse.create()
+    _deliver(chain.overview(warehouse), args)
 
 
 @_command("merge-backlog", *_FEED, "--batch-id", "--checks")
 def _merge_backlog(args: Namespace) -> None:
     """Audit a redelivered backlog, skipping the messages that are already stored."""
-    print(f"{ingest.merge_backlog(*_batch(args), args.checks).count()} audit rows added")
+    added = (ingest.merge_backlog(*batch, args.checks) for batch in _batches(args, "backlog"))
+    print(f"{sum(rows.count() for rows in added)} audit rows added")
 
 
-@_command("rebuild-facts", "--warehouse")
+@_command("rebuild-facts", "--warehouse", "--adopt")
 def _rebuild_facts(args: Namespace) -> None:
-    """Rebuild the fact table from the audit log."""
+    """Build a new fact table from the audit log, beside the live one."""
+    warehouse = _warehouse(args)
+    rebuilt = migration.rebuild_facts(warehouse.audit.read(), warehouse)
+    if args.adopt:
+        print(f"the former fact table is kept at {migration.adopt_rebuild(warehouse)}")
+    else:
+        print(f"the rebuilt fact table is at {rebuilt.facts.location.path}")
+
+
+@_command("add-fact-columns", "--warehouse", "--column", "--version")
+def _add_fact_columns(args: Namespace) -> None:
+    """Give the fact table columns for further fields of the events."""
     warehouse = _warehouse(args)
-    ingest.rebuild_facts(warehouse.audit.read(), warehouse)
+    fields = [
+        FactField(name, family, path.split("."), DataType.fromDDL(kind))
+        for name, family, path, kind in args.column
+    ]
+    migration.add_fact_columns(warehouse, fields, args.version)
+
+
+@_command("erase-users", "--warehouse", "--users")
+def _erase_users(args: Namespace) -> None:
+    """Erase users' events. Prints the folders of old files that their owner must still delete."""
+    warehouse = _warehouse(args)
+    users = build_session().read.text(args.users).where("value != ''").toDF("user_id")
+    erase_users(warehouse, users)
+    for table in (warehouse.audit, warehouse.facts):
+        for folder in maintenance.leftovers(table):
+            print(folder.path)
 
 
 @_command("refresh-rollups", "--warehouse", "--as-of", "--lookback")
@@ -203,19 +253,19 @@ def _backfill_rollups(args: Namespace) -> None:
     repaired.groupBy("outcome").count().show()
 
 
-@_command("compact", "--warehouse", "--table", "--target-mb")
+@_command("compact", "--warehouse", "--tables", "--target-mb")
 def _compact(args: Namespace) -> None:
-    """Merge a table's small files."""
-    table = _warehouse(args).table(_TABLES[args.table])
-    print(f"{len(maintenance.compact(table, args.target_mb * 2**20))} partitions rewritten")
+    """Merge small files."""
+    tables, target = _warehouse(args).stored_tables(), args.target_mb * 2**20
+    rewritten = [maintenance.compact(tables[name], target) for name in args.tables or tables]
+    print(f"{sum(map(len, rewritten))} partitions rewritten")
 
 
 @_command("expired", "--warehouse", "--as-of", "--days")
 def _expired(args: Namespace) -> None:
-    """Print the folders of the days past retention, one per line, for their owner to delete."""
-    for table in _warehouse(args).core_tables:
-        for folder in maintenance.expired_days(table, as_utc(args.as_of), args.days):
-            print(folder.path)
+    """Print what is past retention or has been replaced, a path a line, for its owner to delete."""
+    for entry in maintenance.all_expired(_warehouse(args), as_utc(args.as_of), args.days):
+        print(entry.path)
 
 
 @_command("dashboard", "--warehouse", "--panels", "--as-of", *_FILTERS)
@@ -228,19 +278,17 @@ def _dashboard(args: Namespace) -> None:
     dashboard.refresh_dashboard(*recent, args.panels, as_of, filters)
 
 
-@_command("stream", "job", *_FEED, *_PACING, "--checks", "--rules", "--lateness", "--max-disorder")
+@_command("stream", "job", *_FEED, *_PACING, "--checks", "--rules", "--lateness", "--clock")
 def _stream(args: Namespace) -> None:
     """Run a streaming job on a folder of arriving envelope files."""
     messages = stream_envelopes(build_session(), args.feed, args.format, args.max_files)
     target = _warehouse(args), Progress(args.progress, args.every)
     if args.job == "ingest":
-        query = feed_streams.start_ingest(messages, *target, args.as_of, args.checks)
+        query = feed_streams.start_ingest(messages, *target, args.as_of, args.checks, args.clock)
     elif args.job == "detect":
         query = feed_streams.start_detection(messages, *target, args.as_of, args.rules)
     elif args.job == "rollups":
-        query = start_feed_rollups(
-            messages, *target, args.as_of, args.lateness, args.max_disorder, args.checks
-        )
+        query = start_feed_rollups(messages, *target, args.as_of, args.lateness, args.checks)
     elif args.job == "dedup":
         query = feed_streams.start_deduplication(messages, *target)
     elif args.job in _FACT_STREAMS:
@@ -278,10 +326,17 @@ def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse(build_session(), args.warehouse)
 
 
-def _batch(args: Namespace) -> tuple[DataFrame, Warehouse, str, datetime]:
-    messages = read_envelopes(build_session(), args.feed, args.format)
-    batch_id = args.batch_id or batch_id_of(messages)
-    return messages, _warehouse(args), batch_id, as_utc(args.as_of)
+def _pending(
+    warehouse: Warehouse, path: str, job: str, batch_id: str | None
+) -> Iterable[tuple[str, list[str]]]:
+    return [(batch_id, [path])] if batch_id else warehouse.intake.batches(path, job)
+
+
+def _batches(args: Namespace, job: str) -> Iterator[tuple[DataFrame, Warehouse, str, datetime]]:
+    warehouse = _warehouse(args)
+    for batch_id, files in _pending(warehouse, args.feed, job, args.batch_id):
+        messages = read_envelopes(build_session(), files, args.format)
+        yield messages, warehouse, batch_id, as_utc(args.as_of)
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:

@@ -6,27 +6,62 @@ totals, the cheapest that holds it exactly:
 
 * whole hundredths of moderate size, which is nearly all data, are added as integers;
 * other values are added as decimals with 18 places;
-* values too large for a double to resolve hundredths are added as doubles, so that one absurd
-  reading neither overflows the decimal nor vanishes from the result.
+* of a huge value, the whole trillions are counted in a double and only the rest is added as a
+  decimal. That is exact up to a total of 1e27, and beyond it an absurd reading neither overflows
+  anything nor vanishes from the result.
+
+The totals can also be kept as *parts*, to be merged with others later and rounded only then.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+PARTS = (
+    T.StructType()
+    .add("count", T.LongType())
+    .add("hundredths", T.LongType())
+    .add("decimals", T.DecimalType(38, 18))
+    .add("trillions", T.DoubleType())
+)
 
 _INTEGER_LIMIT = "1e5"
 _DECIMAL_LIMIT = "1e13"
+_TRILLION = 10**12
 
 
 def exact_sum(column: str) -> Column:
     """Aggregate: the sum of the non-null values to 2 places, or null without values."""
-    return _rounded_total(column, divisor="1", places=2)
+    return _rounded_total(_totals(column), divisor="1", places=2)
 
 
 def exact_mean(column: str, places: int = 2) -> Column:
     """Aggregate: the mean of the non-null values to 0, 1 or 2 places, or null without values."""
-    if not 0 <= places <= 2:
-        raise ValueError(f"places must be 0, 1 or 2, not {places}")
-    return _rounded_total(column, divisor=f"count(`{column}`)", places=places)
+    totals = _totals(column)
+    return _rounded_total(totals, totals["count"], places)
+
+
+def exact_parts(column: str) -> Column:
+    """Aggregate: the unrounded :data:`PARTS` of the non-null values."""
+    return _as_parts(_totals(column))
+
+
+def merged_parts(parts: str) -> Column:
+    """Aggregate: the parts of all values that a column of parts stands for."""
+    return _as_parts({name: f"sum({total})" for name, total in _fields(parts).items()})
+
+
+def sum_of(parts: str) -> Column:
+    """What :func:`exact_sum` gives for the values behind ``parts``."""
+    return _rounded_total(_fields(parts), divisor="1", places=2)
+
+
+def mean_of(parts: str, places: int = 2) -> Column:
+    """What :func:`exact_mean` gives for the values behind ``parts``."""
+    totals = _fields(parts)
+    return _rounded_total(totals, totals["count"], places)
 
 
 def exact_percent(part: str, whole: str) -> Column:
@@ -39,19 +74,41 @@ def _rounded_quotient(dividend: str, divisor: str) -> str:
     return f"((2 * {dividend} + if({dividend} < 0, -1, 1) * {divisor}) div (2 * {divisor}))"
 
 
-def _rounded_total(column: str, divisor: str, places: int) -> Column:
-    value = f"double(`{column}`)"
+def _totals(column: str) -> dict[str, str]:
+    value, wide = f"double(`{column}`)", f"try_cast(`{column}` AS DECIMAL(34, 3))"
     is_plain = f"(abs({value}) < {_INTEGER_LIMIT} AND rint({value} * 100) / 100 = {value})"
     is_huge = f"(abs({value}) >= {_DECIMAL_LIMIT})"
-    hundredths = f"sum(if({is_plain}, bigint(rint({value} * 100)), NULL))"
-    decimals = f"sum(if({is_plain} OR {is_huge}, NULL, try_cast(`{column}` AS DECIMAL(38, 18))))"
-    doubles = f"sum(if({is_huge}, {value}, NULL))"
-    total = f"(coalesce({hundredths}, 0) * 0.01 + coalesce({decimals}, 0))"
+    rest = f"({wide} % {_TRILLION})"
+    trillions = f"coalesce(double(({wide} - {rest}) / {_TRILLION}), {value} / {_TRILLION})"
+    return {
+        "count": f"count(`{column}`)",
+        "hundredths": f"sum(if({is_plain}, bigint(rint({value} * 100)), NULL))",
+        "decimals": f"""sum(CASE WHEN {is_huge} THEN cast({rest} AS DECIMAL(38, 18))
+            WHEN NOT {is_plain} THEN try_cast(`{column}` AS DECIMAL(38, 18)) END)""",
+        "trillions": f"sum(if({is_huge}, {trillions}, NULL))",
+    }
+
+
+def _fields(parts: str) -> dict[str, str]:
+    return {name: f"`{parts}`.{name}" for name in PARTS.names}
+
+
+def _as_parts(totals: Mapping[str, str]) -> Column:
+    return F.expr(f"struct({', '.join(f'{total} AS {name}' for name, total in totals.items())})")
+
+
+def _rounded_total(totals: Mapping[str, str], divisor: str, places: int) -> Column:
+    if not 0 <= places <= 2:
+        raise ValueError(f"places must be 0, 1 or 2, not {places}")
+    _, hundredths, decimals, trillions = totals.values()
+    small = f"(coalesce({hundredths}, 0) * 0.01 + coalesce({decimals}, 0))"
+    large = f"(try_cast({trillions} AS DECIMAL(16, 0)) * {_TRILLION} + {small})"
     in_integers = _rounded_quotient(hundredths, f"{divisor} * {10 ** (2 - places)}")
     return F.expr(
         f"""
-        if({decimals} IS NULL AND {doubles} IS NULL,
-           {in_integers} / {10**places},
-           double(round({total} / {divisor}, {places})) + coalesce({doubles} / {divisor}, 0))
+        CASE WHEN {trillions} IS NOT NULL THEN coalesce(
+                double(round({large} / {divisor}, {places})), {trillions} / {divisor} * {_TRILLION})
+            WHEN {decimals} IS NOT NULL THEN double(round({small} / {divisor}, {places}))
+            ELSE {in_integers} / {10**places} END
         """
     )

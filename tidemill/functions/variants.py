@@ -15,11 +15,6 @@ from pyspark.sql import functions as F
 from tidemill.functions.times import parse_instant
 
 
-def parse_object(text: Column) -> Column:
-    """The JSON object that ``text`` starts with, or null."""
-    return F.when(text.rlike(r"\A\s*\{"), F.try_parse_json(text))
-
-
 def parse_sealed(text: Column) -> Column:
     """``text`` parsed as the head of a two-element list that ends in the text's own hash.
 
@@ -32,7 +27,7 @@ def parse_sealed(text: Column) -> Column:
 
 def is_sealed(parsed: Json, text: Column) -> Column:
     """Whether the result of :func:`parse_sealed` has its seal right after the first value."""
-    return F.equal_null(parsed[1].whole_number(), F.xxhash64(text))
+    return F.equal_null(parsed[1].cast("BIGINT"), F.xxhash64(text))
 
 
 @dataclass(frozen=True)
@@ -54,6 +49,10 @@ class Json:
         """The value as it is; SQL null if it is absent."""
         return F.expr(self._sql)
 
+    def cast(self, target: str) -> Column:
+        """The value converted by Spark's lenient rules, which is cheaper than checking its type."""
+        return F.expr(f"try_variant_get(`{self.column}`, '{self._path}', '{target}')")
+
     def is_absent(self) -> Column:
         """Whether there is no such value, not even a JSON null."""
         return F.expr(f"{self._sql} IS NULL")
@@ -89,6 +88,10 @@ class Json:
         is_number = f"substring_index({self._kind}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
         return self._with_default(self._cast_if(is_number, "DOUBLE"), if_absent)
 
+    def boolean(self) -> Column:
+        """True or false."""
+        return F.expr(self._cast_if(f"{self._kind} = 'BOOLEAN'", "BOOLEAN"))
+
     def whole_number(self) -> Column:
         """A number without a fractional part, such as 64 or 64.0, as a bigint."""
         is_whole = f"""{self._kind} = 'BIGINT' OR {self._kind} LIKE 'DECIMAL(%,0)'
@@ -115,12 +118,15 @@ class Json:
         only_strings = f"forall({items}, item -> schema_of_variant(item) = 'STRING')"
         return F.expr(self._cast_if(only_strings, "ARRAY<STRING>"))
 
+    @property
+    def _path(self) -> str:
+        steps = (f"[{key}]" if isinstance(key, int) else f'["{key}"]' for key in self.keys)
+        return "$" + "".join(steps)
+
     @property
     def _sql(self) -> str:
-        if not self.keys:
-            return f"`{self.column}`"
-        path = "".join(f"[{key}]" if isinstance(key, int) else f'["{key}"]' for key in self.keys)
-        return f"try_variant_get(`{self.column}`, '${path}')"
+        column = f"`{self.column}`"
+        return f"try_variant_get({column}, '{self._path}')" if self.keys else column
 
     @property
     def _kind(self) -> str:

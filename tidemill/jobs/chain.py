@@ -12,6 +12,7 @@ from tidemill.jobs.rollups import upsert_rollups
 from tidemill.operators.reports import hourly_overview
 from tidemill.operators.rollups import minute_rollups
 from tidemill.rules import STANDARD_CHECKS, STANDARD_RULES, Checks, DetectionRules
+from tidemill.sources.slices import reach_of
 from tidemill.sources.warehouse import Warehouse
 
 
@@ -25,16 +26,21 @@ def process_feed(
 ) -> DataFrame:
     """Ingest, detect, alert and roll up a batch; return the hourly overview of the warehouse.
 
-    Only the days that the batch has facts for are rolled up again. A rerun doubles nothing.
+    Only the minutes around the batch's facts are rolled up again. A rerun doubles nothing.
     """
 
     def ingest_and_roll_up() -> None:
         ingest(messages, warehouse, batch_id, as_of, checks)
-        facts = warehouse.facts
-        days = facts.partitions_of(facts.read_batch(batch_id))
-        upsert_rollups(minute_rollups(facts.read(days), as_of), warehouse.rollups, batch_id)
+        reach = reach_of(warehouse.facts.read_batch(batch_id), "event_time")
+        fresh = minute_rollups(warehouse.facts.read_around(reach), as_of)
+        upsert_rollups(fresh, warehouse.rollups, batch_id)
 
     warehouse.create()
     detect = partial(detect_and_alert, messages, warehouse, batch_id, as_of, rules)
     run_together(messages.sparkSession, [ingest_and_roll_up, detect])
+    return overview(warehouse)
+
+
+def overview(warehouse: Warehouse) -> DataFrame:
+    """The warehouse's traffic, failures, revenue and anomalies by the hour."""
     return hourly_overview(warehouse.rollups.read(), warehouse.anomalies.read())

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from tidemill.jobs.delivery import Sink
 from tidemill.operators.alerts import alert_messages
 from tidemill.operators.conform import accepted, refused
 from tidemill.operators.decode import decode
@@ -20,20 +21,26 @@ def detect_and_alert(
     batch_id: str,
     as_of: datetime,
     rules: DetectionRules = STANDARD_RULES,
+    sink: Sink | None = None,
 ) -> None:
     """Run ``rules`` over a batch. Running it again with the same ``batch_id`` adds nothing."""
-    store_breaches(find_breaches(decode(messages, as_of), rules), warehouse, batch_id)
+    store_breaches(find_breaches(decode(messages, as_of), rules), warehouse, batch_id, sink)
 
 
-def store_breaches(breaches: DataFrame, warehouse: Warehouse, batch_id: str) -> None:
+def store_breaches(
+    breaches: DataFrame, warehouse: Warehouse, batch_id: str, sink: Sink | None = None
+) -> None:
     """Store or quarantine each breach. Alerts go last, so none points at a missing anomaly."""
     with cached(breaches):
         anomalies = accepted(breaches, ANOMALIES)
         warehouse.anomalies.append(anomalies, batch_id)
         warehouse.set_aside(refused(breaches, ANOMALIES), ANOMALIES, batch_id)
-        emit_alerts(anomalies, warehouse, batch_id)
+        emit_alerts(anomalies, sink or warehouse.alerts.write, batch_id)
+
 
+def emit_alerts(anomalies: DataFrame, sink: Sink, batch_id: str) -> None:
+    """Give ``sink`` one JSON message per HIGH or CRITICAL anomaly.
 
-def emit_alerts(anomalies: DataFrame, warehouse: Warehouse, batch_id: str) -> None:
-    """Write one JSON message per HIGH or CRITICAL anomaly to the alert folder."""
-    warehouse.alerts.write(alert_messages(anomalies), batch_id)
+    A batch that runs again gives them again, under the same id.
+    """
+    sink(alert_messages(anomalies), batch_id)

@@ -1,4 +1,4 @@
-"""Fill the audit and fact tables from a batch of messages, or from the audit log itself."""
+"""Fill the audit and fact tables from a batch of messages."""
 
 from datetime import datetime
 from functools import partial
@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemill.functions.times import as_utc
 from tidemill.jobs.concurrency import run_together
 from tidemill.operators import triage
 from tidemill.operators.audit import unseen_messages
-from tidemill.operators.conform import accepted, refused
-from tidemill.operators.flatten import flatten_audit
+from tidemill.operators.decode import Clock, IngestClock
 from tidemill.rules import STANDARD_CHECKS, Checks
 from tidemill.schemas import FACTS
 from tidemill.scratch import cached
@@ -23,9 +23,18 @@ def ingest(
     batch_id: str,
     as_of: datetime,
     checks: Checks = STANDARD_CHECKS,
+    clock: IngestClock = Clock.PUBLISHED,
 ) -> None:
-    """Store a batch of messages. Running it again with the same ``batch_id`` adds nothing."""
-    store_all(triage.triage(messages, as_of, checks), warehouse, batch_id)
+    """Store a batch of messages. Running it again with the same ``batch_id`` adds nothing.
+
+    The processing time is that of the batch's first try, so its audit rows and facts always agree.
+    """
+    if clock is Clock.PROCESSING:
+        warehouse.audit.create()
+        began = warehouse.audit.committer.batches.pin(batch_id, "began", as_utc(None).isoformat())
+        clock = datetime.fromisoformat(began)
+    triaged = triage.triage(messages, as_of, checks, clock, warehouse.facts.spec)
+    store_all(triaged, warehouse, batch_id)
 
 
 def store_all(triaged: DataFrame, warehouse: Warehouse, batch_id: str) -> None:
@@ -51,7 +60,7 @@ def store_audit(screened: DataFrame, warehouse: Warehouse, batch_id: str) -> Non
 
 def store_facts(triaged: DataFrame, warehouse: Warehouse, batch_id: str) -> None:
     """Append the valid events to the fact table, and quarantine those that don't fit it."""
-    warehouse.facts.append(triage.fact_rows(triaged), batch_id)
+    warehouse.facts.append(triage.fact_rows(triaged, warehouse.facts.spec), batch_id)
     warehouse.set_aside(triage.refused_facts(triaged), FACTS, batch_id)
 
 
@@ -77,16 +86,6 @@ def merge_backlog(
     return audit.read_batch(batch_id)
 
 
-def rebuild_facts(audit: DataFrame, warehouse: Warehouse) -> None:
-    """Rebuild the fact table from the JSON in the audit log, after a loss or a schema change.
-
-    Each day that the log has events for is replaced, so a second rebuild doubles nothing.
-    """
-    with cached(flatten_audit(audit).drop("event")) as checked:
-        warehouse.facts.replace_partitions(accepted(checked, FACTS), "rebuild")
-        warehouse.quarantine.replace(refused(checked, FACTS), "rebuild")
-
-
 def _store_file_accounts(triaged: DataFrame, warehouse: Warehouse, batch_id: str) -> None:
     warehouse.corrupt_lines.write(triaged.where(F.isnotnull("corrupt_line")), batch_id)
     warehouse.file_tallies.write(triage.tally_files(triaged), batch_id)

@@ -10,9 +10,10 @@ from operator import or_
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tidemill.functions.times import as_utc
+from tidemill.functions.times import DAY, as_utc
 from tidemill.operators.conform import accepted, conform, refused
 from tidemill.operators.selection import no_rows
+from tidemill.sources.batches import BATCH_ID, BatchLog
 from tidemill.sources.locations import Location
 from tidemill.sources.tables import Table
 from tidemill.sources.warehouse import Warehouse
@@ -47,6 +48,35 @@ def expired_days(table: Table, as_of: datetime, days: int = RETENTION_DAYS) -> l
     return [table.location / name for name in table.days_before(oldest_kept)]
 
 
+def leftovers(table: Table) -> list[Location]:
+    """The folders of replaced files and of interrupted writes. No job may be writing the table."""
+    table.prepare()
+    folders = table.committer.replaced, table.committer.staged
+    return [folder / name for folder in folders for name in folder.names()]
+
+
+def all_expired(
+    warehouse: Warehouse, as_of: datetime, days: int = RETENTION_DAYS
+) -> list[Location]:
+    """All that a warehouse's owner can delete, also while jobs are running.
+
+    That is the expired days of every table, the side outputs and the bookkeeping of batches that
+    are as old, and the files that were replaced more than a day ago.
+    """
+    oldest_kept, tables = as_utc(as_of) - days * DAY, warehouse.stored_tables().values()
+    found = []
+    for table in tables:
+        found += expired_days(table, as_of, days)
+        found += table.committer.replaced.entries_before(as_utc(as_of) - DAY)
+        found += table.committer.staged.entries_before(oldest_kept - DAY)
+    for output in warehouse.side_outputs:
+        entries = output.location.entries_before(oldest_kept)
+        found += [entry for entry in entries if f"/{BATCH_ID.name}=" in entry.path]
+    for output in (*tables, *warehouse.side_outputs):
+        found += BatchLog(output.location).folder.entries_before(oldest_kept - DAY)
+    return found
+
+
 def expire(
     table: Table, remove: Callable[[Location], None], as_of: datetime, days: int = RETENTION_DAYS
 ) -> int:
@@ -82,16 +112,16 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     while pending := worth_merging():
         wanted = {row.partition: math.ceil(row.bytes / target_bytes) for row in pending}
         small = [partition for partition, files in wanted.items() if files == 1]
-        table.rearrange(small, partial(_one_task_each, table, len(small)))
+        table.rewrite(small, partial(_one_task_each, table, len(small)))
         for partition in wanted.keys() - small:
-            table.rearrange([partition], partial(_sorted_ranges, table, wanted[partition]))
+            table.rewrite([partition], partial(_sorted_ranges, table, wanted[partition]))
         files_before.update((row.partition, row.files) for row in pending)
     logger.info("compacted %d partitions of %s", len(files_before), table.spec.name)
     return sorted(files_before)
 
 
 def _one_task_each(table: Table, tasks: int, rows: DataFrame) -> DataFrame:
-    return rows.repartition(tasks, *table.spec.partitioning.schema.fieldNames())
+    return rows.repartition(tasks, *table.partition_columns)
 
 
 def _sorted_ranges(table: Table, files: int, rows: DataFrame) -> DataFrame:

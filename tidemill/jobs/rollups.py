@@ -3,16 +3,18 @@
 import logging
 import uuid
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.times import MINUTE, as_utc, floor_moment
-from tidemill.operators.rollups import merge_rollups, minute_rollups, rollup_inputs
+from tidemill.operators.rollups import merge_rollups, minute_rollups
 from tidemill.operators.schedule import LOOKBACK
-from tidemill.operators.selection import since
+from tidemill.operators.skew import BROADCAST_ROWS
 from tidemill.scratch import cached
 from tidemill.sources.batches import BATCH_ID
+from tidemill.sources.slices import Reach, reach_of
 from tidemill.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -34,10 +36,10 @@ def refresh_rollups(
     bound = first_minute(as_of, lookback)
     table.prepare()
     with cached(minute_rollups(facts, as_of, bound)) as fresh:
-        count = fresh.count()
-        if count:
-            partitions = _partitions_from(bound, fresh, table)
-            table.revise(partitions, lambda stored: merge_rollups(stored, fresh, bound))
+        if reach := reach_of(fresh, "window_start"):
+            change = partial(merge_rollups, fresh=fresh, bound=bound)
+            table.revise(table.partitions_from(bound), change, incoming=reach)
+    count = sum(reach.rows.values())
     logger.info("refreshed %d rollup rows from %s on", count, bound)
     return count
 
@@ -58,8 +60,7 @@ def backfill_rollups(
         return merged.withColumn(BATCH_ID.name, F.concat(F.lit(label), "outcome"))
 
     table.prepare()
-    minutes = rollup_inputs(since(facts, "event_time", bound))
-    table.revise(_partitions_from(bound, minutes, table), repair)
+    table.revise(table.partitions_from(bound), repair)
 
     batch_id = F.col(BATCH_ID.name)
     recorded = F.when(batch_id.startswith(label), F.substring_index(batch_id, ".", -1))
@@ -67,14 +68,25 @@ def backfill_rollups(
     return table.read_stored().select(*table.spec.columns, outcome)
 
 
-def upsert_rollups(fresh: DataFrame, table: Table, batch_id: str | None = None) -> None:
-    """Merge ``fresh`` into the partitions that it falls in. No other partition is read."""
+def upsert_rollups(fresh: DataFrame, table: Table, batch_id: str | None = None) -> int:
+    """Merge ``fresh`` into its minutes, leaving one row per key there; return its number of rows.
+
+    Only the slices that hold those minutes are read and written. Other minutes stay as they are.
+    """
     with cached(fresh):
-        partitions = table.partitions_of(fresh)
-        table.revise(partitions, lambda stored: merge_rollups(stored, fresh), batch_id)
+        reach = reach_of(fresh, "window_start")
+        upsert_within(reach, fresh, table, batch_id)
+    return sum(reach.rows.values())
+
+
+def upsert_within(reach: Reach, fresh: DataFrame, table: Table, batch_id: str | None) -> None:
+    """:func:`upsert_rollups` for rows that are cached already, and whose reach is known."""
+    minutes = fresh.select("window_start").distinct()
+    if sum(map(len, reach.minutes.values())) <= BROADCAST_ROWS:
+        minutes = F.broadcast(minutes)
 
+    def merge(stored: DataFrame) -> DataFrame:
+        merged = merge_rollups(stored.join(minutes, "window_start", "left_semi"), fresh)
+        return merged.drop("outcome").unionByName(stored.join(minutes, "window_start", "left_anti"))
 
-def _partitions_from(bound: datetime | None, new: DataFrame, table: Table) -> set[str]:
-    """The partitions that get ``new`` minutes, or have stored ones from the bound on."""
-    stored = table.scan(bound).select("window_start")
-    return table.partitions_of(new.select("window_start").union(stored))
+    table.revise_around(reach, merge, batch_id)

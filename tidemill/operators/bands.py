@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.binding import let
 from tidemill.operators.sensors import readings_with
-from tidemill.operators.skew import HOT_KEY_ROWS, join_back, needs_splitting
+from tidemill.operators.skew import HOT_KEY_ROWS, join_back, join_lookup
 from tidemill.scratch import Generations, materialize
 
 _SERIES = ["device_id", "measure"]
@@ -32,14 +32,17 @@ def clipped_bands(
     that is too long even then stays spread over the cluster, at the cost of a job per pass.
     """
     readings = readings_with(facts)
-    is_busy = needs_splitting(readings, "device_id", hot_key_rows)
-    values = readings.unpivot(
-        "device_id", [F.col(name).cast("double") for name in measures], "measure", "value"
-    ).where(F.isnotnull("value"))
+    busy = readings.groupBy("device_id").count().where(F.col("count") > hot_key_rows)
+    is_busy, doubles = F.isnotnull("count"), [F.col(name).cast("double") for name in measures]
+    values = (
+        join_lookup(readings, busy, "device_id", "left")
+        .unpivot(["device_id", "count"], doubles, "measure", "value")
+        .where(F.isnotnull("value"))
+    )
 
     counted = values.where(is_busy).groupBy(*_SERIES, "value").agg(F.count("*").alias("weight"))
     long_series = counted.groupBy(*_SERIES).count().where(F.col("count") > hot_key_rows)
-    ordinary = values.where(~is_busy).withColumn("weight", F.lit(1))
+    ordinary = values.where(~is_busy).drop("count").withColumn("weight", F.lit(1))
     if long_series.isEmpty():
         fits = _clip_packed(ordinary.unionByName(counted), sigmas, max_passes)
     else:

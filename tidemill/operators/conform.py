@@ -9,12 +9,13 @@ from pyspark.sql import types as T
 from tidemill.functions.times import parse_instant
 from tidemill.functions.variants import Json
 from tidemill.operators.selection import compute_once
-from tidemill.schemas import BIGINT, DOUBLE, QUARANTINED_ROW, STRING, TIMESTAMP, TableSpec
+from tidemill.schemas import BIGINT, BOOLEAN, DOUBLE, QUARANTINED_ROW, STRING, TIMESTAMP, TableSpec
 
-_FROM_JSON = {
+FROM_JSON = {
     STRING: Json.string,
     DOUBLE: Json.number,
     BIGINT: Json.whole_number,
+    BOOLEAN: Json.boolean,
     TIMESTAMP: Json.instant,
 }
 
@@ -61,8 +62,8 @@ def refused(checked: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def _convert(name: str, source: T.DataType, target: T.DataType) -> Column:
-    if isinstance(source, T.VariantType) and target in _FROM_JSON:
-        return _FROM_JSON[target](Json(name))
+    if isinstance(source, T.VariantType) and target in FROM_JSON:
+        return FROM_JSON[target](Json(name))
     value = F.col(name)
     if target == TIMESTAMP:
         return parse_instant(value.cast("string"))

@@ -1,26 +1,23 @@
 """A scorecard for the risk that a payment gets declined.
 
 Each input adds its weight of evidence to the overall log odds of a decline: how far the odds
-among payments with that value lie from the overall ones. Training is a single aggregation, and
-scoring needs no join. Values are hashed into a fixed number of slots, so the model's size does
-not depend on the number of merchants.
+among payments with that value lie from the overall ones. Training is a single aggregation. The
+evidence is a table with a row per value, so every merchant has its own however many there are.
 """
 
-import json
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.times import instant, utc_hour
 from tidemill.operators.payments import is_approved, is_declined
 from tidemill.operators.selection import of_type, since
+from tidemill.operators.skew import BROADCAST_ROWS, join_back
 from tidemill.schemas import PAYMENT
-
-SLOTS = 2**14
+from tidemill.scratch import materialize
 
 # No payment is scored as certain to pass or to fail.
 _MAX_LOG_ODDS = 12.0
@@ -28,19 +25,26 @@ _MAX_LOG_ODDS = 12.0
 
 @dataclass(frozen=True)
 class Scorecard:
-    """The overall log odds, and for each input the evidence of each slot seen in training."""
-
-    log_odds: float
-    evidence: Mapping[str, Mapping[int, float]]
-
-    def probability(self) -> Column:
-        """A payment's risk. Its own status plays no part, and an unseen value adds nothing."""
-        total = F.lit(self.log_odds)
-        for name, slot in _input_slots().items():
-            weights = [self.evidence[name].get(number, 0) for number in range(SLOTS)]
-            total += F.from_json(F.lit(json.dumps(weights)), "array<double>")[slot]
-        bounded = F.greatest(F.lit(-_MAX_LOG_ODDS), F.least(F.lit(_MAX_LOG_ODDS), total))
-        return 1 / (1 + F.exp(-bounded))
+    """The overall decline rate, each ``input`` and ``value``'s ``evidence``, and their numbers."""
+
+    rate: float
+    evidence: DataFrame
+    values: Mapping[str, int]
+
+    def score(self, payments: DataFrame) -> DataFrame:
+        """Add ``decline_probability``. The status plays no part; an unseen value adds nothing."""
+        scored = payments.withColumn("log_odds", _log_odds(F.lit(self.rate)))
+        for name, value in _inputs().items():
+            known = self.evidence.where(F.col("input") == name).drop("input")
+            if self.values.get(name, 0) <= BROADCAST_ROWS:
+                known = F.broadcast(known)
+            scored = (
+                join_back(scored.withColumn("value", value), known, ["value"], "left")
+                .withColumn("log_odds", F.col("log_odds") + F.coalesce("evidence", F.lit(0.0)))
+                .drop("value", "evidence")
+            )
+        bounded = F.greatest(F.lit(-_MAX_LOG_ODDS), F.least(F.lit(_MAX_LOG_ODDS), "log_odds"))
+        return scored.withColumn("decline_probability", 1 / (1 + F.exp(-bounded))).drop("log_odds")
 
 
 def settled_payments(facts: DataFrame) -> DataFrame:
@@ -51,29 +55,43 @@ def settled_payments(facts: DataFrame) -> DataFrame:
 
 def train_scorecard(payments: DataFrame) -> Scorecard:
     """Learn from :func:`settled_payments`."""
-    slots = _input_slots()
-    counts = (
-        payments.select("declined", F.posexplode(F.array(*slots.values())).alias("input", "slot"))
-        .groupBy("input", "slot")
-        .agg(F.count("*").alias("payments"), F.count_if("declined").alias("declines"))
-        .collect()
+    inputs = _inputs()
+    pairs = F.map_from_arrays(F.lit(list(inputs)), F.array(*inputs.values()))
+    cells = materialize(
+        payments.select("declined", F.explode(pairs).alias("input", "value"))
+        .groupBy("input", "value")
+        .agg(F.count("*").alias("seen"), F.count_if("declined").alias("declines"))
     )
-    cells = [[row for row in counts if row.input == number] for number in range(len(slots))]
+    seen, declines = F.col("seen"), F.col("declines")
+    total, declined = cells.where("input = 'region'").agg(F.sum(seen), F.sum(declines)).first()
     # Half a payment of each outcome keeps the odds finite on an empty or one-sided history.
-    rate = (sum(c.declines for c in cells[0]) + 0.5) / (sum(c.payments for c in cells[0]) + 1)
-    return Scorecard(_log_odds(rate), {n: _evidence(c, rate) for n, c in zip(slots, cells)})
+    rate = ((declined or 0) + 0.5) / ((total or 0) + 1)
+
+    # Each value's rate is shrunk toward the overall one, by empirical Bayes: the less an input's
+    # values differ beyond what chance explains, the more payments a value needs to be believed.
+    noise = rate * (1 - rate)
+    excess = F.sum((declines - rate * seen) ** 2 / seen - noise)
+    spreads = cells.groupBy("input").agg(F.count("*"), excess).collect()
+    prior = F.lit(None).cast("double")
+    for name, _, spread in spreads:
+        if spread > 0:
+            weight = max(1.0, noise * total / spread)
+            prior = F.when(F.col("input") == name, weight).otherwise(prior)
+    evidence = _log_odds((declines + prior * rate) / (seen + prior)) - _log_odds(F.lit(rate))
+    sizes = {name: values for name, values, _ in spreads}
+    return Scorecard(rate, cells.select("input", "value", evidence.alias("evidence")), sizes)
 
 
 def decline_risk(facts: DataFrame, cut: datetime) -> DataFrame:
     """Train on the settled payments before ``cut``, and score those from then on."""
     payments = settled_payments(facts)
     scorecard = train_scorecard(payments.where(F.col("event_time") < instant(cut)))
-    risk = scorecard.probability().alias("decline_probability")
-    recent = since(payments, "event_time", cut)
-    return recent.select("transaction_id", "event_time", "declined", risk)
+    scored = scorecard.score(since(payments, "event_time", cut))
+    return scored.select("transaction_id", "event_time", "declined", "decline_probability")
 
 
-def _input_slots() -> dict[str, Column]:
+def _inputs() -> dict[str, Column]:
+    """Each input as a 64-bit hash, which gives values of any type, and null, one fixed width."""
     inputs = {
         "amount": F.floor(2 * F.log10(1 + F.abs("amount_usd"))),
         "currency": F.col("currency"),
@@ -82,25 +100,8 @@ def _input_slots() -> dict[str, Column]:
         "region": F.col("region"),
         "time_of_day": F.floor(utc_hour("event_time") / 6),
     }
-    return {name: F.pmod(F.hash(value), F.lit(SLOTS)) for name, value in inputs.items()}
-
-
-def _evidence(cells: Sequence[Row], rate: float) -> dict[int, float]:
-    """Each slot's log odds ratio, after shrinking its rate toward the overall ``rate``.
-
-    The shrinkage is empirical Bayes: the less an input's values differ beyond what chance
-    explains, the more payments a value needs to be believed. A useless input so drops out.
-    """
-    noise = rate * (1 - rate)
-    excess = sum((c.declines - rate * c.payments) ** 2 / c.payments - noise for c in cells)
-    if excess <= 0:
-        return {}
-    prior = max(1.0, noise * sum(c.payments for c in cells) / excess)
-    return {
-        c.slot: _log_odds((c.declines + prior * rate) / (c.payments + prior)) - _log_odds(rate)
-        for c in cells
-    }
+    return {name: F.xxhash64(value) for name, value in inputs.items()}
 
 
-def _log_odds(probability: float) -> float:
-    return math.log(probability / (1 - probability))
+def _log_odds(probability: Column) -> Column:
+    return F.ln(probability / (1 - probability))

@@ -1,16 +1,18 @@
 """From message envelopes to JSON events. Stateless, so batches and streams share it."""
 
 from datetime import datetime
+from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.times import instant, parse_instant
-from tidemill.functions.variants import Json, parse_object
+from tidemill.functions.variants import Json, is_sealed, parse_sealed
 from tidemill.operators.selection import compute_once
 from tidemill.schemas import EVENT_TYPES
 
-EVENT = Json("event")
+# The column holds what ``parse_sealed`` gives: a list that starts with the event.
+EVENT = Json("event")[0]
 PAYLOAD = EVENT["payload"]
 
 INGEST_VERSION = "1.0"
@@ -21,9 +23,23 @@ MISSING_TIMESTAMP = "missing_timestamp"
 DROP_REASONS = (UNDECODABLE, UNKNOWN_TYPE, MISSING_TIMESTAMP)
 
 
+class Clock(Enum):
+    """Where ``ingested_at`` comes from, unless it is a given instant."""
+
+    # The transport's time, so that a backlog gives the same rows whenever it is worked off.
+    PUBLISHED = "published"
+    # The real time of processing, so that a consumer that has fallen behind shows its delay.
+    PROCESSING = "processing"
+
+
+IngestClock = Clock | datetime
+
+
 def parse_events(rows: DataFrame) -> DataFrame:
-    """Add ``event``, the variant of ``raw_json``; null unless that is a JSON object."""
-    return compute_once(rows, "event", parse_object(F.col("raw_json")))
+    """Add ``event``, read through :data:`EVENT`; null unless ``raw_json`` is one JSON object."""
+    text = F.col("raw_json")
+    parsed = compute_once(rows, "event", F.when(text.rlike(r"\A\s*\{"), parse_sealed(text)))
+    return compute_once(parsed, "event", F.when(is_sealed(Json("event"), text), F.col("event")))
 
 
 def open_envelopes(messages: DataFrame) -> DataFrame:
@@ -43,19 +59,24 @@ def published_at() -> Column:
     return parse_instant(F.col("publish_time"))
 
 
-def enrich(messages: DataFrame, as_of: datetime | None) -> DataFrame:
+def enrich(
+    messages: DataFrame, as_of: datetime | None, clock: IngestClock = Clock.PUBLISHED
+) -> DataFrame:
     """Add the ingest metadata, and fill in what the transport left out.
 
-    ``ingested_at`` is the transport time, so that a backlog gives the same rows whenever it is
-    worked off. ``as_of`` stands in where that time is unreadable.
+    ``ingested_at`` is read from ``clock``. ``as_of`` stands in for an unreadable transport time.
     """
+    if clock is Clock.PUBLISHED:
+        ingested_at = F.coalesce(published_at(), instant(as_of))
+    else:
+        ingested_at = instant(None if clock is Clock.PROCESSING else clock)
     return messages.withColumns(
         {
             "message_id": F.coalesce("message_id", F.lit("")),
             "publish_time": F.coalesce("publish_time", F.lit("")),
             "source": F.coalesce(F.try_element_at("attributes", F.lit("source")), F.lit("unknown")),
             "pipeline_ver": F.lit(INGEST_VERSION),
-            "ingested_at": F.coalesce(published_at(), instant(as_of)),
+            "ingested_at": ingested_at,
         }
     )
 

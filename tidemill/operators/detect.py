@@ -119,16 +119,12 @@ def flagged_merchants(rules: DetectionRules) -> list[Probe]:
 ALL_DETECTORS = (out_of_band, error_logs, high_value_payments, flagged_merchants)
 
 
-def find_breaches(
+def with_findings(
     events: DataFrame,
     rules: DetectionRules = STANDARD_RULES,
     detectors: Sequence[Detector] = ALL_DETECTORS,
-) -> DataFrame:
-    """One row per event and broken rule, held to the anomaly table by :func:`conform`.
-
-    All rules run in one scan, without a shuffle. An absent entity is ``unknown`` and an absent
-    timestamp is the arrival time; null or unreadable ones are reported in ``bad_columns``.
-    """
+) -> tuple[DataFrame, Column]:
+    """Add ``entity_id`` and what the rules read. Also returns the array of each rule's finding."""
     family = F.col("event_type")
     entities = [
         F.when(family == name, EVENT[key].string(if_absent="unknown"))
@@ -136,18 +132,32 @@ def find_breaches(
     ]
     listed = [probe for detector in detectors for probe in detector(rules)]
     probes = {f"_probed_{number}": probe for number, probe in enumerate(listed)}
-    findings = F.array(*(probe.assess(F.col(name)) for name, probe in probes.items()))
-    found = (
-        compute_once(events, "entity_id", F.coalesce(*entities))
-        .withColumns({name: F.when(family == p.family, p.value) for name, p in probes.items()})
-        .withColumn("finding", F.explode(findings))
-        .where(F.isnotnull("finding"))
+    probed = compute_once(events, "entity_id", F.coalesce(*entities)).withColumns(
+        {name: F.when(family == probe.family, probe.value) for name, probe in probes.items()}
     )
+    return probed, F.array(*(probe.assess(F.col(name)) for name, probe in probes.items()))
+
 
+def breach_time() -> Column:
+    """An event's own time, or its arrival if it names none; null if it is null or unreadable."""
     stamp = EVENT["timestamp"]
-    timestamp = F.when(stamp.is_absent(), F.col("ingested_at")).otherwise(stamp.instant())
+    return F.when(stamp.is_absent(), F.col("ingested_at")).otherwise(stamp.instant())
+
+
+def find_breaches(
+    events: DataFrame,
+    rules: DetectionRules = STANDARD_RULES,
+    detectors: Sequence[Detector] = ALL_DETECTORS,
+) -> DataFrame:
+    """One row per event and broken rule, held to the anomaly table by :func:`conform`.
+
+    All rules run in one scan, without a shuffle. An absent entity is ``unknown`` and an absent
+    timestamp is the arrival time; null or unreadable ones are reported in ``bad_columns``.
+    """
+    probed, findings = with_findings(events, rules, detectors)
+    found = probed.withColumn("finding", F.explode(findings)).where(F.isnotnull("finding"))
     breaches = (
-        compute_once(found, "timestamp", timestamp)
+        compute_once(found, "timestamp", breach_time())
         .withColumn("region", EVENT["region"].string(if_absent=""))
         .select("event_type", "entity_id", "timestamp", "finding.*", "region", *_EVIDENCE)
     )

@@ -1,16 +1,20 @@
 """Shape events into audit rows and wide fact rows."""
 
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
-from operator import or_
+from operator import getitem, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemill.operators.conform import conform
+from tidemill.operators.conform import FROM_JSON, conform
 from tidemill.operators.decode import EVENT, INGEST_VERSION, PAYLOAD, parse_events
 from tidemill.operators.selection import of_type
-from tidemill.schemas import EVENT_TYPES, FACTS, LOG, PAYMENT, SENSOR
+from tidemill.schemas import AUDIT, ENVELOPE, EVENT_TYPES, FACTS, LOG, PAYMENT, SENSOR, TableSpec
 
 # Each family-specific fact column: the families that fill it, and where it lies in the event.
 _FACT_FIELDS = {
@@ -36,6 +40,36 @@ _FACT_FIELDS = {
 # Few enough for the generated code of each step to stay within what the JVM compiles.
 _COLUMNS_PER_STEP = 6
 
+# The names that ingest and storage use beside those of the fact table.
+_RESERVED = {
+    *AUDIT.columns,
+    *ENVELOPE.names,
+    *("event", "envelope", "reason", "outcome", "bad_columns", "file_name", "corrupt_line"),
+    *("batch_id", "dt"),
+}
+
+
+@dataclass(frozen=True)
+class FactField:
+    """A further fact column: one ``family``'s field at a ``path`` such as ("payload", "lux").
+
+    A field that is absent or of another JSON type gives null, and never rejects its event.
+    """
+
+    name: str
+    family: str
+    path: Sequence[str]
+    type: T.DataType
+
+    def column(self, version: str) -> T.StructField:
+        """The column, which carries where it comes from and the ingest version that added it."""
+        if not re.fullmatch(r"[A-Za-z]\w*", self.name) or self.name.lower() in _RESERVED:
+            raise ValueError(f"{self.name!r} cannot name a fact column")
+        if self.family not in EVENT_TYPES or self.type not in FROM_JSON:
+            raise ValueError(f"{self.name} needs a known family and a type that JSON can hold")
+        source = {"family": self.family, "path": list(self.path), "version": version}
+        return T.StructField(self.name, self.type, metadata=source)
+
 
 def with_event_id(events: DataFrame) -> DataFrame:
     """Add what an event is about: its payment, else its device, else its service. Not unique."""
@@ -45,8 +79,8 @@ def with_event_id(events: DataFrame) -> DataFrame:
     return events.withColumns(ids).withColumn("event_id", event_id).drop(*ids)
 
 
-def flatten(events: DataFrame) -> DataFrame:
-    """Add the typed fact columns, and ``bad_columns`` as :func:`conform` does.
+def flatten(events: DataFrame, spec: TableSpec = FACTS) -> DataFrame:
+    """Add the typed columns of a fact table, and ``bad_columns`` as :func:`conform` does.
 
     Other families' columns are null. The region is the top-level one if that key exists, even
     as null; otherwise the payload's; otherwise empty.
@@ -59,10 +93,20 @@ def flatten(events: DataFrame) -> DataFrame:
     for fields in batched(FACTS.schema, _COLUMNS_PER_STEP):
         extracted = {field.name: values[field.name] for field in fields if field.name in values}
         events = conform(events.withColumns(extracted), fields)
+    if added := spec.schema.fields[len(FACTS.schema) :]:
+        version = {"pipeline_ver": F.lit(added[-1].metadata.get("version", INGEST_VERSION))}
+        events = events.withColumns({field.name: _added_value(field) for field in added} | version)
     return events
 
 
-def flatten_audit(audit: DataFrame) -> DataFrame:
+def flatten_audit(audit: DataFrame, spec: TableSpec = FACTS) -> DataFrame:
     """Flatten the JSON of the audit rows that were valid on arrival, trusting that verdict."""
     valid = of_type(audit, *EVENT_TYPES).where("is_valid")
-    return flatten(parse_events(valid).withColumn("pipeline_ver", F.lit(INGEST_VERSION)))
+    return flatten(parse_events(valid).withColumn("pipeline_ver", F.lit(INGEST_VERSION)), spec)
+
+
+def _added_value(field: T.StructField) -> Column:
+    if "path" not in field.metadata:
+        return F.lit(None).cast(field.dataType)
+    value = FROM_JSON[field.dataType](reduce(getitem, field.metadata["path"], EVENT))
+    return F.when(F.col("event_type") == field.metadata["family"], value)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.operators.decode import gate
-from tidemill.operators.detect import detect
+from tidemill.operators.decode import with_drop_reason
+from tidemill.operators.detect import breach_time, with_findings
+from tidemill.operators.selection import compute_once
 from tidemill.operators.validate import validate
 from tidemill.rules import STANDARD_CHECKS, STANDARD_RULES, Checks, DetectionRules
 
@@ -12,14 +13,28 @@ from tidemill.rules import STANDARD_CHECKS, STANDARD_RULES, Checks, DetectionRul
 def rule_hits(
     events: DataFrame, checks: Checks = STANDARD_CHECKS, rules: DetectionRules = STANDARD_RULES
 ) -> DataFrame:
-    """How many decoded events fail each check, and how many raise each type of anomaly."""
-    failed = (
-        validate(gate(events), checks)
-        .groupBy("event_type", "errors")
+    """How many decoded events fail each check, and how many raise each type of anomaly.
+
+    One pass counts the events by all that they hit. Those few rows are then taken apart.
+    """
+    probed, findings = with_findings(validate(with_drop_reason(events), checks), rules)
+    is_storable = F.isnotnull("entity_id") & F.isnotnull(breach_time())
+    outcomes = (
+        compute_once(probed, "types", F.transform(findings, lambda found: found.anomaly_type))
+        .groupBy(
+            "event_type",
+            F.when(F.isnull("reason"), F.col("errors")).alias("errors"),
+            F.when(is_storable, F.array_compact("types")).alias("types"),
+        )
         .count()
-        .withColumn("rule", F.explode(F.from_json("errors", "array<string>")))
-        .groupBy(F.lit("validation").alias("stage"), "event_type", "rule")
+    )
+    by_stage = F.create_map(
+        *(F.lit("validation"), F.from_json("errors", "array<string>")),
+        *(F.lit("detection"), "types"),
+    )
+    return (
+        outcomes.select("event_type", "count", F.explode(by_stage).alias("stage", "rules"))
+        .withColumn("rule", F.explode("rules"))
+        .groupBy("stage", "event_type", "rule")
         .agg(F.sum("count").alias("hits"))
     )
-    raised = detect(events, rules).groupBy(F.lit("detection"), "event_type", "anomaly_type").count()
-    return failed.union(raised)

@@ -19,12 +19,13 @@ def cluster_points(
     features: Sequence[str],
     clusters: int,
     settled_share: float = 0.99,
-    max_iterations: int = 100,
+    max_iterations: int = 10_000,
 ) -> DataFrame:
     """Add a ``cluster_id`` to rows that are unique in ``key``, by their standardized ``features``.
 
     An iteration is one aggregation that returns a row per cluster. They stop once
-    ``settled_share`` of the rows lie nearest to the mean of their own cluster.
+    ``settled_share`` of the rows lie nearest to the mean of their own cluster. If that takes more
+    than ``max_iterations``, it is an error.
     """
     ordered = materialize(
         rows.orderBy(features[0], key).withColumns(
@@ -46,9 +47,9 @@ def cluster_points(
         nearest = _nearest(centers)
         groups = _summarize(points, len(features), nearest, assignment if is_complete else nearest)
         if is_complete and sum(group.stayed for group in groups) >= settled_share * total:
-            break
+            return points.select(*rows.columns, assignment.alias("cluster_id"))
         assignment = nearest
-    return points.select(*rows.columns, assignment.alias("cluster_id"))
+    raise RuntimeError(f"the clusters have not settled after {max_iterations} iterations")
 
 
 def _rank(splits: list[Row]) -> Column:

@@ -1,9 +1,9 @@
 """Time-ordered window computations that stay parallel when one key holds much of the data.
 
-A window partitioned by key sends all of a key's rows to one task. Here the keys that ``split``
-selects are cut into slices of time instead. Each slice is worked on alone, and then completed
-from a summary of the other slices, which has one row per slice however busy the key is. The
-results are the same whichever keys are split.
+A window partitioned by key sends all of a key's rows to one task. Here a key with more than
+``task_rows`` is cut into slices of time instead, the shorter the busier it is. Each slice is worked
+on alone, and then completed from a summary that has one row for each of the other slices. The
+points are computed once, and the results are the same however they are cut.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,12 +13,14 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.functions.times import MINUTE, floor_to, interval_number, micros
+from tidemill.functions.times import HOUR, floor_to, interval_number, micros
+from tidemill.operators.skew import HOT_KEY_ROWS, Lookup
+from tidemill.scratch import materialize
 
 Closed = Literal["left", "right", "both", "neither"]
 Measures = Mapping[str, Literal["sum", "max"]]
 
-_SLICES_PER_WINDOW = 50
+_SLICES_PER_WINDOW = [digit * 10**power for power in range(1, 8) for digit in (1, 2, 5)]
 
 _AGGREGATE: dict[str, Callable[[Column], Column]] = {"sum": F.sum, "max": F.max}
 _COMBINE: dict[str, Callable[[Column, Column], Column]] = {
@@ -28,21 +30,39 @@ _COMBINE: dict[str, Callable[[Column, Column], Column]] = {
 
 
 def with_previous(
-    points: DataFrame, key: str, time: str, value: str, split: Column, ties: Sequence[str] = ()
+    points: DataFrame,
+    key: str,
+    time: str,
+    value: str,
+    task_rows: int = HOT_KEY_ROWS,
+    ties: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``previous``: the last non-null ``value`` among the key's earlier points.
 
     No two points may agree in ``key``, ``time`` and the tie-breaking columns ``ties``.
     """
-    sliced = points.withColumn("_slice", F.when(split, interval_number(time, MINUTE)).otherwise(0))
+    moment, hour = F.unix_micros(time), interval_number(time, HOUR).alias("_hour")
+    points = materialize(points)
+    slices = F.ceil(F.count("*") / task_rows)
+    hours = points.groupBy(key, hour).agg(
+        F.min(moment).alias("_first"),
+        (F.floor((F.max(moment) - F.min(moment)) / slices) + 1).alias("_width"),
+        F.sum(F.count("*")).over(Window.partitionBy(key)).alias("rows"),
+    )
+    busy = Lookup(hours.where(F.col("rows") > task_rows).drop("rows"), key, "_hour")
 
     def last_before(partition: Sequence[str], order: Sequence[str]) -> Column:
         earlier = Window.partitionBy(*partition).orderBy(*order)
         frame = earlier.rowsBetween(Window.unboundedPreceding, -1)
         return F.last(value, ignorenulls=True).over(frame)
 
+    if not busy.count:
+        return points.withColumn("previous", last_before([key], [time, *ties]))
+    start = F.col("_first") + floor_to(moment - F.col("_first"), F.col("_width"))
+    sliced = busy.join(points.select("*", hour), "left")
+    sliced = sliced.withColumn("_slice", F.coalesce(start, F.lit(0)))
     inherited = (
-        sliced.where(split)
+        sliced.where(F.isnotnull("_width"))
         .groupBy(key, "_slice")
         .agg(F.max_by(value, F.when(F.isnotnull(value), F.struct(time, *ties))).alias(value))
         .select(key, "_slice", last_before([key], ["_slice"]).alias("_inherited"))
@@ -51,7 +71,7 @@ def with_previous(
         sliced.withColumn("previous", last_before([key, "_slice"], [time, *ties]))
         .join(inherited, [key, "_slice"], "left")
         .withColumn("previous", F.coalesce("previous", "_inherited"))
-        .drop("_slice", "_inherited")
+        .select(*points.columns, "previous")
     )
 
 
@@ -62,7 +82,7 @@ def with_trailing(
     measures: Measures,
     window: timedelta,
     closed: Closed,
-    split: Column,
+    task_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Add ``trailing_<measure>``: its sum or maximum over the key's last ``window`` of points.
 
@@ -73,15 +93,18 @@ def with_trailing(
     length = micros(window)
     if length <= 0 or length % 1000:
         raise ValueError("the window must be a positive number of milliseconds")
-    slice_length = length // _SLICES_PER_WINDOW
-    placed = points.withColumn("_at", F.unix_micros(time))
-    width = F.when(split, slice_length).otherwise(length)
-    ends = _window_ends(placed, key, measures, length, width, closed, prefix="_ends_")
+    placed = materialize(points).withColumn("_at", F.unix_micros(time))
+    busy = Lookup(_slice_widths(placed, key, length, task_rows), key)
+    placed = busy.join(placed, "left")
+    width = F.coalesce("_width", F.lit(length))
+    ends = _window_ends(placed, key, measures, length, width, closed, prefix="trailing_")
+    if not busy.count:
+        return ends.select(*points.columns, *(f"trailing_{name}" for name in measures))
 
     # The whole slices between a window's two ends are an open window over the slices' totals.
     slice_totals = (
-        placed.where(split)
-        .groupBy(key, floor_to(F.col("_at"), slice_length).alias("_at"))
+        placed.where(F.isnotnull("_width"))
+        .groupBy(key, floor_to(F.col("_at"), width).alias("_at"))
         .agg(*(_AGGREGATE[kind](F.col(name)).alias(name) for name, kind in measures.items()))
     )
     middles = _window_ends(
@@ -89,13 +112,23 @@ def with_trailing(
     ).select(key, F.col("_at").alias("_slice"), *(f"_middle_{name}" for name in measures))
 
     totals = {
-        f"trailing_{name}": _COMBINE[kind](F.col(f"_ends_{name}"), F.col(f"_middle_{name}"))
+        f"trailing_{name}": _COMBINE[kind](F.col(f"trailing_{name}"), F.col(f"_middle_{name}"))
         for name, kind in measures.items()
     }
     whole = ends.join(middles, [key, "_slice"], "left").withColumns(totals)
     return whole.select(*points.columns, *totals)
 
 
+def _slice_widths(points: DataFrame, key: str, length: int, task_rows: int) -> DataFrame:
+    """For each key whose busiest window overfills a task, a ``_width`` that divides the window."""
+    counts = points.groupBy(key, floor_to(F.col("_at"), length)).count()
+    peaks = counts.where(F.col("count") > task_rows).groupBy(key).agg(F.max("count").alias("peak"))
+    choices = F.lit([slices for slices in _SLICES_PER_WINDOW if length % slices == 0])
+    enough = F.filter(choices, lambda slices: slices >= F.col("peak") / task_rows)
+    slices = F.coalesce(F.array_min(enough), F.array_max(choices))
+    return peaks.select(key, F.call_function("div", F.lit(length), slices).alias("_width"))
+
+
 def _window_ends(
     points: DataFrame,
     key: str,

@@ -8,7 +8,7 @@ from tidemill.operators.graphs import connected_components, page_rank
 from tidemill.operators.ordered import with_previous
 from tidemill.operators.selection import of_type, with_values
 from tidemill.operators.services import is_error, request_logs
-from tidemill.operators.skew import HOT_KEY_ROWS, join_back, needs_splitting
+from tidemill.operators.skew import HOT_KEY_ROWS, join_back
 from tidemill.schemas import LOG
 from tidemill.scratch import materialize
 
@@ -57,8 +57,7 @@ def rank_faults(
     """
     logs = request_logs(facts)
     hops = logs.groupBy("request_id", "event_time", "service").agg(F.max("failed").alias("failed"))
-    split = needs_splitting(logs, "request_id", hot_key_rows)
-    steps = with_previous(hops, "request_id", "event_time", "service", split, ties=["service"])
+    steps = with_previous(hops, "request_id", "event_time", "service", hot_key_rows, ["service"])
 
     # Hops that are no failed call get a null caller, which keeps every service in the result.
     caller = F.when(F.col("failed") & (F.col("previous") != F.col("service")), F.col("previous"))

@@ -10,7 +10,7 @@ from tidemill.functions.times import MINUTE, utc_date
 from tidemill.operators.ordered import with_trailing
 from tidemill.operators.selection import of_type
 from tidemill.operators.services import is_error
-from tidemill.operators.skew import HOT_KEY_ROWS, needs_splitting
+from tidemill.operators.skew import HOT_KEY_ROWS
 from tidemill.schemas import LOG, PAYMENT
 
 
@@ -43,9 +43,8 @@ def payment_bursts(
         .groupBy("user_id", "paid_at")
         .agg(F.count("*").alias("payments"))
     )
-    split = needs_splitting(tries, "user_id", hot_key_rows)
     counted = with_trailing(
-        instants, "user_id", "paid_at", {"payments": "sum"}, window, "right", split
+        instants, "user_id", "paid_at", {"payments": "sum"}, window, "right", hot_key_rows
     )
     burst = F.col("trailing_payments")
     return (
@@ -156,7 +155,7 @@ def declines_after_errors(
         {"errors": "sum", "error_at": "max"},
         window,
         closed="both",
-        split=needs_splitting(setbacks, "user_id", hot_key_rows),
+        task_rows=hot_key_rows,
     )
     return (
         distinct.where("is_decline")

@@ -9,7 +9,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.exact import exact_mean, exact_percent, exact_sum
+from tidemill.functions.exact import (
+    exact_mean,
+    exact_parts,
+    exact_percent,
+    exact_sum,
+    mean_of,
+    merged_parts,
+)
 from tidemill.functions.times import (
     DAY,
     HOUR,
@@ -24,6 +31,7 @@ from tidemill.functions.times import (
 from tidemill.operators.alerts import is_severe
 from tidemill.operators.decode import EVENT, parse_events
 from tidemill.operators.selection import compute_once, of_type, since, within_last
+from tidemill.operators.sketches import QUANTILE_SKETCH_SIZE, quantile_sketch, quantiles, summarize
 from tidemill.rules import TEMPERATURE_BAND, Band
 from tidemill.schemas import ANOMALIES, LOG, PAYMENT, SENSOR
 
@@ -40,15 +48,34 @@ def ingest_health(audit: DataFrame, as_of: datetime, lookback: timedelta = HOUR)
 
 def ingestion_lag(audit: DataFrame, as_of: datetime, lookback: timedelta = HOUR) -> DataFrame:
     """Per family, the mean and worst whole seconds from a valid event's time to its arrival."""
-    lag = elapsed(EVENT["timestamp"].instant(), "ingested_at", SECOND)
     valid = within_last(audit, "ingested_at", as_of, lookback).where("is_valid")
+    return _with_lag(valid).groupBy("event_type").agg(*_lag_summary())
+
+
+def consumer_lag(audit: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per time of ingestion and family: the rows stored, and how long after their events."""
+    audited = _with_lag(audit).select("ingested_at", "event_type", "lag", F.lit(1).alias("audited"))
     return (
-        compute_once(parse_events(valid), "lag", lag)
-        .groupBy("event_type")
-        .agg(exact_mean("lag").alias("avg_lag_seconds"), F.max("lag").alias("max_lag_seconds"))
+        audited.unionByName(facts.select("ingested_at", "event_type"), allowMissingColumns=True)
+        .groupBy("ingested_at", "event_type")
+        .agg(
+            F.count("audited").alias("audit_rows"),
+            F.count_if(F.isnull("audited")).alias("fact_rows"),
+            *_lag_summary(),
+        )
+        .where("audit_rows > 0")
     )
 
 
+def _with_lag(audit: DataFrame) -> DataFrame:
+    lag = elapsed(EVENT["timestamp"].instant(), "ingested_at", SECOND)
+    return compute_once(parse_events(audit), "lag", F.when(F.col("is_valid"), lag))
+
+
+def _lag_summary() -> list[Column]:
+    return [exact_mean("lag").alias("avg_lag_seconds"), F.max("lag").alias("max_lag_seconds")]
+
+
 def anomalous_devices(
     facts: DataFrame,
     as_of: datetime,
@@ -71,28 +98,29 @@ def anomalous_devices(
 
 
 def service_error_rates(
-    facts: DataFrame, as_of: datetime, lookback: timedelta = HOUR, accuracy: int = 10_000
+    facts: DataFrame,
+    as_of: datetime,
+    lookback: timedelta = HOUR,
+    sketch_size: int = QUANTILE_SKETCH_SIZE,
 ) -> DataFrame:
-    """Error rate and latency per service, worst first. The p95's rank error is 1/accuracy."""
-    return (
-        within_last(of_type(facts, LOG), "event_time", as_of, lookback)
-        .groupBy("service")
-        .agg(
-            F.count("*").alias("total_logs"),
-            F.count_if(F.col("log_level") == "ERROR").alias("errors"),
-            exact_mean("latency_ms", places=1).alias("avg_latency_ms"),
-            F.percentile_approx("latency_ms", 0.95, accuracy).alias("p95_latency_ms"),
-        )
-        .select(
-            "service",
-            "total_logs",
-            "errors",
-            exact_percent("errors", "total_logs").alias("error_rate_pct"),
-            "avg_latency_ms",
-            F.col("p95_latency_ms").cast("double"),
-        )
-        .orderBy(F.desc("error_rate_pct"), "service")
+    """Error rate and latency per service, worst first. The p95 is exact up to ``sketch_size``."""
+    services = summarize(
+        within_last(of_type(facts, LOG), "event_time", as_of, lookback),
+        ["service"],
+        total_logs=("count(*)", "sum(total_logs)"),
+        errors=("count_if(log_level = 'ERROR')", "sum(errors)"),
+        latency=(exact_parts("latency_ms"), merged_parts("latency")),
+        sketch=quantile_sketch("latency_ms", sketch_size),
     )
+    p95 = F.when(F.col("latency.count") > 0, quantiles([0.95])[0].cast("double"))
+    return services.select(
+        "service",
+        "total_logs",
+        "errors",
+        exact_percent("errors", "total_logs").alias("error_rate_pct"),
+        mean_of("latency", places=1).alias("avg_latency_ms"),
+        p95.alias("p95_latency_ms"),
+    ).orderBy(F.desc("error_rate_pct"), "service")
 
 
 def regional_revenue(facts: DataFrame, as_of: datetime, lookback: timedelta = HOUR) -> DataFrame:

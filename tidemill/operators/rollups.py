@@ -5,15 +5,27 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemill.functions.exact import exact_mean, exact_sum
+from tidemill.functions.exact import PARTS, exact_parts, mean_of, merged_parts, sum_of
 from tidemill.functions.times import HOUR, MINUTE, floor_time, instant
 from tidemill.operators.selection import of_type, since
-from tidemill.schemas import EVENT_TYPES, LOG, PAYMENT, ROLLUPS, SENSOR
+from tidemill.schemas import BIGINT, DOUBLE, EVENT_TYPES, LOG, PAYMENT, ROLLUPS, SENSOR, columns
 
 ROLLUP_KEY = ("event_type", "window_start", "region", "entity_id")
 MEASURES = tuple(name for name in ROLLUPS.columns if name not in (*ROLLUP_KEY, "computed_at"))
 
+SUMMED = ("temperature_c", "humidity_pct", "pressure_hpa", "latency_ms", "amount_usd")
+
+# A minute's totals in a form that more facts can still be added to.
+PARTIAL_MINUTE = T.StructType(
+    [
+        *(ROLLUPS.schema[name] for name in ROLLUP_KEY),
+        *columns(events=BIGINT, failures=BIGINT, coldest=DOUBLE, hottest=DOUBLE),
+        *columns(**dict.fromkeys(SUMMED, PARTS)),
+    ]
+)
+
 
 def rollup_inputs(facts: DataFrame) -> DataFrame:
     """Give each fact its rollup key and a ``failed`` flag, and blank other families' measures."""
@@ -36,28 +48,59 @@ def rollup_inputs(facts: DataFrame) -> DataFrame:
     )
 
 
-def aggregate_minutes(inputs: DataFrame, computed_at: Column) -> DataFrame:
-    """Aggregate :func:`rollup_inputs` of all families in one shuffle, in a batch or a stream.
+def partial_minutes(inputs: DataFrame, *further: Column) -> DataFrame:
+    """Reduce :func:`rollup_inputs` to a :data:`PARTIAL_MINUTE` per key, and further aggregates."""
+    return inputs.groupBy(*ROLLUP_KEY).agg(
+        F.count("*").alias("events"),
+        F.count_if("failed").alias("failures"),
+        F.min("temperature_c").alias("coldest"),
+        F.max("temperature_c").alias("hottest"),
+        *(exact_parts(name).alias(name) for name in SUMMED),
+        *further,
+    )
+
+
+def merge_partials(partials: DataFrame, *further: Column) -> DataFrame:
+    """Add up the partial minutes of each key."""
+    return partials.groupBy(*ROLLUP_KEY).agg(
+        F.sum("events").alias("events"),
+        F.sum("failures").alias("failures"),
+        F.min("coldest").alias("coldest"),
+        F.max("hottest").alias("hottest"),
+        *(merged_parts(name).alias(name) for name in SUMMED),
+        *further,
+    )
+
 
-    ``computed_at`` is a constant or an aggregate. Revenue includes declined payments and takes
-    no account of the currency. Measures of other families are null, not zero.
+def finish_minutes(partials: DataFrame, computed_at: Column) -> DataFrame:
+    """The rollup rows of partial minutes.
+
+    Revenue includes declined payments and takes no account of the currency. Measures of other
+    families are null, not zero.
     """
-    family, rows = F.col("event_type"), F.count("*")
-    return inputs.groupBy(*ROLLUP_KEY).agg(
-        rows.alias("event_count"),
-        exact_mean("temperature_c").alias("avg_temperature_c"),
-        F.round(F.min("temperature_c"), 2).alias("min_temperature_c"),
-        F.round(F.max("temperature_c"), 2).alias("max_temperature_c"),
-        exact_mean("humidity_pct").alias("avg_humidity_pct"),
-        exact_mean("pressure_hpa").alias("avg_pressure_hpa"),
-        F.when(family != SENSOR, F.count_if("failed")).alias("error_count"),
-        exact_mean("latency_ms").alias("avg_latency_ms"),
-        exact_sum("amount_usd").alias("total_amount_usd"),
-        F.when(family == PAYMENT, rows).alias("txn_count"),
+    family, events = F.col("event_type"), F.col("events")
+    return partials.select(
+        *ROLLUP_KEY,
+        events.alias("event_count"),
+        mean_of("temperature_c").alias("avg_temperature_c"),
+        F.round("coldest", 2).alias("min_temperature_c"),
+        F.round("hottest", 2).alias("max_temperature_c"),
+        mean_of("humidity_pct").alias("avg_humidity_pct"),
+        mean_of("pressure_hpa").alias("avg_pressure_hpa"),
+        F.when(family != SENSOR, F.col("failures")).alias("error_count"),
+        mean_of("latency_ms").alias("avg_latency_ms"),
+        sum_of("amount_usd").alias("total_amount_usd"),
+        F.when(family == PAYMENT, events).alias("txn_count"),
         computed_at.alias("computed_at"),
     )
 
 
+def aggregate_minutes(inputs: DataFrame, computed_at: Column) -> DataFrame:
+    """Roll up :func:`rollup_inputs` in one shuffle. ``computed_at`` is constant or an aggregate."""
+    partials = partial_minutes(inputs, computed_at.alias("computed_at"))
+    return finish_minutes(partials, F.col("computed_at"))
+
+
 def minute_rollups(
     facts: DataFrame,
     as_of: datetime | None,

@@ -18,7 +18,7 @@ from tidemill.functions.times import (
 )
 from tidemill.operators.ordered import with_previous, with_trailing
 from tidemill.operators.selection import of_type, with_values
-from tidemill.operators.skew import HOT_KEY_ROWS, join_lookup, needs_splitting
+from tidemill.operators.skew import HOT_KEY_ROWS, join_lookup
 from tidemill.schemas import SENSOR
 
 SENSOR_MEASURES = ("temperature_c", "humidity_pct", "pressure_hpa", "battery_pct")
@@ -60,7 +60,7 @@ def rolling_outliers(
         {"count": "sum", "sum": "sum", "squares": "sum"},
         window,
         closed="left",
-        split=needs_splitting(readings, "device_id", hot_key_rows),
+        task_rows=hot_key_rows,
     )
 
     count, total = F.col("trailing_count"), F.col("trailing_sum")
@@ -126,16 +126,16 @@ def with_prior_reading(
         F.col("event_time").alias("timestamp"),
         F.struct("event_time", "ingested_at", *SENSOR_MEASURES).alias("reading"),
     )
-    both = readings.unionByName(
+    affected = breaches.select("entity_id").distinct()
+    both = join_lookup(readings, affected, "entity_id").unionByName(
         breaches.select("entity_id", "timestamp", F.lit(True).alias("asked")),
         allowMissingColumns=True,
     )
     timeline = both.groupBy("entity_id", "timestamp").agg(
         F.max("reading").alias("reading"), F.max("asked").alias("asked")
     )
-    split = needs_splitting(both, "entity_id", hot_key_rows)
     priors = (
-        with_previous(timeline, "entity_id", "timestamp", "reading", split)
+        with_previous(timeline, "entity_id", "timestamp", "reading", hot_key_rows)
         .where("asked")
         .select(
             "entity_id",
@@ -147,24 +147,24 @@ def with_prior_reading(
     return breaches.join(priors, ["entity_id", "timestamp"], "left")
 
 
-def latest_readings(facts: DataFrame, max_clock_lead: timedelta = 5 * MINUTE) -> DataFrame:
-    """Each device's number of readings and its newest one, from a batch or a stream.
+def trusted_readings(facts: DataFrame, max_clock_lead: timedelta = 5 * MINUTE) -> DataFrame:
+    """Each reading as a summary of itself, for :func:`merge_latest`, from a batch or a stream.
 
     A reading dated more than ``max_clock_lead`` after its arrival comes from a wrong clock. It is
     ignored, or it would hide every true reading until its time came.
     """
-    newest = F.max(F.struct("event_time", "ingested_at", *SENSOR_MEASURES))
+    is_trusted = elapsed_micros("ingested_at", "event_time") <= micros(max_clock_lead)
+    summary = "device_id", "1L AS readings", "event_time AS last_seen", "ingested_at"
+    return readings_with(facts).where(is_trusted).selectExpr(*summary, *SENSOR_MEASURES)
+
+
+def merge_latest(summaries: DataFrame) -> DataFrame:
+    """Each device's number of ``readings`` and its newest one, from any number of such rows."""
+    newest = F.max(F.struct("last_seen", "ingested_at", *SENSOR_MEASURES))
     return (
-        readings_with(facts)
-        .where(elapsed_micros("ingested_at", "event_time") <= micros(max_clock_lead))
-        .groupBy("device_id")
-        .agg(F.count("*").alias("readings"), newest.alias("newest"))
-        .select(
-            "device_id",
-            "readings",
-            F.col("newest.event_time").alias("last_seen"),
-            *(f"newest.{name}" for name in SENSOR_MEASURES),
-        )
+        summaries.groupBy("device_id")
+        .agg(F.sum("readings").alias("readings"), newest.alias("newest"))
+        .select("device_id", "readings", "newest.*")
     )
 
 
@@ -184,9 +184,8 @@ def battery_forecast(
         F.col("battery_pct").between(0, 100) & (F.col("event_time") <= instant(as_of))
     )
     levels = readings.groupBy("device_id", "event_time").agg(F.min("battery_pct").alias("level"))
-    split = needs_splitting(readings, "device_id", hot_key_rows)
     recharges = (
-        with_previous(levels, "device_id", "event_time", "level", split)
+        with_previous(levels, "device_id", "event_time", "level", hot_key_rows)
         .where(F.col("level") - F.col("previous") >= recharge_jump)
         .groupBy("device_id")
         .agg(F.max("event_time").alias("recharged_at"))
@@ -195,7 +194,7 @@ def battery_forecast(
     slope = F.regr_slope("level", elapsed_micros(instant(as_of), "event_time")) * micros(DAY)
     drain = F.when(-F.col("slope") >= min_drain, -F.col("slope"))
     return (
-        join_lookup(levels, recharges, "device_id", "left", hot_key_rows=hot_key_rows)
+        join_lookup(levels, recharges, "device_id", "left")
         .where(F.col("event_time") >= F.coalesce("recharged_at", "event_time"))
         .groupBy("device_id")
         .agg(

@@ -19,7 +19,7 @@ from tidemill.functions.times import (
 from tidemill.operators.ordered import with_trailing
 from tidemill.operators.rollups import latest_per_key
 from tidemill.operators.selection import of_type, since, with_values
-from tidemill.operators.skew import HOT_KEY_ROWS, needs_splitting
+from tidemill.operators.skew import HOT_KEY_ROWS
 from tidemill.rules import STANDARD_ERROR_RATE, ErrorRateRule
 from tidemill.schemas import LOG
 
@@ -47,7 +47,7 @@ def error_bursts(
         {"logs": "sum", "errors": "sum"},
         window,
         closed="right",
-        split=needs_splitting(logs, "service", hot_key_rows),
+        task_rows=hot_key_rows,
     )
     total, errors = F.col("trailing_logs"), F.col("trailing_errors")
     return counted.where((F.col("errors") > 0) & rule.fires(errors, total)).select(

@@ -20,15 +20,15 @@ def latency_percentiles(facts: DataFrame, size: int = QUANTILE_SKETCH_SIZE) -> D
 
     The two ends are exact, and every value is one of the service's own latencies.
     """
-    sketches = _summarize(
+    sketches = summarize(
         with_values(of_type(facts, LOG), "latency_ms").select("service", "latency_ms"),
         ["service"],
         samples=("count(*)", "sum(samples)"),
         least=("min(latency_ms)", "min(least)"),
         greatest=("max(latency_ms)", "max(greatest)"),
-        sketch=_quantile_sketch("latency_ms", size),
+        sketch=quantile_sketch("latency_ms", size),
     )
-    inner = _quantiles([percentile / 100 for percentile in range(1, 100)])
+    inner = quantiles([percentile / 100 for percentile in range(1, 100)])
     ladder = F.posexplode(F.concat(F.array("least"), inner, F.array("greatest")))
     rungs = sketches.select("service", "samples", ladder.alias("percentile", "latency_ms"))
     return rungs.select("service", "percentile", "samples", "latency_ms")
@@ -40,16 +40,16 @@ def lag_percentiles(facts: DataFrame, size: int = QUANTILE_SKETCH_SIZE) -> DataF
     The counts and the maximum are exact.
     """
     lag = elapsed("event_time", "ingested_at", MILLISECOND).alias("lag")
-    sketches = _summarize(
+    sketches = summarize(
         facts.select(utc_date("ingested_at").alias("day"), "event_type", lag),
         ["day", "event_type"],
         events=("count(*)", "sum(events)"),
         sub_second=("count_if(lag < 1000)", "sum(sub_second)"),
         max_lag_ms=("max(lag)", "max(max_lag_ms)"),
-        sketch=_quantile_sketch("lag", size),
+        sketch=quantile_sketch("lag", size),
     )
     levels = {"p50_lag_ms": 0.5, "p95_lag_ms": 0.95, "p99_lag_ms": 0.99}
-    found = _quantiles(list(levels.values()))
+    found = quantiles(list(levels.values()))
     return sketches.withColumns({name: found[at] for at, name in enumerate(levels)}).drop("sketch")
 
 
@@ -59,7 +59,7 @@ def active_users(facts: DataFrame, precision: int = 14) -> DataFrame:
     The facts are read once into a HyperLogLog sketch per day, and each sketch is merged into the
     seven days that it counts for. The standard error is about ``1.04 / sqrt(2 ** precision)``.
     """
-    daily = _summarize(
+    daily = summarize(
         facts.where(F.col("user_id") != "").select(utc_date("event_time").alias("day"), "user_id"),
         ["day"],
         events=("count(*)", "sum(events)"),
@@ -89,7 +89,7 @@ def noisy_entities(
     cut = min_share - tolerance / 2
     counters, most = round(8 / tolerance), round(2 / cut)
     entity = F.concat_ws(" ", F.hex("event_type"), "entity_id").alias("entity")
-    sketch = _summarize(
+    sketch = summarize(
         anomalies.select(F.lit(True).alias("everything"), entity),
         ["everything"],
         total_anomalies=("count(*)", "sum(total_anomalies)"),
@@ -111,25 +111,29 @@ def noisy_entities(
     )
 
 
-def _summarize(rows: DataFrame, keys: Sequence[str], **steps: tuple[str, str]) -> DataFrame:
-    """Aggregate in two steps, each column given as the SQL that builds it and that merges it.
+def summarize(
+    rows: DataFrame, keys: Sequence[str], **steps: tuple[Column | str, Column | str]
+) -> DataFrame:
+    """Aggregate in two steps, each column given as what builds it and what merges it, or their SQL.
 
     Every input split yields a sketch for each busy key. Merging them in groups first keeps any one
     task from receiving the sketches of a million splits.
     """
-    built = (
-        rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy(*keys, "_group")
-        .agg(*(F.expr(build).alias(name) for name, (build, _) in steps.items()))
-    )
-    merged = [F.expr(merge).alias(name) for name, (_, merge) in steps.items()]
-    return built.groupBy(*keys).agg(*merged)
+
+    def step(number: int) -> list[Column]:
+        chosen = {name: pair[number] for name, pair in steps.items()}
+        return [(F.expr(x) if isinstance(x, str) else x).alias(name) for name, x in chosen.items()]
+
+    grouped = rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
+    return grouped.groupBy(*keys, "_group").agg(*step(0)).groupBy(*keys).agg(*step(1))
 
 
-def _quantile_sketch(column: str, size: int) -> tuple[str, str]:
+def quantile_sketch(column: str, size: int) -> tuple[str, str]:
+    """The two steps of :func:`summarize` for a quantile sketch of a bigint column."""
     return f"kll_sketch_agg_bigint({column}, {size})", f"kll_merge_agg_bigint(sketch, {size})"
 
 
-def _quantiles(levels: Sequence[float]) -> Column:
+def quantiles(levels: Sequence[float]) -> Column:
+    """The values at ``levels`` of the column ``sketch``, which must not be empty."""
     ranks = ", ".join(f"{level}D" for level in levels)
     return F.expr(f"kll_sketch_get_quantile_bigint(sketch, array({ranks}))")

@@ -1,34 +1,38 @@
-"""Find the keys that hold many rows, and join without sending such a key to a single task."""
+"""Joins that never send all rows of a busy key to a single task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemill.operators.selection import with_values
 from tidemill.scratch import materialize
 
-MAX_HOT_KEYS = 2_000
+# A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = 50_000
-TASK_ROWS = 5_000_000
 BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 64 << 20
 
 
-def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> dict[object, int]:
-    """The row counts of the busiest keys with at least ``min_rows``, ``MAX_HOT_KEYS`` at most."""
-    counts = rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") >= min_rows)
-    return dict(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
+class Lookup:
+    """A table with one row per key, computed once and measured to choose how it is joined.
 
+    It is broadcast if both its rows and its bytes are few. Otherwise both sides are shuffled, in
+    a form that lets Spark split a hot key. A null key matches nothing.
+    """
 
-def needs_splitting(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> Column:
-    """A predicate for the keys whose rows should be spread over several tasks.
+    def __init__(self, rows: DataFrame, *keys: str, broadcast_rows: int = BROADCAST_ROWS) -> None:
+        self._rows, self._keys = materialize(with_values(rows, *keys)), list(keys)
+        size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+        self.count, total_bytes = self._rows.agg(F.count("*"), size).first()
+        self._is_small = self.count <= broadcast_rows and (total_bytes or 0) <= BROADCAST_BYTES
 
-    It only steers how work is divided, never a result. If there are too many such keys to list,
-    and even the smallest of the listed ones would overload a task, it holds for every key.
-    """
-    hot = hot_keys(rows, key, min_rows)
-    if len(hot) == MAX_HOT_KEYS and min(hot.values()) > TASK_ROWS:
-        return F.lit(True)
-    return F.col(key).isin(list(hot))
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Give ``rows`` the entry of their key; ``how`` is inner or left."""
+        if not self._is_small:
+            return join_back(rows, self._rows, self._keys, how)
+        entries = F.broadcast(self._rows) if self.count else self._rows.limit(0)
+        return rows.join(entries, self._keys, how)
 
 
 def join_lookup(
@@ -37,20 +41,9 @@ def join_lookup(
     key: str,
     how: str = "inner",
     broadcast_rows: int = BROADCAST_ROWS,
-    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """Join ``rows`` to a narrow ``lookup`` that has one row per key; ``how`` is inner or left.
-
-    The lookup is counted, and broadcast if it is small. Of a large one only the entries of the
-    hot keys are broadcast, and the other rows, which are evenly spread, are shuffled.
-    """
-    lookup = materialize(lookup)
-    if lookup.count() <= broadcast_rows:
-        return rows.join(F.broadcast(lookup), key, how)
-    is_hot = F.isnotnull(key) & F.col(key).isin(list(hot_keys(rows, key, hot_key_rows)))
-    stays = is_hot | F.isnull(key)
-    in_place = rows.where(stays).join(F.broadcast(lookup.where(is_hot)), key, how)
-    return in_place.unionByName(rows.where(~stays).join(lookup, key, how))
+    """Join ``rows`` to a :class:`Lookup` that is used just once."""
+    return Lookup(lookup, key, broadcast_rows=broadcast_rows).join(rows, how)
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

@@ -1,138 +1,204 @@
 """Learn the templates behind free-text log messages, and spot those that are new or surging.
 
-Words that hold a digit are taken to be variable, which leaves far fewer distinct *shapes* than
-messages. The other variable words are found by frequency, in the manner of Vaarandi, "A Data
-Clustering Algorithm for Mining Patterns from Event Logs" (2003): among lines of equal length,
-a template's fixed words recur in their positions together, and its variable ones much less
-often. Every line of a message is mined, stack traces included.
+A message is known by its first line. Further lines, such as a stack trace, are reported as variants
+of that line's template. Numbers, paths, addresses and quoted words are variable on sight, which
+leaves far fewer distinct *shapes* than messages. Names and other ids are found by comparing shapes:
+a *gap* is a position in a service's shapes that are equal everywhere else.
 """
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.functions.text import mask_numbers
 from tidemill.functions.times import HOUR, as_utc, instant
-from tidemill.operators.selection import of_type
+from tidemill.operators.selection import compute_once
 from tidemill.operators.services import is_error
 from tidemill.operators.skew import join_back
-from tidemill.schemas import LOG
 from tidemill.scratch import materialize
 
 WILDCARD = "<*>"
+MIN_VARIANTS = 4
+
+_VALUES = (
+    # A path, a dotted name, a mail address or a quoted word.
+    r"""(?<!\S)(?:[^\s/.@=]*+(?:/|[.@](?=\p{L}))\S*+|["']\S++)""",
+    # The value of a key=value pair.
+    r"(?<==)\S++",
+)
+_REPEATED_PHRASE = r"( \S++(?: \S++)??)\1{2,}+(?!\S)"
+# A word in no more logs than this may be an id, so it does not keep two shapes apart.
+_RARE_WORD_LOGS = 2
+_PASSES = 2
 
 
 def template_activity(
-    facts: DataFrame,
+    logs: DataFrame,
     as_of: datetime,
     recent: timedelta = HOUR,
-    min_variants: int = 3,
+    min_variants: int = MIN_VARIANTS,
+    min_new_logs: int = 3,
+    max_new_by_chance: float = 1e-3,
     min_surge_score: float = 4.0,
     min_surge_factor: float = 2.0,
 ) -> DataFrame:
-    """One row per service and template, with a ``status`` for the ``recent`` past.
+    """One row per service and template of ``logs``, with a ``status`` for the ``recent`` past.
 
     ``expected_recent`` is what the template's earlier share of the service's logs predicts, so a
     service that merely got busier raises no flag. ``surge_score`` is the excess over it in Poisson
-    deviations. A template is ``new`` if it only occurs in the recent past, ``surging`` if both its
-    score and its ratio to the expectation reach their minimum, and otherwise ``steady``.
+    deviations. A template is ``surging`` if both that and its ratio to the expectation reach their
+    minimum.
+
+    One that occurs only in the recent past is ``new`` if it has ``min_new_logs``, and if an old
+    wording would hardly have had so many logs all fall there. With less evidence it is ``rare``.
+    Any other template is ``steady``, and so is the empty message unless it surges.
     """
-    is_recent = F.col("event_time") > instant(as_utc(as_of) - recent)
-    masked = mask_numbers(F.coalesce("message", F.lit("")), WILDCARD)
-    shapes = materialize(
-        of_type(facts, LOG)
-        .groupBy("service", _distinct_lines(F.split(masked, r" ?\n ?")).alias("shape"))
-        .agg(
-            F.count("*").alias("occurrences"),
-            F.count_if(is_error()).alias("errors"),
-            F.count_if(is_recent).alias("recent_count"),
-            F.min("event_time").alias("first_seen"),
-            F.max("event_time").alias("last_seen"),
-        )
+    shapes = materialize(_count_shapes(logs, as_utc(as_of) - recent))
+    lines = shapes.groupBy("service", "shape").agg(F.sum("occurrences").alias("logs"))
+    traces = (
+        join_back(shapes, mine_templates(lines, min_variants), ["service", "shape"])
+        .groupBy("service", "template", "trace")
+        .agg(*_totals())
     )
-    templates = (
-        join_back(shapes, mine_templates(shapes, min_variants), ["shape"])
-        .groupBy("service", "template")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("occurrences", "errors", "recent_count")),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
+    traced = F.when(F.col("trace") != "", F.struct("occurrences", "trace"))
+    templates = traces.groupBy("service", "template").agg(
+        *_totals(),
+        F.coalesce(F.sum(traced["occurrences"]), F.lit(0)).alias("with_trace"),
+        F.count(traced).alias("trace_variants"),
+        F.max(traced)["trace"].alias("common_trace"),
     )
 
-    seen, expected = F.col("recent_count"), F.col("expected_recent")
+    seen, expected, growth = F.col("recent_count"), F.col("expected_recent"), F.col("growth")
     earlier = F.col("occurrences") - seen
-    growth = shapes.groupBy("service").agg(
+    services = shapes.groupBy("service").agg(
         F.try_divide(F.sum(seen), F.sum(earlier)).alias("growth")
     )
+    by_chance = F.coalesce(F.pow(growth / (1 + growth), seen), F.lit(0.0))
+    is_proven = (seen >= min_new_logs) & (by_chance <= max_new_by_chance)
+    is_unknown = (earlier == 0) & (F.col("template") != "")
     is_surging = (F.col("surge_score") >= min_surge_score) & (seen >= min_surge_factor * expected)
-    status = F.when(earlier == 0, "new").when(is_surging, "surging").otherwise("steady")
+    status = (
+        F.when(is_unknown, F.when(is_proven, "new").otherwise("rare"))
+        .when(is_surging, "surging")
+        .otherwise("steady")
+    )
     return (
-        join_back(templates, growth, ["service"])
-        .withColumn("expected_recent", F.coalesce(earlier * F.col("growth"), F.lit(0.0)))
+        join_back(templates, services, ["service"])
+        .withColumn("expected_recent", F.coalesce(earlier * growth, F.lit(0.0)))
         .withColumn("surge_score", (seen - expected) / F.sqrt(expected + 1))
         .withColumn("status", status)
         .drop("growth")
     )
 
 
-def mine_templates(shapes: DataFrame, min_variants: int = 3) -> DataFrame:
-    """Map each distinct ``shape`` to its ``template``: those of its lines, without repeats.
+def mine_templates(shapes: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFrame:
+    """The ``template`` of each distinct ``service`` and ``shape``, given its number of ``logs``.
 
-    A position becomes a wildcard only if at least ``min_variants`` different words fill it.
+    The second pass folds what the first left apart into the templates that it made.
     """
-    lines = (
-        shapes.select("shape")
-        .distinct()
-        .select("shape", F.posexplode(F.split("shape", "\n")).alias("position", "line"))
-    )
+    shapes = shapes.withColumn("template", F.col("shape"))
+    for _ in range(_PASSES):
+        drafts = shapes.groupBy("service", "template").agg(F.sum("logs").alias("logs"))
+        general = _generalize(materialize(drafts), min_variants)
+        shapes = materialize(
+            join_back(shapes, general, ["service", "template"])
+            .withColumn("template", F.col("general"))
+            .drop("general")
+        )
+    return shapes.drop("logs")
+
+
+def _count_shapes(logs: DataFrame, recent_from: datetime) -> DataFrame:
+    masked = mask_numbers(F.coalesce("message", F.lit("")), WILDCARD)
+    for pattern in _VALUES:
+        masked = F.regexp_replace(masked, pattern, WILDCARD)
+    lines = F.array_remove(F.split(F.regexp_replace(masked, _REPEATED_PHRASE, "$1"), r" ?\n ?"), "")
+    # Each line counts once, so that stack traces of different depths look the same.
+    further = F.array_distinct(F.slice("lines", 2, F.size("lines")))
     return (
-        join_back(lines, _line_templates(lines.select("line").distinct(), min_variants), ["line"])
-        .groupBy("shape")
-        .agg(_distinct_lines(_in_position_order("template")["template"]).alias("template"))
+        compute_once(logs, "lines", lines)
+        .groupBy(
+            "service",
+            F.coalesce(F.get("lines", 0), F.lit("")).alias("shape"),
+            F.array_join(further, "\n").alias("trace"),
+        )
+        .agg(
+            F.count("*").alias("occurrences"),
+            F.count_if(is_error()).alias("errors"),
+            F.count_if(F.col("event_time") > instant(recent_from)).alias("recent_count"),
+            F.min("event_time").alias("first_seen"),
+            F.max("event_time").alias("last_seen"),
+        )
     )
 
 
-def _line_templates(lines: DataFrame, min_variants: int) -> DataFrame:
-    split = F.split("line", " ")
-    words = lines.select(
-        "line", F.size(split).alias("length"), F.posexplode(split).alias("position", "word")
+def _totals() -> list[Column]:
+    return [
+        *(F.sum(name).alias(name) for name in ("occurrences", "errors", "recent_count")),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    ]
+
+
+def _generalize(drafts: DataFrame, min_variants: int) -> DataFrame:
+    """Add ``general``: the template with a wildcard for each word that is found to be variable.
+
+    That is a word in a gap with ``min_variants`` different words, or in one where a wildcard
+    already has as many logs. It is also any word after a *cue*, such as "tenant", whose followers
+    are largely known from gaps of the first kind. Cues carry over to rare shapes and all services.
+    """
+    words, word = materialize(_words_in_gaps(drafts)), F.col("word")
+    gaps = words.groupBy("gap").agg(
+        (F.count_distinct(word) >= min_variants).alias("is_varied"),
+        F.sum(F.when(word == WILDCARD, F.col("logs"))).alias("wildcard_logs"),
     )
-    slot = ["length", "position", "word"]
-    unmasked = words.where(F.col("word") != WILDCARD)
-    supports = unmasked.groupBy(*slot).agg(F.count("*").alias("support"))
-
-    # Most words of a line are fixed, so its median support is that of a fixed word.
-    ranked = F.sort_array(F.array_compact("words.support"))
-    draft = F.transform(
-        "words",
-        lambda w: F.when(w.support * min_variants > F.col("typical"), w.word).otherwise(WILDCARD),
+    judged = materialize(join_back(words, gaps, ["gap"]))
+    followers = judged.groupBy("cue", "word").agg(F.max("is_varied").alias("is_value"))
+    values = F.count_if("is_value")
+    cues = followers.groupBy("cue").agg(
+        ((values >= 2 * min_variants) & (4 * values >= F.count("*"))).alias("is_cued")
     )
-    drafted = (
-        join_back(words, supports, slot, "left")
+    is_variable = F.col("is_varied") | F.col("is_cued") | (F.col("wildcard_logs") >= F.col("logs"))
+    variable = (
+        join_back(judged, cues.where(F.isnotnull("cue")), ["cue"], "left")
+        .where(is_variable)
         .groupBy("line")
-        .agg(_in_position_order("word", "support").alias("words"))
-        .withColumn("typical", F.get(ranked, (F.size(ranked) / 2).cast("int")))
-        .select("line", F.array_join(draft, " ").alias("draft"), F.inline("words"))
+        .agg(F.collect_list("position").alias("positions"))
+    )
+    general = F.transform(
+        F.split("template", " "),
+        lambda each, at: F.when(F.array_contains("positions", at), WILDCARD).otherwise(each),
     )
-
-    # A rare word that nothing else replaces belongs to a rare template, and is put back.
-    variants = drafted.groupBy("draft", "position").agg(F.count_distinct("word").alias("variants"))
-    word = F.when(F.col("variants") >= min_variants, WILDCARD).otherwise(F.col("word"))
     return (
-        join_back(drafted, variants, ["draft", "position"])
-        .withColumn("word", word)
-        .groupBy("line")
-        .agg(F.array_join(_in_position_order("word")["word"], " ").alias("template"))
+        drafts.withColumn("line", _line_id())
+        .join(variable, "line", "left")
+        .select("service", "template", F.array_join(general, " ").alias("general"))
     )
 
 
-def _in_position_order(*names: str) -> Column:
-    """Aggregate: the parts of one line or one message, put back in order."""
-    return F.sort_array(F.collect_list(F.struct("position", *names)))
+def _line_id() -> Column:
+    return F.xxhash64(F.isnull("service"), "service", "template")
 
 
-def _distinct_lines(lines: Column) -> Column:
-    """Join lines, each once, so that stack traces of different depths look the same."""
-    return F.array_join(F.array_distinct(F.array_remove(lines, "")), "\n")
+def _words_in_gaps(drafts: DataFrame) -> DataFrame:
+    """Each word with its ``line``, ``position``, ``cue`` and ``gap``, a hash of all around it."""
+    word, position = F.col("word"), F.col("position")
+    # The first word has only its closing mark for a cue, as in "name: ...".
+    before = F.coalesce(F.get("words", position - 1), F.regexp_substr(word, F.lit(r"[:\]]$")))
+    words = (
+        compute_once(drafts.withColumn("line", _line_id()), "words", F.split("template", " "))
+        .select("*", F.posexplode("words").alias("position", "word"))
+        .withColumn("cue", F.when(~before.contains(WILDCARD), before))
+        .select("service", "line", "logs", "position", "word", "cue")
+    )
+    rarity = words.groupBy("word").agg((F.sum("logs") <= _RARE_WORD_LOGS).alias("is_rare"))
+    mark = F.xxhash64(position, F.when(~F.col("is_rare"), word).otherwise(WILDCARD))
+    marked = join_back(words, rarity, ["word"]).withColumn("mark", mark)
+    in_line = Window.partitionBy("line")
+    others = F.bit_xor("mark").over(in_line).bitwiseXOR(F.col("mark"))
+    # Without a common word among the others, there is nothing to recognize the shape by.
+    is_anchor = (~F.col("is_rare") & (word != WILDCARD)).cast("int")
+    lone_line = F.when(F.sum(is_anchor).over(in_line) == is_anchor, F.col("line"))
+    gap = F.xxhash64(F.isnull("service"), "service", position, others, lone_line)
+    return marked.select("line", "logs", "position", "word", "cue", gap.alias("gap"))

@@ -1,43 +1,42 @@
 """Stop alert storms: one alert per pause, which counts the anomalies that it covers.
 
-Each alert's time depends on the one before, so a key has to be walked in order. To keep a storm
-out of that single task, its anomalies are first packed by the second, in parallel, and a crowded
-pack enters the walk as a summary. Only a pack in which a pause turns out to end is needed in
-full. Those few are opened, and the walk is repeated until it has met no other.
+Each alert's time depends on the one before, so a key has to be walked in order. But a quiet gap of
+a whole pause starts the chain afresh, so the *storms* between such gaps are walked independently.
+
+To keep a dense storm out of a single task, its anomalies are first packed by the second, and a
+crowded pack enters the walk as its two ends. Only a pack in which a pause turns out to end is
+needed in full. Those few are opened, and the walk is repeated until it has met no other.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.functions.times import MINUTE, SECOND, interval_number, micros
+from tidemill.functions.times import MINUTE, SECOND, elapsed_micros, interval_number, micros
 from tidemill.operators.alerts import is_severe
 from tidemill.operators.selection import no_rows
-from tidemill.schemas import BIGINT, BOOLEAN, STRING, columns
-from tidemill.scratch import materialize
+from tidemill.operators.skew import join_back
+from tidemill.schemas import ANOMALIES, BIGINT, BOOLEAN, STRING, columns
+from tidemill.scratch import cached, materialize
+from tidemill.workers import prepare_workers
 
 ALERT_KEY = ("event_type", "entity_id", "anomaly_type")
 ALERT_PAUSE = 5 * MINUTE
+CROWDED_PACK = 200
 
-# The part of a pack that one alert covers. It is only a guess if the pack was summarized.
-_SHARE = columns(
-    **dict.fromkeys(ALERT_KEY, STRING),
-    pack=BIGINT,
-    guessed=BOOLEAN,
-    alerted_at=BIGINT,
-    rows=BIGINT,
-    critical=BOOLEAN,
-)
+# An alert and the pack that it lies in. Its time is only a guess if the pack was summarized.
+_STEP = columns(**dict.fromkeys(ALERT_KEY, STRING), pack=BIGINT, at=BIGINT, guessed=BOOLEAN)
 
 
 def throttle_alerts(
     anomalies: DataFrame,
     pause: timedelta = ALERT_PAUSE,
     known: DataFrame | None = None,
-    crowded_pack: int = 200,
+    crowded_pack: int = CROWDED_PACK,
 ) -> DataFrame:
     """At most one alert per entity and anomaly type every ``pause``.
 
@@ -50,71 +49,114 @@ def throttle_alerts(
     if known is not None:
         covered = F.col("suppressed") + 1
         rows = rows.union(known.select(*ALERT_KEY, "alerted_at", "worst_severity", covered))
-    packs = _pack(rows, min(SECOND, pause))
-
-    pack_key = [*ALERT_KEY, "pack"]
-    is_summarized = (F.size("points") > crowded_pack) & F.isnull("guessed")
-    opened = no_rows(anomalies.sparkSession, _SHARE).select(*pack_key, "guessed")
-    while True:
-        shares = materialize(
-            packs.join(opened, pack_key, "left")
-            .withColumn("summarized", is_summarized)
-            .withColumn("points", F.expr("if(summarized, summary, points)"))
-            .select(*pack_key, "summarized", "points.at", "points.rows", "points.critical")
-            .repartition(*ALERT_KEY)
-            .sortWithinPartitions(*pack_key)
-            .mapInPandas(_walker(micros(pause)), _SHARE)
-        )
-        guesses = shares.where("guessed").select(*opened.columns)
-        if guesses.isEmpty():
-            break
-        opened = opened.union(guesses.distinct())
-
-    return shares.groupBy(*ALERT_KEY, F.timestamp_micros("alerted_at").alias("alerted_at")).agg(
+    nearby = _with_nearby_alerts(rows, alert_times(rows, pause, crowded_pack), pause)
+    latest = F.array_max(F.filter("alerts", lambda time: time <= F.col("timestamp")))
+    is_critical = F.max(F.col("severity") == "CRITICAL")
+    return nearby.groupBy(*ALERT_KEY, latest.alias("alerted_at")).agg(
         (F.sum("rows") - 1).alias("suppressed"),
-        F.when(F.max("critical"), "CRITICAL").otherwise("HIGH").alias("worst_severity"),
+        F.when(is_critical, "CRITICAL").otherwise("HIGH").alias("worst_severity"),
     )
 
 
-def _pack(rows: DataFrame, length: timedelta) -> DataFrame:
-    """Per key and interval, its distinct moments in order, and a summary of just the two ends."""
-
-    def point(time: Column, count: Column, critical: Column) -> Column:
-        at = F.unix_micros(time).alias("at")
-        return F.struct(at, count.alias("rows"), critical.alias("critical"))
-
-    time, count, critical = F.col("timestamp"), F.col("rows"), F.col("critical")
-    first = point(F.min(time), F.sum(count), F.max(critical))
-    last = point(F.max(time), F.lit(0), F.lit(False))
-    return (
-        rows.groupBy(*ALERT_KEY, time)
-        .agg(F.sum(count).alias("rows"), F.max(F.col("severity") == "CRITICAL").alias("critical"))
-        .groupBy(*ALERT_KEY, interval_number(time, length).alias("pack"))
-        .agg(
-            F.sort_array(F.collect_list(point(time, count, critical))).alias("points"),
-            F.array(first, last).alias("summary"),
-        )
-    )
+def strongest_per_moment(severe: DataFrame) -> DataFrame:
+    """One anomaly per key and time: a critical one first, then that with the greatest values."""
+    is_critical = F.col("severity") == "CRITICAL"
+    rank = F.struct(is_critical, "raw_value", "threshold", "description", "region", "severity")
+    strongest = severe.groupBy(*ALERT_KEY, "timestamp").agg(F.max(rank).alias("best"))
+    return strongest.select(*ALERT_KEY, "timestamp", "best.*").select(*ANOMALIES.columns)
 
 
-def _walker(pause: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """A task that shares ordered packs out to alerts. No pack is long enough to start two."""
-    names = _SHARE.fieldNames()
-
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current_key, alerted_at = None, 0
-        for batch in batches:
-            shares = []
-            for *key, pack, summarized, at, rows, critical in batch.itertuples(False, None):
-                due = alerted_at + pause
-                cut = at.searchsorted(due) if key == current_key else 0
-                guessed = summarized and 0 < cut < len(at)
-                origin = (*key, pack, guessed)
-                if cut > 0:
-                    shares.append((*origin, alerted_at, rows[:cut].sum(), critical[:cut].any()))
-                if cut < len(at):
-                    current_key, alerted_at = key, due if guessed else at[cut]
-                    shares.append((*origin, alerted_at, rows[cut:].sum(), critical[cut:].any()))
-            yield pd.DataFrame(shares, columns=names)
-
-    return walk
+def anomalies_that_alert(moments: DataFrame, sent: DataFrame, pause: timedelta) -> DataFrame:
+    """Those of :func:`strongest_per_moment` that alert, keeping a ``pause`` from all ``sent``."""
+    is_covered = F.exists(
+        "alerts", lambda time: F.abs(elapsed_micros(time, "timestamp")) < micros(pause)
+    )
+    free = _with_nearby_alerts(moments, sent, pause).where(~F.coalesce(is_covered, F.lit(False)))
+    alerting = moments.join(alert_times(free, pause), [*ALERT_KEY, "timestamp"], "left_semi")
+    return alerting.select(*ANOMALIES.columns)
+
+
+def alert_times(rows: DataFrame, pause: timedelta, crowded_pack: int = CROWDED_PACK) -> DataFrame:
+    """The key and ``timestamp`` of each key's first row, of the first a pause later, and so on."""
+    prepare_workers(rows.sparkSession)
+    pack_key, length = [*ALERT_KEY, "pack"], micros(pause)
+    is_summarized = (F.size("at") > crowded_pack) & F.isnull("guessed")
+    opened = no_rows(rows.sparkSession, _STEP).select(*pack_key, "guessed")
+    with cached(_packs_by_storm(rows, pause)) as packs:
+        while True:
+            steps = materialize(
+                packs.join(opened, pack_key, "left")
+                .withColumn("summarized", is_summarized)
+                .withColumn("at", F.expr("if(summarized, array(at[0], element_at(at, -1)), at)"))
+                .repartition(*ALERT_KEY, "storm")
+                .sortWithinPartitions(*ALERT_KEY, F.col("at")[0])
+                .mapInArrow(lambda batches: _walk(batches, length), _STEP)
+            )
+            guesses = steps.where("guessed").select(*opened.columns)
+            if guesses.isEmpty():
+                return steps.select(*ALERT_KEY, F.timestamp_micros("at").alias("timestamp"))
+            opened = opened.union(guesses.distinct())
+
+
+def _with_nearby_alerts(rows: DataFrame, alerts: DataFrame, pause: timedelta) -> DataFrame:
+    """Add ``alerts``: the key's few alert times in the row's pause-long interval and both next."""
+    interval = interval_number("timestamp", pause)
+    spread = alerts.withColumn("interval", F.explode(F.sequence(interval - 1, interval + 1)))
+    times = spread.groupBy(*ALERT_KEY, "interval").agg(F.collect_set("timestamp").alias("alerts"))
+    return join_back(rows.withColumn("interval", interval), times, [*ALERT_KEY, "interval"], "left")
+
+
+def _packs_by_storm(rows: DataFrame, pause: timedelta) -> DataFrame:
+    """Per key and second, its distinct microseconds in order, and the one that began its storm.
+
+    No quiet gap fits inside a pause-long interval, so only the ends of those are compared.
+    """
+    interval = [*ALERT_KEY, "interval"]
+    placed = rows.withColumns(
+        {
+            "at": F.unix_micros("timestamp"),
+            "interval": interval_number("timestamp", pause),
+            "pack": interval_number("timestamp", min(SECOND, pause)),
+        }
+    )
+    ends = placed.groupBy(*interval).agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    in_order, first = Window.partitionBy(*ALERT_KEY).orderBy("interval"), F.col("first")
+    goes_on = first - F.lag("last").over(in_order) < micros(pause)
+    beginnings = ends.withColumn("storm", F.when(goes_on, None).otherwise(first))
+    storms = beginnings.select(*interval, F.max("storm").over(in_order).alias("storm"))
+    packs = placed.groupBy(*interval, "pack").agg(F.sort_array(F.collect_set("at")).alias("at"))
+    return packs.join(storms, interval)
+
+
+def _walk(batches: Iterable[pa.RecordBatch], pause: int) -> Iterator[pa.RecordBatch]:
+    """Step through all storms of a batch at once, from each alert to the next by binary search."""
+    carried_due = 0
+    for packs in batches:
+        at = packs["at"].flatten().to_numpy()
+        sizes = packs["at"].value_lengths().to_numpy()
+        pack_starts = sizes.cumsum() - sizes
+        begins_storm = at[pack_starts] == packs["storm"].to_numpy()
+        firsts = np.union1d(0, pack_starts[begins_storm])
+        ends, due = np.append(firsts[1:], len(at)), at[firsts]
+        if not begins_storm[0]:
+            due[0] = carried_due
+
+        # The storms are laid end to end on one ascending line, so that one search serves all.
+        gaps = np.diff(at, prepend=0)
+        gaps[firsts] = 1
+        line = gaps.cumsum()
+        shifts = line[firsts] - at[firsts]
+        is_summary = packs["summarized"].to_numpy(zero_copy_only=False)
+        active, steps = np.arange(len(firsts)), []
+        while len(active):
+            found = np.maximum(line.searchsorted(due[active] + shifts[active]), firsts[active])
+            active, found = active[found < ends[active]], found[found < ends[active]]
+            pack = pack_starts.searchsorted(found, "right") - 1
+            guessed = is_summary[pack] & (found > pack_starts[pack]) & (at[found] > due[active])
+            times = np.where(guessed, due[active], at[found])
+            due[active] = times + pause
+            steps.append((pack, times, guessed))
+        carried_due = due[-1]
+        pack, times, guessed = map(np.concatenate, zip(*steps))
+        origins = packs.select([*ALERT_KEY, "pack"]).take(pack)
+        yield pa.record_batch([*origins.columns, times, guessed], _STEP.names)

@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.operators.conform import accepted, refused
-from tidemill.operators.decode import DROP_REASONS, enrich, open_envelopes, with_drop_reason
+from tidemill.operators.decode import (
+    DROP_REASONS,
+    Clock,
+    IngestClock,
+    enrich,
+    open_envelopes,
+    with_drop_reason,
+)
 from tidemill.operators.flatten import flatten, with_event_id
 from tidemill.operators.validate import validate
 from tidemill.rules import STANDARD_CHECKS, Checks
-from tidemill.schemas import AUDIT, ENVELOPE, FACTS
+from tidemill.schemas import AUDIT, ENVELOPE, FACTS, TableSpec
 
 INVALID = "invalid"
 SCHEMA_REJECTED = "schema_rejected"
@@ -19,7 +26,10 @@ OUTCOMES = (*DROP_REASONS, INVALID, SCHEMA_REJECTED, STORED)
 
 
 def screen(
-    messages: DataFrame, as_of: datetime | None, checks: Checks = STANDARD_CHECKS
+    messages: DataFrame,
+    as_of: datetime | None,
+    checks: Checks = STANDARD_CHECKS,
+    clock: IngestClock = Clock.PUBLISHED,
 ) -> DataFrame:
     """Decode, gate, validate and enrich, without a shuffle and without losing a row.
 
@@ -28,11 +38,15 @@ def screen(
     """
     envelope = F.when(F.isnotnull("reason"), F.struct(*ENVELOPE.fieldNames()))
     gated = with_drop_reason(open_envelopes(messages)).withColumn("envelope", envelope)
-    return with_event_id(enrich(validate(gated, checks), as_of)).drop("data", "attributes")
+    return with_event_id(enrich(validate(gated, checks), as_of, clock)).drop("data", "attributes")
 
 
 def triage(
-    messages: DataFrame, as_of: datetime | None, checks: Checks = STANDARD_CHECKS
+    messages: DataFrame,
+    as_of: datetime | None,
+    checks: Checks = STANDARD_CHECKS,
+    clock: IngestClock = Clock.PUBLISHED,
+    facts: TableSpec = FACTS,
 ) -> DataFrame:
     """:func:`screen` the messages, and add the fact columns and one of the :data:`OUTCOMES`."""
     unless_dropped = (
@@ -40,7 +54,7 @@ def triage(
         .when(F.col("bad_columns") != "", SCHEMA_REJECTED)
         .otherwise(STORED)
     )
-    flattened = flatten(screen(messages, as_of, checks)).drop("event")
+    flattened = flatten(screen(messages, as_of, checks, clock), facts).drop("event")
     return flattened.withColumn("outcome", F.coalesce("reason", unless_dropped))
 
 
@@ -54,9 +68,9 @@ def valid_events(triaged: DataFrame) -> DataFrame:
     return triaged.where(F.isnull("reason") & F.col("is_valid"))
 
 
-def fact_rows(triaged: DataFrame) -> DataFrame:
+def fact_rows(triaged: DataFrame, facts: TableSpec = FACTS) -> DataFrame:
     """One row for each valid event that fits the fact table."""
-    return accepted(valid_events(triaged), FACTS)
+    return accepted(valid_events(triaged), facts)
 
 
 def refused_facts(triaged: DataFrame) -> DataFrame:

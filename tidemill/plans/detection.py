@@ -11,9 +11,8 @@ from tidemill.operators.alerts import parse_alerts, severe_anomalies
 from tidemill.operators.decode import decode
 from tidemill.operators.incidents import anomaly_rates
 from tidemill.plans import inputs
-from tidemill.plans.inputs import PRESENT
+from tidemill.plans.inputs import FEED_BATCH, PRESENT
 from tidemill.rules import STANDARD_RULES, Band, DetectionRules
-from tidemill.sources.batches import batch_id_of
 from tidemill.sources.warehouse import Warehouse
 
 # A stricter profile: narrower bands, low batteries, warnings and smaller payments.
@@ -91,7 +90,7 @@ def filter_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit the alerts of all stored anomalies again, as for a new subscriber; return them."""
     anomalies, warehouse = inputs.anomalies(spark, data_dir), inputs.new_warehouse(spark)
-    emit_alerts(anomalies, warehouse, batch_id_of(anomalies))
+    emit_alerts(anomalies, warehouse.alerts.write, FEED_BATCH)
     return parse_alerts(warehouse.alerts.read()).drop("body")
 
 
@@ -115,5 +114,5 @@ def _detect(
 
 def _run_detection(spark: SparkSession, data_dir: str, as_of: datetime) -> Warehouse:
     messages, warehouse = inputs.messages(spark, data_dir), inputs.new_warehouse(spark)
-    detect_and_alert(messages, warehouse, batch_id_of(messages), as_of)
+    detect_and_alert(messages, warehouse, FEED_BATCH, as_of)
     return warehouse

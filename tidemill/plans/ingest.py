@@ -1,26 +1,36 @@
 """Queries that take in the feed: its stages one by one, and the jobs that store it."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.functions.times import HOUR, instant
 from tidemill.jobs import ingest as jobs
+from tidemill.jobs import migration
 from tidemill.operators import decode, triage
 from tidemill.operators.conform import refused
 from tidemill.operators.detect import find_breaches
+from tidemill.operators.flatten import FactField
+from tidemill.operators.reports import consumer_lag
 from tidemill.operators.selection import of_type, spread
 from tidemill.operators.validate import validate
 from tidemill.plans import inputs
-from tidemill.plans.inputs import PRESENT
-from tidemill.schemas import ANOMALIES, LOG, PAYMENT, SENSOR
+from tidemill.plans.inputs import FEED_BATCH, PRESENT
+from tidemill.schemas import ANOMALIES, BIGINT, BOOLEAN, LOG, PAYMENT, SENSOR, STRING
 from tidemill.scratch import cached, new_scratch
-from tidemill.sources.batches import batch_id_of
 from tidemill.sources.envelopes import read_envelopes
 from tidemill.sources.replay import lay_out_files, restore_file_names
 
 _METADATA = ["message_id", "publish_time", "source", "pipeline_ver", "ingested_at"]
 
+NEWER_FIELDS = (
+    FactField("firmware", SENSOR, ["firmware"], STRING),
+    FactField("signal_dbm", SENSOR, ["payload", "signal_dbm"], BIGINT),
+    FactField("recurring", PAYMENT, ["payload", "recurring"], BOOLEAN),
+)
+
 
 def source_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's envelopes as delivered, each with the producer that its attributes name."""
@@ -100,23 +110,22 @@ def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_audit_table(spark: SparkSession, data_dir: str, as_of: datetime = PRESENT) -> DataFrame:
     """Store every gated event of the feed with its verdict; return the audit table."""
     screened, warehouse = _screened(spark, data_dir, as_of), inputs.new_warehouse(spark)
-    jobs.store_audit(screened, warehouse, batch_id_of(screened))
+    jobs.store_audit(screened, warehouse, FEED_BATCH)
     return warehouse.audit.read()
 
 
 def ingest_fact_table(spark: SparkSession, data_dir: str, as_of: datetime = PRESENT) -> DataFrame:
     """Store the feed's valid events, setting misfits aside; return the fact table."""
     triaged, warehouse = _triaged(spark, data_dir, as_of), inputs.new_warehouse(spark)
-    batch_id = batch_id_of(triaged)
     with cached(triaged):
-        jobs.store_facts(triaged, warehouse, batch_id)
+        jobs.store_facts(triaged, warehouse, FEED_BATCH)
     return warehouse.facts.read()
 
 
 def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the messages that get no audit row, each with its reason, and return them."""
     screened, warehouse = _screened(spark, data_dir), inputs.new_warehouse(spark)
-    jobs.store_dead_letters(screened, warehouse, batch_id_of(screened))
+    jobs.store_dead_letters(screened, warehouse, FEED_BATCH)
     return warehouse.dead_letters.read().drop("attributes")
 
 
@@ -125,7 +134,7 @@ def quarantine_schema_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     messages, warehouse = inputs.messages(spark, data_dir), inputs.new_warehouse(spark)
     facts = triage.refused_facts(triage.triage(messages, PRESENT))
     anomalies = refused(find_breaches(decode.decode(messages, PRESENT)), ANOMALIES)
-    warehouse.quarantine.write(facts.unionByName(anomalies), batch_id_of(messages))
+    warehouse.quarantine.write(facts.unionByName(anomalies), FEED_BATCH)
     return warehouse.quarantine.read()
 
 
@@ -133,13 +142,42 @@ def merge_new_messages(spark: SparkSession, data_dir: str, as_of: datetime = PRE
     """Merge the feed, as a backlog, into a copy of the audit log; return the rows added."""
     messages, warehouse = inputs.messages(spark, data_dir), inputs.new_warehouse(spark)
     inputs.copy_into(warehouse.audit, data_dir)
-    return jobs.merge_backlog(messages, warehouse, batch_id_of(messages), as_of)
+    return jobs.merge_backlog(messages, warehouse, FEED_BATCH, as_of)
 
 
 def replay_audit_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the fact table from the JSON kept in the audit log, and return it."""
     audit, warehouse = inputs.audit(spark, data_dir), inputs.new_warehouse(spark)
-    jobs.rebuild_facts(spread(audit), warehouse)
+    migration.rebuild_facts(spread(audit), warehouse)
+    return migration.current_rebuild(warehouse).facts.read()
+
+
+def ingest_consumer_lag(
+    spark: SparkSession,
+    data_dir: str,
+    first_run: datetime = PRESENT - HOUR,
+    second_run: datetime = PRESENT + HOUR,
+) -> DataFrame:
+    """Ingest the feed in two late runs, on the consumer's own clock; show the delay as stored."""
+    messages, warehouse = inputs.messages(spark, data_dir), inputs.new_warehouse(spark)
+    is_due = F.coalesce(decode.published_at() <= instant(first_run), F.lit(False))
+    jobs.ingest(messages.where(is_due), warehouse, "first", first_run, clock=first_run)
+    jobs.ingest(messages.where(~is_due), warehouse, "second", second_run, clock=second_run)
+    return consumer_lag(warehouse.audit.read(), warehouse.facts.read())
+
+
+def evolve_fact_schema(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = PRESENT,
+    fields: Sequence[FactField] = NEWER_FIELDS,
+    version: str = "1.1",
+) -> DataFrame:
+    """Add columns to a copy of the facts, ingest the feed into it, and return old and new rows."""
+    warehouse = inputs.new_warehouse(spark)
+    inputs.copy_into(warehouse.facts, data_dir)
+    migration.add_fact_columns(warehouse, fields, version)
+    jobs.ingest(inputs.messages(spark, data_dir), warehouse, FEED_BATCH, as_of)
     return warehouse.facts.read()
 
 

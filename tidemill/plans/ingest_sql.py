@@ -4,6 +4,7 @@ from tidemill.plans.inputs_sql import (
     FAMILIES,
     PRESENT,
     error_list,
+    exact,
     json_object,
     kind,
     number,
@@ -194,6 +195,32 @@ FROM raw_events WHERE is_valid AND event_type IN {FAMILIES}"""
 REBUILT_FACTS = f"""
 SELECT {_FACT_COLUMNS} FROM ({_flattened(_VALID_AUDIT_EVENTS)}) WHERE bad_columns = ''"""
 
+CONSUMER_LAG = f"""
+WITH stamped AS (
+    SELECT * REPLACE (
+        {PRESENT} + if({readable_time("publish_time")} <= {PRESENT} - INTERVAL 1 HOUR, -1, 1)
+            * INTERVAL 1 HOUR AS ingested_at)
+    FROM ({TRIAGED_MESSAGES}) WHERE reason IS NULL
+), lags AS (
+    SELECT *, if(is_valid, (epoch_us(ingested_at) - epoch_us(event_time)) // 1000000, NULL) AS lag
+    FROM stamped
+)
+SELECT ingested_at, event_type, count(*) AS audit_rows,
+    count(*) FILTER (outcome = 'stored_facts') AS fact_rows,
+    {exact("avg", "lag")} AS avg_lag_seconds, max(lag) AS max_lag_seconds
+FROM lags GROUP BY ALL"""
+
+WIDENED_FACTS = f"""
+FROM processed_events
+UNION ALL BY NAME
+SELECT {_FACT_COLUMNS},
+    if(event_type = 'iot_reading', {text("firmware")}, NULL) AS firmware,
+    if(event_type = 'iot_reading', {_whole("payload.signal_dbm")}, NULL) AS signal_dbm,
+    if(event_type = 'transaction' AND {kind("payload.recurring")} = 'BOOLEAN',
+        (doc ->> '$.payload.recurring') = 'true', NULL) AS recurring
+FROM (SELECT * REPLACE ('1.1' AS pipeline_ver) FROM ({TRIAGED_MESSAGES}))
+WHERE outcome = 'stored_facts'"""
+
 _TEXT_OR_NOTHING = "('VARCHAR', 'NULL', 'ABSENT')"
 _FILE_ENVELOPES = rf"""
 WITH lines AS MATERIALIZED (

@@ -16,6 +16,9 @@ from tidemill.sources.warehouse import Warehouse
 # The default clock of every query, fixed so that results on a recorded data set are repeatable.
 PRESENT = datetime(2024, 1, 31, 12, 0, 30, tzinfo=UTC)
 
+# A query stores the whole feed in a warehouse of its own, as this one batch.
+FEED_BATCH = "feed"
+
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed: one envelope per delivery."""
@@ -32,6 +35,11 @@ def ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _export(spark, data_dir, "scheduler_ticks", schemas.SCHEDULER_TICK)
 
 
+def service_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logs collected from the services' own files."""
+    return _export(spark, data_dir, "service_logs", schemas.SERVICE_LOG)
+
+
 def audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored audit log."""
     return stored(spark, data_dir, schemas.AUDIT)

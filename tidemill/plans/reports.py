@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemill.jobs.chain import process_feed
 from tidemill.operators import reports
 from tidemill.plans import inputs
-from tidemill.plans.inputs import PRESENT
-from tidemill.sources.batches import batch_id_of
+from tidemill.plans.inputs import FEED_BATCH, PRESENT
 
 
 def ingest_health(spark: SparkSession, data_dir: str, as_of: datetime = PRESENT) -> DataFrame:
@@ -64,4 +63,4 @@ def temperature_trend(spark: SparkSession, data_dir: str, as_of: datetime = PRES
 def feed_to_reports(spark: SparkSession, data_dir: str, as_of: datetime = PRESENT) -> DataFrame:
     """Run the whole chain from the feed into an empty warehouse; return its hourly overview."""
     messages = inputs.messages(spark, data_dir)
-    return process_feed(messages, inputs.new_warehouse(spark), batch_id_of(messages), as_of)
+    return process_feed(messages, inputs.new_warehouse(spark), FEED_BATCH, as_of)

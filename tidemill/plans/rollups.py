@@ -12,6 +12,7 @@ from tidemill.operators.schedule import LOOKBACK
 from tidemill.plans import inputs
 from tidemill.plans.inputs import PRESENT
 from tidemill.schemas import LOG, PAYMENT, SENSOR
+from tidemill.scratch import cached
 from tidemill.sources.tables import Table
 
 
@@ -81,7 +82,7 @@ def sink_rollup_upsert(spark: SparkSession, data_dir: str, as_of: datetime = PRE
     """Upsert the rollups of today and later into a copy of the rollup table; return those days."""
     table, midnight = _copy_of_rollups(spark, data_dir), floor_moment(as_of, DAY)
     jobs.upsert_rollups(rollup_all(spark, data_dir, as_of, midnight), table, "today")
-    return table.read_batch("today")
+    return table.scan(midnight)
 
 
 def scheduled_rollup_runs(
@@ -90,7 +91,8 @@ def scheduled_rollup_runs(
     """Write the rollup table that the logged runs leave, with their retries and outages."""
     facts, ticks = inputs.facts(spark, data_dir), inputs.ticks(spark, data_dir)
     table = inputs.new_warehouse(spark).rollups
-    table.append(schedule.rollups_left_by_runs(facts, ticks, lookback), "runs", rebalance=True)
+    with cached(schedule.rollups_left_by_runs(facts, ticks, lookback)) as left:
+        table.append(left, "runs", rebalance=True)
     return table.read()
 
 

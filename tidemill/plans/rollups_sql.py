@@ -68,11 +68,13 @@ UNION ALL
 SELECT * EXCLUDE (outcome)
 FROM ({_upserted("SELECT * EXCLUDE (is_open) FROM stored WHERE is_open", "FROM recent")})"""
 
-_DAY = day("window_start")
-_TOUCHED_DAYS = f"FROM hourly_aggregates WHERE {_DAY} IN (SELECT {_DAY} FROM recent)"
+_FROM_TODAY = f"{day('window_start')} >= {day(PRESENT)}"
 UPSERTED_DAYS = f"""
-WITH recent AS (FROM ({MINUTE_ROLLUPS}) WHERE {_DAY} >= {day(PRESENT)})
-SELECT * EXCLUDE (outcome) FROM ({_upserted(_TOUCHED_DAYS, "FROM recent")})"""
+WITH recent AS (FROM ({MINUTE_ROLLUPS}) WHERE {_FROM_TODAY}),
+touched AS (FROM hourly_aggregates SEMI JOIN recent USING (window_start))
+SELECT * EXCLUDE (outcome) FROM ({_upserted("FROM touched", "FROM recent")})
+UNION ALL
+FROM hourly_aggregates ANTI JOIN recent USING (window_start) WHERE {_FROM_TODAY}"""
 
 _FACTS_OF_EACH_RUN = """(
     SELECT * FROM processed_events JOIN (SELECT DISTINCT fired_at FROM scheduler_ticks)

@@ -5,9 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.operators import outages, services
+from tidemill.operators.selection import of_type, spread
 from tidemill.operators.templates import template_activity
 from tidemill.plans import inputs
 from tidemill.plans.inputs import PRESENT
+from tidemill.schemas import LOG
 
 
 def dense_service_series(
@@ -44,4 +46,11 @@ def service_fault_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_template_mining(spark: SparkSession, data_dir: str, as_of: datetime = PRESENT) -> DataFrame:
     """Each service's message templates, flagged if new or surging in the last hour."""
-    return template_activity(inputs.facts(spark, data_dir), as_of)
+    return template_activity(of_type(inputs.facts(spark, data_dir), LOG), as_of)
+
+
+def service_log_templates(
+    spark: SparkSession, data_dir: str, as_of: datetime = PRESENT
+) -> DataFrame:
+    """The templates in the services' own log files, flagged if new or surging in the last hour."""
+    return template_activity(spread(inputs.service_logs(spark, data_dir)), as_of)

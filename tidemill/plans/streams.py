@@ -6,18 +6,22 @@ before the last one and resumes from its saved progress. The result is read from
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemill.functions.times import MINUTE, floor_time, instant
-from tidemill.operators.alerts import alert_coverage
+from tidemill.jobs.delivery import Destination, Dispatcher, Sink
+from tidemill.operators.alerts import alert_coverage, parse_alerts
 from tidemill.operators.decode import published_at
+from tidemill.operators.throttle import ALERT_PAUSE
 from tidemill.plans import inputs
 from tidemill.plans.inputs import PRESENT
+from tidemill.schemas import ALERT_MESSAGE, PAYMENT
 from tidemill.scratch import new_scratch
+from tidemill.sources.batches import BatchFolder
 from tidemill.sources.replay import Replay, replay_files, replay_rows
 from tidemill.sources.warehouse import Warehouse
 from tidemill.streaming import anomalies, facts, feed, rollups
@@ -95,7 +99,7 @@ def stream_error_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sensor's latest reading and battery level."""
-    return _run(facts.start_device_state, _facts(spark, data_dir)).table(facts.DEVICE_STATE).read()
+    return facts.read_device_state(_run(facts.start_device_state, _facts(spark, data_dir)))
 
 
 def stream_errors_before_declines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +117,46 @@ def stream_alert_throttle(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_anomaly_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's anomalies grouped into incidents that end after five quiet minutes."""
     warehouse = _run(anomalies.start_incidents, _anomalies(spark, data_dir))
-    return warehouse.table(anomalies.INCIDENTS).read()
+    return warehouse.table(anomalies.INCIDENTS).read().drop("filed_at")
+
+
+def stream_alert_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an archive, a throttled pager and a payments desk that is down at first receive."""
+    warehouse = inputs.new_warehouse(spark)
+    inboxes = {
+        name: BatchFolder(warehouse.location / f"inbox_{name}", ALERT_MESSAGE, "json")
+        for name in ("archive", "payments", "pager")
+    }
+    destinations = [
+        Destination("archive", inboxes["archive"].write),
+        Destination("payments", _down_at_first(inboxes["payments"].write), {"event_type": PAYMENT}),
+        Destination("pager", inboxes["pager"].write, pause=ALERT_PAUSE),
+    ]
+    dispatcher, progress = Dispatcher(warehouse, destinations), _progress(warehouse)
+    _anomalies(spark, data_dir).play(
+        lambda stream: anomalies.start_alert_delivery(stream, dispatcher, progress)
+    )
+    dispatcher.flush()
+    received = (
+        parse_alerts(inbox.read()).select(F.lit(name).alias("destination"), "*").drop("body")
+        for name, inbox in inboxes.items()
+    )
+    return reduce(DataFrame.union, received)
+
+
+def _down_at_first(sink: Sink) -> Sink:
+    outages = [ConnectionRefusedError("the destination is not up yet")]
+
+    def send(messages: DataFrame, delivery_id: str) -> None:
+        if outages:
+            raise outages.pop()
+        sink(messages, delivery_id)
+
+    return send
+
+
+def _progress(warehouse: Warehouse) -> Progress:
+    return Progress((warehouse.location / "progress").path, interval=timedelta(0))
 
 
 def _feed(spark: SparkSession, data_dir: str, as_of: datetime) -> Replay:
@@ -131,6 +174,5 @@ def _anomalies(spark: SparkSession, data_dir: str) -> Replay:
 
 def _run(job: Job, replay: Replay) -> Warehouse:
     warehouse = inputs.new_warehouse(replay.stream.sparkSession)
-    progress = Progress((warehouse.location / "progress").path, interval=timedelta(0))
-    replay.play(lambda stream: job(stream, warehouse, progress))
+    replay.play(lambda stream: job(stream, warehouse, _progress(warehouse)))
     return warehouse

@@ -77,6 +77,23 @@ SELECT a.subject[1] AS event_type, a.subject[2] AS entity_id, a.subject[3] AS an
 FROM severe s ASOF JOIN alerts a ON s.subject = a.subject AND timestamp >= alerted_at
 GROUP BY ALL"""
 
+DELIVERED_ALERTS = f"""
+WITH severe AS (
+    SELECT severity, anomaly_type, event_type, entity_id, timestamp, description, raw_value,
+        threshold, region
+    FROM anomalies WHERE {SEVERE}
+), paged AS (
+    FROM severe SEMI JOIN (SELECT *, alerted_at AS timestamp FROM ({THROTTLED_ALERTS}))
+        USING (event_type, entity_id, anomaly_type, timestamp)
+    QUALIFY row_number() OVER (
+        PARTITION BY event_type, entity_id, anomaly_type, timestamp
+        ORDER BY severity, raw_value DESC NULLS LAST, threshold DESC NULLS LAST,
+            description DESC NULLS LAST, region DESC NULLS LAST) = 1
+)
+SELECT 'archive' AS destination, * FROM severe
+UNION ALL SELECT 'payments', * FROM severe WHERE event_type = 'transaction'
+UNION ALL SELECT 'pager', * FROM paged"""
+
 INCIDENTS = f"""
 WITH marked AS (
     SELECT *, timestamp > lag(timestamp) OVER entity + INTERVAL 5 MINUTE AS opens

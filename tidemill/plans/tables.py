@@ -1,6 +1,6 @@
 """Queries that create, scan, compact and expire stored tables."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import datetime, timedelta
 from functools import partial, reduce
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.times import DAY, as_utc
 from tidemill.jobs import maintenance
 from tidemill.jobs.concurrency import run_together
+from tidemill.jobs.erasure import erase_users
 from tidemill.jobs.maintenance import RETENTION_DAYS, TARGET_FILE_BYTES
 from tidemill.plans import inputs
 from tidemill.plans.inputs import PRESENT
@@ -95,6 +96,21 @@ def compact_fact_table(
     return days.join(before, "day").join(count_files("files_after"), "day")
 
 
+def erase_user_data(
+    spark: SparkSession,
+    data_dir: str,
+    users: DataFrame | Collection[str] = ("u1000004", "u1000005", "u1000009"),
+) -> DataFrame:
+    """Erase users from copies of the audit and fact tables; count the rows before and after."""
+    warehouse = inputs.new_warehouse(spark)
+    tables, key = (warehouse.audit, warehouse.facts), ["table_name", "day", "event_type"]
+    run_together(spark, [partial(inputs.copy_into, table, data_dir) for table in tables])
+    erased = erase_users(warehouse, users)
+    left = _union(_labeled(table).select(key) for table in tables)
+    after = left.groupBy(key).agg(F.count("*").alias("rows_after"))
+    return erased.join(after, key, "left").fillna({"rows_after": 0})
+
+
 def _labeled(table: Table) -> DataFrame:
     rows = table.read_stored().withColumnRenamed(DAY_COLUMN, "day")
     return rows.withColumn("table_name", F.lit(table.spec.name))

@@ -1,6 +1,6 @@
 """The results of the table maintenance queries in DuckDB's SQL."""
 
-from tidemill.plans.inputs_sql import PRESENT, day
+from tidemill.plans.inputs_sql import PRESENT, day, json_object, text
 
 _ALL_ROWS = """
 SELECT 'raw_events' AS table_name, ingested_at AS moment, event_type FROM raw_events
@@ -34,3 +34,16 @@ FACT_DAYS = f"""
 SELECT {day("event_time")} AS day,
     count(*) AS row_count, min(event_time) AS first_at, max(event_time) AS last_at
 FROM processed_events GROUP BY ALL"""
+
+ERASED_ROW_COUNTS = f"""
+WITH events AS (
+    SELECT 'processed_events' AS table_name, event_time AS moment, event_type, user_id
+    FROM processed_events
+    UNION ALL
+    SELECT 'raw_events', ingested_at, event_type, {text("payload.user_id")}
+    FROM (SELECT *, {json_object("raw_json")} AS doc FROM raw_events)
+)
+SELECT table_name, {day("moment")} AS day, event_type, count(*) AS rows_before,
+    count(*) FILTER (user_id IN ('u1000004', 'u1000005', 'u1000009')) AS rows_erased,
+    rows_before - rows_erased AS rows_after
+FROM events GROUP BY 1, 2, 3"""

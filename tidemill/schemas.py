@@ -1,12 +1,15 @@
 """Event families, and the columns and layout of every stored table."""
 
+from __future__ import annotations
+
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemill.functions.times import DAY, MINUTE, floor_to, interval_number, utc_date
+from tidemill.functions.times import utc_date
 
 SENSOR = "iot_reading"
 LOG = "app_log"
@@ -32,57 +35,52 @@ def columns(*, required: tuple[str, ...] = (), **types: T.DataType) -> T.StructT
 
 @dataclass(frozen=True)
 class ByDay:
-    """One partition for each UTC day of a timestamp column, or for each slice of such a day."""
+    """One partition for each UTC day of a timestamp column."""
 
     column: str
-    slice_minutes: int | None = None
 
     @property
     def schema(self) -> T.StructType:
         """The partition columns."""
-        day = {DAY_COLUMN: T.DateType()}
-        return columns(**day, slice=BIGINT) if self.slice_minutes else columns(**day)
+        return columns(**{DAY_COLUMN: T.DateType()})
 
     def values(self) -> dict[str, Column]:
-        """A row's values of the partition columns. A slice goes by its first minute of the day."""
-        values = {DAY_COLUMN: utc_date(self.column)}
-        if self.slice_minutes:
-            minute_of_day = F.pmod(interval_number(self.column, MINUTE), F.lit(DAY // MINUTE))
-            values["slice"] = floor_to(minute_of_day, self.slice_minutes)
-        return values
+        """A row's values of the partition columns."""
+        return {DAY_COLUMN: utc_date(self.column)}
 
 
 @dataclass(frozen=True)
-class ByHash:
-    """A fixed number of partitions, for a table that holds one current row per key."""
+class ByValue:
+    """One partition for each of the few plain words that a column holds."""
 
     column: str
-    buckets: int
 
     @property
     def schema(self) -> T.StructType:
         """The partition columns."""
-        return columns(bucket=T.IntegerType())
+        return columns(part=STRING)
 
     def values(self) -> dict[str, Column]:
         """A row's values of the partition columns."""
-        return {"bucket": F.pmod(F.hash(self.column), F.lit(self.buckets))}
+        return {"part": F.col(self.column)}
 
-    def names(self) -> list[str]:
-        """The names of all partitions."""
-        return [f"bucket={number}" for number in range(self.buckets)]
+    @staticmethod
+    def folder(value: str) -> str:
+        """The name of a value's partition."""
+        return f"part={value}"
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """A table's declared columns, its partitioning and the sort order within its files.
 
-    A table is ``revisited`` if its writer reads or rewrites the partitions that it adds to.
+    A table is ``revisited`` if its writer reads or rewrites the partitions that it adds to. Its
+    days are then cut into slices.
     """
 
     name: str
     schema: T.StructType
-    partitioning: ByDay | ByHash
+    partitioning: ByDay | ByValue
     cluster_by: tuple[str, ...] = ()
     revisited: bool = False
 
@@ -96,11 +94,20 @@ class TableSpec:
         """The clustering columns, then the column that the partitions derive from."""
         return [*self.cluster_by, self.partitioning.column]
 
-    def partition_name(self) -> Column:
-        """The name of the partition that a row belongs in."""
-        values = self.partitioning.values()
-        parts = [F.concat(F.lit(f"{name}="), values[name].cast("string")) for name in values]
-        return F.concat_ws("/", *parts)
+    def to_json(self) -> str:
+        """The declaration as it is kept with the table."""
+        layout = [type(self.partitioning).__name__, self.partitioning.column]
+        described = vars(self) | {"schema": self.schema.jsonValue(), "partitioning": layout}
+        return json.dumps(described, sort_keys=True)
+
+    @classmethod
+    def from_json(cls, text: str) -> TableSpec:
+        """The inverse of :meth:`to_json`."""
+        described = json.loads(text)
+        kind, column = described["partitioning"]
+        described["partitioning"] = {"ByDay": ByDay, "ByValue": ByValue}[kind](column)
+        described["schema"] = T.StructType.fromJson(described["schema"])
+        return cls(**described | {"cluster_by": tuple(described["cluster_by"])})
 
 
 ENVELOPE = columns(message_id=STRING, publish_time=STRING, data=STRING, attributes=STRING_MAP)
@@ -109,6 +116,8 @@ ENVELOPE_LINE = columns(file_name=STRING, line_no=BIGINT, line_text=STRING)
 
 SCHEDULER_TICK = columns(message_id=STRING, fired_at=TIMESTAMP)
 
+SERVICE_LOG = columns(event_time=TIMESTAMP, service=STRING, log_level=STRING, message=STRING)
+
 AUDIT = TableSpec(
     "raw_events",
     columns(

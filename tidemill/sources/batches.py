@@ -1,8 +1,7 @@
 """Batch ids, which let a job or a stream repeat a write without doubling its rows."""
 
-import hashlib
 import re
-import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,40 +14,36 @@ from tidemill.sources.locations import Location
 BATCH_ID = T.StructField("batch_id", STRING)
 
 
-def batch_id_of(rows: DataFrame) -> str:
-    """The same id for rows read from the same paths; a new one for rows that come from no file."""
-    files = sorted(rows.inputFiles())
-    if not files:
-        return uuid.uuid4().hex
-    return "files-" + hashlib.sha256("\n".join(files).encode()).hexdigest()[:32]
-
-
 class BatchLog:
-    """Marker files that say which batches an output has begun and which it has finished."""
+    """A marker file for each batch that an output has finished."""
 
     def __init__(self, output: Location) -> None:
-        self._folder = output / "_batches"
-
-    def is_begun(self, batch_id: str) -> bool:
-        """Whether some of the batch may have been written."""
-        return self._marker(batch_id, "begun").exists()
+        self.folder = output / "_batches"
 
     def is_finished(self, batch_id: str) -> bool:
         """Whether all of the batch has been written."""
-        return self._marker(batch_id, "finished").exists()
+        return self._marker(batch_id).exists()
 
-    def begin(self, batch_id: str) -> None:
-        """Record that the batch is about to be written."""
-        self._marker(batch_id, "begun").touch()
+    def finish(self, batch_id: str, folders: Collection[str] = ()) -> None:
+        """Record that the batch is complete, and which of the output's folders it wrote to."""
+        self._marker(batch_id).write_text("\n".join(sorted(folders)))
 
-    def finish(self, batch_id: str) -> None:
-        """Record that the batch is complete."""
-        self._marker(batch_id, "finished").touch()
+    def folders_of(self, batch_id: str) -> list[str]:
+        """The folders that a batch wrote to; none if it has not finished."""
+        marker = self._marker(batch_id)
+        return marker.read_text().splitlines() if marker.exists() else []
 
-    def _marker(self, batch_id: str, state: str) -> Location:
+    def pin(self, batch_id: str, name: str, value: str) -> str:
+        """The value that the batch's first try gave, so that a second one does not differ."""
+        note = self._marker(batch_id, name)
+        if not note.exists():
+            note.write_text(value)
+        return note.read_text()
+
+    def _marker(self, batch_id: str, kind: str = "finished") -> Location:
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", batch_id):
             raise ValueError(f"a batch id takes letters, digits, '_', '.' and '-': {batch_id!r}")
-        return self._folder / f"{batch_id}.{state}"
+        return self.folder / f"{batch_id}.{kind}"
 
 
 class BatchFolder:
@@ -62,11 +57,8 @@ class BatchFolder:
 
     def write(self, rows: DataFrame, batch_id: str) -> None:
         """Add a batch, once. An interrupted write is redone; an empty batch leaves no data file."""
-        if not self._batches.is_finished(batch_id):
-            self.replace(rows, batch_id)
-
-    def replace(self, rows: DataFrame, batch_id: str) -> None:
-        """Write a batch's rows, in place of any that it has written before."""
+        if self._batches.is_finished(batch_id):
+            return
         (
             rows.select(*self._schema.fieldNames(), F.lit(batch_id).alias(BATCH_ID.name))
             .write.format(self._format)
@@ -78,8 +70,11 @@ class BatchFolder:
 
     def read(self) -> DataFrame:
         """The rows of all batches written so far."""
-        spark = self.location.spark
+        return self.read_stored().drop(BATCH_ID.name)
+
+    def read_stored(self) -> DataFrame:
+        """The rows of all batches written so far, each with its batch id."""
+        spark, schema = self.location.spark, T.StructType([*self._schema, BATCH_ID])
         if not self.location.exists():
-            return no_rows(spark, self._schema)
-        reader = spark.read.format(self._format).schema(T.StructType([*self._schema, BATCH_ID]))
-        return reader.load(self.location.path).drop(BATCH_ID.name)
+            return no_rows(spark, schema)
+        return spark.read.format(self._format).schema(schema).load(self.location.path)

@@ -20,8 +20,10 @@ _JSON_FIELDS = {
 }
 
 
-def read_envelopes(spark: SparkSession, path: str, file_format: str = "json") -> DataFrame:
-    """The envelopes in a file or under a folder, each with its ``file_name``.
+def read_envelopes(
+    spark: SparkSession, path: str | list[str], file_format: str = "json"
+) -> DataFrame:
+    """The envelopes in some files or under a folder, each with its ``file_name``.
 
     ``json`` means one object per line. Blank lines are skipped. A line that is no well-formed
     envelope is returned in ``corrupt_line``, with the envelope columns null.
@@ -40,7 +42,9 @@ def stream_envelopes(
     return _load(reader, path, file_format)
 
 
-def _load(reader: DataFrameReader | DataStreamReader, path: str, file_format: str) -> DataFrame:
+def _load(
+    reader: DataFrameReader | DataStreamReader, path: str | list[str], file_format: str
+) -> DataFrame:
     if file_format not in FORMATS:
         raise ValueError(f"file_format must be one of {FORMATS}, not {file_format!r}")
     reader = reader.option("recursiveFileLookup", True)

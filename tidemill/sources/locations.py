@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import datetime
 from functools import cached_property
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+from tidemill.functions.times import EPOCH, MILLISECOND
+
+
+def escape_glob(path: str) -> str:
+    """``path`` as a pattern that matches only itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
 
 @dataclass(frozen=True)
 class Location:
@@ -16,18 +25,21 @@ class Location:
 
     spark: SparkSession
     path: str
+    _parent: Location | None = field(default=None, compare=False, repr=False)
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}", self)
 
     @cached_property
     def hadoop_path(self) -> JavaObject:
         """The path as the Hadoop API takes it."""
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def file_system(self) -> JavaObject:
         """The Hadoop file system that holds the path."""
+        if self._parent:
+            return self._parent.file_system
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     @property
@@ -41,10 +53,32 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names directly inside this folder; none if it is missing."""
+        return self.glob("*")
+
+    def glob(self, pattern: str) -> list[str]:
+        """The sorted paths below this folder that match a Hadoop pattern, relative to it."""
         if not self.exists():
             return []
+        wanted = Location(self.spark, escape_glob(self.path)) / pattern
+        if not (statuses := self.file_system.globStatus(wanted.hadoop_path)):
+            return []
+        # Joined in the JVM, since fetching each entry would be several calls.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        folder = self.file_system.makeQualified(self.hadoop_path).toString().rstrip("/")
+        return sorted(f",{listed}".split(f",{folder}/")[1:])
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
+    def entries_before(self, moment: datetime) -> list[Location]:
+        """The files and folders directly inside this one that last changed before ``moment``."""
+        if not self.exists():
+            return []
+        limit = (moment - EPOCH) // MILLISECOND
         listing = self.file_system.listStatus(self.hadoop_path)
-        return sorted(status.getPath().getName() for status in listing)
+        return [self / s.getPath().getName() for s in listing if s.getModificationTime() < limit]
 
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
@@ -92,3 +126,6 @@ class Location:
             (self / marker).write_text(description)
         if not is_own:
             raise ValueError(f"{self.path} already holds something else")
+
+    def _java(self, name: str) -> JavaClass:
+        return JavaClass(name, self.spark.sparkContext._gateway._gateway_client)

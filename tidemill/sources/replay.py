@@ -1,7 +1,12 @@
 """Play stored rows back as arriving files, to run a streaming job over recorded traffic."""
 
+import uuid
 from collections.abc import Callable
+from posixpath import dirname
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,10 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemill.scratch import Scratch
 from tidemill.sources.envelopes import stream_envelopes
 from tidemill.sources.locations import Location
+from tidemill.workers import prepare_workers
 
 DELIVERIES = 3
 
-_LINES_PER_TASK = 1_000_000
+_LANDING = "landing"
+_LINES_PER_TASK = 100_000
 
 # A name that Spark reads as an ordinary text file: not hidden, not a path and not compressed.
 _SPECIAL_SUFFIXES = "gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_"
@@ -22,21 +29,23 @@ _PLAIN_NAME = rf"\A(?!.*\.(?i:{_SPECIAL_SUFFIXES})\z)[A-Za-z0-9][\w.-]*\z"
 class Replay:
     """Deliveries that wait in a folder, and the ``stream`` that watches for them to land."""
 
-    def __init__(self, waiting: Location, landing: Location, stream: DataFrame) -> None:
+    def __init__(self, scratch: Scratch, waiting: Location, stream: DataFrame) -> None:
+        self._scratch = scratch
         self._waiting = waiting
-        self._landing = landing
         self.stream = stream
 
     def play(self, start: Callable[[DataFrame], StreamingQuery]) -> None:
         """Run the job that ``start`` starts over all deliveries, with a restart on the way.
 
         Each lands once the job has caught up with the one before; the last while it is stopped.
+        The deliveries are removed afterwards.
         """
         deliveries = _visible(self._waiting)
         self._run(start, while_running=deliveries[:-1])
         for name in deliveries[-1:]:
             self._land(name)
         self._run(start, while_running=[])
+        self._scratch.remove(self._scratch.location)
 
     def _run(self, start: Callable[[DataFrame], StreamingQuery], while_running: list[str]) -> None:
         query = start(self.stream)
@@ -49,7 +58,7 @@ class Replay:
             query.stop()
 
     def _land(self, name: str) -> None:
-        (self._waiting / name).move_to(self._landing / name)
+        (self._waiting / name).move_to(self._scratch / _LANDING / name)
 
 
 def delivery_number(rows: DataFrame, arrival: Column | str, deliveries: int = DELIVERIES) -> Column:
@@ -65,20 +74,20 @@ def replay_rows(
 ) -> Replay:
     """Write ``rows`` as Parquet deliveries, in order of the timestamp ``arrival``."""
     delivery = delivery_number(rows, arrival, deliveries)
-    waiting, landing = scratch / "waiting", scratch / "landing"
+    waiting, landing = scratch / "waiting", scratch / _LANDING
     numbered = rows.withColumn("delivery", F.lpad(delivery.cast("string"), 6, "0"))
     numbered.write.partitionBy("delivery").parquet(waiting.path)
     landing.make_folder()
     reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-    return Replay(waiting, landing, reader.parquet(landing.path))
+    return Replay(scratch, waiting, reader.parquet(landing.path))
 
 
 def replay_files(lines: DataFrame, scratch: Scratch, deliveries: int = DELIVERIES) -> Replay:
     """Lay ``lines`` out as envelope files, and deal the files into deliveries."""
-    landing = scratch / "landing"
+    landing = scratch / _LANDING
     landing.make_folder()
     stream = restore_file_names(stream_envelopes(lines.sparkSession, landing.path))
-    return Replay(lay_out_files(lines, scratch, deliveries), landing, stream)
+    return Replay(scratch, lay_out_files(lines, scratch, deliveries), stream)
 
 
 def lay_out_files(lines: DataFrame, scratch: Scratch, groups: int = 1) -> Location:
@@ -90,30 +99,36 @@ def lay_out_files(lines: DataFrame, scratch: Scratch, groups: int = 1) -> Locati
     """
     name = F.col("file_name")
     place = F.concat_ws(
-        "_",
+        "/",
         F.pmod(F.hash(name), F.lit(groups)),
         F.floor(F.col("line_no") / _LINES_PER_TASK),
         F.when(name.rlike(_PLAIN_NAME), name).otherwise(F.concat(F.lit("~"), F.hex(name))),
     )
-    written, files = scratch / "written", scratch / "files"
-    (
-        lines.withColumn("place", place)
-        .repartition("place")
-        .sortWithinPartitions("place", "line_no")
-        .select("place", "line_text")
-        .write.partitionBy("place")
-        .option("maxRecordsPerFile", 0)
-        .text(written.path, compression="none")
-    )
+    prepare_workers(lines.sparkSession)
+    files = scratch / "files"
     files.make_folder()
-    for folder in _visible(written):
-        group, part, file_name = folder.removeprefix("place=").split("_", 2)
-        (files / group / part).make_folder()
-        [only_file] = _visible(written / folder)
-        (written / folder / only_file).move_to(files / group / part / file_name)
+    uri = files.qualified_uri
+    by_file = lines.select(place.alias("place"), "line_no", "line_text").groupBy("place")
+    written = by_file.applyInArrow(lambda rows: _write_file(rows, uri), "place string")
+    written.write.format("noop").save(mode="append")
     return files
 
 
+def _write_file(lines: pa.Table, folder_uri: str) -> pa.Table:
+    """Write one file under a hidden name and then rename it, so that a task can run twice."""
+    file_system, folder = FileSystem.from_uri(folder_uri)
+    target = f"{folder}/{lines['place'][0]}"
+    draft = f"{dirname(target)}/.{uuid.uuid4().hex}"
+    texts = lines.sort_by("line_no")["line_text"].combine_chunks()
+    content = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "\n")[0]
+    file_system.create_dir(dirname(target))
+    with file_system.open_output_stream(draft) as file:
+        file.write(content.as_buffer())
+        file.write(b"\n")
+    file_system.move(draft, target)
+    return lines.select(["place"])[:1]
+
+
 def restore_file_names(rows: DataFrame) -> DataFrame:
     """Decode the ``file_name`` values that :func:`lay_out_files` had to encode."""
     name = F.col("file_name")

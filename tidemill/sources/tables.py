@@ -2,16 +2,19 @@
 
 A table is a plain Parquet folder that any reader can open. Beside the declared columns, each row
 carries the id of the batch that wrote it. A partition goes by its folder's name, such as
-``dt=2024-01-31``. A table takes one writer at a time, and a reader that runs while a partition is
-being replaced may have to try again.
+``dt=2024-01-31``, and the days of a table that is upserted into are cut into slices. A table takes
+one writer at a time, and a reader that runs while files are being replaced may have to try again.
 """
 
+from __future__ import annotations
+
 import json
 import re
 import uuid
 from collections.abc import Callable, Collection
-from dataclasses import asdict
+from dataclasses import replace
 from datetime import date, datetime
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -19,222 +22,268 @@ from pyspark.sql import types as T
 
 from tidemill.functions.times import as_utc
 from tidemill.operators.selection import no_rows, of_type, since
-from tidemill.schemas import DAY_COLUMN, TableSpec
-from tidemill.scratch import Scratch, materialize
-from tidemill.sources.batches import BATCH_ID, BatchLog
+from tidemill.schemas import DAY_COLUMN, STRING, TableSpec
+from tidemill.sources import slices
+from tidemill.sources.batches import BATCH_ID
+from tidemill.sources.commits import Committer, top_folder
 from tidemill.sources.locations import Location
+from tidemill.sources.slices import SLICE_COLUMN, Reach
 
 Transform = Callable[[DataFrame], DataFrame]
 
+DECLARATION = "_table.json"
+
 
 class Table:
-    """A stored table: a :class:`TableSpec` at a location."""
+    """A stored table: a :class:`TableSpec` at a location.
 
-    def __init__(self, location: Location, spec: TableSpec) -> None:
+    ``slice_minutes`` fixes the length of slices, which otherwise follows the volume.
+    """
+
+    def __init__(self, location: Location, spec: TableSpec, slice_minutes: int | None = None):
         self.location = location
-        self.spec = spec
-        self._partition_columns = spec.partitioning.schema.fieldNames()
-        self._stored_schema = T.StructType([*spec.schema, BATCH_ID, *spec.partitioning.schema])
-        self._batches = BatchLog(location)
-        self._staging = location / "_staged"
+        self._declared = spec
+        self._slice_minutes = slice_minutes
+        self._added_columns = location / "_added_columns"
+        self._partition_schema = spec.partitioning.schema
+        if spec.revisited:
+            self._partition_schema.add(SLICE_COLUMN, STRING)
+        self.partition_columns = self._partition_schema.fieldNames()
+        self._file_pattern = [*(f"{name}=*" for name in self.partition_columns), "*.parquet"]
+        self.committer = Committer(location, "/".join(self._file_pattern))
+
+    @classmethod
+    def open(cls, location: Location) -> Table:
+        """An existing table, as it was declared."""
+        return cls(location, TableSpec.from_json((location / DECLARATION).read_text()))
+
+    @property
+    def spec(self) -> TableSpec:
+        """The declaration, with the columns that have been added since."""
+        fields = list(self._declared.schema)
+        for name in self._added_columns.glob("*.json"):
+            fields += T.StructType.fromJson(json.loads((self._added_columns / name).read_text()))
+        return replace(self._declared, schema=T.StructType(fields))
 
     def create(self) -> None:
         """Create the table if it is missing. An existing one keeps its rows but must match."""
-        declared = {
-            "columns": [[f.name, f.dataType.simpleString(), f.nullable] for f in self.spec.schema],
-            "partitioned_by": asdict(self.spec.partitioning),
-            "clustered_by": list(self.spec.cluster_by),
-        }
-        self.location.claim("_table.json", json.dumps(declared, sort_keys=True))
+        self.location.claim(DECLARATION, self._declared.to_json())
 
     def prepare(self) -> None:
-        """Get ready to write: create the table, and complete any replacement left half done."""
+        """Get ready to write: create the table, and complete any write left half done."""
         self.create()
-        for name in self._staging.names():
-            if (self._staging / name / "plan.json").exists():
-                self._publish(self._staging / name, self._rebalance)
+        self.committer.recover()
+
+    def evolve(self, schema: T.StructType) -> None:
+        """Add the nullable columns that ``schema`` has and the table lacks. No row is rewritten."""
+        self.prepare()
+        stored = self.spec.schema
+        wanted = {field.name: field.dataType for field in schema}
+        if lost := [field.name for field in stored if wanted.get(field.name) != field.dataType]:
+            raise ValueError(f"the stored columns {lost} cannot be dropped or retyped")
+        added = T.StructType([field for field in schema if field.name not in stored.names])
+        if len({name.lower() for name in schema.names}) < len(schema):
+            raise ValueError("column names must differ in more than their case")
+        if not all(field.nullable for field in added):
+            raise ValueError("a new column must take nulls, which the stored rows have there")
+        if added.names:
+            number = len(self._added_columns.glob("*.json"))
+            (self._added_columns / f"{number:06d}.json").write_text(added.json())
 
     def read(
         self, partitions: Collection[str] | None = None, without_batch: str | None = None
     ) -> DataFrame:
-        """The rows of all or some partitions, in the declared columns.
+        """The rows of all or some days or slices, in the table's columns.
 
         A batch that depends on what is stored reads ``without_batch``, itself, so that a second
         try sees the same rows as the first.
         """
-        rows = self._stored(partitions)
+        rows = self.read_stored(partitions)
         if without_batch is not None:
             rows = rows.where(F.col(BATCH_ID.name) != without_batch)
-        return rows.select(*self.spec.columns)
+        return rows.drop(BATCH_ID.name, *self.partition_columns)
+
+    def read_stored(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows with their batch id and partition columns, by which time filters skip days."""
+        spark, root = self.location.spark, self.location.path
+        schema = T.StructType([*self.spec.schema, BATCH_ID, *self._partition_schema])
+        reader = spark.read.schema(schema).option("basePath", root)
+        if partitions is None:
+            return reader.parquet(root)
+        paths = [(self.location / name).path for name in self.partitions(partitions)]
+        return reader.parquet(*paths) if paths else no_rows(spark, schema)
 
-    def read_stored(self) -> DataFrame:
-        """All rows with their batch id and partition columns, by which time filters skip days."""
-        return self._stored()
+    def read_around(self, reach: Reach, without_batch: str | None = None) -> DataFrame:
+        """At least the rows of the minutes in ``reach``. No other slice is opened."""
+        rows = self.read(self.partitions_in(reach), without_batch)
+        return rows.where(reach.may_hold(self._declared.partitioning.column))
 
     def read_batch(self, batch_id: str) -> DataFrame:
-        """The rows that one batch wrote."""
-        return self._stored().where(F.col(BATCH_ID.name) == batch_id).select(*self.spec.columns)
+        """The rows that one batch wrote. Only the days that it wrote to are opened."""
+        rows = self.read_stored(self.committer.batches.folders_of(batch_id))
+        return rows.where(F.col(BATCH_ID.name) == batch_id).select(*self.spec.columns)
 
     def scan(
         self, bound: datetime | None, inclusive: bool = True, event_type: str | None = None
     ) -> DataFrame:
         """The rows from ``bound`` on, optionally of one type. Earlier days aren't even listed."""
-        earlier = [] if bound is None else self.days_before(as_utc(bound).date())
-        rows = self.read(set(self.days()).difference(earlier))
+        rows = self.read(self.partitions_from(bound))
         if event_type is not None:
             rows = of_type(rows, event_type)
-        return since(rows, self.spec.partitioning.column, bound, inclusive)
+        return since(rows, self._declared.partitioning.column, bound, inclusive)
 
     def days(self) -> list[str]:
         """The names of the stored day folders."""
-        return [name for name in self.location.names() if name.startswith(f"{DAY_COLUMN}=")]
+        return self.location.glob(f"{DAY_COLUMN}=*")
 
     def days_before(self, day: date) -> list[str]:
         """The day folders earlier than ``day``. One that names no plain date never is."""
         dated = [name for name in self.days() if re.search(r"=\d{4}-\d\d-\d\d$", name)]
         return [name for name in dated if name < f"{DAY_COLUMN}={day.isoformat()}"]
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` belong in."""
-        return {name for (name,) in rows.select(self.spec.partition_name()).distinct().collect()}
+    def partitions(self, within: Collection[str] | None = None) -> list[str]:
+        """The partitions that hold files, in the whole table or ``within`` some of its folders."""
+        return sorted(set(map(dirname, self._files(within))))
+
+    def partitions_in(self, reach: Reach) -> list[str]:
+        """The partitions that hold files and have a minute of ``reach``."""
+        return list(filter(reach.touches, self.partitions(reach.minutes.keys())))
+
+    def partitions_from(self, bound: datetime | None) -> list[str]:
+        """The partitions that may hold rows at or after ``bound``."""
+        if bound is None:
+            return self.partitions()
+        bound = as_utc(bound)
+        first_day, minute = f"{DAY_COLUMN}={bound.date()}", 60 * bound.hour + bound.minute
+        names = self.partitions(set(self.days()).difference(self.days_before(bound.date())))
+        spans = zip(names, map(slices.span_of, names))
+        return [name for name, (day, _, end) in spans if day != first_day or end > minute]
 
     def file_summary(self) -> DataFrame:
         """Per ``partition``, the number of data ``files`` and their ``bytes``. None is opened."""
         files = self.location.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        folders = "/".join(f"{name}=[^/]+" for name in self._partition_columns)
+        folders = "/".join(f"{name}=[^/]+" for name in self.partition_columns)
         return (
             files.load(self.location.path)
             .groupBy(F.regexp_extract("path", f"/({folders})/[^/]+$", 1).alias("partition"))
             .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
         )
 
-    def append(self, rows: DataFrame, batch_id: str, rebalance: bool = False) -> None:
-        """Add a batch, once. If an earlier try stopped midway, only the missing rows are added.
+    def append(
+        self, rows: DataFrame, batch_id: str, rebalance: bool = False, reach: Reach | None = None
+    ) -> None:
+        """Add a batch, once. Columns that were added to the table may be missing, and are null.
 
         Rows in arrival order are written where they are, without a shuffle. Use ``rebalance``
         when each input split spans many partitions and would leave a small file in all of them.
+        A sliced table needs the rows' ``reach``, and spends a pass on it unless it is given.
         """
-        self.prepare()
-        if self._batches.is_finished(batch_id):
+        if not self._begin(batch_id):
             return
-        if self._batches.is_begun(batch_id):
-            rows = self._not_yet_written(rows.select(*self.spec.columns), batch_id)
-        rows = self._to_stored(rows, batch_id)
-        self._batches.begin(batch_id)
-        self._writer(self._rebalance(rows) if rebalance else rows).save(mode="append")
-        self._batches.finish(batch_id)
-
-    def replace_partitions(self, rows: DataFrame, batch_id: str) -> None:
-        """Make ``rows``, which come from elsewhere, the content of the partitions they fall in."""
-        self.prepare()
-        self._writer(self._rebalance(self._to_stored(rows, batch_id))).save(mode="overwrite")
+        if reach is None:
+            time = self._declared.partitioning.column
+            reach = slices.reach_of(rows.dropna(subset=time), time) if self._is_sliced else Reach()
+        known = {*self._declared.columns, *rows.columns}
+        absent = [field for field in self.spec.schema if field.name not in known]
+        missing = {field.name: F.lit(None).cast(field.dataType) for field in absent}
+        rows = self._to_stored(rows.withColumns(missing), batch_id, [], reach)
+        self.committer.commit(self._writer(self._rebalance(rows) if rebalance else rows), batch_id)
 
     def revise(
-        self, partitions: Collection[str], change: Transform, batch_id: str | None = None
+        self,
+        partitions: Collection[str],
+        change: Transform,
+        batch_id: str | None = None,
+        incoming: Reach = Reach(),
     ) -> None:
         """Replace the rows of ``partitions`` by ``change(those rows)``, once per batch id.
 
-        The new content is staged in full before any partition is touched, so a run that stops
-        midway loses nothing: the next writer completes it. The rows get this batch's id, unless
-        ``change`` gives them one.
+        ``incoming`` is the reach of the rows that the change adds. Rows may land in its days, in
+        those that were read, and in new ones. They get this batch's id, unless they have one.
         """
         batch_id = batch_id or uuid.uuid4().hex
 
         def revised(stored: DataFrame) -> DataFrame:
-            rows = change(stored.select(*self.spec.columns))
-            has_ids = BATCH_ID.name in rows.columns
-            return self._to_stored(rows, F.col(BATCH_ID.name) if has_ids else batch_id)
+            rows = change(stored.drop(BATCH_ID.name, *self.partition_columns))
+            label = F.col(BATCH_ID.name) if BATCH_ID.name in rows.columns else batch_id
+            return self._rebalance(self._to_stored(rows, label, partitions, incoming))
 
-        self._rewrite(partitions, revised, self._rebalance, batch_id)
+        self._rewrite(partitions, revised, batch_id, incoming)
 
-    def rearrange(self, partitions: Collection[str], distribute: Transform) -> None:
-        """Rewrite ``partitions`` unchanged, as safely as :meth:`revise` does.
+    def revise_around(self, reach: Reach, change: Transform, batch_id: str | None = None) -> None:
+        """:meth:`revise` just the slices that a batch with this ``reach`` falls in."""
+        if reach:
+            self.prepare()
+            self.revise(self.partitions_in(reach), change, batch_id, reach)
 
-        ``distribute`` repartitions the rows. A task writes one file per partition that it holds.
+    def rewrite(self, partitions: Collection[str], change: Transform) -> None:
+        """Like :meth:`revise`, for a ``change`` that only drops or repartitions stored rows.
+
+        They keep their batch ids and partitions. A task writes one file per partition it holds.
         """
-        self._rewrite(partitions, lambda stored: stored, distribute, uuid.uuid4().hex)
+        if partitions:
+            self._rewrite(partitions, change, uuid.uuid4().hex, Reach())
 
-    def _stored(self, partitions: Collection[str] | None = None) -> DataFrame:
-        spark, root = self.location.spark, self.location.path
-        reader = spark.read.schema(self._stored_schema).option("basePath", root)
-        if partitions is None:
-            return reader.parquet(root)
-        folders = [self.location / name for name in sorted(partitions)]
-        paths = [folder.path for folder in folders if folder.exists()]
-        return reader.parquet(*paths) if paths else no_rows(spark, self._stored_schema)
+    @property
+    def _is_sliced(self) -> bool:
+        return self._declared.revisited
 
-    def _to_stored(self, rows: DataFrame, batch_id: Column | str) -> DataFrame:
+    def _begin(self, batch_id: str) -> bool:
+        self.prepare()
+        return not self.committer.batches.is_finished(batch_id)
+
+    def _files(self, within: Collection[str] | None) -> list[str]:
+        if within is None:
+            return self.location.glob("/".join(self._file_pattern))
+        wanted, days = set(within), ",".join(set(map(top_folder, within)))
+        pattern = "/".join(["{" + days + "}", *self._file_pattern[1:]])
+        files = self.location.glob(pattern) if days else []
+        return [file for file in files if wanted & {top_folder(file), dirname(file)}]
+
+    def _to_stored(
+        self, rows: DataFrame, batch_id: Column | str, rewritten: Collection[str], incoming: Reach
+    ) -> DataFrame:
         """Add the bookkeeping columns. Wrong types fail here, nulls in required columns later."""
-        offered = dict(rows.dtypes)
-        values = []
-        for field in self.spec.schema:
-            kind = field.dataType.simpleString()
+        spec, offered, values = self.spec, dict(rows.dtypes), []
+        for field in spec.schema:
+            name, kind = f"`{field.name}`", field.dataType.simpleString()
             if offered.get(field.name) != kind:
-                raise TypeError(f"{self.spec.name} needs a column {field.name} of type {kind}")
-            if field.nullable:
-                values.append(field.name)
-            else:
-                refusal = F.raise_error(f"{self.spec.name}.{field.name} must not be null")
-                values.append(F.coalesce(field.name, refusal).alias(field.name))
-        batch = F.lit(batch_id).alias(BATCH_ID.name)
-        return rows.select(*values, batch).withColumns(self.spec.partitioning.values())
+                raise TypeError(f"{spec.name} needs a column {field.name} of type {kind}")
+            refusal = f"raise_error('{spec.name}.{field.name} must not be null')"
+            values.append(name if field.nullable else f"coalesce({name}, {refusal}) AS {name}")
+        places = {BATCH_ID.name: F.lit(batch_id)} | spec.partitioning.values()
+        if self._is_sliced:
+            places[SLICE_COLUMN] = self._slice_name(rewritten, incoming)
+        return rows.withColumns(places).selectExpr(*values, *places)
+
+    def _slice_name(self, rewritten: Collection[str], incoming: Reach) -> Column:
+        time = self._declared.partitioning.column
+        if self._slice_minutes:
+            return slices.slice_name(time, {}, otherwise=self._slice_minutes)
+        sizes = {name: (self.location / name).size() for name in self.partitions(rewritten)}
+        return slices.slice_name(time, slices.choose_lengths(sizes, incoming))
 
     def _rebalance(self, rows: DataFrame) -> DataFrame:
         """Gather small partitions into one task each, and split large ones over many."""
-        return rows.hint("rebalance", *self._partition_columns)
+        return rows.hint("rebalance", *self.partition_columns)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return (
-            rows.sortWithinPartitions(*self._partition_columns, *self.spec.sort_order)
-            .write.format("parquet")
-            .partitionBy(*self._partition_columns)
-            .options(path=self.location.path, partitionOverwriteMode="dynamic")
-        )
-
-    def _not_yet_written(self, rows: DataFrame, batch_id: str) -> DataFrame:
-        # Tasks that finished before a crash are published by the next commit in the folder,
-        # so an empty one comes first and brings their rows into view.
-        self._writer(self._to_stored(rows.limit(0), batch_id)).save(mode="append")
-        maps = [field.name for field in self.spec.schema if isinstance(field.dataType, T.MapType)]
-        comparable = {name: F.map_entries(name) for name in maps}
-        written = self.read_batch(batch_id).withColumns(comparable)
-        missing = materialize(rows.withColumns(comparable)).exceptAll(written)
-        return missing.withColumns({name: F.map_from_entries(name) for name in maps})
+        ordered = rows.sortWithinPartitions(*self.partition_columns, *self._declared.sort_order)
+        return ordered.write.partitionBy(*self.partition_columns)
 
     def _rewrite(
-        self, partitions: Collection[str], change: Transform, distribute: Transform, batch_id: str
+        self, partitions: Collection[str], change: Transform, batch_id: str, incoming: Reach
     ) -> None:
-        self.prepare()
-        if not partitions or self._batches.is_finished(batch_id):
+        if not self._begin(batch_id):
             return
-        stored, stage = self._stored(partitions), Scratch(self._staging, batch_id)
-        try:
-            change(stored).write.parquet((stage / "rows").path)
-            filled = self.partitions_of(self._staged_rows(stage.location))
-            if strays := filled.difference(partitions):
-                raise ValueError(f"rows for {sorted(strays)} would replace unread partitions")
-            if set(stored.inputFiles()) != set(self._stored(partitions).inputFiles()):
+        old_files = self._files(partitions)
+
+        def approve(new_files: list[str]) -> None:
+            unread = set(self.days()).difference(map(top_folder, partitions), incoming.minutes)
+            if strays := self.partitions(unread.intersection(map(top_folder, new_files))):
+                raise ValueError(f"rows would land in the unread partitions {strays}")
+            if self._files(partitions) != old_files:
                 raise RuntimeError(f"another job is writing to {self.location.path}")
-        except Exception:
-            stage.remove(stage.location)
-            raise
-        plan = {"batch_id": batch_id, "emptied": sorted(set(partitions) - filled)}
-        (stage / "plan.json").write_text(json.dumps(plan))
-        self._publish(stage.location, distribute)
-        stage.remove(stage.location)
-
-    def _staged_rows(self, stage: Location) -> DataFrame:
-        return self.location.spark.read.schema(self._stored_schema).parquet((stage / "rows").path)
-
-    def _publish(self, stage: Location, distribute: Transform) -> None:
-        plan = json.loads((stage / "plan.json").read_text())
-        if self._batches.is_finished(plan["batch_id"]):
-            return
-        rows = self._staged_rows(stage)
-        self._writer(distribute(rows)).save(mode="overwrite")
-        # That left alone any partition whose rows have all moved to other partitions.
-        nothing = rows.drop(*self._partition_columns).limit(0)
-        for folder in (self.location / name for name in plan["emptied"]):
-            if folder.exists():
-                nothing.write.parquet(folder.path, mode="overwrite")
-        self._batches.finish(plan["batch_id"])
+
+        writer = self._writer(change(self.read_stored(partitions)))
+        self.committer.commit(writer, batch_id, old_files, approve)

@@ -1,28 +1,28 @@
 """The stored tables and side outputs of one deployment, under one folder."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill import schemas
 from tidemill.schemas import TableSpec
 from tidemill.session import configure
 from tidemill.sources.batches import BatchFolder
+from tidemill.sources.intake import Intake
 from tidemill.sources.locations import Location
-from tidemill.sources.tables import Table
+from tidemill.sources.tables import DECLARATION, Table
 
 
 class Warehouse:
     """Where the jobs keep their results. A table is created when it is first written.
 
-    An upsert rewrites whole partitions, by default days. Where a day is too much to rewrite every
-    minute, give a new warehouse ``slice_minutes``: the days of all upserted tables are then split
-    into slices of that length. The warehouse remembers the choice.
+    The days of upserted tables are cut into slices whose length follows the volume. To fix that
+    length, give a new warehouse ``slice_minutes``. It remembers the choice.
     """
 
     def __init__(self, spark: SparkSession, path: str, slice_minutes: int | None = None) -> None:
         self.location = root = Location(configure(spark), path)
         self._slice_minutes = _settle_slices(root, slice_minutes)
+        self._tables: dict[str, Table] = {}
+        self.intake = Intake(root / "_intake")
         self.audit = self.table(schemas.AUDIT)
         self.facts = self.table(schemas.FACTS)
         self.anomalies = self.table(schemas.ANOMALIES)
@@ -38,12 +38,21 @@ class Warehouse:
         """The audit, fact, anomaly and rollup tables."""
         return self.audit, self.facts, self.anomalies, self.rollups
 
+    @property
+    def side_outputs(self) -> tuple[BatchFolder, ...]:
+        """The outputs that get a folder per batch."""
+        rejected = self.dead_letters, self.quarantine, self.corrupt_lines
+        return self.alerts, *rejected, self.file_tallies
+
     def table(self, spec: TableSpec) -> Table:
         """The table of this warehouse that ``spec`` declares."""
-        if spec.revisited:
-            sliced = replace(spec.partitioning, slice_minutes=self._slice_minutes)
-            spec = replace(spec, partitioning=sliced)
-        return Table(self.location / spec.name, spec)
+        table = Table(self.location / spec.name, spec, self._slice_minutes)
+        return self._tables.setdefault(spec.to_json(), table)
+
+    def stored_tables(self) -> dict[str, Table]:
+        """Every table that exists here by name, those of the streams included."""
+        names = [path.partition("/")[0] for path in self.location.glob(f"*/{DECLARATION}")]
+        return {name: Table.open(self.location / name) for name in names}
 
     def set_aside(self, refused: DataFrame, spec: TableSpec, batch_id: str) -> None:
         """Quarantine the rows of a batch that the table ``spec`` refused."""

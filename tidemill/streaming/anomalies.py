@@ -1,20 +1,23 @@
 """Streams over stored anomalies: incidents, and throttled alerts."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemill.operators.alerts import is_severe
+from tidemill.jobs.delivery import Dispatcher
+from tidemill.operators.alerts import is_severe, severe_anomalies
 from tidemill.operators.incidents import INCIDENT_KEY, QUIET_GAP, group_incidents
 from tidemill.operators.throttle import ALERT_KEY, ALERT_PAUSE, throttle_alerts
 from tidemill.schemas import BIGINT, STRING, TIMESTAMP, ByDay, TableSpec, columns
 from tidemill.scratch import cached
+from tidemill.sources.slices import reach_of
 from tidemill.sources.warehouse import Warehouse
 from tidemill.streaming.progress import Progress, start_batches
-from tidemill.streaming.state import reach_of, replace_rows
+from tidemill.streaming.state import filing_reach, filing_time, replace_rows
 
-# Partitioned by their end, so that open incidents lie in the newest day however long they are.
+# Filed so that an anomaly of any age finds its incident, of any length, in a few slices.
 INCIDENTS = TableSpec(
     "incidents",
     columns(
@@ -24,8 +27,9 @@ INCIDENTS = TableSpec(
         ended_at=TIMESTAMP,
         anomaly_count=BIGINT,
         severe_count=BIGINT,
+        filed_at=TIMESTAMP,
     ),
-    ByDay("ended_at"),
+    ByDay("filed_at"),
     revisited=True,
 )
 
@@ -53,16 +57,11 @@ def start_incidents(
 
     def update(batch: DataFrame, batch_id: str) -> None:
         with cached(batch):
-            reach = reach_of(batch, "timestamp", table.spec, gap)
-            if reach is None:
-                return
-            known = (
-                table.scan(reach.start)
-                .where(reach.overlaps("started_at", "ended_at"))
-                .join(batch.select(*INCIDENT_KEY).distinct(), list(INCIDENT_KEY), "left_semi")
-            )
-            merged = group_incidents(batch, gap, known)
-            replace_rows(table, known, merged, [*INCIDENT_KEY, "started_at"], batch_id)
+            nearby = table.read_around(filing_reach(batch, "timestamp", gap))
+            known = _of_same(nearby, batch, INCIDENT_KEY)
+            merged = group_incidents(batch, gap, known.drop("filed_at"))
+            filed = merged.withColumn("filed_at", filing_time("started_at", "ended_at"))
+            replace_rows(table, known, filed, [*INCIDENT_KEY, "started_at"], batch_id)
 
     return start_batches(anomalies.select(*INCIDENT_KEY, "timestamp", "severity"), progress, update)
 
@@ -80,12 +79,22 @@ def start_alert_throttle(
 
     def update(batch: DataFrame, batch_id: str) -> None:
         with cached(batch):
-            reach = reach_of(batch, "timestamp", table.spec, pause)
-            if reach is None:
-                return
-            known = table.read(reach.partitions).where(reach.overlaps("alerted_at"))
+            nearby = table.read_around(reach_of(batch, "timestamp", pause))
+            known = _of_same(nearby, batch, ALERT_KEY)
             alerts = throttle_alerts(batch, pause, known)
             replace_rows(table, known, alerts, [*ALERT_KEY, "alerted_at"], batch_id)
 
     severe = anomalies.where(is_severe()).select(*ALERT_KEY, "timestamp", "severity")
     return start_batches(severe, progress, update)
+
+
+def start_alert_delivery(
+    anomalies: DataFrame, dispatcher: Dispatcher, progress: Progress
+) -> StreamingQuery:
+    """Hand each batch's alerts to the dispatcher's destinations, after any that are left over."""
+    dispatcher.retry()
+    return start_batches(severe_anomalies(anomalies), progress, dispatcher.dispatch)
+
+
+def _of_same(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    return stored.join(batch.select(*key).distinct(), list(key), "left_semi")

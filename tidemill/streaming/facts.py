@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemill.functions.times import MILLISECOND, MINUTE, SECOND, floor_time, interval_number
 from tidemill.operators.payments import declines_after_errors, user_setbacks
 from tidemill.operators.selection import of_type
-from tidemill.operators.sensors import latest_readings
+from tidemill.operators.sensors import merge_latest, trusted_readings
 from tidemill.operators.services import is_error
 from tidemill.rules import STANDARD_ERROR_RATE, ErrorRateRule
 from tidemill.schemas import (
@@ -20,14 +20,14 @@ from tidemill.schemas import (
     STRING,
     TIMESTAMP,
     ByDay,
-    ByHash,
+    ByValue,
     TableSpec,
     columns,
 )
 from tidemill.scratch import cached
+from tidemill.sources.slices import reach_of
 from tidemill.sources.warehouse import Warehouse
 from tidemill.streaming.progress import Progress, start_batches
-from tidemill.streaming.state import reach_of
 
 ERROR_WINDOWS = TableSpec(
     "error_windows",
@@ -49,13 +49,17 @@ DEVICE_STATE = TableSpec(
         device_id=STRING,
         readings=BIGINT,
         last_seen=TIMESTAMP,
+        ingested_at=TIMESTAMP,
         temperature_c=DOUBLE,
         humidity_pct=DOUBLE,
         pressure_hpa=DOUBLE,
         battery_pct=BIGINT,
+        tier=STRING,
     ),
-    ByHash("device_id", buckets=8),
+    ByValue("tier"),
+    cluster_by=("device_id",),
 )
+_FOLDED, _RECENT = "folded", "recent"
 
 USER_SETBACKS = TableSpec(
     "user_setbacks",
@@ -111,8 +115,8 @@ def start_error_windows(
         )
         with cached(panes):
             added = panes.withColumn("window_start", window["start"]).drop("pane")
-            table.revise(
-                table.partitions_of(added),
+            table.revise_around(
+                reach_of(added, "window_start"),
                 lambda stored: add_up(stored.unionByName(added, allowMissingColumns=True)),
                 batch_id,
             )
@@ -127,25 +131,34 @@ def start_device_state(
     progress: Progress,
     max_clock_lead: timedelta = 5 * MINUTE,
 ) -> StreamingQuery:
-    """Upsert each device's newest reading into :data:`DEVICE_STATE`. State is a row per device."""
+    """Keep each device's newest reading in :data:`DEVICE_STATE`; see :func:`read_device_state`.
+
+    A batch only appends a row for each of its own devices. Whenever those rows have grown as large
+    as the rest of the table, all are folded into one per device. So folding never costs more than
+    the batches did, and the table stays within about twice its least size.
+    """
     table = warehouse.table(DEVICE_STATE)
     table.prepare()
 
-    # A repeated batch is merged again, not skipped: Spark only saves state that was read in full.
-    def upsert(updated: DataFrame, _batch_id: str) -> None:
-        def keep_newest(stored: DataFrame) -> DataFrame:
-            newest = F.max_by(F.struct(*DEVICE_STATE.columns), "is_update").alias("newest")
-            return (
-                stored.withColumn("is_update", F.lit(False))
-                .unionByName(updated.withColumn("is_update", F.lit(True)))
-                .groupBy("device_id")
-                .agg(newest)
-                .select("newest.*")
-            )
+    def size(tier: str) -> int:
+        folder = table.location / ByValue.folder(tier)
+        return folder.size() if folder.exists() else 0
+
+    def fold(stored: DataFrame) -> DataFrame:
+        return merge_latest(stored).withColumn("tier", F.lit(_FOLDED))
+
+    def upsert(readings: DataFrame, batch_id: str) -> None:
+        tier = _RECENT if size(_FOLDED) else _FOLDED
+        table.append(merge_latest(readings).withColumn("tier", F.lit(tier)), batch_id)
+        if size(_RECENT) > size(_FOLDED):
+            table.revise(table.partitions(), fold)
+
+    return start_batches(trusted_readings(facts, max_clock_lead), progress, upsert)
 
-        table.revise(DEVICE_STATE.partitioning.names(), keep_newest)
 
-    return start_batches(latest_readings(facts, max_clock_lead), progress, upsert, "update")
+def read_device_state(warehouse: Warehouse) -> DataFrame:
+    """One row per device: its number of readings, and its newest one."""
+    return merge_latest(warehouse.table(DEVICE_STATE).read()).drop("ingested_at")
 
 
 def start_decline_matching(
@@ -168,22 +181,20 @@ def start_decline_matching(
 
     def update(batch: DataFrame, batch_id: str) -> None:
         with cached(batch.distinct()) as setbacks:
-            reach = reach_of(setbacks, "event_time", history.spec, window)
-            if reach is None:
+            if not (reach := reach_of(setbacks, "event_time", window)):
                 return
             history.append(setbacks, batch_id, rebalance=True)
             around = F.explode(F.sequence(interval - 1, interval + 1)).alias("interval")
             touched = setbacks.select("user_id", around).distinct()
             nearby = (
-                history.read(reach.partitions)
-                .where(reach.overlaps("event_time"))
+                history.read_around(reach)
                 .withColumn("interval", interval)
                 .join(touched, ["user_id", "interval"], "left_semi")
                 .drop("interval")
             )
             with cached(nearby), cached(declines_after_errors(nearby, window)) as found:
-                matches.revise(
-                    matches.partitions_of(found),
+                matches.revise_around(
+                    reach_of(found, "declined_at"),
                     lambda stored: keep_greatest(stored.unionByName(found)),
                     batch_id,
                 )

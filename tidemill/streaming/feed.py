@@ -1,32 +1,36 @@
 """The readers of the message feed. Each has its own progress, so each sees every message."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemill.functions.times import EPOCH, instant
+from tidemill.functions.times import DAY, instant, micros
+from tidemill.jobs.delivery import Sink
 from tidemill.jobs.detection import store_breaches
 from tidemill.jobs.ingest import store_all
-from tidemill.operators.decode import decode, published_at
+from tidemill.operators.decode import Clock, IngestClock, decode, published_at
 from tidemill.operators.detect import find_breaches
 from tidemill.operators.triage import triage
 from tidemill.rules import STANDARD_CHECKS, STANDARD_RULES, Checks, DetectionRules
 from tidemill.schemas import ENVELOPE, TIMESTAMP, ByDay, TableSpec, columns
 from tidemill.scratch import cached
+from tidemill.sources.slices import reach_of
 from tidemill.sources.warehouse import Warehouse
 from tidemill.streaming.progress import Progress, start_batches
-from tidemill.streaming.state import reach_of
 
 UNIQUE_MESSAGES = TableSpec(
     "unique_messages",
-    T.StructType([*ENVELOPE, *columns(published_at=TIMESTAMP, digest=T.BinaryType())]),
-    ByDay("published_at"),
+    T.StructType([*ENVELOPE, *columns(filed_at=TIMESTAMP, digest=T.BinaryType())]),
+    ByDay("filed_at"),
     revisited=True,
 )
 
+# Messages without a readable publish time are spread over this day, which never expires.
+_UNDATED = datetime(9999, 12, 31, tzinfo=UTC)
+
 
 def start_ingest(
     messages: DataFrame,
@@ -34,12 +38,13 @@ def start_ingest(
     progress: Progress,
     as_of: datetime | None = None,
     checks: Checks = STANDARD_CHECKS,
+    clock: IngestClock = Clock.PUBLISHED,
 ) -> StreamingQuery:
     """Feed the audit and the fact table continuously. It keeps no state and drops nothing late."""
     warehouse.audit.create()
     warehouse.facts.create()
     return start_batches(
-        triage(messages, as_of, checks),
+        triage(messages, as_of, checks, clock, warehouse.facts.spec),
         progress,
         lambda triaged, batch_id: store_all(triaged, warehouse, batch_id),
     )
@@ -51,13 +56,14 @@ def start_detection(
     progress: Progress,
     as_of: datetime | None = None,
     rules: DetectionRules = STANDARD_RULES,
+    sink: Sink | None = None,
 ) -> StreamingQuery:
-    """Store anomalies and emit their alerts continuously. It keeps no state."""
+    """Store anomalies and emit their alerts, by default to the alert folder. It keeps no state."""
     warehouse.anomalies.create()
     return start_batches(
         find_breaches(decode(messages, as_of), rules),
         progress,
-        lambda breaches, batch_id: store_breaches(breaches, warehouse, batch_id),
+        lambda breaches, batch_id: store_breaches(breaches, warehouse, batch_id, sink),
     )
 
 
@@ -69,29 +75,27 @@ def start_deduplication(
     Deliveries are the same message if they have an id and agree in it, in publish time and in
     data. Those without an id are all passed on. The output table is the memory of what was seen,
     so no executor state grows: copies share their publish time, and a batch is compared only with
-    the stored digests from the times that it covers.
+    the stored digests from the minutes that it covers. An undated message gets a minute by hash.
     """
     table = warehouse.table(UNIQUE_MESSAGES)
     table.prepare()
     identity = F.to_json(F.array("message_id", "publish_time", "data"))
+    by_hash = F.unix_micros(instant(_UNDATED)) + F.pmod(F.xxhash64(identity), F.lit(micros(DAY)))
     keyed = messages.select(
         *ENVELOPE.fieldNames(),
-        F.coalesce(published_at(), instant(EPOCH)).alias("published_at"),
+        F.coalesce(published_at(), F.timestamp_micros(by_hash)).alias("filed_at"),
         F.when(F.col("message_id") != "", F.unhex(F.sha2(identity, 256))).alias("digest"),
     )
 
     def pass_on(batch: DataFrame, batch_id: str) -> None:
         with cached(batch):
-            reach = reach_of(batch, "published_at", table.spec)
-            if reach is None:
-                return
-            seen = table.read(reach.partitions, without_batch=batch_id)
+            reach = reach_of(batch, "filed_at")
             first_deliveries = (
                 batch.where(F.isnotnull("digest"))
                 .dropDuplicates(["digest"])
-                .join(seen.where(reach.overlaps("published_at")), "digest", "left_anti")
+                .join(table.read_around(reach, without_batch=batch_id), "digest", "left_anti")
             )
             passed = first_deliveries.unionByName(batch.where(F.isnull("digest")))
-            table.append(passed, batch_id)
+            table.append(passed, batch_id, rebalance=True, reach=reach)
 
     return start_batches(keyed, progress, pass_on)

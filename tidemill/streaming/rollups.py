@@ -6,25 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemill.functions.times import (
-    HOUR,
-    MILLISECOND,
-    MINUTE,
-    elapsed_micros,
-    floor_time,
-    instant,
-    micros,
+from tidemill.functions.times import MINUTE, as_utc, elapsed_micros, instant, micros
+from tidemill.jobs.rollups import upsert_within
+from tidemill.operators.rollups import (
+    PARTIAL_MINUTE,
+    ROLLUP_KEY,
+    SUMMED,
+    finish_minutes,
+    merge_partials,
+    partial_minutes,
+    rollup_inputs,
 )
-from tidemill.jobs.rollups import upsert_rollups
-from tidemill.operators.decode import published_at
-from tidemill.operators.rollups import aggregate_minutes, rollup_inputs
 from tidemill.operators.triage import fact_rows, triage
 from tidemill.rules import STANDARD_CHECKS, Checks
+from tidemill.schemas import ByDay, TableSpec
+from tidemill.scratch import cached
+from tidemill.sources.slices import reach_of
 from tidemill.sources.warehouse import Warehouse
 from tidemill.streaming.progress import Progress, start_batches
 
 ALLOWED_LATENESS = 2 * MINUTE
-MAX_DISORDER = HOUR
+
+ROLLUP_PARTIALS = TableSpec(
+    "rollup_partials", PARTIAL_MINUTE, ByDay("window_start"), revisited=True
+)
 
 
 def start_rollups(
@@ -33,20 +38,33 @@ def start_rollups(
     progress: Progress,
     as_of: datetime | None = None,
     lateness: timedelta = ALLOWED_LATENESS,
-    max_disorder: timedelta | None = MAX_DISORDER,
 ) -> StreamingQuery:
     """Upsert the 60-second windows that each batch of facts opens or corrects.
 
     A fact is left out if it was ingested ``lateness`` or more after its window ended. That is
-    decided from the fact alone, so batch boundaries don't matter.
+    decided from the fact alone, so neither the order of arrival nor a wrong clock loses any other.
 
-    The stream must deliver facts in order of ``ingested_at``, give or take ``max_disorder``. A
-    window's state is dropped that long after its last fact could have arrived; facts delivered
-    later still show in the query's ``numRowsDroppedByWatermark``, and need a backfill. With
-    ``None`` any order is allowed, and all state is kept.
+    There is no watermark and no state on the executors. Each window's unrounded totals are kept in
+    :data:`ROLLUP_PARTIALS`, and a batch reads only the slices that it has facts for.
     """
-    arrivals = facts.select("ingested_at")
-    return _start(facts, arrivals, warehouse, progress, as_of, lateness, max_disorder)
+    partials = warehouse.table(ROLLUP_PARTIALS)
+    partials.prepare()
+    warehouse.rollups.prepare()
+
+    def update(inputs: DataFrame, batch_id: str) -> None:
+        with cached(partial_minutes(inputs, F.lit(True).alias("is_touched"))) as added:
+            reach = reach_of(added, "window_start")
+            known = partials.read(partials.partitions_in(reach))
+            both = known.unionByName(added, allowMissingColumns=True)
+            with cached(merge_partials(both, F.max("is_touched").alias("is_touched"))) as merged:
+                fresh = finish_minutes(merged.where("is_touched"), instant(as_utc(as_of)))
+                upsert_within(reach, fresh, warehouse.rollups, batch_id)
+                # The totals go last: until they are written, a second try computes the same rows.
+                partials.revise_around(reach, lambda _: merged, batch_id)
+
+    is_on_time = elapsed_micros("window_start", "ingested_at") < micros(MINUTE + lateness)
+    on_time = rollup_inputs(facts).where(is_on_time).select(*ROLLUP_KEY, "failed", *SUMMED)
+    return start_batches(on_time, progress, update)
 
 
 def start_feed_rollups(
@@ -55,52 +73,8 @@ def start_feed_rollups(
     progress: Progress,
     as_of: datetime | None = None,
     lateness: timedelta = ALLOWED_LATENESS,
-    max_disorder: timedelta | None = MAX_DISORDER,
     checks: Checks = STANDARD_CHECKS,
 ) -> StreamingQuery:
     """Like :func:`start_rollups`, but straight from raw messages, with no fact table between."""
     facts = fact_rows(triage(messages, as_of, checks))
-    arrivals = messages.select(published_at().alias("ingested_at"))
-    return _start(facts, arrivals, warehouse, progress, as_of, lateness, max_disorder)
-
-
-def _start(
-    facts: DataFrame,
-    arrivals: DataFrame,
-    warehouse: Warehouse,
-    progress: Progress,
-    as_of: datetime | None,
-    lateness: timedelta,
-    max_disorder: timedelta | None,
-) -> StreamingQuery:
-    open_for = MINUTE + lateness
-    inputs = rollup_inputs(facts).where(
-        elapsed_micros("window_start", "ingested_at") < micros(open_for)
-    )
-    if max_disorder is not None:
-        inputs = _paced_by_arrival(inputs, arrivals, as_of, open_for + max_disorder)
-
-    def upsert(updated: DataFrame, batch_id: str) -> None:
-        upsert_rollups(updated.where(F.isnotnull("event_type")), warehouse.rollups, batch_id)
-
-    warehouse.rollups.create()
-    return start_batches(aggregate_minutes(inputs, instant(as_of)), progress, upsert, "update")
-
-
-def _paced_by_arrival(
-    inputs: DataFrame, arrivals: DataFrame, as_of: datetime | None, delay: timedelta
-) -> DataFrame:
-    """Set a watermark on the windows that never runs ahead of the ingestion clock.
-
-    A plain watermark follows the greatest event time, so one producer whose clock is a month fast
-    would close every open window. A query's watermark is the least of its inputs', so the arrival
-    times, up to the present, join as a second input. They form one group per minute, whose event
-    type is null.
-    """
-    threshold = f"{delay // MILLISECOND} milliseconds"
-    heartbeats = arrivals.where(F.isnotnull("ingested_at")).select(
-        floor_time(F.least("ingested_at", instant(as_of)), MINUTE).alias("window_start")
-    )
-    return inputs.withWatermark("window_start", threshold).unionByName(
-        heartbeats.withWatermark("window_start", threshold), allowMissingColumns=True
-    )
+    return start_rollups(facts, warehouse, progress, as_of, lateness)

@@ -1,77 +1,65 @@
 """Stream state that lives in time-partitioned tables.
 
 A stream that must count rows however late they come cannot use a watermark, and without one
-Spark's state store never lets go of anything. Such streams keep their state in their output
-table instead, and each micro-batch reads and rewrites only the partitions within its reach.
+Spark's state store never lets go of anything. Such streams keep their state in tables instead,
+and each micro-batch reads and rewrites only the slices within its reach.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.times import EPOCH, MINUTE, floor_to, interval_number, micros
-from tidemill.schemas import TableSpec
+from tidemill.functions.times import MINUTE, interval_number
 from tidemill.scratch import cached
+from tidemill.sources.slices import Reach, minutes_around, reach_of
 from tidemill.sources.tables import Table
 
-
-@dataclass(frozen=True)
-class Reach:
-    """The partitions that some rows lie in or near, and the first and last such microsecond."""
-
-    partitions: frozenset[str]
-    first: int
-    last: int
-
-    @property
-    def start(self) -> datetime | None:
-        """The first moment as the bound of a scan; none if it is outside the calendar."""
-        try:
-            return EPOCH + timedelta(microseconds=self.first)
-        except OverflowError:
-            return None
-
-    def overlaps(self, start: str, end: str | None = None) -> Column:
-        """Whether a time, or a span of time, touches the reach."""
-        return (F.col(start) <= F.timestamp_micros(F.lit(self.last))) & (
-            F.col(end or start) >= F.timestamp_micros(F.lit(self.first))
-        )
-
-
-def reach_of(
-    rows: DataFrame, time: str, spec: TableSpec, margin: timedelta = timedelta(0)
-) -> Reach | None:
-    """All of table ``spec`` within ``margin`` of the ``time`` of a row; ``None`` without rows."""
-    moment, step = F.unix_micros(time), micros(MINUTE)
-    minutes = F.sequence(floor_to(F.col("first"), step), "last", F.lit(step))
-    spans = (
-        rows.groupBy(interval_number(time, MINUTE))
-        .agg(
-            (F.min(moment) - micros(margin)).alias("first"),
-            (F.max(moment) + micros(margin)).alias("last"),
-        )
-        .withColumn("minute", F.explode(minutes))
-        .withColumn(spec.partitioning.column, F.timestamp_micros("minute"))
-    )
-    names, first, last = spans.agg(
-        F.collect_set(spec.partition_name()), F.min("first"), F.max("last")
-    ).first()
-    return Reach(frozenset(names), first, last) if names else None
+# Minutes are counted from long before the calendar starts, so that all are positive.
+_LEVELS = 34
+_ORIGIN = 2 ** (_LEVELS - 1)
 
 
 def replace_rows(
     table: Table, old: DataFrame, new: DataFrame, key: Sequence[str], batch_id: str
 ) -> None:
-    """Put ``new`` in place of the stored rows ``old``, rewriting only partitions that differ."""
+    """Put ``new`` in place of the stored rows ``old``, rewriting only the slices that differ."""
     signed = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
     difference = signed.groupBy(*table.spec.columns).agg(F.sum("sign").alias("sign"))
     with cached(difference.where("sign != 0")) as changes:
         removed, added = changes.where("sign < 0"), changes.where("sign > 0").drop("sign")
-        table.revise(
-            table.partitions_of(changes),
+        table.revise_around(
+            reach_of(changes, table.spec.partitioning.column),
             lambda stored: stored.join(removed, list(key), "left_anti").unionByName(added),
             batch_id,
         )
+
+
+def filing_time(start: str, end: str) -> Column:
+    """Where to store a span of time: at its roundest minute, the one with most trailing zero bits.
+
+    However long spans get, those that hold a given minute can then lie in only one place per bit.
+    This is the relational interval tree of Kriegel, Pötke and Seidl (2000).
+    """
+    first, last = (interval_number(time, MINUTE) + _ORIGIN for time in (start, end))
+    level = F.length(F.bin((first - 1).bitwiseXOR(last))) - 1
+    return _as_time(_clear_low_bits(last, level))
+
+
+def filing_reach(rows: DataFrame, time: str, margin: timedelta) -> Reach:
+    """Every :func:`filing_time` that a span can have if it comes within ``margin`` of a row."""
+    minute, level = F.col("minute"), F.col("level")
+    minutes = rows.select((interval_number(time, MINUTE) + _ORIGIN).alias("minute")).distinct()
+    nearby = minutes.select(minutes_around(minute, margin).alias("minute"))
+    levels = nearby.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_LEVELS - 1))))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), level)
+    return reach_of(levels, _as_time(_clear_low_bits(minute, level).bitwiseOR(bit)))
+
+
+def _clear_low_bits(number: Column, count: Column) -> Column:
+    return F.call_function("shiftleft", F.call_function("shiftright", number, count), count)
+
+
+def _as_time(minute: Column) -> Column:
+    return F.timestamp_seconds(60 * (minute - _ORIGIN))
