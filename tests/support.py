@@ -3,11 +3,14 @@
 import base64
 import json
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -80,6 +83,41 @@ def physical_plan(rows: DataFrame):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def data_files(table, day="*"):
+    return sorted(Path(table.location.path).glob(f"dt={day}/**/*.parquet"))
+
+
+@contextmanager
+def unreadable(files):
+    """Corrupt files on purpose for a while, so that opening or replacing one fails the test."""
+    contents = {file: file.read_bytes() for file in files}
+    for file in files:
+        file.write_bytes(b"not parquet")
+    yield
+    for file, content in contents.items():
+        assert file.read_bytes() == b"not parquet"
+        file.write_bytes(content)
+
+
+class Stopped(Exception):
+    """Stands for a process that dies."""
+
+
+@contextmanager
+def stopped_at(owner, method, call=1):
+    """Expect the block to die at a call of ``method``: by default the first."""
+    original, calls = getattr(owner, method), count(1)
+
+    def run_or_stop(*arguments, **options):
+        if next(calls) == call:
+            raise Stopped
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(owner, method, run_or_stop)
+        yield
+
+
 def sensor_event(top=None, **payload):
     normal = {"temperature_c": 21.5, "humidity_pct": 50.0, "pressure_hpa": 1010, "battery_pct": 80}
     return _event(SENSOR, {"device_id": "d1", "region": "north"}, top, normal | payload)

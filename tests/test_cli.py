@@ -4,10 +4,11 @@ import json
 
 import pytest
 
-from tests.support import envelope, log_event, payment_event, sensor_event, values
+from tests.support import envelope, log_event, payment_event, sensor_event, stopped_at, values
 from tidemill.cli import main
+from tidemill.jobs import ingest
 from tidemill.streaming.anomalies import INCIDENTS
-from tidemill.streaming.facts import DEVICE_STATE
+from tidemill.streaming.facts import read_device_state
 from tidemill.streaming.feed import UNIQUE_MESSAGES
 
 CLOCK = "--as-of=2024-01-31T12:00:30Z"
@@ -47,7 +48,7 @@ def test_a_day_of_batch_operation(spark, run, feed_option, warehouse, tmp_path):
     assert run("merge-backlog", feed_option, "--batch-id=backlog") == "0 audit rows added\n"
     assert run("refresh-rollups", CLOCK) == "3 rollup rows computed\n"
     assert "|replaced|    3|" in run("backfill-rollups", CLOCK)
-    assert run("compact", "--table=processed_events") == "1 partitions rewritten\n"
+    assert run("compact", "--tables=processed_events") == "1 partitions rewritten\n"
     assert "|3" in run("sql", "SELECT count(*) FROM processed_events").replace(" ", "")
 
     assert run("expired", CLOCK) == ""
@@ -63,11 +64,42 @@ def test_a_day_of_batch_operation(spark, run, feed_option, warehouse, tmp_path):
     assert values(spark.read.parquet(output), "region", "revenue_usd") == [("south", 42.5)]
 
 
+def test_each_version_of_a_file_is_taken_once(run, feed_option, warehouse, tmp_path, caplog):
+    def land(name, message_id):
+        line = {"messageId": message_id, "data": envelope(log_event())["data"]}
+        (tmp_path / "feed" / name).write_text(json.dumps(line))
+
+    with stopped_at(ingest, "store_facts"):
+        run("ingest", feed_option)
+    land("a [new] file.jsonl", "added")
+    run("ingest", feed_option)
+    assert values(warehouse.audit.read(), "message_id") == ["0", "1", "2", "added"]
+    assert warehouse.facts.read().count() == 4
+
+    land("0.jsonl", "replaced")
+    for _ in range(2):
+        run("ingest", feed_option, "--clock=2024-02-01T00:00:00Z")
+    assert values(warehouse.audit.read(), "message_id") == ["0", "1", "2", "added", "replaced"]
+    assert caplog.text.count("1 files changed after they were read") == 1
+
+
+def test_columns_are_added_facts_rebuilt_and_a_user_erased(run, feed_option, warehouse, tmp_path):
+    run("ingest", feed_option, "--batch-id=all")
+    column = ["--column", "level_again", "app_log", "payload.level", "string"]
+    run("add-fact-columns", *column, "--version=1.1")
+    assert "former_processed_events" in run("rebuild-facts", "--adopt")
+
+    (tmp_path / "users.txt").write_text("u1\n")
+    leftovers = run("erase-users", f"--users={tmp_path / 'users.txt'}").splitlines()
+    assert len(leftovers) == 2 and all("/_replaced/" in path for path in leftovers)
+    assert values(warehouse.facts.read(), "user_id", "level_again") == [(None, None), ("u", "INFO")]
+
+
 def test_streams_derive_facts_and_anomalies_from_the_feed(run, feed_option, warehouse, tmp_path):
     for job in ("rollups", "device-state", "incidents"):
         run("stream", job, feed_option, f"--progress={tmp_path / job}")
     assert values(warehouse.rollups.read(), "entity_id") == ["card", "d1", "web"]
-    assert values(warehouse.table(DEVICE_STATE).read(), "temperature_c") == [45.0]
+    assert values(read_device_state(warehouse), "temperature_c") == [45.0]
     assert values(warehouse.table(INCIDENTS).read(), "entity_id") == ["web"]
 
 

@@ -113,6 +113,13 @@ def test_absurd_values_neither_overflow_nor_vanish(spark):
     assert tuple(result.first()) == (1e300, 2.0**63, None, None)
 
 
+def test_huge_values_lose_no_cent_in_any_order(spark):
+    amounts = [1e22, 0.01, 20000000000000.01, -1e22, -2e13, 3e17, -3e17]
+    rows = [{"k": k, "x": x} for k in range(7) for x in amounts[k:] + amounts[:k]]
+    sums = frame(spark, columns(k=BIGINT, x=DOUBLE), rows).groupBy("k").agg(exact_sum("x"))
+    assert values(sums.toDF("k", "total"), "total") == [0.02] * 7
+
+
 def test_percentages_round_halves_up(spark):
     rows = frame(spark, columns(a=BIGINT, b=BIGINT), [{"a": 1, "b": 32}, {"a": 0, "b": 5}])
     assert values(rows.select(exact_percent("a", "b").alias("rate")), "rate") == [0.0, 3.13]

@@ -20,7 +20,8 @@ from tests.support import (
     values,
 )
 from tidemill.jobs.chain import process_feed
-from tidemill.jobs.ingest import ingest, merge_backlog, rebuild_facts
+from tidemill.jobs.ingest import ingest, merge_backlog
+from tidemill.jobs.migration import rebuild_facts
 from tidemill.operators.triage import triage
 from tidemill.operators.validate import revalidate
 from tidemill.rules import NumberBetween, checks_from_config
@@ -158,8 +159,7 @@ def test_facts_rebuilt_from_the_audit_log_equal_the_ingested_ones(messages, ware
     ingest(messages, warehouse, "batch", NOW)
     ingested = records(warehouse.facts.read())
     for _ in range(2):
-        rebuild_facts(warehouse.audit.read(), warehouse)
-    assert_same_rows(warehouse.facts.read(), ingested)
+        assert_same_rows(rebuild_facts(warehouse.audit.read(), warehouse).facts.read(), ingested)
 
 
 def test_history_can_be_validated_by_other_checks(spark):
@@ -168,10 +168,11 @@ def test_history_can_be_validated_by_other_checks(spark):
     assert checks == {SENSOR: (NumberBetween(**check),)}
 
     texts = [(SENSOR, json.dumps(sensor_event())), ("other", "{}"), ("other", "[]")]
+    texts += [("other", "{} junk"), ("other", "{}{}"), ("other", "{}, 1]"), ("other", " {}\n")]
     rows = [
         {"event_type": family, "raw_json": text, "ingested_at": NOW + timedelta(seconds=number)}
         for number, (family, text) in enumerate(texts)
     ]
     verdicts = records(revalidate(frame(spark, AUDIT.schema, rows), checks).orderBy("ingested_at"))
     errors = [json.loads(row["errors"]) for row in verdicts]
-    assert errors == [['battery "low"'], [], ["unreadable event"]]
+    assert errors == [['battery "low"'], [], *[["unreadable event"]] * 4, []]

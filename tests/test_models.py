@@ -10,6 +10,7 @@ from tests.support import NOON, at, facts_of, payment, reading, values
 from tidemill.functions.times import HOUR
 from tidemill.operators.climate import cluster_devices, forecast_temperature
 from tidemill.operators.declines import decline_risk, settled_payments
+from tidemill.operators.kmeans import cluster_points
 from tidemill.plans import inputs
 from tidemill.plans.inputs import PRESENT
 from tidemill.plans.payments import decline_risk_model
@@ -47,6 +48,27 @@ def test_any_history_scores_any_payment_blind_to_its_status(spark, history):
     assert 0 < first == second < 1
 
 
+def test_every_one_of_very_many_merchants_keeps_its_own_risk(spark):
+    template = facts_of(spark, [payment(at(hours=-1))] * 3 + [payment(NOON)])
+    number = F.explode(F.sequence(F.lit(1), F.lit(50_000)))
+    facts = template.withColumn("number", number).withColumns(
+        {
+            "merchant": F.col("number").cast("string"),
+            "status": F.when(F.col("number") % 2 == 0, "declined").otherwise("approved"),
+        }
+    )
+    risk = F.col("decline_probability")
+    ranges = decline_risk(facts, NOON).groupBy("declined").agg(F.min(risk), F.max(risk))
+    (_, _, worst_approved), (_, best_declined, _) = sorted(ranges.collect())
+    assert worst_approved < 0.2 < 0.8 < best_declined
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark):
+    points = spark.range(9).withColumn("x", F.exp("id"))
+    with pytest.raises(RuntimeError, match="not settled"):
+        cluster_points(points, "id", ["x"], 3, max_iterations=2)
+
+
 def test_device_clusters_are_settled_and_beat_an_even_split(spark, data_dir):
     devices = device_behavior_clusters(spark, data_dir).toArrow().to_pandas()
     devices = devices.sort_values(["mean_temperature_c", "device_id"])

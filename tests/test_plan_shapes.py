@@ -5,7 +5,9 @@ import re
 import pytest
 
 from tests.support import physical_plan
-from tidemill.plans import dashboard, detection, ingest, quality, reports, rollups, services
+from tidemill.operators import ordered, sensors, skew
+from tidemill.plans import dashboard, detection, ingest, inputs, quality, reports, rollups, services
+from tidemill.scratch import materialize
 
 # The JVM interprets any longer method instead of compiling it.
 MAX_COMPILED_METHOD_BYTES = 8000
@@ -66,3 +68,38 @@ def test_the_newest_rows_are_found_without_a_full_sort(spark, data_dir, query):
 @pytest.mark.parametrize("query", [rollups.latest_rollup_per_key, services.top_error_messages])
 def test_ranks_are_limited_before_the_shuffle(spark, data_dir, query):
     assert re.search(r"WindowGroupLimit .*Partial", physical_plan(query(spark, data_dir)))
+
+
+def test_a_dry_run_of_rules_decodes_the_feed_once(spark, data_dir):
+    plan = physical_plan(quality.custom_rules(spark, data_dir))
+    assert (plan.count("FileScan"), plan.count("parseJson")) == (1, 1)
+
+
+@pytest.fixture
+def fact_scans(monkeypatch):
+    """Counts the scans of the facts in a result's plan and in all that was computed for it."""
+    plans = []
+
+    def note_and_materialize(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    def count(result):
+        return len(re.findall("FileScan.*device_id", "".join([*plans, physical_plan(result)])))
+
+    for module in (ordered, skew):
+        monkeypatch.setattr(module, "materialize", note_and_materialize)
+    return count
+
+
+def test_a_hot_device_costs_outliers_one_scan_for_baselines_and_one_for_rows(
+    spark, data_dir, fact_scans
+):
+    result = sensors.rolling_outliers(inputs.facts(spark, data_dir), hot_key_rows=100)
+    assert "_middle_" in physical_plan(result) and fact_scans(result) == 2
+
+
+def test_a_hot_device_costs_prior_readings_one_scan(spark, data_dir, fact_scans):
+    tables = inputs.anomalies(spark, data_dir), inputs.facts(spark, data_dir)
+    result = sensors.with_prior_reading(*tables, hot_key_rows=100)
+    assert "_inherited" in physical_plan(result) and fact_scans(result) == 1

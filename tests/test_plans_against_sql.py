@@ -51,6 +51,8 @@ STATEMENTS = {
     ingest.quarantine_schema_rejects: detection_sql.QUARANTINED_ROWS,
     ingest.merge_new_messages: ingest_sql.UNSEEN_AUDIT_ROWS,
     ingest.replay_audit_to_facts: ingest_sql.REBUILT_FACTS,
+    ingest.ingest_consumer_lag: ingest_sql.CONSUMER_LAG,
+    ingest.evolve_fact_schema: ingest_sql.WIDENED_FACTS,
     detection.detect_iot_thresholds: detection_sql.SENSOR_ANOMALIES,
     detection.detect_error_logs: detection_sql.LOG_ANOMALIES,
     detection.detect_high_value_txn: detection_sql.HIGH_VALUE_ANOMALIES,
@@ -78,6 +80,7 @@ STATEMENTS = {
     tables.sink_partitioned_append: tables_sql.STORED_ANOMALIES,
     tables.scan_lookback: tables_sql.LOOKBACK_SCANS,
     tables.apply_retention: tables_sql.RETAINED_DAYS,
+    tables.erase_user_data: tables_sql.ERASED_ROW_COUNTS,
     reports.ingest_health: reports_sql.INGEST_HEALTH,
     reports.ingestion_lag: reports_sql.INGESTION_LAG,
     reports.anomalous_devices: reports_sql.OUT_OF_BAND_DEVICES,
@@ -111,6 +114,7 @@ STATEMENTS = {
     streams.stream_errors_before_declines: streams_sql.DECLINES_AFTER_ERRORS,
     streams.stream_alert_throttle: streams_sql.THROTTLED_ALERTS,
     streams.stream_anomaly_incidents: streams_sql.INCIDENTS,
+    streams.stream_alert_delivery: streams_sql.DELIVERED_ALERTS,
     quality.custom_validation_rules: quality_sql.STRICT_VERDICTS,
     quality.custom_rules: quality_sql.RULE_HITS,
     quality.validation_error_breakdown: quality_sql.FAILED_CHECKS,

@@ -12,6 +12,7 @@ from tests.support import (
     TICK,
     assert_same_rows,
     at,
+    data_files,
     facts_of,
     frame,
     log,
@@ -20,13 +21,15 @@ from tests.support import (
     records,
     rollup,
     rollups_of,
+    unreadable,
     values,
 )
 from tidemill.functions.times import MINUTE, floor_moment
-from tidemill.jobs.rollups import backfill_rollups, refresh_rollups
+from tidemill.jobs.rollups import backfill_rollups, refresh_rollups, upsert_rollups
 from tidemill.operators.rollups import latest_per_key, minute_rollups
 from tidemill.operators.schedule import rollups_left_by_runs, schedule_coverage
 from tidemill.schemas import LOG, PAYMENT, SCHEDULER_TICK
+from tidemill.sources.slices import Reach, choose_lengths
 from tidemill.sources.warehouse import Warehouse
 
 
@@ -89,16 +92,48 @@ def test_a_refresh_completes_its_oldest_minute_and_keeps_history(spark, warehous
 def test_a_sliced_warehouse_rewrites_only_the_slices_in_reach(spark, tmp_path):
     history = rollups_of(spark, [rollup(at(minutes=-16)), rollup(at(minutes=-15))])
     Warehouse(spark, str(tmp_path), slice_minutes=15).rollups.append(history, "history")
-    untouched = list(tmp_path.glob("*/dt=2024-01-31/slice=690/*.parquet"))
+    untouched = list(tmp_path.glob("*/dt=2024-01-31/slice=0690-0705/*.parquet"))
 
     table = Warehouse(spark, str(tmp_path)).rollups
     refresh_rollups(facts_of(spark, [reading(NOON - TICK), reading(NOON)]), table, NOW)
-    assert values(table.read_stored(), "slice") == [690, 705, 705, 720]
+    slices = ["0690-0705", "0705-0720", "0705-0720", "0720-0735"]
+    assert values(table.read_stored(), "slice") == slices
     assert len(untouched) == 1 and untouched[0].exists()
     with pytest.raises(ValueError, match="layout cannot change"):
         Warehouse(spark, str(tmp_path), slice_minutes=5)
 
 
+def test_one_row_upserted_into_a_full_day_opens_only_its_own_slice(spark, warehouse):
+    day = [rollup(at(minutes=minute)) for minute in range(-720, 720)] + [rollup(at(minutes=1))]
+    table = warehouse.rollups
+    table.append(rollups_of(spark, day), "history", rebalance=True)
+    others = [file for file in data_files(table) if file.parent.name != "slice=0720-0780"]
+    assert len(others) == 23
+
+    corrected = rollup(NOON, event_count=5, computed_at=NOW)
+    with unreadable(others):
+        assert upsert_rollups(rollups_of(spark, [corrected]), table) == 1
+    assert len(set(data_files(table)).difference(others)) == 1
+    expected = [corrected if row["window_start"] == NOON else row for row in day]
+    assert_same_rows(table.read(), rollups_of(spark, expected))
+
+
+def test_slices_get_shorter_as_they_fill():
+    sizes = {
+        "dt=quiet/slice=0000-1440": 50_000,
+        "dt=full/slice=0000-1440": 500_000,
+        "dt=cut/slice=0060-0120": 5_000,
+        "dt=busy/slice=0060-0120": 100 << 20,
+    }
+    flood = Reach({"dt=flooded": [7, 8]}, {"dt=flooded": 50_000_000})
+    assert choose_lengths(sizes, flood) == {
+        "dt=full": 60,
+        "dt=cut": 60,
+        "dt=busy": 15,
+        "dt=flooded": 1,
+    }
+
+
 def test_a_backfill_reports_what_became_of_each_key(spark, warehouse):
     stored = [
         rollup(NOON, "stale", event_count=7),

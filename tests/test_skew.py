@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, at, frame, physical_plan, values
-from tidemill.operators import payments, sensors, services, skew
+from tidemill.operators import ordered, payments, sensors, services, skew
 from tidemill.operators.bands import clipped_bands
 from tidemill.operators.ordered import with_previous, with_trailing
 from tidemill.plans import inputs, payments_sql, sensors_sql, services_sql, streams_sql
@@ -31,8 +31,11 @@ def points():
     ]
 
 
-@pytest.mark.parametrize("closed", ["left", "right", "both", "neither"])
-def test_trailing_windows_equal_brute_force(spark, points, closed):
+@pytest.mark.parametrize(
+    ("closed", "task_rows"),
+    [("left", 40), ("right", 3), ("both", 1), ("neither", 40), ("both", 999)],
+)
+def test_trailing_windows_equal_brute_force(spark, points, closed, task_rows):
     def in_window(point, other):
         age = point["time"] - other["time"]
         on_included_end = (age == WINDOW and closed in ("left", "both")) or (
@@ -48,38 +51,33 @@ def test_trailing_windows_equal_brute_force(spark, points, closed):
 
     rows = frame(spark, POINT, points).withColumn("peak", F.col("value"))
     measures = {"value": "sum", "peak": "max"}
-    found = with_trailing(rows, "key", "time", measures, WINDOW, closed, F.col("key") != "whole")
+    found = with_trailing(rows, "key", "time", measures, WINDOW, closed, task_rows)
     assert_same_rows(found.drop("peak"), expected)
 
 
-def test_previous_values_equal_brute_force(spark, points):
+@pytest.mark.parametrize("task_rows", [15, 999])
+def test_previous_values_equal_brute_force(spark, points, task_rows):
     expected, last = [], {}
     for point in sorted(points, key=lambda point: point["time"]):
         expected.append(point | {"previous": last.get(point["key"])})
         if point["value"] is not None:
             last[point["key"]] = point["value"]
     rows = frame(spark, POINT, points)
-    assert_same_rows(with_previous(rows, "key", "time", "value", F.col("key") != "whole"), expected)
-
-
-def test_only_busy_keys_are_split_unless_there_are_too_many(spark, points, monkeypatch):
-    rows = frame(spark, POINT, points)
+    assert_same_rows(with_previous(rows, "key", "time", "value", task_rows), expected)
 
-    def split_keys():
-        return set(values(rows.where(skew.needs_splitting(rows, "key", min_rows=100)), "key"))
 
-    assert split_keys() == {"busy", "whole"}
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
-    assert split_keys() == {"busy"}
-    monkeypatch.setattr(skew, "TASK_ROWS", 300)
-    assert split_keys() == {"busy", "whole", "sparse"}
+def test_every_busy_key_is_split_and_the_busier_into_shorter_slices(spark):
+    ordinary = spark.range(12_000).select((F.col("id") % 3_000).alias("key"), F.lit(0).alias("_at"))
+    busiest, quiet = (spark.range(n).select(F.lit(key), "id") for key, n in ((-1, 290), (-2, 3)))
+    widths = ordered._slice_widths(ordinary.union(busiest).union(quiet), "key", 1_000, task_rows=3)
+    assert dict(values(widths, "key", "_width")) == dict.fromkeys(range(3_000), 100) | {-1: 10}
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_lookup_too_large_to_broadcast_joins_the_same(spark, points, how):
     rows = frame(spark, POINT, [*points, {"key": None}])
     lookup = spark.createDataFrame([("busy", 1), ("sparse", 2), ("unused", 3)], "key string, n int")
-    joined = skew.join_lookup(rows, lookup, "key", how, broadcast_rows=1, hot_key_rows=100)
+    joined = skew.join_lookup(rows, lookup, "key", how, broadcast_rows=1)
     assert_same_rows(joined, rows.join(lookup, "key", how))
 
 

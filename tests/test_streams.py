@@ -6,66 +6,37 @@ import random
 from datetime import UTC, datetime, timedelta
 from functools import partial
 from itertools import count, pairwise
+from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from tests.streams import Stream
 from tests.support import (
     NOON,
+    NOW,
     TICK,
     anomaly,
     assert_matches_sql,
     at,
+    data_files,
     envelope,
-    frame,
     log,
     log_event,
     payment,
     reading,
     records,
     sensor_event,
+    unreadable,
     values,
 )
-from tidemill.plans import streams_sql
+from tidemill.plans import inputs, streams_sql
 from tidemill.schemas import ANOMALIES, ENVELOPE, FACTS
-from tidemill.sources.batches import BatchLog
 from tidemill.sources.envelopes import stream_envelopes
 from tidemill.sources.warehouse import Warehouse
 from tidemill.streaming import anomalies, facts, feed
 from tidemill.streaming.progress import Progress
-from tidemill.streaming.rollups import start_rollups
-
-
-class Stream:
-    """Delivers batches to a job, which is started anew for each and stops once it has caught up."""
-
-    def __init__(self, warehouse, folder, job, table_name, schema):
-        self.warehouse, self.job, self.schema = warehouse, job, schema
-        self.data_dir = folder / "input"
-        self.landing = self.data_dir / f"{table_name}.parquet"
-        self.progress = Progress(str(folder / "progress"))
-        self.spark = warehouse.location.spark
-
-    def deliver(self, rows):
-        frame(self.spark, self.schema, rows).coalesce(2).write.parquet(str(self.landing), "append")
-        return self.resume()
-
-    def resume(self):
-        rows = self.spark.readStream.schema(self.schema).parquet(str(self.landing))
-        query = self.job(rows, self.warehouse, self.progress)
-        query.awaitTermination()
-        return query
-
-    def deliver_and_die(self, rows, owner=BatchLog, method="finish"):
-        """The job stops at ``method``; by default after writing, before it has recorded that."""
-
-        def stop(*_arguments, **_options):
-            raise RuntimeError("stopped on purpose")
-
-        with pytest.MonkeyPatch.context() as patch:
-            patch.setattr(owner, method, stop)
-            with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-                self.deliver(rows)
+from tidemill.streaming.rollups import ROLLUP_PARTIALS, start_feed_rollups, start_rollups
 
 
 @pytest.fixture
@@ -143,7 +114,7 @@ def test_deduplication_remembers_across_restarts(stream, warehouse):
     assert set(values(passed, "attributes.source")) == {"hub"}
 
 
-def test_rollups_are_corrected_despite_fast_clocks_and_old_state_is_dropped(stream, warehouse):
+def test_rollups_are_corrected_despite_fast_clocks_and_keep_no_executor_state(stream, warehouse):
     def arriving(time, arrival, temperature=10):
         return reading(time, ingested_at=arrival, temperature_c=temperature)
 
@@ -162,24 +133,93 @@ def test_rollups_are_corrected_despite_fast_clocks_and_old_state_is_dropped(stre
         (next_day, 1, 10.0),
         (ahead, 2, 15.0),
     ]
-    assert query.lastProgress.stateOperators[0].numRowsRemoved > 0
+    assert query.lastProgress.stateOperators == []
+
+
+def test_a_row_a_month_ahead_on_both_clocks_costs_a_backlog_nothing(stream, warehouse):
+    rows = stream(partial(start_rollups, as_of=at(days=1)), FACTS.name, FACTS.schema)
+    rows.deliver([reading(NOON), reading(at(days=30))])
+    partials = warehouse.table(ROLLUP_PARTIALS)
+    rows.deliver_and_die([reading(NOON), reading(at(days=-9))], partials, "revise_around")
+    rows.deliver([reading(NOON)])
+    counts = values(warehouse.rollups.read(), "window_start", "event_count")
+    assert counts == [(at(days=-9), 1), (NOON, 3), (at(days=30), 1)]
 
 
 @pytest.mark.parametrize(
-    ("job", "spec", "condition", "sql"),
+    ("job", "source", "name", "delivery", "sql"),
     [
-        (facts.start_error_windows, facts.ERROR_WINDOWS, "errors > 0", streams_sql.ERROR_WINDOWS),
-        (facts.start_device_state, facts.DEVICE_STATE, "true", streams_sql.DEVICE_STATE),
         (
-            facts.start_decline_matching,
-            facts.DECLINES_AFTER_ERRORS,
-            "true",
-            streams_sql.DECLINES_AFTER_ERRORS,
+            start_rollups,
+            inputs.facts,
+            "processed_events",
+            "least(2, greatest(0, (1706702400 - unix_seconds(ingested_at)) div 5000))",
+            streams_sql.ON_TIME_ROLLUPS,
+        ),
+        (
+            start_feed_rollups,
+            inputs.messages,
+            "bus_messages",
+            "pmod(hash(data), 3)",
+            streams_sql.ON_TIME_FEED_ROLLUPS,
         ),
     ],
+    ids=["facts newest first", "feed in any order"],
+)
+def test_rollups_ignore_the_order_of_arrival(
+    spark, data_dir, tmp_path, job, source, name, delivery, sql
+):
+    rows, warehouse = source(spark, data_dir), Warehouse(spark, str(tmp_path / "warehouse"))
+    arrivals = Stream(warehouse, tmp_path, partial(job, as_of=NOW), name, rows.schema)
+    for number in range(3):
+        arrivals.deliver(rows.where(F.expr(delivery) == number))
+    assert_matches_sql(warehouse.rollups.read(), sql, data_dir)
+
+
+def test_an_undated_and_a_late_message_open_only_their_own_slices(stream, warehouse):
+    def message(time):
+        return {"message_id": "a", "publish_time": time and time.isoformat(), "data": ""}
+
+    times = [None, *(at(hours=-hours) for hours in (0, 1, 2, 71, 72))]
+    messages = stream(feed.start_deduplication, "bus_messages", ENVELOPE)
+    messages.deliver(map(message, times))
+    table = warehouse.table(feed.UNIQUE_MESSAGES)
+    elsewhere = [file for file in data_files(table, "2024*") if "slice=0720" not in str(file)]
+    assert len(elsewhere) == 3
+    with unreadable(elsewhere):
+        messages.deliver(map(message, [None, NOON, NOW, at(hours=-72)]))
+    assert table.read().count() == len(times) + 1
+
+
+def test_a_late_anomaly_finds_a_long_incident_without_reading_later_days(stream, warehouse):
+    long_one = [anomaly(at(days=-9, minutes=5 * step)) for step in range(600)]
+    since_then = [anomaly(at(days=-days, minutes=7)) for days in range(6)]
+    rows = stream(anomalies.start_incidents, ANOMALIES.name, ANOMALIES.schema)
+    rows.deliver(long_one + since_then)
+    table = warehouse.table(anomalies.INCIDENTS)
+    with unreadable(data_files(table)[1:]):
+        rows.deliver([anomaly(at(days=-9, minutes=-5)), anomaly(at(days=-8, seconds=1))])
+    assert values(table.read(), "anomaly_count") == [1] * 6 + [602]
+
+
+def windows_with_errors(warehouse):
+    return warehouse.table(facts.ERROR_WINDOWS).read().where("errors > 0")
+
+
+def matched_declines(warehouse):
+    return warehouse.table(facts.DECLINES_AFTER_ERRORS).read()
+
+
+@pytest.mark.parametrize(
+    ("job", "result", "sql"),
+    [
+        (facts.start_error_windows, windows_with_errors, streams_sql.ERROR_WINDOWS),
+        (facts.start_device_state, facts.read_device_state, streams_sql.DEVICE_STATE),
+        (facts.start_decline_matching, matched_declines, streams_sql.DECLINES_AFTER_ERRORS),
+    ],
     ids=["error windows", "device state", "declines after errors"],
 )
-def test_fact_streams_ignore_the_order_of_arrival(stream, warehouse, job, spec, condition, sql):
+def test_fact_streams_ignore_the_order_of_arrival(stream, warehouse, job, result, sql):
     generator = random.Random(8)
     pick = generator.choice
     rows = []
@@ -197,7 +237,24 @@ def test_fact_streams_ignore_the_order_of_arrival(stream, warehouse, job, spec,
     arrivals.deliver(rows[:180])
     arrivals.deliver_and_die(rows[170:200])
     arrivals.deliver(rows[200:])
-    assert_matches_sql(warehouse.table(spec).read().where(condition), sql, arrivals.data_dir)
+    assert_matches_sql(result(warehouse), sql, arrivals.data_dir)
+
+
+def test_device_state_appends_small_batches_and_folds_large_ones(stream, warehouse):
+    def fleet(time, size):
+        return [reading(time, f"device-{number}", battery_pct=number) for number in range(size)]
+
+    table = warehouse.table(facts.DEVICE_STATE)
+    rows = stream(facts.start_device_state, FACTS.name, FACTS.schema)
+    rows.deliver(fleet(NOON, 2_000))
+    with unreadable(list(Path(table.location.path).glob("part=*/*.parquet"))):
+        rows.deliver(fleet(NOW, 1))
+    assert table.read().count() == 2_001
+
+    rows.deliver(fleet(NOON, 3_000))
+    assert table.read().count() == 3_000
+    first = facts.read_device_state(warehouse).where("battery_pct = 0")
+    assert values(first, "readings", "last_seen") == [(3, NOW)]
 
 
 def test_a_late_anomaly_joins_two_incidents_across_midnight(stream, warehouse):

@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,40 +17,26 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     at,
+    data_files,
     facts_of,
+    frame,
     log,
     reading,
     records,
+    stopped_at,
+    unreadable,
     values,
 )
 from tidemill.jobs import maintenance
 from tidemill.plans.tables import compact_fact_table
 from tidemill.plans.tables_sql import FACT_DAYS
-from tidemill.schemas import FACTS, LOG
+from tidemill.schemas import ALERT_MESSAGE, FACTS, LOG
 from tidemill.scratch import Scratch
-from tidemill.sources.batches import BatchLog
 from tidemill.sources.locations import Location
 from tidemill.sources.tables import Table
 from tidemill.sources.warehouse import Warehouse
 
 
-class Stopped(Exception):
-    """Stands for a process that dies."""
-
-
-def stop(*_arguments):
-    raise Stopped
-
-
-def data_files(table, day="*"):
-    return sorted(Path(table.location.path).glob(f"dt={day}/*.parquet"))
-
-
-def lose_day(table, day, tmp_path):
-    """Take a day out of the table, as a commit that stopped halfway leaves it."""
-    return Path(table.location.path, f"dt={day}").rename(tmp_path / f"dt={day}")
-
-
 @pytest.fixture
 def table(warehouse):
     return warehouse.facts
@@ -99,7 +86,7 @@ def test_rows_must_fit_the_declaration(spark, table, two_days):
 def test_a_folder_with_other_content_does_not_become_a_table(spark, two_days, tmp_path):
     (tmp_path / "dt=2024-01-31").mkdir()
     with pytest.raises(ValueError, match="something else"):
-        Table(Location(spark, str(tmp_path)), FACTS).replace_partitions(two_days, "batch")
+        Table(Location(spark, str(tmp_path)), FACTS).append(two_days, "batch")
     assert [path.name for path in tmp_path.rglob("*")] == ["dt=2024-01-31"]
 
 
@@ -118,37 +105,53 @@ def test_loading_converts_types_and_quarantines_misfits(spark, warehouse):
     assert "ingested_at" in values(warehouse.quarantine.read(), "bad_columns")
 
 
-@pytest.mark.parametrize("task_output_remains", [False, True])
-def test_an_interrupted_append_is_completed(
-    table, two_days, monkeypatch, tmp_path, task_output_remains
-):
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(BatchLog, "finish", stop)
-        table.append(two_days, "batch")
-    unpublished = lose_day(table, "2024-01-31", tmp_path)
-    if task_output_remains:
-        task = Path(table.location.path, "_temporary", "0", "task_1_0001_m_000000")
-        task.mkdir(parents=True)
-        unpublished.rename(task / unpublished.name)
+# An append of two days renames its plan, something for each day, and its marker.
+@pytest.mark.parametrize("rename", [1, 2, 3, 4])
+def test_an_interrupted_append_is_completed(spark, table, two_days, rename):
+    earlier = facts_of(spark, [log(NOW)])
+    table.append(earlier, "earlier")
+    with stopped_at(Location, "move_to", rename):
+        table.append(two_days, "batch", rebalance=True)
 
-    table.append(two_days, "batch")
-    assert_same_rows(table.read(), two_days)
+    with unreadable(data_files(table)):
+        Table(table.location, FACTS).append(two_days, "batch")
+    assert_same_rows(table.read(), two_days.union(earlier))
 
 
-def test_an_interrupted_revision_is_completed_exactly_once(table, two_days, monkeypatch, tmp_path):
+# A revision also sets the old file of each day aside.
+@pytest.mark.parametrize("rename", [1, 2, 3, 4, 5, 6])
+def test_an_interrupted_revision_is_completed_exactly_once(table, two_days, rename):
     def double(stored):
         return stored.union(stored)
 
-    table.append(two_days, "batch")
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(BatchLog, "finish", stop)
-        table.revise(table.days(), double, "revision")
-    lose_day(table, "2024-01-30", tmp_path)
+    table.append(two_days, "batch", rebalance=True)
+    with stopped_at(Location, "move_to", rename):
+        Table(table.location, FACTS).revise(table.days(), double, "revision")
 
-    table.revise(table.days(), double, "revision")
+    Table(table.location, FACTS).revise(table.days(), double, "revision")
     assert_same_rows(table.read(), double(two_days))
 
 
+def test_only_a_writer_s_own_files_are_deleted_and_others_are_set_aside(table, two_days):
+    table.append(two_days, "batch", rebalance=True)
+    table.revise(table.days(), lambda stored: stored)
+    assert maintenance.leftovers(table) == []
+
+    contents = {file.read_bytes() for file in data_files(table)}
+    Table(table.location, FACTS).revise(table.days(), lambda stored: stored.limit(0))
+    [folder] = maintenance.leftovers(table)
+    assert {file.read_bytes() for file in Path(folder.path).glob("*.parquet")} == contents
+    assert table.read().isEmpty()
+
+
+def test_reading_a_batch_opens_only_its_own_days(spark, table, two_days):
+    table.append(two_days, "history")
+    table.append(facts_of(spark, [log(NOW)]), "batch")
+    with unreadable(data_files(table, "2024-01-30")):
+        assert values(table.read_batch("batch"), "event_time") == [NOW]
+    assert table.read_batch("unknown").isEmpty()
+
+
 def test_a_revision_may_move_rows_only_between_the_days_it_read(table, two_days):
     def to_noon(stored):
         return stored.withColumn("event_time", F.lit(NOON))
@@ -176,12 +179,10 @@ def test_a_revision_gives_way_if_rows_arrived_while_it_was_staged(table, two_day
 
 def test_a_scan_opens_no_earlier_day(table, two_days):
     table.append(two_days, "batch")
-    # The earlier day is corrupted on purpose, so that opening it would fail.
-    for file in data_files(table, "2024-01-30"):
-        file.write_bytes(b"not parquet")
-    assert len(records(table.scan(NOON))) == 3
-    assert len(records(table.scan(NOON, event_type=LOG))) == 1
-    assert records(table.scan(NOON, inclusive=False)) == []
+    with unreadable(data_files(table, "2024-01-30")):
+        assert len(records(table.scan(NOON))) == 3
+        assert len(records(table.scan(NOON, event_type=LOG))) == 1
+        assert records(table.scan(NOON, inclusive=False)) == []
 
 
 def test_compaction_rewrites_only_fragmented_days(spark, table, two_days):
@@ -230,6 +231,27 @@ def test_retention_keeps_the_ninetieth_day_and_the_future(spark, tmp_path):
     assert maintenance.expire(table, scratch.remove, NOW) == 0
 
 
+def test_side_outputs_and_bookkeeping_expire_too(spark, warehouse):
+    now = datetime.now(UTC)
+    warehouse.facts.append(facts_of(spark, [reading(now)]), "batch")
+    warehouse.alerts.write(frame(spark, ALERT_MESSAGE, [{"body": "{}"}]), "batch")
+    Table(warehouse.facts.location, FACTS).revise(warehouse.facts.days(), lambda x: x, "again")
+
+    def expired_after(days):
+        found = maintenance.all_expired(warehouse, now + timedelta(days=days))
+        return {entry.path.removeprefix(f"{warehouse.location.path}/") for entry in found}
+
+    assert expired_after(0) == set()
+    assert expired_after(2) == {"processed_events/_replaced/again"}
+    assert expired_after(92) - expired_after(2) == {
+        f"processed_events/dt={now.date()}",
+        "processed_events/_batches/batch.finished",
+        "processed_events/_batches/again.finished",
+        "alerts/batch_id=batch",
+        "alerts/_batches/batch.finished",
+    }
+
+
 def test_a_scratch_folder_deletes_nothing_outside_itself(spark, tmp_path):
     parent = Location(spark, str(tmp_path))
     scratch = Scratch(parent, "work")

@@ -2,55 +2,83 @@
 
 from itertools import product
 
-from tests.support import NOW, at, facts_of, log, records, values
+import pytest
+
+from tests.support import NOW, at, facts_of, log, records
 from tidemill.operators.templates import template_activity
 from tidemill.plans import inputs
 from tidemill.plans.services import log_template_mining
 
-NAMES = ["ada", "bo", "cy", "di", "eli"]
+NAMES = ["ada", "bo", "cy", "di", "eli", "fay", "gus", "hal"]
 PLACES = ["oslo", "lima", "rome", "baku"]
+TRACE = "\n\tat step_1 line 4"
 
+WORDINGS = {
+    "user <*> moved to the <*> site": [
+        f"User {name} moved to the {place} site" for name, place in product(NAMES, PLACES)
+    ],
+    "user <*> was seen just once": ["user zed was seen just once"],
+    "queue <*> is <*> batches behind": [f"queue {name} is 3 batches behind" for name in NAMES[:5]],
+    "queue ada is <*> batches ahead": ["queue ada is 12 batches ahead"],
+    "<*> swapped for <*>": [f"{name}qx swapped for {name}zk" for name in NAMES],
+    "read <*> from <*> as key=<*>": ["read /srv/a from host.invalid as key=abc"],
+    "cache warmed": ["cache  warmed", "Cache\twarmed "],
+    "cache emptied": ["cache emptied"],
+    "lock <*> lost": [
+        *("lock 7 lost" + TRACE * depth for depth in (0, 1, 500)),
+        "lock 7 lost" + TRACE * 500 + "\ndisk full",
+    ],
+    "": [None, "", " \n"],
+}
 
-def test_variable_words_become_wildcards_and_rare_templates_stay_whole(spark):
-    messages = {
-        "user <*> moved to the <*> site": [
-            f"User {name} moved to the {place} site" for name, place in product(NAMES, PLACES)
-        ],
-        "queue <*> is <*> batches behind": [f"queue {name} is 3 batches behind" for name in NAMES],
-        "queue ada is <*> batches ahead": ["queue ada is 12 batches ahead"],
-        "cache warmed": ["cache  warmed", "Cache\twarmed "],
-        "cache emptied": ["cache emptied"],
-        "lock <*> lost\nat <*> line <*>": [
-            "lock 7 lost" + "\n\tat step_1 line 4" * depth for depth in (1, 500)
-        ],
-        "lock <*> lost\nat <*> line <*>\ndisk full": [
-            "lock 7 lost" + "\n\tat step_1 line 4" * 500 + "\ndisk full"
-        ],
-        "": [None, "", " \n"],
-    }
-    logs = [log(NOW, message=text) for texts in messages.values() for text in texts]
-    found = template_activity(facts_of(spark, logs), NOW)
-    assert dict(values(found, "template", "occurrences")) == {
-        template: len(texts) for template, texts in messages.items()
-    }
+# The logs of a service and message before the last hour, and in it.
+HISTORY = {
+    (None, "all well"): (1000, 100),
+    (None, "disk slow"): (10, 40),
+    (None, "fan stopped"): (0, 6),
+    (None, "door opened"): (0, 1),
+    (None, "pool exhausted"): (50, 0),
+    (None, "pool exhausted" + TRACE): (0, 6),
+    (None, "lease 3fa9c1 renewed"): (50, 0),
+    (None, "lease faecec renewed"): (0, 6),
+    (None, ""): (0, 3),
+    ("busier", "all well"): (100, 1000),
+    ("busier", "disk slow"): (5, 50),
+    ("busier", "fan stopped"): (0, 6),
+}
 
 
-def test_new_and_surging_templates_are_told_from_a_busier_service(spark):
-    counts = {
-        (None, "all well"): (1000, 100),
-        (None, "disk slow"): (10, 40),
-        (None, "fan stopped"): (0, 1),
-        ("busier", "all well"): (100, 1000),
-        ("busier", "disk slow"): (5, 50),
-    }
-    logs = [
+@pytest.fixture(scope="module")
+def found(spark):
+    logs = [log(NOW, message=text) for texts in WORDINGS.values() for text in texts]
+    logs += [
         log(time, service, message=text)
-        for (service, text), (earlier, recent) in counts.items()
+        for (service, text), (earlier, recent) in HISTORY.items()
         for time in [at(days=-1)] * earlier + [NOW] * recent
     ]
-    found = template_activity(facts_of(spark, logs), NOW)
-    flagged = values(found.where("status != 'steady'"), "service", "template", "status")
-    assert flagged == [(None, "disk slow", "surging"), (None, "fan stopped", "new")]
+    rows = records(template_activity(facts_of(spark, logs), NOW))
+    return {(row["service"], row["template"]): row for row in rows}
+
+
+def test_variable_words_become_wildcards_and_rare_templates_stay_whole(found):
+    mined = {text: row["occurrences"] for (service, text), row in found.items() if service == "web"}
+    assert mined == {template: len(texts) for template, texts in WORDINGS.items()}
+
+
+def test_traces_are_variants_that_are_read_to_their_last_line(found):
+    row = found["web", "lock <*> lost"]
+    assert (row["with_trace"], row["trace_variants"]) == (3, 2)
+    assert row["common_trace"] == "at <*> line <*>"
+
+
+def test_only_the_planted_wording_is_new_and_a_busier_service_is_no_surge(found):
+    statuses = {key: row["status"] for key, row in found.items() if key[0] != "web"}
+    assert {key: status for key, status in statuses.items() if status != "steady"} == {
+        (None, "disk slow"): "surging",
+        (None, "fan stopped"): "new",
+        (None, "door opened"): "rare",
+        ("busier", "fan stopped"): "rare",
+    }
 
 
 def test_few_templates_account_for_every_sample_log(spark, data_dir):
