@@ -110,6 +110,8 @@ class Encoder:
         """The ids of all texts end to end, and the offsets of each text's."""
         data, text_offsets = flat_bytes(texts)
         is_cut = _word_edges(data, self._starts_word) & self.splits_words
+        # A blank that ends a text is not followed by a word, whatever the next text begins with.
+        is_cut[text_offsets - 1] = False
         is_cut[text_offsets] = True
         cuts = is_cut.nonzero()[0]
         entries = self._look_up(binaries(data, cuts))
