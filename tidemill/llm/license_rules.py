@@ -21,8 +21,9 @@ class Rulebook:
     rules: Sequence[tuple[str, str]]
     # Only sentences with one of these stems are looked up. Others interrupt no sequence.
     keywords: Sequence[str] = (
-        *("licen", "right", "©", "permi", "liab", "distribut", "released", "available"),
-        *("domain", "gpl", "advertising", "provided", "endorse", "later version"),
+        *("licen", "copyright", "©", "reserved", "permission", "liable", "warrant", "endorse"),
+        *("distribut", "advertising", "released under", "public domain", "later version", "gpl"),
+        *("creative commons", "cc by", "cc-by", "cc0", 'as is"', "as is'", "as is”"),
     )
 
 
