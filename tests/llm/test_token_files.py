@@ -2,11 +2,12 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import ODD_TEXTS, corpus, prose
 from tests.support import records
-from tidemill.llm.token_files import TokenSequences, read_token_files, write_token_files
+from tidemill.llm.token_files import INDEX, TokenSequences, read_token_files, write_token_files
 from tidemill.llm.tokens import ID_TYPE
 from tidemill.session import setting
 
@@ -21,7 +22,7 @@ def folder(spark, vocabulary, tmp_path_factory):
     path = tmp_path_factory.mktemp("token files")
     docs = corpus(spark, TEXTS[::-1], IDS[::-1])
     with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "100"):
-        write_token_files(docs, vocabulary, str(path), LENGTH, shards=3)
+        write_token_files(docs, vocabulary, str(path), LENGTH, shard_bytes=12_000)
     # This stands for what a task left behind when its executor was lost.
     (path / "shard-000000-abandoned.arrows").write_bytes(b"half a file")
     return path
@@ -44,7 +45,8 @@ def test_any_sequence_and_its_mask_are_views_of_the_file(folder, plain_ids):
     assert {(len(ids), len(mask), ids.type) for ids, mask in backwards} == {(16, 16, pa.uint16())}
     real = [token for ids, mask in backwards[::-1] for token in ids.filter(mask).to_pylist()]
     assert real == [token for text in TEXTS for token in plain_ids(text)]
-    assert sum(mask.false_count > 0 for _, mask in backwards) <= 3
+    padded = sum(mask.false_count > 0 for _, mask in backwards)
+    assert 0 < padded <= pq.read_table(folder / INDEX).num_rows
 
 
 def test_a_folder_in_use_is_refused(spark, vocabulary, folder):

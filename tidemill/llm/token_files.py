@@ -24,12 +24,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemill.llm.arrays import binaries, lists, offsets_of
+from tidemill.llm.blocks import count_blocks
 from tidemill.llm.tokens import ID_TYPE, Vocabulary, encodable, in_small_batches
+from tidemill.llm.words import text_of
 from tidemill.scratch import store
 from tidemill.sources.locations import Location
 from tidemill.workers import prepare_workers
 
 SEQUENCE_TOKENS = 2_048
+SHARD_BYTES = 64 << 20
 INDEX = "index"
 
 _SHARDS = (
@@ -47,12 +50,12 @@ def write_token_files(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
-    shards: int | None = None,
+    shard_bytes: int = SHARD_BYTES,
 ) -> None:
     """Encode every text, with the end id, and write the ids in ascending id order to ``path``.
 
-    The folder must be new or empty, on a file system that Spark and PyArrow both reach. Without a
-    number of ``shards``, there is one per shuffle partition.
+    The folder must be new or empty, on a file system that Spark and PyArrow both reach. There is a
+    shard for about every ``shard_bytes`` of text, and at least one per core.
 
     A null or empty text is just the end id. Null ids come first. Rows with the same id are all
     written, ordered by text. An empty table gives an index without shards.
@@ -70,7 +73,8 @@ def write_token_files(
             yield pa.record_batch({"first_doc_id": first["doc_id"][:1]} | entry)
 
     texts = docs.select(F.col(id_column).cast("long"), encodable(text_column))
-    ranged = texts.toDF("doc_id", "text").repartitionByRange(*[shards] if shards else [], "doc_id")
+    shards = count_blocks(docs, text_of(text_column), shard_bytes)
+    ranged = texts.toDF("doc_id", "text").repartitionByRange(shards, "doc_id")
     in_order = ranged.sortWithinPartitions("doc_id", "text")
     written = store(in_order.mapInArrow(write, _SHARDS), "shards")
     # This window has one short row per shard.
