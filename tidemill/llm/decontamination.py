@@ -16,6 +16,9 @@ from tidemill.operators.selection import compute_once
 from tidemill.operators.skew import BROADCAST_ROWS, broadcast_if_small
 from tidemill.scratch import store
 
+_MAX_FILTER_WORDS = 1 << 22
+_BITS_PER_SEED = 4
+
 
 def _ones(mask: str) -> list[int]:
     return [offset for offset, digit in enumerate(mask) if digit == "1"]
@@ -63,7 +66,8 @@ def find_overlaps(
 
     Null and empty texts overlap nothing. Null ids are ids like any other, and repeated rows on
     either side count once. The benchmark's seeds are broadcast if there are at most
-    ``broadcast_rows`` of them; otherwise both sides are shuffled, with the same result.
+    ``broadcast_rows`` of them; otherwise a Bloom filter of bounded size is, and the seeds that pass
+    it are shuffled. The result is the same.
     """
     found = _overlaps(_keyed(docs, id_column, text_column), benchmark, rule, broadcast_rows)
     return found.select(
@@ -131,6 +135,8 @@ def _overlaps(
 
     item_seeds = _seeds(items, rule).select("seed", "item", F.col("position").alias("in_item"))
     doc_seeds = _seeds(compute_once(docs, "words", words), rule).select("seed", "doc", "position")
+    if not is_small:
+        doc_seeds = _probably_among(doc_seeds, item_seeds, min(total_words, _MAX_FILTER_WORDS))
     shift = (F.col("position") - F.col("in_item")).alias("shift")
     hits = doc_seeds.join(sized(item_seeds), "seed").select("doc", "item", shift).distinct()
     hits = broadcast_if_small(store(hits, "seed-hits"), broadcast_rows)
@@ -154,6 +160,16 @@ def _seeds(rows: DataFrame, rule: OverlapRule) -> DataFrame:
     return positioned.select("*", seeds.alias("seed")).where(F.isnotnull("seed"))
 
 
+def _probably_among(seeds: DataFrame, wanted: DataFrame, filter_words: int) -> DataFrame:
+    """All ``seeds`` that are ``wanted`` and a few more, by a table of 64-bit Bloom filters."""
+    slot = F.pmod(F.shiftrightunsigned("seed", 6 * _BITS_PER_SEED), F.lit(filter_words))
+    bits = (f"shiftleft(1L, int(shiftright(seed, {6 * n}) & 63))" for n in range(_BITS_PER_SEED))
+    own_bits = F.expr(" | ".join(bits))
+    filters = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(own_bits).alias("bits"))
+    probed = seeds.withColumn("slot", slot).join(F.broadcast(filters), "slot")
+    return probed.where(own_bits.bitwiseAND(F.col("bits")) == own_bits).select(*seeds.columns)
+
+
 def _verify(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
     """Keep the alignments with an overlap. Item word n lies opposite document word n + shift."""
     shift, item_size = F.col("shift"), F.size("words")
