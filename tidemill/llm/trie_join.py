@@ -20,6 +20,7 @@ from tidemill.workers import prepare_workers
 
 SUBTRIE_LEAVES = 32_768
 _BITS_PER_LEVEL = 4
+_PAIRS_PER_TASK = 256
 _PAIRS_AT_ONCE = 1 << 15
 
 
@@ -42,7 +43,8 @@ def close_pairs(
         pairs = store(_descend(open_pairs, nodes, max_distance), "trie-pairs")
         counts = dict(pairs.groupBy("is_small").count().collect())
         small_pairs, open_pairs = pairs.where("is_small"), pairs.where("NOT is_small")
-        tasks = min(counts.get(True, 1), 4 * spark.sparkContext.defaultParallelism)
+        ready = counts.get(True, 1)
+        tasks = max(min(ready, 4 * spark.sparkContext.defaultParallelism), ready // _PAIRS_PER_TASK)
         links.append(_finish(small_pairs, leaves, depth, max_distance, tasks))
         if False not in counts:
             break
