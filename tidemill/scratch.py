@@ -72,11 +72,7 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     Unlike a checkpoint, the table is compressed, can be read by column and has a known size. The
     shuffle files that led to it are released at once, since nothing will be recomputed from them.
     """
-    spark = rows.sparkSession
-    path = (new_scratch(spark, label) / "rows").path
-    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_reread(rows, new_scratch(rows.sparkSession, label) / "rows")
 
 
 class Generations:
@@ -93,7 +89,14 @@ class Generations:
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` and return them as stored. The generation before is deleted."""
         previous, current = (self._scratch / str(self._count + step) for step in (0, 1))
-        rows.write.parquet(current.path)
+        stored = _write_and_reread(rows, current)
         self._scratch.remove(previous)
         self._count += 1
-        return rows.sparkSession.read.schema(rows.schema).parquet(current.path)
+        return stored
+
+
+def _write_and_reread(rows: DataFrame, target: Location) -> DataFrame:
+    spark = rows.sparkSession
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(target.path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(target.path)

@@ -75,7 +75,7 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     finally:
         if before is None:
             spark.conf.unset(key)
-        else:
+        elif before != value:
             spark.conf.set(key, before)
 
 
