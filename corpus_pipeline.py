@@ -14,7 +14,7 @@ from tidemill.llm.queries import learn_quality, read_table
 from tidemill.llm.repeats import strip_repeats
 from tidemill.llm.simhash import drop_near_duplicates
 from tidemill.llm.tokens import Vocabulary
-from tidemill.scratch import store
+from tidemill.scratch import Generations
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +55,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+    """Apply all stages to the folder's documents.
+
+    Each result is written as Parquet to the shared folder, and stays until the next is complete.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), Generations(spark)
+    for _, stage in STAGES:
+        docs = results.advance(stage(spark, docs, sf_dir))
     return docs
