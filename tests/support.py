@@ -91,11 +91,11 @@ def data_files(table, day="*"):
 def unreadable(files):
     """Corrupt files on purpose for a while, so that opening or replacing one fails the test."""
     contents = {file: file.read_bytes() for file in files}
-    for file in files:
-        file.write_bytes(b"not parquet")
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
     yield
     for file, content in contents.items():
-        assert file.read_bytes() == b"not parquet"
+        assert file.read_bytes() == bytes(len(content))
         file.write_bytes(content)
 
 

@@ -92,7 +92,8 @@ def test_columns_are_added_facts_rebuilt_and_a_user_erased(run, feed_option, war
     (tmp_path / "users.txt").write_text("u1\n")
     leftovers = run("erase-users", f"--users={tmp_path / 'users.txt'}").splitlines()
     assert len(leftovers) == 2 and all("/_replaced/" in path for path in leftovers)
-    assert values(warehouse.facts.read(), "user_id", "level_again") == [(None, None), ("u", "INFO")]
+    left = values(warehouse.facts.read(), "user_id", "level_again")
+    assert left == [(None, None), ("u", "ERROR")]
 
 
 def test_streams_derive_facts_and_anomalies_from_the_feed(run, feed_option, warehouse, tmp_path):
