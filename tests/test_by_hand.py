@@ -55,7 +55,8 @@ def test_a_device_is_anomalous_only_strictly_outside_the_band_and_inside_the_loo
     ]
 
 
-def test_service_error_rates(spark):
+def test_service_error_rates_merged_in_two_steps(spark, monkeypatch):
+    monkeypatch.setattr("tidemill.operators.sketches.ONE_STEP_BYTES", 0)
     rows = [log(NOW - HOUR + TICK, latency_ms=latency) for latency in range(1, 21)]
     rows += [log(time, level="ERROR") for time in (at(days=30), NOW - HOUR)]
     rows.append(log(NOW, None, "error"))

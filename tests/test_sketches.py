@@ -15,6 +15,12 @@ from tidemill.plans import inputs
 from tidemill.schemas import LOG
 
 
+@pytest.fixture(autouse=True)
+def two_steps(monkeypatch):
+    """Merge the sketches as on a large input."""
+    monkeypatch.setattr("tidemill.operators.sketches.ONE_STEP_BYTES", 0)
+
+
 @pytest.fixture(scope="module", params=["sample", "odd rows"])
 def facts(request, spark, data_dir):
     if request.param == "sample":

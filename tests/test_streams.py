@@ -140,7 +140,7 @@ def test_a_row_a_month_ahead_on_both_clocks_costs_a_backlog_nothing(stream, ware
     rows = stream(partial(start_rollups, as_of=at(days=1)), FACTS.name, FACTS.schema)
     rows.deliver([reading(NOON), reading(at(days=30))])
     partials = warehouse.table(ROLLUP_PARTIALS)
-    rows.deliver_and_die([reading(NOON), reading(at(days=-9))], partials, "revise_around")
+    rows.deliver_and_die([reading(NOON), reading(at(days=-9))], partials, "revise")
     rows.deliver([reading(NOON)])
     counts = values(warehouse.rollups.read(), "window_start", "event_count")
     assert counts == [(at(days=-9), 1), (NOON, 3), (at(days=30), 1)]

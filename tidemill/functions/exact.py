@@ -75,11 +75,11 @@ def _rounded_quotient(dividend: str, divisor: str) -> str:
 
 
 def _totals(column: str) -> dict[str, str]:
-    value, wide = f"double(`{column}`)", f"try_cast(`{column}` AS DECIMAL(34, 3))"
+    value, wide = f"double(`{column}`)", f"try_cast(`{column}` AS DECIMAL(33, 3))"
     is_plain = f"(abs({value}) < {_INTEGER_LIMIT} AND rint({value} * 100) / 100 = {value})"
     is_huge = f"(abs({value}) >= {_DECIMAL_LIMIT})"
     rest = f"({wide} % {_TRILLION})"
-    trillions = f"coalesce(double(({wide} - {rest}) / {_TRILLION}), {value} / {_TRILLION})"
+    trillions = f"coalesce(double({wide} div {_TRILLION}), {value} / {_TRILLION})"
     return {
         "count": f"count(`{column}`)",
         "hundredths": f"sum(if({is_plain}, bigint(rint({value} * 100)), NULL))",

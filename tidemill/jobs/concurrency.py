@@ -1,7 +1,8 @@
 """Submit independent Spark actions side by side, so that small ones don't wait in line."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -13,3 +14,12 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for outcome in running:
         outcome.result()
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], object]) -> Iterator[Callable[[], object]]:
+    """Run ``action`` beside a block, which gets a function that awaits it or raises its error."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(action))
+        yield running.result
+    running.result()

@@ -60,8 +60,12 @@ def store_audit(screened: DataFrame, warehouse: Warehouse, batch_id: str) -> Non
 
 def store_facts(triaged: DataFrame, warehouse: Warehouse, batch_id: str) -> None:
     """Append the valid events to the fact table, and quarantine those that don't fit it."""
-    warehouse.facts.append(triage.fact_rows(triaged, warehouse.facts.spec), batch_id)
-    warehouse.set_aside(triage.refused_facts(triaged), FACTS, batch_id)
+    facts, refused = triage.fact_rows(triaged, warehouse.facts.spec), triage.refused_facts(triaged)
+    writes = [
+        partial(warehouse.facts.append, facts, batch_id),
+        partial(warehouse.set_aside, refused, FACTS, batch_id),
+    ]
+    run_together(triaged.sparkSession, writes)
 
 
 def store_dead_letters(screened: DataFrame, warehouse: Warehouse, batch_id: str) -> None:

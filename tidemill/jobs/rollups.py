@@ -14,7 +14,7 @@ from tidemill.operators.schedule import LOOKBACK
 from tidemill.operators.skew import BROADCAST_ROWS
 from tidemill.scratch import cached
 from tidemill.sources.batches import BATCH_ID
-from tidemill.sources.slices import Reach, reach_of
+from tidemill.sources.slices import reach_of
 from tidemill.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -74,19 +74,13 @@ def upsert_rollups(fresh: DataFrame, table: Table, batch_id: str | None = None)
     Only the slices that hold those minutes are read and written. Other minutes stay as they are.
     """
     with cached(fresh):
-        reach = reach_of(fresh, "window_start")
-        upsert_within(reach, fresh, table, batch_id)
-    return sum(reach.rows.values())
-
+        reach, minutes = reach_of(fresh, "window_start"), fresh.select("window_start").distinct()
+        if sum(map(len, reach.minutes.values())) <= BROADCAST_ROWS:
+            minutes = F.broadcast(minutes)
 
-def upsert_within(reach: Reach, fresh: DataFrame, table: Table, batch_id: str | None) -> None:
-    """:func:`upsert_rollups` for rows that are cached already, and whose reach is known."""
-    minutes = fresh.select("window_start").distinct()
-    if sum(map(len, reach.minutes.values())) <= BROADCAST_ROWS:
-        minutes = F.broadcast(minutes)
+        def merge(stored: DataFrame) -> DataFrame:
+            touched, others = (stored.join(minutes, "window_start", x) for x in ("semi", "anti"))
+            return merge_rollups(touched, fresh).drop("outcome").unionByName(others)
 
-    def merge(stored: DataFrame) -> DataFrame:
-        merged = merge_rollups(stored.join(minutes, "window_start", "left_semi"), fresh)
-        return merged.drop("outcome").unionByName(stored.join(minutes, "window_start", "left_anti"))
-
-    table.revise_around(reach, merge, batch_id)
+        table.revise_around(reach, merge, batch_id)
+    return sum(reach.rows.values())

@@ -16,6 +16,7 @@ from tidemill.functions.exact import (
     exact_sum,
     mean_of,
     merged_parts,
+    sum_of,
 )
 from tidemill.functions.times import (
     DAY,
@@ -130,11 +131,17 @@ def regional_revenue(facts: DataFrame, as_of: datetime, lookback: timedelta = HO
         .groupBy("region")
         .agg(
             F.count("*").alias("total_txns"),
-            exact_sum("amount_usd").alias("revenue_usd"),
-            exact_mean("amount_usd").alias("avg_txn_usd"),
+            exact_parts("amount_usd").alias("amounts"),
             F.count_if(F.col("status") == "declined").alias("declines"),
         )
-        .withColumn("decline_rate_pct", exact_percent("declines", "total_txns"))
+        .select(
+            "region",
+            "total_txns",
+            sum_of("amounts").alias("revenue_usd"),
+            mean_of("amounts").alias("avg_txn_usd"),
+            "declines",
+            exact_percent("declines", "total_txns").alias("decline_rate_pct"),
+        )
         .orderBy(F.desc("revenue_usd"), "region")
     )
 

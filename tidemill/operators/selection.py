@@ -56,14 +56,18 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``rows``. It costs no job, and is huge if unknown."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small batch over all cores, ahead of costly work on each row.
 
     Its size decides, not its number of splits: a small file is one row group, however it is split.
     """
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if size <= _SMALL_BATCH_BYTES else rows
+    return rows.repartition(cores) if estimated_bytes(rows) <= _SMALL_BATCH_BYTES else rows
 
 
 def unpack_row(rows: DataFrame, name: str) -> DataFrame:

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.times import MILLISECOND, elapsed, utc_date
-from tidemill.operators.selection import of_type, with_values
+from tidemill.operators.selection import estimated_bytes, of_type, with_values
 from tidemill.schemas import LOG
 
 # A quantile sketch of this size is exact for as many values, and then off by about 0.07% in rank.
 QUANTILE_SKETCH_SIZE = 4096
 
 _MERGE_GROUPS = 256
+# Less input than this has fewer splits than there are groups, so grouping them would merge nothing.
+ONE_STEP_BYTES = 256 << 20
 
 
 def latency_percentiles(facts: DataFrame, size: int = QUANTILE_SKETCH_SIZE) -> DataFrame:
@@ -124,6 +126,8 @@ def summarize(
         chosen = {name: pair[number] for name, pair in steps.items()}
         return [(F.expr(x) if isinstance(x, str) else x).alias(name) for name, x in chosen.items()]
 
+    if estimated_bytes(rows) < ONE_STEP_BYTES:
+        return rows.groupBy(*keys).agg(*step(0))
     grouped = rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
     return grouped.groupBy(*keys, "_group").agg(*step(0)).groupBy(*keys).agg(*step(1))
 

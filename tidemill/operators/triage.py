@@ -1,9 +1,11 @@
 """Decide the fate of every message in one pass, and split the result by destination."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemill.operators.conform import accepted, refused
 from tidemill.operators.decode import (
@@ -69,8 +71,9 @@ def valid_events(triaged: DataFrame) -> DataFrame:
 
 
 def fact_rows(triaged: DataFrame, facts: TableSpec = FACTS) -> DataFrame:
-    """One row for each valid event that fits the fact table."""
-    return accepted(valid_events(triaged), facts)
+    """One row for each valid event that fits the fact table, without columns added since."""
+    known = T.StructType([field for field in facts.schema if field.name in triaged.schema.names])
+    return accepted(valid_events(triaged), replace(facts, schema=known))
 
 
 def refused_facts(triaged: DataFrame) -> DataFrame:

@@ -16,12 +16,6 @@ _SQL_SETTINGS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Ten thousand long texts in one batch would take more memory than a Python worker has.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Every aggregating stream runs in update mode, where a batch without input emits nothing.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 _SINGLE_MACHINE_SQL_SETTINGS = {

@@ -195,11 +195,13 @@ class Table:
         change: Transform,
         batch_id: str | None = None,
         incoming: Reach = Reach(),
+        after: Callable[[], object] | None = None,
     ) -> None:
         """Replace the rows of ``partitions`` by ``change(those rows)``, once per batch id.
 
         ``incoming`` is the reach of the rows that the change adds. Rows may land in its days, in
         those that were read, and in new ones. They get this batch's id, unless they have one.
+        The new files are published only ``after`` that function has returned.
         """
         batch_id = batch_id or uuid.uuid4().hex
 
@@ -208,7 +210,7 @@ class Table:
             label = F.col(BATCH_ID.name) if BATCH_ID.name in rows.columns else batch_id
             return self._rebalance(self._to_stored(rows, label, partitions, incoming))
 
-        self._rewrite(partitions, revised, batch_id, incoming)
+        self._rewrite(partitions, revised, batch_id, incoming, after)
 
     def revise_around(self, reach: Reach, change: Transform, batch_id: str | None = None) -> None:
         """:meth:`revise` just the slices that a batch with this ``reach`` falls in."""
@@ -222,7 +224,7 @@ class Table:
         They keep their batch ids and partitions. A task writes one file per partition it holds.
         """
         if partitions:
-            self._rewrite(partitions, change, uuid.uuid4().hex, Reach())
+            self._rewrite(partitions, change, uuid.uuid4().hex)
 
     @property
     def _is_sliced(self) -> bool:
@@ -272,7 +274,12 @@ class Table:
         return ordered.write.partitionBy(*self.partition_columns)
 
     def _rewrite(
-        self, partitions: Collection[str], change: Transform, batch_id: str, incoming: Reach
+        self,
+        partitions: Collection[str],
+        change: Transform,
+        batch_id: str,
+        incoming: Reach = Reach(),
+        after: Callable[[], object] | None = None,
     ) -> None:
         if not self._begin(batch_id):
             return
@@ -284,6 +291,8 @@ class Table:
                 raise ValueError(f"rows would land in the unread partitions {strays}")
             if self._files(partitions) != old_files:
                 raise RuntimeError(f"another job is writing to {self.location.path}")
+            if after:
+                after()
 
         writer = self._writer(change(self.read_stored(partitions)))
         self.committer.commit(writer, batch_id, old_files, approve)

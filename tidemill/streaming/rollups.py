@@ -1,13 +1,14 @@
 """Minute rollups kept current by a stream, in place of the scheduled refresh."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemill.functions.times import MINUTE, as_utc, elapsed_micros, instant, micros
-from tidemill.jobs.rollups import upsert_within
+from tidemill.jobs.concurrency import meanwhile
 from tidemill.operators.rollups import (
     PARTIAL_MINUTE,
     ROLLUP_KEY,
@@ -53,14 +54,17 @@ def start_rollups(
 
     def update(inputs: DataFrame, batch_id: str) -> None:
         with cached(partial_minutes(inputs, F.lit(True).alias("is_touched"))) as added:
-            reach = reach_of(added, "window_start")
-            known = partials.read(partials.partitions_in(reach))
-            both = known.unionByName(added, allowMissingColumns=True)
+            if not (reach := reach_of(added, "window_start")):
+                return
+            slices = partials.partitions_in(reach)
+            both = partials.read(slices).unionByName(added, allowMissingColumns=True)
             with cached(merge_partials(both, F.max("is_touched").alias("is_touched"))) as merged:
                 fresh = finish_minutes(merged.where("is_touched"), instant(as_utc(as_of)))
-                upsert_within(reach, fresh, warehouse.rollups, batch_id)
-                # The totals go last: until they are written, a second try computes the same rows.
-                partials.revise_around(reach, lambda _: merged, batch_id)
+                correct = partial(_with_corrections, fresh=fresh)
+                upsert = partial(warehouse.rollups.revise_around, reach, correct, batch_id)
+                # The totals change last: until then, a second try computes the same rows.
+                with meanwhile(inputs.sparkSession, upsert) as upserted:
+                    partials.revise(slices, lambda _: merged, batch_id, reach, after=upserted)
 
     is_on_time = elapsed_micros("window_start", "ingested_at") < micros(MINUTE + lateness)
     on_time = rollup_inputs(facts).where(is_on_time).select(*ROLLUP_KEY, "failed", *SUMMED)
@@ -78,3 +82,9 @@ def start_feed_rollups(
     """Like :func:`start_rollups`, but straight from raw messages, with no fact table between."""
     facts = fact_rows(triage(messages, as_of, checks))
     return start_rollups(facts, warehouse, progress, as_of, lateness)
+
+
+def _with_corrections(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    key = F.struct(*ROLLUP_KEY).alias("key")
+    others = stored.select("*", key).join(fresh.select(key), "key", "left_anti")
+    return others.drop("key").unionByName(fresh)
