@@ -64,10 +64,11 @@ def find_overlaps(
     words from the first overlapping window to the last, and the ``substitutions`` between them.
     Words are runs of letters and digits, so case and punctuation don't matter.
 
-    Null and empty texts overlap nothing. Null ids are ids like any other, and repeated rows on
-    either side count once. The benchmark's seeds are broadcast if there are at most
-    ``broadcast_rows`` of them; otherwise a Bloom filter of bounded size is, and the seeds that pass
-    it are shuffled. The result is the same.
+    Null and empty texts and empty tables overlap nothing; other texts are searched whole. Null ids
+    are ids like any other, repeated rows on either side count once, and other columns are ignored.
+
+    The benchmark's seeds are broadcast if there are at most ``broadcast_rows`` of them. Otherwise a
+    Bloom filter of bounded size is, and the seeds that pass it are shuffled, with the same result.
     """
     found = _overlaps(_keyed(docs, id_column, text_column), benchmark, rule, broadcast_rows)
     return found.select(
@@ -139,10 +140,11 @@ def _overlaps(
         doc_seeds = _probably_among(doc_seeds, item_seeds, min(total_words, _MAX_FILTER_WORDS))
     shift = (F.col("position") - F.col("in_item")).alias("shift")
     hits = doc_seeds.join(sized(item_seeds), "seed").select("doc", "item", shift).distinct()
-    hits = broadcast_if_small(store(hits, "seed-hits"), broadcast_rows)
+    hits = store(hits, "seed-hits")
 
-    suspects = compute_once(docs.join(hits, "doc", "left_semi"), "doc_words", words)
-    aligned = suspects.select("doc", "doc_words").join(hits, "doc").join(sized(items), "item")
+    suspects = docs.join(broadcast_if_small(hits, broadcast_rows), "doc", "left_semi")
+    suspects = compute_once(suspects, "doc_words", words)
+    aligned = suspects.select("doc", "doc_words").join(hits.join(sized(items), "item"), "doc")
     verified = _verify(aligned, rule).distinct()
     return verified.join(listed.select("item", "item_id").distinct(), "item")
 
