@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept. All but the last return the columns that
-they were given. A null text counts as empty, and an empty table stays empty.
+they were given, whatever their names. Texts of any length are read whole, and a null text counts as
+empty. Of repeated rows, the second stage keeps one. An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession

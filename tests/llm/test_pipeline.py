@@ -1,6 +1,7 @@
 """Each stage of the pipeline acts on what the one before it kept. The junk here is made up."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -55,7 +56,10 @@ def test_each_planted_case_goes_in_its_own_stage(spark, tmp_path, plain_ids):
     assert packed == {number: plain_ids(text) for number, text in expected.items()}
 
 
-def test_a_run_on_nothing_but_nulls_and_repeats(spark, tmp_path):
-    write_tables(spark, tmp_path, corpus(spark, [None, None, ""], [2, 2, None]), {}, [])
+@pytest.mark.parametrize(
+    ("texts", "ids", "expected"), [([None, None, ""], [2, 2, None], [(2, 1, 0)]), ([], [], [])]
+)
+def test_a_run_on_nulls_and_repeats_or_on_nothing(spark, tmp_path, texts, ids, expected):
+    write_tables(spark, tmp_path, corpus(spark, texts, ids), {}, [])
     packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert values(packed, "doc_id", "length", "offset") == [(2, 1, 0)]
+    assert values(packed, "doc_id", "length", "offset") == expected

@@ -1 +1,5 @@
-"""Operators that turn a text corpus into training data for language models."""
+"""Operators that turn a text corpus into training data for language models.
+
+All of them read every text whole, however long, and take a null text as empty. An empty table gives
+an empty result. Columns that an operator does not name never affect it, whatever they are called.
+"""

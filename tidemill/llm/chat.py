@@ -48,7 +48,8 @@ def rotate_perspectives(
 
     A null text is empty. A null or blank speaker is a user without a name, and no participant. A
     conversation without participants gives no row. Null turn numbers come last. Ties, repeated
-    rows among them, are all kept, in a fixed order. Null ids form one conversation.
+    rows among them, are all kept, in a fixed order. Null ids form one conversation. No text is
+    shortened, other columns are ignored, and no rows give no rows.
     """
     speaker = F.nullif(F.trim(F.col(speaker_column).cast("string")), F.lit(""))
     turn = F.col("turn").cast("long")

@@ -33,7 +33,8 @@ def weighted_fingerprints(
 
     Terms are the lower-cased words between white space, weighted by their counts. Null, empty and
     blank texts all get one and the same signature. Rows with equal keys, null ones too, count as
-    one document in which each term has its greatest count, so repeated rows change nothing.
+    one document in which each term has its greatest count, so repeated rows change nothing. Texts
+    of any length are sampled whole, other columns are ignored, and no rows give no rows.
 
     Sampling happens where the text lies; only the samples are shuffled.
     """

@@ -36,6 +36,7 @@ def scan_licenses(
     lacks, and ``unmatched_ids`` those that no rule accounts for, which deserve a human look.
 
     Every row gets a result, whatever its id. For null and empty texts all three lists are empty.
+    Texts of any length are scanned whole, other columns are ignored, and no rows give no rows.
     """
 
     def is_legal(text: Column) -> Column:

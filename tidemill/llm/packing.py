@@ -41,7 +41,7 @@ def token_pieces(
 
     Returns the id and, per piece, its number ``piece``, its ``start`` in the document, its
     ``length`` and its ``ids``. A null or empty text is a piece of just the end id. Every row is
-    encoded, whatever its id.
+    encoded whole, whatever its id and length. Other columns are ignored, and no rows give no rows.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +82,7 @@ def pack(
     up a level, where those of ``fan_in`` groups meet, and no more of them than make up a group.
 
     Every row is placed once, repeated rows too. A null length is zero. A length that is negative
-    or above ``capacity`` is an error.
+    or above ``capacity`` is an error. Equal lengths go in input order, and no rows give no rows.
     """
     if not 2 <= fan_in <= group_items:
         raise ValueError("fan_in must be between 2 and group_items")

@@ -55,7 +55,10 @@ def fit_quality_model(
 
 
 def quality_score(docs: DataFrame, model: ByteConvNet, text_column: str = "text") -> Column:
-    """The probability that the whole text of a row of ``docs`` has label 1. Null is empty."""
+    """The probability that the whole text of a row of ``docs``, however long, has label 1.
+
+    It depends on nothing else, so repeated rows score alike. Null and empty texts share a score.
+    """
     prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("double")
@@ -71,5 +74,5 @@ def keep_good(
     threshold: float = KEEP_THRESHOLD,
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows that score at least ``threshold``, unchanged."""
+    """The rows that score at least ``threshold``, with all their columns unchanged."""
     return docs.where(quality_score(docs, model, text_column) >= threshold)

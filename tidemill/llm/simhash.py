@@ -28,7 +28,8 @@ def simhashes(
     Words lie between ASCII white space, with A to Z lower-cased. Shingles are ``shingle_words``
     words joined by spaces, repeats included, and hashed with XXH64 and seed 42. A shorter text is
     one shingle. A null, empty or blank text has the fingerprint zero. Rows with the same id, or
-    with none, pool their shingles, so repeated rows change nothing.
+    with none, pool their shingles, so repeated rows change nothing. A tied bit is 0. Texts of any
+    length are hashed whole, other columns are ignored, and no rows give no rows.
     """
     lowered = F.translate(text_of(text_column), string.ascii_uppercase, string.ascii_lowercase)
     rows = docs.select(F.col(id_column).alias("id"), lowered.alias("text"))
@@ -81,7 +82,10 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row, unchanged, for each component of ``near_duplicate_groups``: that of its least id."""
+    """One row, unchanged, for each component of ``near_duplicate_groups``: that of its least id.
+
+    Of several rows with that id, the one whose text has the least hash stays. A null id is last.
+    """
     groups = near_duplicate_groups(
         docs, shingle_words, max_distance, id_column=id_column, text_column=text_column
     )

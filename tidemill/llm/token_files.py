@@ -58,7 +58,8 @@ def write_token_files(
     shard for about every ``shard_bytes`` of text, and at least one per core.
 
     A null or empty text is just the end id. Null ids come first. Rows with the same id are all
-    written, ordered by text. An empty table gives an index without shards.
+    written, ordered by text. A long text runs on over many sequences. Other columns are ignored,
+    and an empty table gives an index without shards.
     """
     folder = Location(docs.sparkSession, path)
     if folder.names():
