@@ -45,11 +45,15 @@ def brute_force(texts, is_target, settings):
         yield [a - b for a, b in zip(target, background)]
 
 
-@pytest.mark.parametrize("settings", [NgramSettings(2, 0.1, 2.0), NgramSettings(3, 1e-6, 0.5)])
-def test_every_token_s_difference_equals_brute_force(spark, settings):
+@pytest.mark.parametrize(
+    ("settings", "fan_out"), [(NgramSettings(2, 0.1, 2.0), 100), (NgramSettings(3, 1e-6, 0.5), 3)]
+)
+def test_every_token_s_difference_equals_brute_force(spark, settings, fan_out):
     texts = [*ON_TOPIC, "the cat sat on the dog.", *ODD_TEXTS, *(prose(n % 9) for n in range(12))]
     is_target = F.when(F.col("doc_id") < 3, True)
-    result = cross_entropy_difference(corpus(spark, texts), is_target, settings, block_bytes=2_000)
+    result = cross_entropy_difference(
+        corpus(spark, texts), is_target, settings, block_bytes=2_000, fan_out=fan_out
+    )
     found = records(result.sort("doc_id"))
 
     expected = brute_force(texts, [number < 3 for number in range(len(texts))], settings)

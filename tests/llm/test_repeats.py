@@ -59,7 +59,11 @@ def tangled_texts():
 
 @pytest.mark.parametrize(
     ("width", "limits"),
-    [(50, {}), (50, {"group_bytes": 150, "block_bytes": 3_000}), (9, {"group_bytes": 2_000})],
+    [
+        (50, {}),
+        (50, {"group_bytes": 150, "block_bytes": 3_000, "fan_out": 4}),
+        (9, {"group_bytes": 2_000}),
+    ],
 )
 def test_removal_equals_brute_force_however_the_work_is_divided(spark, width, limits):
     texts = tangled_texts()

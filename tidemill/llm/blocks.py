@@ -1,23 +1,35 @@
-"""Ask corpus-wide questions about every n-gram without shuffling a row for each.
+"""Get corpus-wide totals for every n-gram without shuffling a row for each.
 
 Documents are hashed into *blocks* of a few megabytes. A block sums up its keys and sends them to
-the *buckets* that own them, as one row of arrays per bucket. A bucket combines what all blocks sent
-and answers each of them the same way. However frequent a key is, a block sends it once.
+the *nodes* that own them, as one row of arrays per node. A node combines what it was sent and
+answers each sender the same way.
+
+With very many blocks, such rows would hold a single key each, and a frequent key would bring its
+node a row from every block. So the nodes form a butterfly network: each talks to a bounded number
+of others, and combines equal keys before passing them on. Three levels serve a billion blocks.
 """
 
 import math
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemill.llm.arrays import lists, mix, offsets_of, runs
 
 BLOCK_BYTES = 4 << 20
+FAN_OUT = 2_048
 _ROW_BYTES = 64
 
+Values = dict[str, np.ndarray]
+
 
 def count_blocks(docs: DataFrame, text: Column, block_bytes: int = BLOCK_BYTES) -> int:
     """Enough blocks to keep each near ``block_bytes``, and every core busy."""
@@ -26,29 +38,9 @@ def count_blocks(docs: DataFrame, text: Column, block_bytes: int = BLOCK_BYTES)
     return max(math.ceil(total / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
 
 
-def block_of(key: Column, blocks: int) -> Column:
+def block_of(blocks: int, *keys: Column | str) -> Column:
     """The block that a document belongs to."""
-    return F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block")
-
-
-def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """The bucket that owns each 64-bit key."""
-    return (mix(keys) >> np.uint64(32)).astype(np.uint32) % np.uint32(buckets)
-
-
-def scatter(name: str, addresses: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """One row per distinct address, holding its entries of each column in their given order."""
-    narrow = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
-    order = narrow.argsort(kind="stable")
-    firsts, lengths = runs(narrow[order])
-    offsets = offsets_of(lengths)
-    entries = {label: lists(values[order], offsets) for label, values in columns.items()}
-    return pa.table({name: narrow[order[firsts]].astype(np.int64)} | entries)
-
-
-def sent_by(rows: pa.Table, block: int | None) -> pa.Table:
-    """Mark scattered rows with the block that awaits their answer."""
-    return rows.append_column("block", pa.repeat(pa.scalar(block, pa.int64()), len(rows)))
+    return F.pmod(F.xxhash64(*keys), F.lit(blocks)).alias("block")
 
 
 def gather(rows: pa.Table, name: str) -> np.ndarray:
@@ -59,3 +51,131 @@ def gather(rows: pa.Table, name: str) -> np.ndarray:
 def lengths_of(rows: pa.Table, name: str) -> np.ndarray:
     """The number of entries in each row of an array column."""
     return pc.list_value_length(rows[name]).to_numpy()
+
+
+class _Entries(NamedTuple):
+    """Distinct keys and their values. A route's digits name the nodes still to be visited."""
+
+    keys: np.ndarray
+    routes: np.ndarray
+    values: Values
+
+
+@dataclass(frozen=True)
+class Totals:
+    """How the 64-bit values of equal keys combine over ``blocks``: with which of NumPy's functions.
+
+    With ``short_keys``, only 32 bits of each key travel beside its route. That saves a third of
+    the shuffle, and confuses about one key in ten thousand with another.
+    """
+
+    blocks: int
+    reducers: Mapping[str, np.ufunc]
+    short_keys: bool = False
+    fan_out: int = FAN_OUT
+
+    def exchange(
+        self,
+        rows: DataFrame,
+        summarize: Callable[[pa.Table], tuple[np.ndarray, Values]],
+        finish: Callable[[pa.Table, np.ndarray, Values], pa.Table],
+        schema: T.StructType | str,
+    ) -> DataFrame:
+        """Call ``finish(rows, keys, totals)`` for each ``block`` of ``rows``.
+
+        ``summarize`` gives a block's distinct keys and its own values for them. It is called twice,
+        and must give the same whatever the order of the rows.
+        """
+
+        def entries_of(block: pa.Table) -> tuple[np.ndarray, _Entries]:
+            keys, values = summarize(block)
+            routes = (mix(keys) >> np.uint64(32)).astype(np.uint32) % self._radix**self._levels
+            sent = (keys >> 16).astype(np.int32) if self.short_keys else keys.view(np.int64)
+            return keys, _Entries(sent, routes.astype(np.int32), values)
+
+        def ask(block: pa.Table) -> pa.Table:
+            return self._questions(block["block"][0].as_py(), 0, entries_of(block)[1])
+
+        def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
+            keys, entries = entries_of(block)
+            return finish(block, keys, self._with_answers(entries, answers))
+
+        by_block = rows.groupBy("block")
+        answers = self._answers(by_block.applyInArrow(ask, self._question_schema), level=1)
+        return by_block.cogroup(answers.groupBy("sender")).applyInArrow(conclude, schema)
+
+    @property
+    def _levels(self) -> int:
+        return next(levels for levels in count(1) if self.fan_out**levels >= self.blocks)
+
+    @property
+    def _radix(self) -> int:
+        lowest = int(self.blocks ** (1 / self._levels))
+        return next(radix for radix in count(lowest) if radix**self._levels >= self.blocks)
+
+    @property
+    def _answer_schema(self) -> str:
+        return ", ".join(["sender long, node long", *(f"{x} array<long>" for x in self.reducers)])
+
+    @property
+    def _question_schema(self) -> str:
+        key_type = "int" if self.short_keys else "long"
+        return f"{self._answer_schema}, key array<{key_type}>, route array<int>"
+
+    def _answers(self, questions: DataFrame, level: int) -> DataFrame:
+        """For each row of questions, by how much the totals differ from the values in it."""
+
+        def pass_on(rows: pa.Table) -> pa.Table:
+            return self._questions(rows["node"][0].as_py(), level, self._combine(rows)[0])
+
+        def reply(rows: pa.Table, answers: pa.Table | None) -> pa.Table:
+            entries, numbers = self._combine(rows)
+            totals = entries.values if answers is None else self._with_answers(entries, answers)
+            replies, offsets = rows.select(["sender", "node"]), offsets_of(lengths_of(rows, "key"))
+            for name, total in totals.items():
+                differences = total[numbers] - gather(rows, name)
+                replies = replies.append_column(name, lists(differences, offsets))
+            return replies
+
+        by_node = questions.groupBy("node")
+        if level == self._levels:
+            return by_node.applyInArrow(lambda rows: reply(rows, None), self._answer_schema)
+        answers = self._answers(by_node.applyInArrow(pass_on, self._question_schema), level + 1)
+        return by_node.cogroup(answers.groupBy("sender")).applyInArrow(reply, self._answer_schema)
+
+    def _by_next_digit(self, entries: _Entries) -> tuple[np.ndarray, np.ndarray]:
+        digits = (entries.routes % self._radix).astype(np.min_scalar_type(self._radix))
+        order = digits.argsort(kind="stable")
+        return order, digits[order]
+
+    def _questions(self, sender: int, level: int, entries: _Entries) -> pa.Table:
+        """Send each entry to the node numbered like the sender, but for a digit of its route."""
+        order, digits = self._by_next_digit(entries)
+        firsts, lengths = runs(digits)
+        place = self._radix**level
+        nodes = sender + (digits[firsts].astype(np.int64) - sender // place % self._radix) * place
+        columns = entries.values | {"key": entries.keys, "route": entries.routes // self._radix}
+        arrays = {name: lists(x[order], offsets_of(lengths)) for name, x in columns.items()}
+        return pa.table({"sender": np.full(len(nodes), sender), "node": nodes} | arrays)
+
+    def _combine(self, rows: pa.Table) -> tuple[_Entries, np.ndarray]:
+        """The distinct entries of a node's questions, and the number of each question's entry."""
+        keys, routes = gather(rows, "key"), gather(rows, "route")
+        identities = (routes.astype(np.int64) << 32) + keys if self.short_keys else keys
+        order = identities.argsort()
+        firsts, sizes = runs(identities[order])
+        numbers = np.empty(len(order), np.intp)
+        numbers[order] = np.arange(len(firsts)).repeat(sizes)
+        values = {
+            name: reducer.reduceat(gather(rows, name)[order], firsts)
+            for name, reducer in self.reducers.items()
+        }
+        return _Entries(keys[order[firsts]], routes[order[firsts]], values), numbers
+
+    def _with_answers(self, entries: _Entries, answers: pa.Table) -> Values:
+        order, _ = self._by_next_digit(entries)
+        answers = answers.sort_by("node")
+        totals = {name: own.copy() for name, own in entries.values.items()}
+        for name, total in totals.items():
+            total[order] += gather(answers, name)
+        return totals

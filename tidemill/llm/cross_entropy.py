@@ -6,6 +6,7 @@ the vocabulary, whose size has a fixed bound, is sent to every task.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,13 @@ from pyspark.sql import types as T
 from tidemill.llm import arrays
 from tidemill.llm.blocks import (
     BLOCK_BYTES,
+    FAN_OUT,
+    Totals,
+    Values,
     block_of,
-    bucket_of,
     count_blocks,
     gather,
     lengths_of,
-    scatter,
-    sent_by,
 )
 from tidemill.llm.words import text_of
 from tidemill.scratch import store
@@ -34,8 +35,6 @@ _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 # An n-gram's key is its ids side by side. No id is zero, so keys of different orders differ.
 _ID_BITS = 21
 
-_COUNTS = "bucket long, gram array<long>, target array<int>, background array<int>, block long"
-_TOTALS = "block long, bucket long, target array<long>, background array<long>"
 _SCORES = (
     "n_tokens long, target_bits double, background_bits double, score double, "
     "token_differences array<float>"
@@ -71,6 +70,7 @@ def cross_entropy_difference(
     id_column: str = "doc_id",
     text_column: str = "text",
     block_bytes: int = BLOCK_BYTES // 2,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Score each row with a model of the rows where ``is_target`` holds, and one of all rows.
 
@@ -85,7 +85,8 @@ def cross_entropy_difference(
 
     Tokens are lower-cased words and runs of punctuation, followed by an end token, which is all
     that a null or empty text has. A null ``is_target`` is false, and with no target every score is
-    zero. Each row is counted and scored, whatever its id.
+    zero. Each row is counted and scored whole, whatever its id and length, repeated rows each time.
+    Other columns are ignored, and no rows give no rows.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
@@ -94,7 +95,6 @@ def cross_entropy_difference(
     known = _vocabulary(rows.where("is_target"), text, settings.min_share)
     vocabulary, outcomes = spark.sparkContext.broadcast(known), len(known) + _FIRST_WORD - 1
     blocks = count_blocks(rows, text, block_bytes)
-    buckets = -(-blocks // 2)
 
     @F.arrow_udf("array<int>")
     def encode(tokens: pa.Array) -> pa.Array:
@@ -104,13 +104,11 @@ def cross_entropy_difference(
         return arrays.lists(np.insert(ids, ends[1:], _END), ends + np.arange(len(ends)))
 
     ids = encode(_token_hashes(text)).alias("ids")
-    by_block = rows.select(block_of(F.col("id"), blocks), "id", "is_target", ids).groupBy("block")
-    counts = by_block.applyInArrow(
-        lambda block: _send_counts(block, settings.order, buckets), _COUNTS
-    )
-    totals = counts.groupBy("bucket").applyInArrow(_answer_with_totals, _TOTALS)
-    scores = by_block.cogroup(totals.groupBy("block")).applyInArrow(
-        lambda block, answers: _score(block, answers, settings, outcomes, buckets),
+    totals = Totals(blocks, {"target": np.add, "background": np.add}, fan_out=fan_out)
+    scores = totals.exchange(
+        rows.select(block_of(blocks, "id", text), "id", "is_target", ids),
+        partial(_count_grams, order=settings.order),
+        partial(_score, settings=settings, outcomes=outcomes),
         T.StructType([rows.schema["id"], *T.StructType.fromDDL(_SCORES)]),
     )
     return scores.withColumnRenamed("id", id_column)
@@ -152,38 +150,22 @@ def _is_target_token(rows: pa.Table) -> np.ndarray:
     return rows["is_target"].to_numpy().repeat(lengths_of(rows, "ids"))
 
 
-def _send_counts(rows: pa.Table, order: int, buckets: int) -> pa.Table:
+def _count_grams(rows: pa.Table, order: int) -> tuple[np.ndarray, Values]:
     """A block's distinct n-grams in ascending order, with its counts for both models."""
     grams = _grams(rows, order)
     distinct, background = np.unique(grams, return_counts=True)
     in_target, counts = np.unique(grams[:, _is_target_token(rows)], return_counts=True)
-    target = np.zeros(len(distinct), np.int32)
+    target = np.zeros(len(distinct), np.int64)
     target[distinct.searchsorted(in_target)] = counts
-    columns = {"gram": distinct, "target": target, "background": background.astype(np.int32)}
-    sent = scatter("bucket", bucket_of(distinct, buckets), **columns)
-    return sent_by(sent, rows["block"][0].as_py())
-
-
-def _answer_with_totals(rows: pa.Table) -> pa.Table:
-    """For each row that a block sent, the corpus-wide counts of its n-grams, in the same order."""
-    _, numbers = np.unique(gather(rows, "gram"), return_inverse=True)
-    offsets = arrays.offsets_of(lengths_of(rows, "gram"))
-    answers = rows.select(["block", "bucket"])
-    for model in ("target", "background"):
-        totals = np.bincount(numbers, gather(rows, model)).astype(np.int64)
-        answers = answers.append_column(model, arrays.lists(totals[numbers], offsets))
-    return answers
+    return distinct, {"target": target, "background": background}
 
 
 def _score(
-    rows: pa.Table, answers: pa.Table, settings: NgramSettings, outcomes: int, buckets: int
+    rows: pa.Table, distinct: np.ndarray, totals: Values, settings: NgramSettings, outcomes: int
 ) -> pa.Table:
-    distinct, numbers = np.unique(_grams(rows, settings.order), return_inverse=True)
-    as_sent = bucket_of(distinct, buckets).argsort(kind="stable")
-    answers = answers.sort_by("bucket")
-    target, background = np.empty((2, len(distinct)))
-    target[as_sent], background[as_sent] = gather(answers, "target"), gather(answers, "background")
-
+    grams = _grams(rows, settings.order)
+    numbers = pc.index_in(grams.ravel(), pa.array(distinct)).to_numpy().reshape(grams.shape)
+    target, background = totals["target"], totals["background"]
     lengths = lengths_of(rows, "ids").astype(np.int64)
     offsets = arrays.offsets_of(lengths)
     own = _counts_within_rows(numbers, lengths)

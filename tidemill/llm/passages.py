@@ -8,6 +8,7 @@ A window whose anchor no other document has cannot repeat. All others go to a gr
 the anchor alone, so every pair of equal windows meets. Hash collisions only add candidates.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tidemill.llm.arrays import MIXER, flat_bytes, ranges, runs, runs_between
-from tidemill.llm.blocks import bucket_of, gather, lengths_of, scatter, sent_by
+from tidemill.llm.blocks import Totals, Values
 
 MIN_WIDTH = 8
 MAX_PASSAGE_WINDOWS = 2_048
@@ -27,8 +28,6 @@ _ANCHORS_PER_GROUP = 96
 _COMMON_HOLDERS = 48
 _CACHE_BYTES = 1 << 15
 
-_ANCHORS = "bucket long, digest array<int>, segment array<int>, holders array<tinyint>, block long"
-_SHARED = "block long, segment array<int>, group array<long>"
 _PASSAGES = "group long, data binary, rank long, starts array<int>, block long"
 
 
@@ -59,18 +58,18 @@ class _Segments(NamedTuple):
     rows: np.ndarray
 
 
-def candidate_passages(texts: DataFrame, blocks: int, width: int) -> DataFrame:
+def candidate_passages(texts: DataFrame, blocks: int, width: int, fan_out: int) -> DataFrame:
     """The passages of ``texts`` (``block``, ``rank``, ``data``) whose windows may occur elsewhere.
 
     A row is one passage's ``data`` and ``group``, the ``rank`` of a document that holds it, and
     the positions in that document's ``block`` where it ``starts``. No window is in two passages.
     """
-    by_block = texts.select("block", "rank", "data").groupBy("block")
-    buckets = -(-blocks // 2)
-    anchors = by_block.applyInArrow(lambda rows: _send_anchors(rows, width, buckets), _ANCHORS)
-    shared = anchors.groupBy("bucket").applyInArrow(_assign_groups, _SHARED)
-    return by_block.cogroup(shared.groupBy("block")).applyInArrow(
-        lambda rows, answers: _cut_passages(rows, answers, width), _PASSAGES
+    reducers = {"holders": np.add, "place": np.minimum}
+    return Totals(blocks, reducers, short_keys=True, fan_out=fan_out).exchange(
+        texts.select("block", "rank", "data"),
+        partial(_count_anchors, width=width),
+        partial(_cut_passages, width=width),
+        _PASSAGES,
     )
 
 
@@ -107,51 +106,33 @@ def _segments(block: Block, width: int) -> _Segments:
     return _Segments(*(column[is_inside] for column in columns))
 
 
-def _send_anchors(rows: pa.Table, width: int, buckets: int) -> pa.Table:
-    """A block's distinct anchors, each with its first segment and roughly how many hold it."""
+def _count_anchors(rows: pa.Table, width: int) -> tuple[np.ndarray, Values]:
+    """A block's distinct anchors, with the place where each first is and how often it is held.
+
+    An anchor that only one document has counts once, however often it repeats there.
+    """
     segments = _segments(Block.of(rows), width)
     order = segments.anchors.argsort()
     firsts, sizes = runs(segments.anchors[order])
     first, last = np.minimum.reduceat(order, firsts), np.maximum.reduceat(order, firsts)
-    holders = np.zeros(len(order), np.int8)
-    holders[first] = np.where(segments.rows[first] == segments.rows[last], 1, sizes.clip(max=127))
+    holders = np.zeros(len(order), np.int64)
+    holders[first] = np.where(segments.rows[first] == segments.rows[last], 1, sizes)
     distinct = holders.nonzero()[0]
-    anchors = segments.anchors[distinct]
-    sent = scatter(
-        "bucket",
-        bucket_of(anchors, buckets),
-        digest=(anchors >> np.uint64(16)).astype(np.int32),
-        segment=distinct.astype(np.int32),
-        holders=holders[distinct],
-    )
-    return sent_by(sent, rows["block"][0].as_py())
-
-
-def _assign_groups(rows: pa.Table) -> pa.Table:
-    """Tell each block which of its anchors have several holders, and to which group they go."""
-    digests, segments = gather(rows, "digest").view(np.uint32), gather(rows, "segment")
-    senders = rows["block"].to_numpy().repeat(lengths_of(rows, "digest"))
-    order = digests.argsort()
-    firsts, sizes = runs(digests[order])
-    holders = np.add.reduceat(gather(rows, "holders")[order], firsts, dtype=np.int64)
-    by_place = np.minimum.reduceat((senders << 32 | segments // _ANCHORS_PER_GROUP)[order], firsts)
-    by_anchor = ~(rows["bucket"][0].as_py() << 32 | digests[order[firsts]].astype(np.int64))
-    groups, is_shared = np.empty(len(order), np.int64), np.empty(len(order), bool)
-    groups[order] = np.where(holders > _COMMON_HOLDERS, by_anchor, by_place).repeat(sizes)
-    is_shared[order] = (holders > 1).repeat(sizes)
-    return scatter(
-        "block", senders[is_shared], segment=segments[is_shared], group=groups[is_shared]
-    )
+    places = rows["block"][0].as_py() << 32 | distinct // _ANCHORS_PER_GROUP
+    return segments.anchors[distinct], {"holders": holders[distinct], "place": places}
 
 
-def _cut_passages(rows: pa.Table, answers: pa.Table, width: int) -> pa.Table:
+def _cut_passages(rows: pa.Table, anchors: np.ndarray, totals: Values, width: int) -> pa.Table:
     """Join a block's neighboring segments of one group into passages."""
+    by_anchor = ~(anchors >> np.uint64(1)).view(np.int64)
+    group_of = np.where(totals["holders"] > _COMMON_HOLDERS, by_anchor, totals["place"])
+    is_shared = totals["holders"] > 1
+
     block = Block.of(rows)
     segments = _segments(block, width)
-    shared = pa.array(segments.anchors[gather(answers, "segment")])
-    answer = pc.index_in(segments.anchors, shared).fill_null(-1).to_numpy()
-    starts, windows = segments.starts[answer >= 0], segments.windows[answer >= 0]
-    groups = gather(answers, "group")[answer[answer >= 0]]
+    found = pc.index_in(segments.anchors, pa.array(anchors[is_shared])).fill_null(-1).to_numpy()
+    starts, windows = segments.starts[found >= 0], segments.windows[found >= 0]
+    groups = group_of[is_shared][found[found >= 0]]
     is_break = (groups[1:] != groups[:-1]) | (starts[1:] != (starts + windows)[:-1])
     firsts, _ = runs_between(is_break, len(starts))
     windows = np.add.reduceat(windows, firsts)
@@ -172,4 +153,4 @@ def _cut_passages(rows: pa.Table, answers: pa.Table, width: int) -> pa.Table:
     )
     distinct = passages.group_by(["group", "data", "rank"], use_threads=False)
     listed = distinct.aggregate([("start", "list")]).rename_columns({"start_list": "starts"})
-    return sent_by(listed, rows["block"][0].as_py())
+    return listed.append_column("block", pa.repeat(rows["block"][0], len(listed)))

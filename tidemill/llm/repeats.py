@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemill.llm import arrays
-from tidemill.llm.blocks import BLOCK_BYTES, block_of, count_blocks
+from tidemill.llm.blocks import BLOCK_BYTES, FAN_OUT, block_of, count_blocks
 from tidemill.llm.passages import MAX_PASSAGE_WINDOWS, MIN_WIDTH, Block, candidate_passages
 from tidemill.llm.suffix_array import suffix_arrays
 from tidemill.llm.words import text_of
@@ -41,6 +41,7 @@ def remove_repeats(
     text_column: str = "text",
     group_bytes: int = GROUP_BYTES,
     block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` that a document of smaller id has too.
 
@@ -52,7 +53,7 @@ def remove_repeats(
     A null text is empty. Repeats within one document stay. Rows with the same id, repeated rows
     among them, each get a result and take nothing from one another. A null id is the last id.
 
-    ``group_bytes`` and ``block_bytes`` bound what a task holds, and never change the result.
+    The last three parameters bound what a task holds, and never change the result.
     """
     if not MIN_WIDTH <= min_bytes <= MAX_PASSAGE_WINDOWS:
         raise ValueError(f"min_bytes must be between {MIN_WIDTH} and {MAX_PASSAGE_WINDOWS}")
@@ -62,12 +63,12 @@ def remove_repeats(
     rank = F.coalesce(F.col(id_column).cast("long"), F.lit(2**63 - 1))
     blocks = count_blocks(docs, text_of(text_column), block_bytes)
     texts = docs.select(
-        block_of(rank, blocks),
+        block_of(blocks, rank),
         rank.alias("rank"),
         text_of(text_column).cast("binary").alias("data"),
         F.struct("*").dropFields(f"`{text_column}`").alias("row"),
     )
-    passages = store(candidate_passages(texts, blocks, min_bytes), "passages")
+    passages = store(candidate_passages(texts, blocks, min_bytes, fan_out), "passages")
 
     # A candidate window is a repeat unless it turns out to be the original.
     candidates = _all_windows(passages, min_bytes).withColumn("sign", F.lit(1))
