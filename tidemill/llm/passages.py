@@ -14,7 +14,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tidemill.llm.arrays import MIXER, flat_bytes, ranges, runs, runs_between
 from tidemill.llm.blocks import Totals, Values
@@ -26,9 +27,12 @@ MAX_PASSAGE_WINDOWS = 2_048
 _ANCHORS_PER_GROUP = 96
 # An anchor with more holders has a group to itself, where its short passages are mostly equal.
 _COMMON_HOLDERS = 48
+_CORE_WINDOWS = 5
 _CACHE_BYTES = 1 << 15
+_POSITION_MASK = np.uint64(2**32 - 1)
 
 _PASSAGES = "group long, data binary, rank long, starts array<int>, block long"
+_PIECES = f"{_PASSAGES}, skipped int, windows int, core int"
 
 
 class Block(NamedTuple):
@@ -73,8 +77,35 @@ def candidate_passages(texts: DataFrame, blocks: int, width: int, fan_out: int)
     )
 
 
-def _window_anchors(data: np.ndarray, width: int) -> np.ndarray:
-    """The anchor of every window of ``data``."""
+def has_common_anchor() -> Column:
+    """Whether a passage's group is that of a single anchor with many holders."""
+    return F.col("group") < 0
+
+
+def regroup_by_cores(passages: DataFrame, width: int) -> DataFrame:
+    """Cut passages into pieces of a few windows, grouped by a *core* of nearly the full width.
+
+    At the edge of a common string, each holder has other text beside the anchor, so the anchor's
+    group grows with the corpus. A core takes in all but a few bytes of that text. Its place in a
+    window is the anchor's modulo those few, which again depends on the window's content alone
+    (Groot Koerkamp and Pibiri, "The mod-minimizer", 2024).
+    """
+    pieces = passages.select("group", "data", "rank", "starts", "block").mapInArrow(
+        lambda batches: (_locate_cores(rows, width) for rows in batches), _PIECES
+    )
+    skipped = F.col("skipped")
+    core = F.substring("data", F.col("core") + 1, width - _CORE_WINDOWS + 1)
+    return pieces.select(
+        F.xxhash64(core).alias("group"),
+        F.substring("data", skipped + 1, F.col("windows") + width - 1).alias("data"),
+        "rank",
+        F.transform("starts", lambda start: start + skipped).alias("starts"),
+        "block",
+    )
+
+
+def _gram_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """The hash of every substring of an anchor's length."""
     gram = 8 * max(1, width // 12)
     words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)) * MIXER
     words ^= words >> np.uint64(32)
@@ -82,13 +113,35 @@ def _window_anchors(data: np.ndarray, width: int) -> np.ndarray:
     for shift in range(0, gram, 8):
         hashes += words[shift : shift + len(hashes)]
         hashes *= MIXER
-    covered, wanted = 1, width - gram + 1
-    while step := min(covered, wanted - covered):
+    return hashes
+
+
+def _least_per_window(hashes: np.ndarray, windows: int) -> np.ndarray:
+    covered = 1
+    while step := min(covered, len(hashes) - windows):
         hashes = np.minimum(hashes[:-step], hashes[step:])
         covered += step
     return hashes
 
 
+def _locate_cores(passages: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """One row for each run of a passage's windows that have their core in the same place."""
+    data, offsets = flat_bytes(passages["data"])
+    hashes = _gram_hashes(data, width)
+    placed = hashes & ~_POSITION_MASK | np.arange(len(hashes), dtype=np.uint64)
+    anchor_at = (_least_per_window(placed, len(data) - width + 1) & _POSITION_MASK).view(np.int64)
+    counts = np.diff(offsets) - width + 1
+    starts = ranges(offsets[:-1], counts)
+    cores = starts + (anchor_at[starts] - starts) % _CORE_WINDOWS
+    firsts, windows = runs(cores)
+    owners = np.arange(len(passages)).repeat(counts)[firsts]
+    added = {"skipped": starts[firsts] - offsets[owners], "windows": windows}
+    pieces = passages.take(owners)
+    for name, values in (added | {"core": cores[firsts] - offsets[owners]}).items():
+        pieces = pieces.append_column(name, pa.array(values, pa.int32()))
+    return pieces
+
+
 def _segments(block: Block, width: int) -> _Segments:
     count = max(0, len(block.data) - width + 1)
     is_start = np.zeros(len(block.data) + 1, bool)
@@ -96,7 +149,8 @@ def _segments(block: Block, width: int) -> _Segments:
     is_start[::_CACHE_BYTES] = True
     found = [np.empty(0, np.uint64)]
     for low in range(0, count, _CACHE_BYTES):
-        anchors = _window_anchors(block.data[low : low + _CACHE_BYTES + width - 1], width)
+        data = block.data[low : low + _CACHE_BYTES + width - 1]
+        anchors = _least_per_window(_gram_hashes(data, width), len(data) - width + 1)
         is_start[low + 1 : low + len(anchors)] |= anchors[1:] != anchors[:-1]
         found.append(anchors[is_start[low : low + len(anchors)].nonzero()[0]])
     starts = is_start[:count].nonzero()[0]

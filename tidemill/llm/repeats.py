@@ -16,7 +16,14 @@ from pyspark.sql import types as T
 
 from tidemill.llm import arrays
 from tidemill.llm.blocks import BLOCK_BYTES, FAN_OUT, block_of, count_blocks
-from tidemill.llm.passages import MAX_PASSAGE_WINDOWS, MIN_WIDTH, Block, candidate_passages
+from tidemill.llm.passages import (
+    MAX_PASSAGE_WINDOWS,
+    MIN_WIDTH,
+    Block,
+    candidate_passages,
+    has_common_anchor,
+    regroup_by_cores,
+)
 from tidemill.llm.suffix_array import suffix_arrays
 from tidemill.llm.words import text_of
 from tidemill.operators.selection import unpack_row
@@ -52,6 +59,7 @@ def remove_repeats(
 
     A null text is empty. Repeats within one document stay. Rows with the same id, repeated rows
     among them, each get a result and take nothing from one another. A null id is the last id.
+    Texts of any length are searched whole, other columns pass through, and no rows give no rows.
 
     The last three parameters bound what a task holds, and never change the result.
     """
@@ -113,9 +121,17 @@ def _first_holders(passages: DataFrame) -> DataFrame:
     return passages.groupBy("group", "data").agg(first).select("group", "data", "first.*")
 
 
+def _first_of_pieces(pieces: DataFrame) -> DataFrame:
+    """As :func:`_first_holders`, where one document may have several rows for equal pieces."""
+    by_holder = pieces.groupBy("group", "data", "rank", "block")
+    return _first_holders(by_holder.agg(F.flatten(F.collect_list("starts")).alias("starts")))
+
+
 def _original_windows(passages: DataFrame, width: int, group_bytes: int) -> DataFrame:
     """The runs of windows that no document of lower rank has."""
     distinct = store(_first_holders(passages), "distinct-passages")
+    pieces = _first_of_pieces(regroup_by_cores(distinct.where(has_common_anchor()), width))
+    distinct = distinct.where(~has_common_anchor()).unionByName(store(pieces, "distinct-pieces"))
     size = F.sum(F.octet_length("data"))
     sizes = distinct.groupBy("group").agg(size.alias("size"))
     crowded = store(sizes.where(F.col("size") > group_bytes).select("group"), "crowded-groups")
@@ -131,20 +147,16 @@ def _original_windows(passages: DataFrame, width: int, group_bytes: int) -> Data
         lambda batches: (_find_originals(rows, width) for rows in _whole_groups(batches)),
         _ORIGINALS,
     )
-    overflow = _first_holders(_single_windows(distinct.join(crowded, "group", "left_semi"), width))
-    return originals.unionByName(_all_windows(overflow, width))
+    overflow = _single_windows(distinct.join(crowded, "group", "left_semi"), width)
+    return originals.unionByName(_all_windows(_first_of_pieces(overflow), width))
 
 
 def _single_windows(passages: DataFrame, width: int) -> DataFrame:
-    """Split groups too large for a task into passages of one window, which need no sorting.
-
-    Such a group is the edge of a very common string, with different text beside it in each holder.
-    """
+    """Split groups that are still too large for a task into windows, which need no sorting."""
     skipped = F.explode(F.sequence(F.lit(0), F.octet_length("data") - width))
     window = F.substring("data", F.col("skipped") + 1, width).alias("data")
-    starts = F.transform("starts", lambda start: start + F.col("skipped"))
-    windows = passages.withColumn("skipped", skipped).groupBy("group", window, "rank", "block")
-    return windows.agg(F.flatten(F.collect_list(starts)).alias("starts"))
+    starts = F.transform("starts", lambda start: start + F.col("skipped")).alias("starts")
+    return passages.withColumn("skipped", skipped).select("group", window, "rank", "block", starts)
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,6 +173,24 @@ def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _find_originals(passages: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """The runs of original windows. A passage that is alone in its group has nothing to lose."""
+    lengths = pc.binary_length(passages["data"]).to_numpy()
+    is_alone = lengths == passages["size"].to_numpy()
+    alone, shared = is_alone.nonzero()[0], (~is_alone).nonzero()[0]
+    found = [(alone, np.zeros_like(alone), lengths[alone] - width + 1)]
+    if len(shared):
+        holders, skipped, windows = _original_runs(passages.take(shared), width)
+        found.append((shared[holders], skipped, windows))
+    holders, skipped, windows = map(np.concatenate, zip(*found))
+    return (
+        passages.select(["block", "starts"])
+        .take(holders)
+        .append_column("skipped", pa.array(skipped, pa.int32()))
+        .append_column("windows", pa.array(windows, pa.int32()))
+    )
+
+
+def _original_runs(passages: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
     """Build each group's suffix array, where equal windows are neighbors, and rank those."""
     data, offsets = arrays.flat_bytes(passages["data"])
     lengths = np.diff(offsets)
@@ -182,12 +212,7 @@ def _find_originals(passages: pa.RecordBatch, width: int) -> pa.RecordBatch:
     begins, windows = arrays.runs(is_original)
     begins, windows = begins[is_original[begins]], windows[is_original[begins]]
     holders = passage_at[begins]
-    return (
-        passages.select(["block", "starts"])
-        .take(holders)
-        .append_column("skipped", pa.array(begins - offsets[holders], pa.int32()))
-        .append_column("windows", pa.array(windows, pa.int32()))
-    )
+    return holders, begins - offsets[holders], windows
 
 
 def _repeated_spans(block: Block, marks: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
