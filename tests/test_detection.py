@@ -150,7 +150,8 @@ def test_a_band_of_zero_width_grades_low(spark):
 
 def test_an_alert_carries_the_whole_anomaly(spark, warehouse):
     severe = anomalies_of(spark, [anomaly(at(microseconds=123456), description='a "b"\nü\\')])
-    emit_alerts(severe.union(anomalies_of(spark, [anomaly(NOW, severity="LOW")])), warehouse, "b")
+    mild = anomalies_of(spark, [anomaly(NOW, severity="LOW")])
+    emit_alerts(severe.union(mild), warehouse.alerts.write, "b")
     alerts = parse_alerts(warehouse.alerts.read())
 
     assert_same_rows(alerts.drop("body"), severe)
@@ -160,7 +161,8 @@ def test_an_alert_carries_the_whole_anomaly(spark, warehouse):
 
 
 def test_no_alerts_leave_no_messages(spark, warehouse, tmp_path):
-    emit_alerts(anomalies_of(spark, [anomaly(NOW, severity="MEDIUM")]), warehouse, "batch")
+    mild = anomalies_of(spark, [anomaly(NOW, severity="MEDIUM")])
+    emit_alerts(mild, warehouse.alerts.write, "batch")
     assert warehouse.alerts.read().isEmpty()
     assert not list(tmp_path.rglob("part-*"))
 
