@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemill.llm.arrays import lists, mix, offsets_of, runs
+from tidemill.llm.arrays import binaries, flat_bytes, lists, mix, offsets_of, runs
 
 BLOCK_BYTES = 4 << 20
 FAN_OUT = 2_048
@@ -67,11 +67,15 @@ class Totals:
 
     With ``short_keys``, only 32 bits of each key travel beside its route. That saves a third of
     the shuffle, and confuses about one key in ten thousand with another.
+
+    With ``byte_planes``, numbers travel as all their first bytes, then all second ones, and so on.
+    That compresses far better if they are mostly small, though not if they are mostly zero.
     """
 
     blocks: int
     reducers: Mapping[str, np.ufunc]
     short_keys: bool = False
+    byte_planes: bool = False
     fan_out: int = FAN_OUT
 
     def exchange(
@@ -115,12 +119,30 @@ class Totals:
 
     @property
     def _answer_schema(self) -> str:
-        return ", ".join(["sender long, node long", *(f"{x} array<long>" for x in self.reducers)])
+        values = (f"{name} {self._column_type(8)}" for name in self.reducers)
+        return ", ".join(["sender long, node long", *values])
 
     @property
     def _question_schema(self) -> str:
-        key_type = "int" if self.short_keys else "long"
-        return f"{self._answer_schema}, key array<{key_type}>, route array<int>"
+        key, route = self._column_type(4 if self.short_keys else 8), self._column_type(4)
+        return f"{self._answer_schema}, key {key}, route {route}, entries long"
+
+    def _column_type(self, size: int) -> str:
+        if self.byte_planes:
+            return f"struct<{', '.join(f'byte_{n}: binary' for n in range(size))}>"
+        return "array<long>" if size == 8 else "array<int>"
+
+    def _pack(self, numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        if not self.byte_planes:
+            return lists(numbers, offsets)
+        planes = [binaries(plane, offsets) for plane in numbers[:, None].view(np.uint8).T]
+        return pa.StructArray.from_arrays(planes, [f"byte_{n}" for n in range(len(planes))])
+
+    def _unpack(self, rows: pa.Table, name: str) -> np.ndarray:
+        if not self.byte_planes:
+            return gather(rows, name)
+        planes = [flat_bytes(plane)[0] for plane in rows[name].flatten()]
+        return np.column_stack(planes).view(f"i{len(planes)}").ravel()
 
     def _answers(self, questions: DataFrame, level: int) -> DataFrame:
         """For each row of questions, by how much the totals differ from the values in it."""
@@ -131,10 +153,11 @@ class Totals:
         def reply(rows: pa.Table, answers: pa.Table | None) -> pa.Table:
             entries, numbers = self._combine(rows)
             totals = entries.values if answers is None else self._with_answers(entries, answers)
-            replies, offsets = rows.select(["sender", "node"]), offsets_of(lengths_of(rows, "key"))
+            replies = rows.select(["sender", "node"])
+            offsets = offsets_of(rows["entries"].to_numpy())
             for name, total in totals.items():
-                differences = total[numbers] - gather(rows, name)
-                replies = replies.append_column(name, lists(differences, offsets))
+                differences = total[numbers] - self._unpack(rows, name)
+                replies = replies.append_column(name, self._pack(differences, offsets))
             return replies
 
         by_node = questions.groupBy("node")
@@ -155,19 +178,20 @@ class Totals:
         place = self._radix**level
         nodes = sender + (digits[firsts].astype(np.int64) - sender // place % self._radix) * place
         columns = entries.values | {"key": entries.keys, "route": entries.routes // self._radix}
-        arrays = {name: lists(x[order], offsets_of(lengths)) for name, x in columns.items()}
-        return pa.table({"sender": np.full(len(nodes), sender), "node": nodes} | arrays)
+        packed = {name: self._pack(x[order], offsets_of(lengths)) for name, x in columns.items()}
+        addresses = {"sender": np.full(len(nodes), sender), "node": nodes}
+        return pa.table(addresses | packed | {"entries": lengths})
 
     def _combine(self, rows: pa.Table) -> tuple[_Entries, np.ndarray]:
         """The distinct entries of a node's questions, and the number of each question's entry."""
-        keys, routes = gather(rows, "key"), gather(rows, "route")
+        keys, routes = self._unpack(rows, "key"), self._unpack(rows, "route")
         identities = (routes.astype(np.int64) << 32) + keys if self.short_keys else keys
         order = identities.argsort()
         firsts, sizes = runs(identities[order])
         numbers = np.empty(len(order), np.intp)
         numbers[order] = np.arange(len(firsts)).repeat(sizes)
         values = {
-            name: reducer.reduceat(gather(rows, name)[order], firsts)
+            name: reducer.reduceat(self._unpack(rows, name)[order], firsts)
             for name, reducer in self.reducers.items()
         }
         return _Entries(keys[order[firsts]], routes[order[firsts]], values), numbers
@@ -177,5 +201,5 @@ class Totals:
         answers = answers.sort_by("node")
         totals = {name: own.copy() for name, own in entries.values.items()}
         for name, total in totals.items():
-            total[order] += gather(answers, name)
+            total[order] += self._unpack(answers, name)
         return totals

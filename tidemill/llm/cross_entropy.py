@@ -104,8 +104,8 @@ def cross_entropy_difference(
         return arrays.lists(np.insert(ids, ends[1:], _END), ends + np.arange(len(ends)))
 
     ids = encode(_token_hashes(text)).alias("ids")
-    totals = Totals(blocks, {"target": np.add, "background": np.add}, fan_out=fan_out)
-    scores = totals.exchange(
+    reducers = {"target": np.add, "background": np.add}
+    scores = Totals(blocks, reducers, byte_planes=True, fan_out=fan_out).exchange(
         rows.select(block_of(blocks, "id", text), "id", "is_target", ids),
         partial(_count_grams, order=settings.order),
         partial(_score, settings=settings, outcomes=outcomes),
