@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from tidemill import scratch
 from tidemill.session import build_session
+from tidemill.sources.locations import Location
 from tidemill.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.support")
@@ -40,3 +42,12 @@ def data_dir():
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def shared(spark, tmp_path, monkeypatch):
+    """A folder for intermediate results that no other test or application writes to."""
+    folder = Location(spark, str(tmp_path / "shared"))
+    scratch.shared_folder(spark)
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: folder)
+    return folder

@@ -3,13 +3,16 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.session import is_single_machine, setting
 from tidemill.sources.locations import Location
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder for intermediate data that all executors reach: ``spark.checkpoint.dir``.
@@ -72,7 +75,18 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     Unlike a checkpoint, the table is compressed, can be read by column and has a known size. The
     shuffle files that led to it are released at once, since nothing will be recomputed from them.
     """
-    return _write_and_reread(rows, new_scratch(rows.sparkSession, label) / "rows")
+    return _write_and_reread(rows, _result_folder(rows.sparkSession, label) / "rows")
+
+
+@contextmanager
+def temporary_results() -> Iterator[None]:
+    """Delete, when a block ends, the stored tables and generations that this thread began in it.
+
+    The block must write whatever is to outlast it elsewhere, such as to earlier generations.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 class Generations:
@@ -83,7 +97,7 @@ class Generations:
     """
 
     def __init__(self, spark: SparkSession) -> None:
-        self._scratch = new_scratch(spark, "iteration")
+        self._scratch = _result_folder(spark, "iteration")
         self._count = 0
 
     def advance(self, rows: DataFrame) -> DataFrame:
@@ -95,6 +109,13 @@ class Generations:
         return stored
 
 
+def _result_folder(spark: SparkSession, label: str) -> Scratch:
+    scratch = new_scratch(spark, label)
+    if cleanup := _cleanup.get():
+        cleanup.callback(scratch.remove, scratch.location)
+    return scratch
+
+
 def _write_and_reread(rows: DataFrame, target: Location) -> DataFrame:
     spark = rows.sparkSession
     with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
