@@ -18,8 +18,29 @@ NAME = " * 3. The name may not be used to endorse or\n *    promote products der
 AS_IS = ' * THIS SOFTWARE IS PROVIDED BY THE AUTHOR "AS IS". */'
 GNU = """# You can redistribute it and/or modify it under the terms of the
 # GNU {}General Public License as published by the Free Software Foundation{}."""
+GNU_HEADER = GNU.format("", "; either version 2 of the License, or any later version") + """
+# This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY.
+# See the GNU General Public License for more details.
+# You should have received a copy of the GNU General Public License along with this program."""
+ANY_PURPOSE = """Permission to use, copy, modify, and/or distribute this software for any purpose
+with or without fee is hereby granted{}."""
 
 NOTICES = {
+    GNU_HEADER: ["GPL-2.0-or-later"],
+    "SPDX-License-Identifier: GPL-2.0+ OR LGPL-2.1+": ["GPL-2.0-or-later", "LGPL-2.1-or-later"],
+    "SPDX-License-Identifier: GPL-3.0-or-later": ["GPL-3.0-or-later"],
+    "SPDX-License-Identifier: (MIT OR Zlib) AND GPL-2.0-only": ["MIT", "Zlib", "GPL-2.0-only"],
+    "Licensed under either of Apache License, Version 2.0 or MIT license.": ["Apache-2.0", "MIT"],
+    "It is not licensed under the MIT License or the ISC License.": [],
+    "Their lawyers compared the copyright rules of Example University and MIT.": [],
+    "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+    ANY_PURPOSE.format(""): ["0BSD"],
+    ANY_PURPOSE.format(", provided that this notice appears in all copies"): ["ISC"],
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of it."
+    + AS_IS: ["MIT-0"],
+    "Permission is granted to anyone to use this software for any purpose. Mark your changes. This"
+    " notice may not be removed or altered from any source distribution.": ["Zlib"],
+    "This is free and unencumbered software released into the public domain.": ["Unlicense"],
     BSD_HEAD + SOURCE + BINARY + AS_IS: ["BSD-2-Clause"],
     BSD_HEAD + SOURCE + BINARY + NAME + AS_IS: ["BSD-3-Clause"],
     GNU.format("", ", either version 3, or (at your option) any later version"): [
@@ -54,6 +75,10 @@ def test_notices_are_recognized_and_mentions_are_not(scanned):
     assert {text: scanned[text]["licenses"] for text in NOTICES} == NOTICES
 
 
+def test_a_complete_header_leaves_nothing_to_look_at(scanned):
+    assert scanned[GNU_HEADER]["unmatched_ids"] == []
+
+
 def test_sentences_out_of_order_match_no_rule_and_are_reported(scanned):
     swapped = list(scanned.values())[-1]
     assert swapped["licenses"] == []

@@ -27,6 +27,9 @@ class Rulebook:
     )
 
 
+# Signs with a legal meaning, which are spelled out before all other punctuation goes.
+SYMBOLS = (("©", " copyright "), (r"(?<=\d)\+", " or later "))
+
 # Spellings that mean the same, replaced in this order.
 SYNONYMS = (
     (r"\blicence", "license"),
@@ -51,11 +54,17 @@ _NOTICE_SENTENCES = {
     "Copyright": r"copyright (?:c )?(?:19|20)\d\d",
     "AllRights": "all rights reserved",
     "AsIs": r"software is provided (?:by (?:\w+ ){1,12})?as is",
-    "NotLiable": r"in no event shall (?:\w+ ){1,12}be liable",
+    "NotLiable": r"in no event (?:shall|will) (?:\w+ ){1,12}be (?:held )?liable",
     "MitGrant": "permission is hereby granted free of charge to any person obtaining a copy",
     "MitKeepNotice": "this permission notice (?:\\w+ ){0,5}shall be included in all copies",
     "IscGrant": "permission to use copy modify and (?:or )?distribute this software for any "
     "purpose with or without fee is hereby granted provided",
+    "ZeroBsdGrant": "for any purpose with or without fee is hereby granted(?! provided)",
+    "BoostGrant": "permission is hereby granted free of charge to any person or organization",
+    "BoostKeepNotice": "the copyright notices in the software and this entire statement",
+    "ZlibGrant": "permission is granted to anyone to use this software for any purpose",
+    "ZlibKeepNotice": "this notice may not be removed or altered from any source distribution",
+    "Unencumbered": "this is free and unencumbered software",
     "BsdGrant": "redistribution and use in source and binary forms with or without modification",
     "BsdSource": "redistributions of source code must retain",
     "BsdBinary": "redistributions in binary form must reproduce",
@@ -65,9 +74,11 @@ _NOTICE_SENTENCES = {
     "ApacheCopy": "you may obtain a copy of the license at",
     "ApacheAsIs": "distributed on an as is basis",
     "ApacheSeeLicense": "see the license for the specific language governing",
+    "MplCopy": "if a copy of the mpl was not distributed with this file",
     "GnuNoWarranty": "distributed in the hope that it will be useful",
+    "GnuDetails": "see the [al]?gpl for more details",
     "GnuCopy": "you should have received a copy of the [al]?gpl",
-    "OrLater": r"or (?:at your option )?any later version|gpl \d(?:\.\d)? or later",
+    "OrLater": "or (?:at your option )?any later version",
     "PublicDomain": "(?<!not )(?:released|dedicated|placed) (?:in|into|to) the public domain",
 }
 
@@ -83,8 +94,12 @@ _GNU_VERSIONS = {
 _CC_TERMS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 _PUBLISHED = "(?:as published by the free software foundation )?(?:either )?"
 _NAMES = {
-    "MIT": r"mit(?! 0)",
+    "MIT": "mit(?! 0| no attribution)",
+    "MIT-0": "mit (?:0|no attribution)",
     "ISC": "isc",
+    "0BSD": "(?:0bsd|zero clause bsd)",
+    "BSL-1.0": "(?:bsl|boost software license) 1",
+    "Zlib": "zlib",
     "Apache-2.0": "apache (?:software )?(?:license )?2",
     "BSD-2-Clause": "(?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "BSD-3-Clause": "(?:bsd 3 clause|3 clause bsd|(?:new|modified) bsd)",
@@ -99,30 +114,46 @@ _NAMES = {
         for number in (3, 4)
     },
 }
-_GRANT = (
+_GRANTING = (
     "(?:(?<!not |never |longer |n t )(?:licensed|released|distributed|available|modify it) under"
-    "|subject to|spdx license identifier|^license) "
-    "(?:the terms (?:and conditions )?of )?(?:the |an? )?"
+    "|subject to|spdx license identifier|^license)"
 )
+# One grant may list several licenses, as in "MIT OR Apache-2.0".
+_LISTING = f"(?:or|and)(?<={_GRANTING} .{{1,160}})(?: at your option)?(?: under)?"
+_GRANT = (
+    f"(?:{_GRANTING}|{_LISTING}) (?:the terms (?:and conditions )?of )?"
+    "(?:either (?:of )?|both )?(?:the |an? )?"
+)
+_GRANT_SENTENCES = {
+    **{f"Under:{name}": _GRANT + text for name, text in _NAMES.items()},
+    **{f"Later:{name}": f"{kind} {n} or later" for name, (kind, n) in _GNU_VERSIONS.items()},
+}
 
 _HOLDER = "Copyright? AllRights?"
 _DISCLAIMER = "AsIs? NotLiable?"
 _BSD = f"{_HOLDER} BsdGrant BsdSource BsdBinary"
 _APACHE_HEADER = "ApacheCompliance? ApacheCopy? ApacheAsIs? ApacheSeeLicense?"
+_GNU_HEADER = "GnuNoWarranty? GnuDetails? GnuCopy?"
 
 STANDARD_RULES = Rulebook(
-    sentences=_NOTICE_SENTENCES | {f"Under:{name}": _GRANT + text for name, text in _NAMES.items()},
+    sentences=_NOTICE_SENTENCES | _GRANT_SENTENCES,
     rules=(
         ("BSD-4-Clause", f"{_BSD} BsdAdvertising BsdEndorsement {_DISCLAIMER}"),
         ("BSD-3-Clause", f"{_BSD} BsdEndorsement {_DISCLAIMER}"),
         ("BSD-2-Clause", f"{_BSD} {_DISCLAIMER}"),
         ("MIT", f"{_HOLDER} MitGrant MitKeepNotice {_DISCLAIMER}"),
+        ("MIT-0", f"{_HOLDER} MitGrant AsIs NotLiable?"),
         ("ISC", f"{_HOLDER} IscGrant {_DISCLAIMER}"),
+        ("0BSD", f"{_HOLDER} ZeroBsdGrant {_DISCLAIMER}"),
+        ("BSL-1.0", f"{_HOLDER} BoostGrant BoostKeepNotice {_DISCLAIMER}"),
+        ("Zlib", f"{_HOLDER} {_DISCLAIMER} ZlibGrant ZlibKeepNotice"),
+        ("Unlicense", "Unencumbered PublicDomain"),
+        ("MPL-2.0", f"{_HOLDER} Under:MPL-2.0 MplCopy"),
         ("Apache-2.0", f"{_HOLDER} Under:Apache-2.0 {_APACHE_HEADER}"),
         *(
-            (f"{name}-{scope}", f"{_HOLDER} Under:{name} {step} GnuNoWarranty? GnuCopy?")
+            (f"{name}-{scope}", f"{_HOLDER} Under:{name} {step} {_GNU_HEADER}")
             for name in _GNU_VERSIONS
-            for scope, step in (("or-later", "OrLater"), ("only", ""))
+            for scope, step in (("or-later", f"OrLater|Later:{name}"), ("only", ""))
         ),
         *((name, f"{_HOLDER} Under:{name}") for name in _NAMES if name not in _GNU_VERSIONS),
         ("LicenseRef-Public-Domain", "PublicDomain"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.binding import let
-from tidemill.llm.license_rules import STANDARD_RULES, SYNONYMS, Rulebook
+from tidemill.llm.license_rules import STANDARD_RULES, SYMBOLS, SYNONYMS, Rulebook
 from tidemill.llm.words import text_of
 from tidemill.operators.selection import compute_once
 
@@ -58,7 +58,8 @@ def scan_licenses(
 
 def normalize(sentence: Column) -> Column:
     """Reduce a lower-case sentence to its words, with one spelling for each legal term."""
-    sentence = F.replace(sentence, F.lit("©"), F.lit(" copyright "))
+    for pattern, replacement in SYMBOLS:
+        sentence = F.regexp_replace(sentence, pattern, replacement)
     sentence = F.trim(F.regexp_replace(sentence, _NO_WORD, " "))
     for pattern, replacement in SYNONYMS:
         sentence = F.regexp_replace(sentence, pattern, replacement)
