@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from tests.llm.support import ODD_TEXTS, corpus, prose
 from tests.support import frame, records, values
-from tidemill.llm.packing import best_fit, pack, token_pieces
+from tidemill.llm.packing import assemble_sequences, best_fit, pack, token_pieces
 from tidemill.llm.tokens import ID_TYPE
 from tidemill.schemas import BIGINT, STRING, columns
 
@@ -48,6 +48,23 @@ def test_pieces_join_to_the_ids_of_each_row(spark, vocabulary, plain_ids):
     )
 
 
+def test_each_document_can_be_read_back_from_the_assembled_sequences(spark, vocabulary, plain_ids):
+    texts = dict(zip([None, *range(40)], [*ODD_TEXTS, *(prose(n, n) for n in range(20))]))
+    docs = corpus(spark, list(texts.values()), list(texts))
+    sequences = assemble_sequences(pack(token_pieces(docs, vocabulary, 64), 64))
+
+    found = {doc_id: {} for doc_id in texts}
+    for sequence in records(sequences):
+        ids, offset = np.frombuffer(sequence["ids"], ID_TYPE).tolist(), 0
+        for piece in sequence["pieces"]:
+            assert piece["offset"] == offset
+            offset += piece["length"]
+            found[piece["doc_id"]][piece["piece"]] = ids[piece["offset"] : offset]
+        assert len(ids) == sequence["length"] == offset <= 64
+    for doc_id, pieces in found.items():
+        assert [token for n in sorted(pieces) for token in pieces[n]] == plain_ids(texts[doc_id])
+
+
 def test_merging_underfull_bins_up_the_tree_comes_close_to_the_least_possible(spark):
     generator = random.Random(6)
     lengths = [None, 0, 1_000, *(generator.randint(1, 90) for _ in range(1_500))]
@@ -67,4 +84,5 @@ def test_an_item_that_fits_nowhere_is_an_error(spark):
 
 
 def test_an_empty_table(spark, vocabulary):
-    assert pack(token_pieces(corpus(spark, []), vocabulary)).isEmpty()
+    packed = pack(token_pieces(corpus(spark, []), vocabulary))
+    assert packed.isEmpty() and assemble_sequences(packed).isEmpty()

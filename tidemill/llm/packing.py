@@ -105,6 +105,22 @@ def pack(
     return unpack_row(placed.select("row", F.col("bin").alias("sequence_id"), "offset"), "row")
 
 
+def assemble_sequences(packed: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """Join the packed rows of ``token_pieces`` into one row per sequence, as a trainer reads them.
+
+    Returns ``sequence_id``, its ``length``, its unpadded ``ids``, and its ``pieces`` in order: the
+    id, ``piece``, ``offset`` and ``length`` of each, by which attention is kept inside documents.
+    Every piece has a token, so a group is bounded by the capacity. Pieces of repeated rows and null
+    ids are all kept, other columns are ignored, and no rows give no rows.
+    """
+    place = F.struct("offset", "length", id_column, "piece")
+    return packed.groupBy("sequence_id").agg(
+        F.sum("length").alias("length"),
+        F.expr("listagg(ids) WITHIN GROUP (ORDER BY `offset`)").alias("ids"),
+        F.sort_array(F.collect_list(place)).alias("pieces"),
+    )
+
+
 def best_fit(lengths: Iterable[int], capacity: int) -> Iterator[tuple[int, int]]:
     """Put each item into the fullest bin that has room. Yields its bin and offset.
 
