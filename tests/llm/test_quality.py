@@ -55,6 +55,13 @@ def test_gradients_equal_finite_differences(net):
         assert loss() - before == pytest.approx((gradient * step).sum(), rel=1e-3)
 
 
+def test_a_saved_network_scores_exactly_alike():
+    texts = pa.array([prose(1), "### ###", ""])
+    trained = convnet.train(texts, np.array([1.0, 0.0, 0.0]), steps=5)
+    loaded = ByteConvNet.from_json(trained.to_json())
+    assert loaded.predict(texts).tolist() == trained.predict(texts).tolist()
+
+
 def test_held_out_documents_are_classified_well(spark, data_dir):
     labels = read_table(spark, data_dir, "labels")
     rows = quality_scores(spark, data_dir).join(labels, "doc_id").where("held_out").toPandas()

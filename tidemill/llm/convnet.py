@@ -5,7 +5,8 @@ response. The mean and the maximum of those over all chunks feed one logistic un
 sees both how much of a text has some trait and whether any of it does.
 """
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -58,6 +59,18 @@ class ByteConvNet:
         filters = random.normal(0, 0.05, (width, _PAST_THE_END + 1, count)).astype(np.float32)
         return cls(filters, np.zeros(2 * count), np.zeros(1))
 
+    @classmethod
+    def from_json(cls, text: str) -> "ByteConvNet":
+        """The network that ``to_json`` described, which gives exactly the same scores."""
+        saved = json.loads(text).items()
+        return cls(**{name: np.array(array["values"], array["type"]) for name, array in saved})
+
+    def to_json(self) -> str:
+        """The weights as text, so that a network trained once can score later corpora."""
+        return json.dumps(
+            asdict(self), default=lambda array: {"type": array.dtype.name, "values": array.tolist()}
+        )
+
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each text. Null is empty."""
         return self._output(self.features(texts))
