@@ -3,19 +3,29 @@
 Each stage takes the documents that the one before it kept. All but the last return the columns that
 they were given, whatever their names. Texts of any length are read whole, and a null text counts as
 empty. Of repeated rows, the second stage keeps one. An empty table stays empty.
+
+As a script, it writes the finished sequences: ``corpus_pipeline.py --data FOLDER --out FOLDER``.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.llm.decontamination import drop_contaminated
-from tidemill.llm.packing import pack, token_pieces
+from tidemill.llm.packing import assemble_sequences, pack, token_pieces
 from tidemill.llm.quality import keep_good
 from tidemill.llm.queries import learn_quality, read_table
 from tidemill.llm.repeats import strip_repeats
 from tidemill.llm.simhash import drop_near_duplicates
 from tidemill.llm.tokens import Vocabulary
-from tidemill.scratch import Generations
+from tidemill.scratch import Generations, temporary_results
+from tidemill.session import build_session
+from tidemill.sources.locations import Location
+
+logger = logging.getLogger(__name__)
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +68,33 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents.
 
-    Each result is written as Parquet to the shared folder, and stays until the next is complete.
+    Each result is written as Parquet to the shared folder, and stays until the next is complete. The
+    tables that a stage stored on the way are deleted as soon as its result is there.
     """
     docs, results = read_table(spark, sf_dir, "documents"), Generations(spark)
-    for _, stage in STAGES:
-        docs = results.advance(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with temporary_results():
+            docs = results.advance(stage(spark, docs, sf_dir))
+        if logger.isEnabledFor(logging.INFO):
+            logger.info("%s: %d rows", name, docs.count())
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run all stages, report the rows after each, and write one Parquet row per sequence."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="new folder for the sequences")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    logger.setLevel(logging.INFO)
+
+    spark = build_session()
+    if Location(spark, options.out).exists():
+        parser.error(f"{options.out} already exists")
+    with temporary_results():
+        assemble_sequences(run(spark, options.data)).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()

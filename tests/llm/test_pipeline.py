@@ -63,3 +63,15 @@ def test_a_run_on_nulls_and_repeats_or_on_nothing(spark, tmp_path, texts, ids, e
     write_tables(spark, tmp_path, corpus(spark, texts, ids), {}, [])
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert values(packed, "doc_id", "length", "offset") == expected
+
+
+def test_the_script_writes_sequences_and_leaves_no_table_behind(spark, tmp_path, shared, plain_ids):
+    write_tables(spark, tmp_path, corpus(spark, [PASSAGE, PASSAGE, LEAK]), {}, [LEAK])
+    arguments = ["--data", str(tmp_path), "--out", f"{tmp_path}/sequences"]
+    corpus_pipeline.main(arguments)
+
+    [ids] = values(spark.read.parquet(arguments[-1]), "ids")
+    assert np.frombuffer(ids, ID_TYPE).tolist() == plain_ids(PASSAGE)
+    assert shared.exists() and shared.glob("*/*/*.parquet") == []
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
