@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_TEXTS, corpus, prose
 from tests.support import assert_same_rows, frame, values
 from tidemill.llm.simhash import as_hex, drop_near_duplicates, near_duplicate_groups
-from tidemill.llm.trie_join import close_pairs
+from tidemill.llm.trie_join import close_pairs, spanning_forest
 from tidemill.schemas import BIGINT, columns
 
 
@@ -25,6 +26,14 @@ def signed(fingerprint):
     return fingerprint - (fingerprint >> 63 << 64)
 
 
+def least_connected(nodes, links):
+    groups = {node: {node} for node in nodes}
+    for a, b in links:
+        merged = groups[a] | groups[b]
+        groups |= dict.fromkeys(merged, merged)
+    return {node: min(group) for node, group in groups.items()}
+
+
 @pytest.mark.parametrize(("max_distance", "subtrie_leaves"), [(2, 10_000), (3, 70)])
 def test_the_trie_join_finds_each_close_pair_once(spark, max_distance, subtrie_leaves):
     generator = random.Random(7)
@@ -41,6 +50,30 @@ def test_the_trie_join_finds_each_close_pair_once(spark, max_distance, subtrie_l
     assert sorted(map(sorted, found)) == sorted(sorted(map(signed, pair)) for pair in close)
 
 
+@pytest.mark.parametrize("count", [0, 1, 90, 200, 2_000])
+def test_a_forest_links_each_leaf_to_the_least_of_its_component(count):
+    generator = random.Random(count)
+    leaves = sorted({0, 2**64 - 2, 2**64 - 1, *(generator.getrandbits(64) for _ in range(200))})
+    links = [generator.choices(leaves, k=2) for _ in range(count)]
+    batches = np.array_split(np.array(links, np.uint64).reshape(-1, 2), 3)
+    roots, linked = spanning_forest(np.array(leaves, np.uint64), (tuple(b.T) for b in batches))
+
+    expected = [pair for pair in least_connected(leaves, links).items() if pair[0] != pair[1]]
+    assert list(zip(linked.tolist(), roots.tolist())) == expected
+
+
+def test_dense_groups_are_connected_by_a_fraction_of_their_pairs(spark):
+    centers = [0, 1 << 63, 3 << 62, 0xFF << 30]
+    leaves = [center | low for center in centers for low in range(128)]
+    rows = frame(spark, columns(fingerprint=BIGINT), [{"fingerprint": signed(x)} for x in leaves])
+    links = values(close_pairs(rows, 2, spanning=True), "left", "right")
+
+    close = [(a, b) for a, b in combinations(leaves, 2) if (a ^ b).bit_count() <= 2]
+    unsigned = [(a % 2**64, b % 2**64) for a, b in links]
+    assert least_connected(leaves, unsigned) == least_connected(leaves, close)
+    assert len(links) < 3 * len(leaves) < len(close) / 5
+
+
 def test_groups_are_the_components_of_close_fingerprints(spark):
     words = prose(1, 1_300).split()
     drifting = [" ".join(words[2 * step : 1_200 + 2 * step]) for step in range(25)]

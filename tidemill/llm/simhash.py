@@ -59,13 +59,14 @@ def near_duplicate_groups(
 
     Fingerprints are linked if they differ in at most ``max_distance`` bits. A component is all that
     links connect, and is named by its smallest id. Texts without words are linked like any other.
-    Equal fingerprints enter the search once, so a large group of copies costs no pairs.
+    Equal fingerprints enter the search once, so a large group of copies costs no pairs. Of near
+    copies, only as many links leave a task as it takes to connect them.
     """
     found = simhashes(docs, shingle_words, id_column=id_column, text_column=text_column)
     members = store(found.toDF("id", "fingerprint"), "simhashes")
     distinct = store(members.groupBy("fingerprint").agg(F.min("id").alias("first")), "distinct")
-    links = close_pairs(distinct, max_distance, subtrie_leaves).toDF("source", "target")
-    roots = connected_components(links).toDF("fingerprint", "root")
+    links = close_pairs(distinct, max_distance, subtrie_leaves, spanning=True)
+    roots = connected_components(links.toDF("source", "target")).toDF("fingerprint", "root")
 
     rooted = distinct.join(roots, "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))

@@ -25,12 +25,19 @@ _PAIRS_AT_ONCE = 1 << 15
 
 
 def close_pairs(
-    fingerprints: DataFrame, max_distance: int, subtrie_leaves: int = SUBTRIE_LEAVES
+    fingerprints: DataFrame,
+    max_distance: int,
+    subtrie_leaves: int = SUBTRIE_LEAVES,
+    *,
+    spanning: bool = False,
 ) -> DataFrame:
     """Each pair (``left``, ``right``) of different values within ``max_distance`` bits, once.
 
     ``fingerprints`` must be stored, with a long ``fingerprint`` that is distinct and never null.
     No task holds more than two subtries of ``subtrie_leaves`` each.
+
+    With ``spanning``, the pairs of two subtries give way to fewer links than they have leaves.
+    Those connect exactly the same values, though a link's own ends may be further apart.
     """
     spark = fingerprints.sparkSession
     prepare_workers(spark)
@@ -45,7 +52,7 @@ def close_pairs(
         small_pairs, open_pairs = pairs.where("is_small"), pairs.where("NOT is_small")
         ready = counts.get(True, 1)
         tasks = max(min(ready, 4 * spark.sparkContext.defaultParallelism), ready // _PAIRS_PER_TASK)
-        links.append(_finish(small_pairs, leaves, depth, max_distance, tasks))
+        links.append(_finish(small_pairs, leaves, depth, max_distance, tasks, spanning))
         if False not in counts:
             break
         leaves = store(_below(leaves, open_pairs), "trie-leaves")
@@ -82,6 +89,22 @@ def join_subtries(
             stack.append((bit - 1, children[:, first : first + _PAIRS_AT_ONCE]))
 
 
+def spanning_forest(
+    leaves: np.ndarray, pairs: Iterable[tuple[np.ndarray, np.ndarray]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Links to each of the sorted ``leaves`` from the least one that ``pairs`` connect it with."""
+    roots = np.arange(len(leaves))
+    for batch in pairs:
+        ends = roots[leaves.searchsorted(np.stack(batch))]
+        while (ends := ends[:, ends[0] != ends[1]]).size:
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while not np.array_equal(above := roots[roots], roots):
+                roots = above
+            ends = roots[ends]
+    is_linked = roots != np.arange(len(leaves))
+    return leaves[roots[is_linked]], leaves[is_linked]
+
+
 def _child_pairs(pairs: np.ndarray, ones_before: np.ndarray, max_distance: int) -> np.ndarray:
     def children(low: np.ndarray, high: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         middle = (high - ones_before[high] + ones_before[low]).astype(np.int32)
@@ -122,14 +145,17 @@ def _below(leaves: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _finish(
-    pairs: DataFrame, leaves: DataFrame, depth: int, max_distance: int, tasks: int
+    pairs: DataFrame, leaves: DataFrame, depth: int, max_distance: int, tasks: int, spanning: bool
 ) -> DataFrame:
     def traverse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for sides in zip(batch["left_leaves"], batch["right_leaves"]):
                 left, right = (np.sort(side.values.to_numpy().view(np.uint64)) for side in sides)
-                for found in join_subtries(left, right, depth, max_distance):
-                    yield pa.record_batch([x.view(np.int64) for x in found], ["left", "right"])
+                found = join_subtries(left, right, depth, max_distance)
+                if spanning:
+                    found = [spanning_forest(np.union1d(left, right), found)]
+                for links in found:
+                    yield pa.record_batch([x.view(np.int64) for x in links], ["left", "right"])
 
     subtries = _below(leaves, pairs).groupBy("node").agg(F.collect_list("fingerprint"))
     for side in ("left", "right"):
