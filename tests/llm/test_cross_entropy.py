@@ -18,7 +18,7 @@ def brute_force(texts, is_target, settings):
     """Each text's per-token differences, from models that are counted anew without it."""
     split = [re.findall(r"\w+|[^ \t\n\w]+", (text or "").lower()) for text in texts]
     seen = Counter(token for tokens, chosen in zip(split, is_target) if chosen for token in tokens)
-    known = {token for token, n in seen.items() if n >= max(2, settings.min_share * seen.total())}
+    known = {token for token, n in seen.items() if n >= settings.min_count}
     docs = [[token if token in known else "?" for token in tokens] + ["$"] for tokens in split]
     scale = sum(len(doc) for doc, chosen in zip(docs, is_target) if chosen) / sum(map(len, docs))
 
@@ -46,7 +46,7 @@ def brute_force(texts, is_target, settings):
 
 
 @pytest.mark.parametrize(
-    ("settings", "fan_out"), [(NgramSettings(2, 0.1, 2.0), 100), (NgramSettings(3, 1e-6, 0.5), 3)]
+    ("settings", "fan_out"), [(NgramSettings(2, 3, 2.0), 100), (NgramSettings(3, 2, 0.5), 3)]
 )
 def test_every_token_s_difference_equals_brute_force(spark, settings, fan_out):
     texts = [*ON_TOPIC, "the cat sat on the dog.", *ODD_TEXTS, *(prose(n % 9) for n in range(12))]
@@ -63,17 +63,47 @@ def test_every_token_s_difference_equals_brute_force(spark, settings, fan_out):
     assert found[3]["score"] < 0 < min(row["score"] for row in found[-12:])
 
 
+@pytest.mark.parametrize("order", [2, 3])
+def test_a_word_seen_twice_is_known_however_large_the_target(spark, order):
+    # Each text occurs twice, and there are too many words for three ids to fit in a key.
+    texts, length = 2_200, 1_000
+    first = F.col("id") % texts * length
+    words = F.array_join(F.sequence(first, first + length - 1).cast("array<string>"), " ")
+    target = spark.range(2 * texts).select(F.col("id").alias("doc_id"), words.alias("text"))
+    probes = corpus(spark, ["5 6 7", "x y z"], [-2, -1]).select("doc_id", "text")
+    settings = NgramSettings(order)
+    result = cross_entropy_difference(target.union(probes), F.col("doc_id") >= 0, settings)
+    known, junk, *bits = (row[1] for row in values(result, "doc_id", "target_bits"))
+
+    def loss(count, *longer):
+        probability = (count + 1) / (2 * texts * (length + 1) + texts * length + 2)
+        for gram, history in longer[: order - 1]:
+            probability = (gram + settings.prior * probability) / (history + settings.prior)
+        return -math.log2(probability)
+
+    start, seen, unseen = (0, 2 * texts), (2, 2), (0, 2)
+    counts = [(2, start, start), (2, seen, (0, 0)), (2, seen, seen), (2 * texts, unseen, unseen)]
+    assert known < junk
+    assert known == pytest.approx(sum(loss(*of_token) for of_token in counts) / 4, rel=1e-12)
+    assert bits == pytest.approx([bits[0]] * 2 * texts, rel=1e-12)
+
+
 def test_without_a_target_every_row_scores_zero(spark):
     docs = corpus(spark, ["a b", "a b", None], [1, 1, None])
     found = values(cross_entropy_difference(docs, F.lit(False)), "doc_id", "n_tokens", "score")
     assert found == [(None, 1, 0), (1, 3, 0), (1, 3, 0)]
 
 
+def test_a_corpus_without_any_word(spark):
+    found = cross_entropy_difference(corpus(spark, [None, "", " "]), F.lit(True))
+    assert values(found, "n_tokens", "score") == [(1, 0)] * 3
+
+
 def test_an_empty_table(spark):
     assert cross_entropy_difference(corpus(spark, []), F.lit(True)).isEmpty()
 
 
-@pytest.mark.parametrize("choice", [{"order": 4}, {"min_share": 1e-9}, {"prior": 0}])
+@pytest.mark.parametrize("choice", [{"order": 4}, {"min_count": 0}, {"prior": 0}])
 def test_impossible_settings_are_refused(choice):
     with pytest.raises(ValueError):
         NgramSettings(**choice)

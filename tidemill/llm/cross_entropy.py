@@ -1,8 +1,8 @@
 """Score documents by how much better a target model predicts them than a background model.
 
 This is the cross-entropy difference of Moore and Lewis, "Intelligent Selection of Language Model
-Training Data" (2010). The n-gram counts cover all documents and stay spread over the cluster; only
-the vocabulary, whose size has a fixed bound, is sent to every task.
+Training Data" (2010). The vocabulary and the n-gram counts cover all documents and stay spread over
+the cluster: one exchange gives each block the ids of its tokens, and a second their n-gram counts.
 """
 
 from dataclasses import dataclass
@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,8 +32,8 @@ from tidemill.workers import prepare_workers
 
 _TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
 _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3
-# An n-gram's key is its ids side by side. No id is zero, so keys of different orders differ.
-_ID_BITS = 21
+_MAX_ORDER = 3
+_KEY_BITS = 63
 
 _SCORES = (
     "n_tokens long, target_bits double, background_bits double, score double, "
@@ -45,21 +45,20 @@ _SCORES = (
 class NgramSettings:
     """What both models have in common.
 
-    The vocabulary holds the tokens that make up ``min_share`` of the target or more, and occur
-    there at least twice. There can be no more than ``1 / min_share`` of them. All others count as
-    one unknown token. Each order falls back on the next lower one with the weight of ``prior``
-    observations, and single tokens are smoothed by adding one.
+    The vocabulary holds every token that occurs at least ``min_count`` times in the target, however
+    many those are. All others count as one unknown token. Each order falls back on the next lower
+    one with the weight of ``prior`` observations, and single tokens are smoothed by adding one.
     """
 
     order: int = 2
-    min_share: float = 1e-6
+    min_count: int = 2
     prior: float = 1_000.0
 
     def __post_init__(self) -> None:
-        if not 1 <= self.order <= 63 // _ID_BITS:
-            raise ValueError(f"order must be between 1 and {63 // _ID_BITS}")
-        if self.min_share * (2**_ID_BITS - _FIRST_WORD) < 1 or self.prior <= 0:
-            raise ValueError("min_share must be at least 5e-7, and prior must be positive")
+        if not 1 <= self.order <= _MAX_ORDER:
+            raise ValueError(f"order must be between 1 and {_MAX_ORDER}")
+        if self.min_count < 1 or self.prior <= 0:
+            raise ValueError("min_count must be at least 1, and prior must be positive")
 
 
 def cross_entropy_difference(
@@ -92,22 +91,14 @@ def cross_entropy_difference(
     prepare_workers(spark)
     rows = docs.select(id_column, text_of(text_column), F.coalesce(is_target, F.lit(False)))
     rows, text = rows.toDF("id", "text", "is_target"), F.col("text")
-    known = _vocabulary(rows.where("is_target"), text, settings.min_share)
-    vocabulary, outcomes = spark.sparkContext.broadcast(known), len(known) + _FIRST_WORD - 1
+    vocabulary = _vocabulary(rows.where("is_target"), text, settings.min_count)
+    outcomes = vocabulary.count() + _FIRST_WORD - 1
     blocks = count_blocks(rows, text, block_bytes)
 
-    @F.arrow_udf("array<int>")
-    def encode(tokens: pa.Array) -> pa.Array:
-        ranks = pc.index_in(tokens.flatten(), pa.array(vocabulary.value))
-        ids = ranks.fill_null(_UNKNOWN - _FIRST_WORD).to_numpy() + _FIRST_WORD
-        ends = arrays.offsets_of(tokens.value_lengths().to_numpy())
-        return arrays.lists(np.insert(ids, ends[1:], _END), ends + np.arange(len(ends)))
-
-    ids = encode(_token_hashes(text)).alias("ids")
     reducers = {"target": np.add, "background": np.add}
     scores = Totals(blocks, reducers, byte_planes=True, fan_out=fan_out).exchange(
-        rows.select(block_of(blocks, "id", text), "id", "is_target", ids),
-        partial(_count_grams, order=settings.order),
+        store(_encode(rows, vocabulary, outcomes, blocks, fan_out), "token-ids"),
+        partial(_count_grams, order=settings.order, outcomes=outcomes),
         partial(_score, settings=settings, outcomes=outcomes),
         T.StructType([rows.schema["id"], *T.StructType.fromDDL(_SCORES)]),
     )
@@ -119,16 +110,63 @@ def _token_hashes(text: Column) -> Column:
     return F.transform(tokens, lambda token: F.xxhash64(token))
 
 
-def _vocabulary(target: DataFrame, text: Column, min_share: float) -> np.ndarray:
-    """The hashes of the target's frequent tokens, most frequent first."""
-    tokens = target.select(F.explode_outer(_token_hashes(text)).alias("token"))
-    counts = store(tokens.groupBy("token").agg(F.count("token").alias("count")), "token-counts")
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    frequent = counts.where(F.col("count") >= max(2.0, min_share * total)).toArrow()
-    return frequent.sort_by([("count", "descending"), ("token", "ascending")])["token"].to_numpy()
+def _vocabulary(target: DataFrame, text: Column, min_count: int) -> DataFrame:
+    """Each known ``token`` and its ``token_id``. Ids have no gaps, and go by falling frequency."""
+    counts = target.select(F.explode(_token_hashes(text)).alias("token")).groupBy("token").count()
+    ranked = counts.where(F.col("count") >= min_count).sort(F.desc("count"), "token")
+    places = {"split": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    known = store(ranked.select("token").withColumns(places), "vocabulary")
+
+    # Serials are consecutive within a split, so the window needs only one row for each split.
+    splits = known.groupBy("split").agg(F.count("*").alias("size"), F.max("serial").alias("last"))
+    last_id = F.sum("size").over(Window.orderBy("split")) + _FIRST_WORD - 1
+    shifts = splits.select("split", (last_id - F.col("last")).alias("shift"))
+    token_id = (F.col("serial") + F.col("shift")).alias("token_id")
+    return known.join(F.broadcast(shifts), "split").select("token", token_id)
+
+
+def _encode(
+    rows: DataFrame, vocabulary: DataFrame, outcomes: int, blocks: int, fan_out: int
+) -> DataFrame:
+    """The ``rows`` with their ``block``, and the ``ids`` of their tokens in place of the text.
+
+    The vocabulary's entries are dealt over the blocks as rows of one token. Every other row offers
+    the unknown id, which is lower than any word's, so a token's id is the greatest on offer.
+    """
+    text = F.col("text")
+    tokens = _token_hashes(text).alias("tokens")
+    texts = rows.select(block_of(blocks, "id", text), "id", "is_target", tokens)
+    entries = vocabulary.select(
+        block_of(blocks, "token"), F.array("token").alias("tokens"), "token_id"
+    )
+    id_type, dtype = (T.IntegerType(), np.int32) if outcomes < 2**31 else (T.LongType(), np.int64)
+    return Totals(blocks, {"token_id": np.maximum}, byte_planes=True, fan_out=fan_out).exchange(
+        texts.unionByName(entries, allowMissingColumns=True),
+        _offer_ids,
+        partial(_take_ids, dtype=dtype),
+        T.StructType([*texts.drop("tokens").schema, T.StructField("ids", T.ArrayType(id_type))]),
+    )
 
 
-def _grams(rows: pa.Table, order: int) -> np.ndarray:
+def _offer_ids(rows: pa.Table) -> tuple[np.ndarray, Values]:
+    """A block's distinct tokens in ascending order, with the ids that it has entries for."""
+    distinct = np.sort(pc.unique(pc.list_flatten(rows["tokens"])).to_numpy())
+    entries = rows.filter(rows["token_id"].is_valid())
+    ids = np.full(len(distinct), _UNKNOWN, np.int64)
+    ids[distinct.searchsorted(gather(entries, "tokens"))] = entries["token_id"].to_numpy()
+    return distinct, {"token_id": ids}
+
+
+def _take_ids(rows: pa.Table, distinct: np.ndarray, totals: Values, dtype: type) -> pa.Table:
+    texts = rows.filter(rows["token_id"].is_null())
+    numbers = pc.index_in(gather(texts, "tokens"), pa.array(distinct)).to_numpy()
+    ends = arrays.offsets_of(lengths_of(texts, "tokens"))
+    ids = np.insert(totals["token_id"].astype(dtype)[numbers], ends[1:], _END)
+    ids = arrays.lists(ids, ends + np.arange(len(ends)))
+    return texts.select(["block", "id", "is_target"]).append_column("ids", ids)
+
+
+def _grams(rows: pa.Table, order: int, outcomes: int) -> np.ndarray:
     """For each n up to ``order``, the key of the n-gram that ends at each token.
 
     The empty 0-gram counts the tokens. Before its start, a document is taken to have end tokens.
@@ -136,23 +174,34 @@ def _grams(rows: pa.Table, order: int) -> np.ndarray:
     ids = gather(rows, "ids")
     starts = arrays.offsets_of(lengths_of(rows, "ids"))[:-1]
     grams = np.zeros((order + 1, len(ids)), np.int64)
-    padding = 0
+    padding = np.zeros(1, np.int64)
     for n in range(1, order + 1):
         grams[n, 1:] = grams[n - 1, :-1]
         grams[n, starts] = padding
-        grams[n] <<= _ID_BITS
-        grams[n] |= ids
-        padding = padding << _ID_BITS | _END
+        grams[n] = _extend(grams[n], ids, n, outcomes.bit_length())
+        padding = _extend(padding, _END, n, outcomes.bit_length())
     return grams
 
 
+def _extend(histories: np.ndarray, ids: np.ndarray | int, n: int, id_bits: int) -> np.ndarray:
+    """The keys of n-grams, given the keys of their histories and their last ids.
+
+    A key is the ids side by side, which compresses well. No id is zero, so keys of different orders
+    differ. Ids too wide for that are hashed, to negative keys so that the two kinds stay apart.
+    """
+    if n * id_bits <= _KEY_BITS:
+        return histories << id_bits | ids
+    hashes = arrays.mix(arrays.mix(histories).view(np.int64) ^ ids)
+    return ~(hashes >> np.uint64(1)).view(np.int64)
+
+
 def _is_target_token(rows: pa.Table) -> np.ndarray:
     return rows["is_target"].to_numpy().repeat(lengths_of(rows, "ids"))
 
 
-def _count_grams(rows: pa.Table, order: int) -> tuple[np.ndarray, Values]:
+def _count_grams(rows: pa.Table, order: int, outcomes: int) -> tuple[np.ndarray, Values]:
     """A block's distinct n-grams in ascending order, with its counts for both models."""
-    grams = _grams(rows, order)
+    grams = _grams(rows, order, outcomes)
     distinct, background = np.unique(grams, return_counts=True)
     in_target, counts = np.unique(grams[:, _is_target_token(rows)], return_counts=True)
     target = np.zeros(len(distinct), np.int64)
@@ -163,7 +212,7 @@ def _count_grams(rows: pa.Table, order: int) -> tuple[np.ndarray, Values]:
 def _score(
     rows: pa.Table, distinct: np.ndarray, totals: Values, settings: NgramSettings, outcomes: int
 ) -> pa.Table:
-    grams = _grams(rows, settings.order)
+    grams = _grams(rows, settings.order, outcomes)
     numbers = pc.index_in(grams.ravel(), pa.array(distinct)).to_numpy().reshape(grams.shape)
     target, background = totals["target"], totals["background"]
     lengths = lengths_of(rows, "ids").astype(np.int64)
@@ -172,8 +221,10 @@ def _score(
     target_losses = _token_losses(
         target[numbers] - own * _is_target_token(rows), offsets, outcomes, settings.prior
     )
+    empty_gram = numbers[0, 0]
+    scale = target[empty_gram] / background[empty_gram]
     background_losses = _token_losses(
-        (background[numbers] - own) * (target[0] / background[0]), offsets, outcomes, settings.prior
+        (background[numbers] - own) * scale, offsets, outcomes, settings.prior
     )
     target_bits = np.add.reduceat(target_losses, offsets[:-1]) / lengths
     background_bits = np.add.reduceat(background_losses, offsets[:-1]) / lengths
