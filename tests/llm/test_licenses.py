@@ -60,12 +60,26 @@ NOTICES = {
     "Licensed under the Apache License, Version 2.0.": ["MIT", "Apache-2.0"],
     "It is not licensed under the MIT License.": [],
     "She studied at MIT and lost her driving license.": [],
+    "This code is available under Apache 2.0.": ["Apache-2.0"],
+    "Available under BSD-3-Clause.": ["BSD-3-Clause"],
+    "This file is released\nunder MIT.": ["MIT"],
+    "It is placed in the public\n * domain.": ["LicenseRef-Public-Domain"],
+    "Use is subject to MPL 2.0.": ["MPL-2.0"],
+    "You may modify it under the terms of EPL 2.0.": ["EPL-2.0"],
+    "This is free and unencumbered software. Dedicated to the public\ndomain.": ["Unlicense"],
+}
+UNMATCHED = {
+    "The software is provided as is.": ["AsIs"],
+    "Or, at your option, any later\n# version.": ["OrLater"],
+    "It is released\n * under terms of our own.": ["Unknown"],
+    "Tickets are available later, subject to the weather.": [],
 }
 
 
 @pytest.fixture(scope="module")
 def scanned(spark):
-    texts = [*NOTICES, *ODD_TEXTS, BSD_HEAD.replace("All rights reserved.", "") + BINARY + SOURCE]
+    swapped = BSD_HEAD.replace("All rights reserved.", "") + BINARY + SOURCE
+    texts = [*NOTICES, *UNMATCHED, *ODD_TEXTS, swapped]
     result = scan_licenses(corpus(spark, texts))
     assert not any(node in physical_plan(result) for node in ("Python", "Exchange"))
     return {texts[row["doc_id"]]: row for row in records(result)}
@@ -85,6 +99,16 @@ def test_sentences_out_of_order_match_no_rule_and_are_reported(scanned):
     assert swapped["unmatched_ids"] == ["Copyright", "BsdGrant", "BsdBinary", "BsdSource"]
 
 
+def test_unexplained_sentences_are_reported_only_if_they_are_legal(scanned):
+    assert {text: scanned[text]["unmatched_ids"] for text in UNMATCHED} == UNMATCHED
+
+
+def test_own_sentences_are_looked_up_without_any_keyword(spark):
+    rules = Rulebook({"A": "share it"}, [("Free", "A")])
+    found = scan_licenses(corpus(spark, ["Hello. Share it."]), rules)
+    assert values(found, "licenses", "unmatched_ids") == [(["Free"], [])]
+
+
 def test_texts_without_legal_sentences_give_empty_lists(scanned):
     for row in map(scanned.get, ODD_TEXTS):
         assert row["licenses"] == row["sentence_ids"] == row["unmatched_ids"] == []

@@ -15,16 +15,23 @@ class Rulebook:
     A rule is a license and a sequence of identifiers that must follow one another. ``A|B`` stands
     for either, and a trailing ``?`` makes a step optional. A rule uses up the sentences that it
     matches, so longer and more specific rules belong first.
+
+    A sentence that no pattern matches is reported as unknown if it has one of the ``keywords``.
+    Otherwise it interrupts no sequence.
+
+    Every sentence is looked up, unless ``stems`` are given to save time. Whatever matches a pattern
+    must then hold a stem or a keyword before it is normalized. Since lines wrap, only single words
+    can ensure that.
     """
 
     sentences: Mapping[str, str]
     rules: Sequence[tuple[str, str]]
-    # Only sentences with one of these stems are looked up. Others interrupt no sequence.
     keywords: Sequence[str] = (
         *("licen", "copyright", "©", "reserved", "permission", "liable", "warrant", "endorse"),
         *("distribut", "advertising", "released under", "public domain", "later version", "gpl"),
         *("creative commons", "cc by", "cc-by", "cc0", 'as is"', "as is'", "as is”"),
     )
+    stems: Sequence[str] | None = None
 
 
 # Signs with a legal meaning, which are spelled out before all other punctuation goes.
@@ -159,4 +166,8 @@ STANDARD_RULES = Rulebook(
         ("LicenseRef-Public-Domain", "PublicDomain"),
         ("LicenseRef-All-Rights-Reserved", "Copyright? AllRights"),
     ),
+    stems=(
+        *("available", "released", "modify", "subject", "domain", "provided", "hereby"),
+        *("unencumbered", "later", "commons", "cc"),
+    ),
 )

@@ -5,6 +5,7 @@ Identification of Source Code Files" (2010). It is one projection per document,
 """
 
 import re
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -39,12 +40,14 @@ def scan_licenses(
     Texts of any length are scanned whole, other columns are ignored, and no rows give no rows.
     """
 
-    def is_legal(text: Column) -> Column:
-        return reduce(or_, (text.contains(keyword) for keyword in rulebook.keywords))
+    def may_be_legal(text: Column) -> Column:
+        if rulebook.stems is None:
+            return F.lit(True)
+        return _contains_any(text, [*rulebook.keywords, *rulebook.stems])
 
     rows = docs.select(F.col(id_column).alias("id"), F.lower(text_of(text_column)).alias("text"))
-    legal_text = F.when(is_legal(F.col("text")), F.col("text")).otherwise("")
-    sentences = F.transform(F.filter(F.split(legal_text, _SENTENCE_END), is_legal), normalize)
+    legal_text = F.when(may_be_legal(F.col("text")), F.col("text")).otherwise("")
+    sentences = F.filter(F.split(legal_text, _SENTENCE_END), may_be_legal)
     found = F.transform(sentences, lambda sentence: _identify(sentence, rulebook))
     rows = compute_once(rows, "sentence_ids", F.flatten(found))
     rows = compute_once(rows, "reduced", _apply_rules(F.col("sentence_ids"), rulebook))
@@ -66,7 +69,21 @@ def normalize(sentence: Column) -> Column:
     return sentence
 
 
+def _contains_any(text: Column, parts: Sequence[str]) -> Column:
+    return reduce(or_, map(text.contains, parts), F.lit(False))
+
+
 def _identify(sentence: Column, rulebook: Rulebook) -> Column:
+    """A raw sentence's identifiers. Without any, it is ``Unknown`` if it has a keyword."""
+    known = let(normalize(sentence), lambda normalized: _look_up(normalized, rulebook))
+    spellings = F.array(sentence, F.regexp_replace(sentence, _NO_WORD, " "))
+    is_legal = F.exists(spellings, lambda text: _contains_any(text, rulebook.keywords))
+    return let(
+        known, lambda ids: F.when((F.size(ids) == 0) & is_legal, F.lit([UNKNOWN])).otherwise(ids)
+    )
+
+
+def _look_up(sentence: Column, rulebook: Rulebook) -> Column:
     """A sentence's identifiers. Lines without a full stop run together, so it may have several."""
     matches = [
         F.struct(
@@ -75,8 +92,7 @@ def _identify(sentence: Column, rulebook: Rulebook) -> Column:
         )
         for name, pattern in rulebook.sentences.items()
     ]
-    known = F.sort_array(F.filter(F.array(*matches), lambda match: match.position > 0))["id"]
-    return let(known, lambda ids: F.when(F.size(ids) > 0, ids).otherwise(F.lit([UNKNOWN])))
+    return F.sort_array(F.filter(F.array(*matches), lambda match: match.position > 0))["id"]
 
 
 def _apply_rules(sentence_ids: Column, rulebook: Rulebook) -> Column:
