@@ -28,8 +28,8 @@ def replaced(text, positions):
 
 def brute_force(doc, item):
     doc, item = (re.findall(r"[^\W_]+", (text or "").lower()) for text in (doc, item))
-    size, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
-    for shift in range(-len(item), len(doc) if size >= 7 else 0):
+    size, allowed = (13, 2) if len(item) >= 13 else (len(item), int(len(item) >= 7))
+    for shift in range(-len(item), len(doc) if size else 0):
         low, high = max(shift, 0), min(shift + len(item), len(doc))
         wrong = [at for at in range(low, high) if doc[at] != item[at - shift]]
         starts = [
@@ -67,6 +67,23 @@ def test_overlaps_equal_brute_force_wherever_the_substitutions_fall(spark, broad
     assert "Python" not in physical_plan(result)
 
 
+@pytest.mark.parametrize("broadcast_rows", [500_000, 0])
+def test_short_items_are_found_whole_and_from_seven_words_with_one_replaced(spark, broadcast_rows):
+    items = [prose(200 + size, size) for size in range(13)]
+    texts, expected = [], []
+    for size, item in enumerate(items):
+        for changed in [(), *combinations(range(size), 1), *combinations(range(size), 2)]:
+            before = len(texts) % 3
+            if size and len(changed) <= (size >= 7):
+                expected.append((len(texts), size, before, before + size, len(changed)))
+            texts.append("pad " * before + replaced(item, changed) + " pad" * (len(texts) % 2))
+
+    result = find_overlaps(
+        corpus(spark, texts), benchmark(spark, items), broadcast_rows=broadcast_rows
+    )
+    assert values(result, *result.columns) == expected
+
+
 def test_each_row_is_judged_by_its_own_text(spark):
     leak = f"{prose(1, 5_000)} {ITEMS[1]}"
     docs = corpus(spark, [leak, leak, "clean", None, ITEMS[3]], [1, 1, 1, 2, None])

@@ -5,7 +5,9 @@ and ignores those under its zeros. Seeds are joined between benchmark and corpus
 item with a document, and the alignment is then checked word by word.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -28,8 +30,8 @@ def _ones(mask: str) -> list[int]:
 class OverlapRule:
     """An overlap is ``window`` aligned words of which at most ``substitutions`` differ.
 
-    An item shorter than the window must occur whole and unchanged. One with fewer words than the
-    mask without zeros has ones is too short to tell from chance, and never matches.
+    An item shorter than the window must occur whole. If it has ``tolerant_from`` words or more, one
+    of them may differ. Even an item of one word is searched for, and matches wherever that occurs.
 
     The masks must be lossless: wherever the substitutions fall, one of them fits between.
     """
@@ -37,8 +39,11 @@ class OverlapRule:
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1111111", "111010111", "111010000111")
+    tolerant_from: int = 7
 
     def __post_init__(self) -> None:
+        if self.tolerant_from < 2:
+            raise ValueError("tolerant_from must be at least 2")
         placements = [
             {shift + offset for offset in _ones(mask)}
             for mask in self.masks
@@ -48,6 +53,24 @@ class OverlapRule:
             if not any(placement.isdisjoint(changed) for placement in placements):
                 raise ValueError(f"the masks would miss substitutions at {changed}")
 
+    def allowed(self, size: int) -> int:
+        """How many words may differ in an overlap with an item of ``size`` words."""
+        if size >= self.window:
+            return self.substitutions
+        return min(self.substitutions, 1) if size >= self.tolerant_from else 0
+
+    def masks_for(self, size: int) -> tuple[str, ...]:
+        """Lossless masks for an item of ``size`` words.
+
+        Those for a single substitution leave out each of ``tolerant_from`` words in turn.
+        """
+        if size >= self.window:
+            return self.masks
+        if not self.allowed(size):
+            return ("1" * size,)
+        ones = "1" * (self.tolerant_from - 1)
+        return (ones, *(f"{ones[:at]}0{ones[at:]}" for at in range(1, len(ones))))
+
 
 def find_overlaps(
     docs: DataFrame,
@@ -130,12 +153,17 @@ def _overlaps(
     listed = listed.select("item_id", words.alias("words")).withColumn("item", F.xxhash64("words"))
     # Items with the same words are searched for once.
     items = store(listed.select("item", "words").distinct(), "benchmark-items")
-    total_words = items.agg(F.sum(F.size("words") + 1)).first()[0] or 0
+    items = items.withColumn("size", F.least(F.size("words"), F.lit(rule.window)))
+    words_by_size = dict(items.groupBy("size").agg(F.sum(F.size("words") + 1)).collect())
+    total_words = sum(words_by_size.values())
     is_small = total_words * len(rule.masks) <= broadcast_rows
     sized = F.broadcast if is_small else lambda rows: rows
 
-    item_seeds = _seeds(items, rule).select("seed", "item", F.col("position").alias("in_item"))
-    doc_seeds = _seeds(compute_once(docs, "words", words), rule).select("seed", "doc", "position")
+    # Each mask costs a seed per word of the corpus, so short items add theirs only if they exist.
+    sizes = sorted({rule.window, *words_by_size} - {0})
+    masks = sorted({mask for size in sizes for mask in rule.masks_for(size)})
+    item_seeds = reduce(DataFrame.union, (_item_seeds(items, size, rule) for size in sizes))
+    doc_seeds = _seeds(compute_once(docs, "words", words), masks).select("seed", "doc", "position")
     if not is_small:
         doc_seeds = _probably_among(doc_seeds, item_seeds, min(total_words, _MAX_FILTER_WORDS))
     shift = (F.col("position") - F.col("in_item")).alias("shift")
@@ -149,16 +177,26 @@ def _overlaps(
     return verified.join(listed.select("item", "item_id").distinct(), "item")
 
 
-def _seeds(rows: DataFrame, rule: OverlapRule) -> DataFrame:
+def _item_seeds(items: DataFrame, size: int, rule: OverlapRule) -> DataFrame:
+    """The seeds of the items of one ``size``. One that must occur whole is found by its start."""
+    chosen = items.where(F.col("size") == size)
+    if size < rule.window and rule.allowed(size):
+        chosen = chosen.withColumn("words", F.slice("words", 1, rule.tolerant_from))
+    seeds = _seeds(chosen, rule.masks_for(size))
+    return seeds.select("seed", "item", F.col("position").alias("in_item"))
+
+
+def _seeds(rows: DataFrame, masks: Sequence[str]) -> DataFrame:
     """A ``seed`` for each mask at each ``position`` of ``words`` where it fits."""
     position = F.col("position")
 
-    def seed(number: int, mask: str) -> Column:
+    def seed(mask: str) -> Column:
+        salt = F.xxhash64(F.lit(mask))
         seen = (F.get("words", position + offset) for offset in _ones(mask))
-        return F.when(position + len(mask) <= F.size("words"), F.xxhash64(F.lit(number), *seen))
+        return F.when(position + len(mask) <= F.size("words"), F.xxhash64(salt, *seen))
 
     positioned = rows.select("*", F.posexplode("words").alias("position", "word"))
-    seeds = F.stack(F.lit(len(rule.masks)), *(seed(*mask) for mask in enumerate(rule.masks)))
+    seeds = F.stack(F.lit(len(masks)), *map(seed, masks))
     return positioned.select("*", seeds.alias("seed")).where(F.isnotnull("seed"))
 
 
@@ -182,13 +220,13 @@ def _verify(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
     rows = compute_once(aligned, "breaks", F.concat(F.array(low - 1), differing, F.array(high)))
 
     # The longest stretch after a break runs over the allowed number of breaks, up to the next.
-    allowed = F.when(item_size >= rule.window, rule.substitutions).otherwise(0)
+    allowed = F.get(F.lit([rule.allowed(size) for size in range(rule.window + 1)]), F.col("size"))
 
     def stretch(after: Column, number: Column) -> Column:
         end = F.get("breaks", F.least(number + allowed + 1, F.size("breaks") - 1))
         return F.struct((after + 1).alias("start"), end.alias("end"))
 
-    needed = F.least(item_size, F.lit(rule.window))
+    needed = F.col("size")
     long_enough = F.filter(F.transform("breaks", stretch), lambda s: s.end - s.start >= needed)
     rows = compute_once(rows, "stretches", long_enough).where(F.size("stretches") > 0)
     start, end = F.array_min("stretches.start"), F.array_max("stretches.end")
