@@ -1,6 +1,7 @@
 """Stored tables: layout, repeatable writes, recovery, compaction and retention."""
 
 import random
+import uuid
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -214,6 +215,63 @@ def test_a_large_day_is_compacted_into_sorted_ranges(spark, table):
     assert_same_rows(table.read(), facts_of(spark, rows))
 
 
+def most_memory_of_a_task(spark, action):
+    """The most bytes that any task of ``action`` held for sorting and grouping."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, statuses, peaks = context.statusTracker(), context._jsc.sc().statusStore(), []
+    for job in tracker.getJobIdsForGroup(group):
+        for stage in tracker.getJobInfo(job).stageIds:
+            tasks = statuses.taskList(stage, 0, 1_000)
+            metrics = (tasks.apply(n).taskMetrics().get() for n in range(tasks.size()))
+            peaks += [of_task.peakExecutionMemory() for of_task in metrics]
+    return max(peaks)
+
+
+def scattered_logs(spark, count, message):
+    """Logs of one day, in no order of region or time."""
+    scattered = F.col("id") * 7_919 % count
+    columns = {
+        "event_time": F.timestamp_micros(F.unix_micros("event_time") + scattered),
+        "region": F.nullif(F.col("id") % 4, F.lit(0)).cast("string"),
+        "message": message,
+    }
+    rows = spark.range(count, numPartitions=8).crossJoin(F.broadcast(facts_of(spark, [log(NOON)])))
+    return rows.withColumns(columns).drop("id")
+
+
+def sort_keys(table):
+    files = (pq.ParquetFile(file).read(["region", "event_time"]) for file in data_files(table))
+    return [(row["region"] or "", row["event_time"]) for rows in files for row in rows.to_pylist()]
+
+
+def test_no_task_holds_all_of_a_day_that_compresses_into_one_file(spark, table):
+    count, length = 100_000, 10_000
+    table.append(scattered_logs(spark, count, F.lit("x" * length)), "batch")
+    assert most_memory_of_a_task(spark, lambda: maintenance.compact(table)) < count * length / 2
+
+    keys = sort_keys(table)
+    assert len(data_files(table)) == 1
+    assert len(keys) == count and keys == sorted(set(keys))
+
+
+def test_sorted_runs_are_joined_into_files_in_order(spark, table):
+    rows = scattered_logs(spark, 5_000, F.sha2(F.col("id").cast("string"), 512))
+    table.append(rows.repartition(24), "batch")
+    assert maintenance.compact(table, 200_000, sort_bytes=100_000) == ["dt=2024-01-31"]
+
+    assert 3 <= len(data_files(table)) <= 5
+    assert sort_keys(table) == sorted(sort_keys(table))
+    assert maintenance.compact(table, 200_000, sort_bytes=100_000) == []
+    assert maintenance.leftovers(table) == []
+    assert_same_rows(table.read_batch("batch"), rows)
+
+
 def test_compacting_the_sample_facts_leaves_one_file_a_day(spark, data_dir):
     days = compact_fact_table(spark, data_dir)
     assert_matches_sql(days.drop("files_before", "files_after"), FACT_DAYS, data_dir)

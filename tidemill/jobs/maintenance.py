@@ -5,14 +5,18 @@ import math
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import partial, reduce
+from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemill.functions.times import DAY, as_utc
 from tidemill.operators.conform import accepted, conform, refused
 from tidemill.operators.selection import no_rows
+from tidemill.scratch import Scratch
+from tidemill.session import setting
 from tidemill.sources.batches import BATCH_ID, BatchLog
 from tidemill.sources.locations import Location
 from tidemill.sources.tables import Table
@@ -22,6 +26,10 @@ logger = logging.getLogger(__name__)
 
 RETENTION_DAYS = 90
 TARGET_FILE_BYTES = 128 * 2**20
+SORT_BYTES = 256 * 2**20
+
+_FIELD_BYTES = 12
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 
 
 def load_rows(rows: DataFrame, warehouse: Warehouse, table: Table, batch_id: str) -> None:
@@ -93,12 +101,17 @@ def expire(
     return len(expired)
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+def compact(
+    table: Table, target_bytes: int = TARGET_FILE_BYTES, sort_bytes: int = SORT_BYTES
+) -> list[str]:
     """Merge small files and restore the clustering; return the partitions that were rewritten.
 
     A partition needs it if its files average less than half of ``target_bytes``. Those that fit
     one file are rewritten together. Each larger one is sorted into as many files as it needs, on
     its own, so a run that stops keeps the partitions that it has finished.
+
+    A file's rows can take any multiple of its size in memory. Where they take more than
+    ``sort_bytes``, several tasks sort them, and the one that writes the file only copies.
     """
     table.prepare()
     is_fragmented = (F.col("files") > 1) & (2 * F.col("bytes") < F.col("files") * target_bytes)
@@ -111,15 +124,67 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
 
     while pending := worth_merging():
         wanted = {row.partition: math.ceil(row.bytes / target_bytes) for row in pending}
-        small = [partition for partition, files in wanted.items() if files == 1]
+        sizes = _sizes_in_memory(table, list(wanted))
+        runs = {name: math.ceil(sizes.get(name, 0) / wanted[name] / sort_bytes) for name in wanted}
+        small = [name for name in wanted if wanted[name] == 1 and runs[name] <= 1]
         table.rewrite(small, partial(_one_task_each, table, len(small)))
         for partition in wanted.keys() - small:
-            table.rewrite([partition], partial(_sorted_ranges, table, wanted[partition]))
+            if runs[partition] > 1:
+                _rewrite_in_runs(table, partition, wanted[partition], runs[partition], target_bytes)
+            else:
+                table.rewrite([partition], partial(_sorted_ranges, table, wanted[partition]))
         files_before.update((row.partition, row.files) for row in pending)
     logger.info("compacted %d partitions of %s", len(files_before), table.spec.name)
     return sorted(files_before)
 
 
+def _sizes_in_memory(table: Table, partitions: list[str]) -> dict[str, int]:
+    """About how many bytes it takes to sort each of the partitions that have rows."""
+    rows = table.read_stored(partitions)
+    varying = [field.name for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
+    lengths = (F.octet_length(F.col(f"`{name}`").cast("string")) for name in varying)
+    size = sum((F.zeroifnull(n) for n in lengths), F.lit(_FIELD_BYTES * len(rows.columns)))
+    folders = (F.concat(F.lit(f"{name}="), F.col(name)) for name in table.partition_columns)
+    totals = rows.groupBy(*table.partition_columns).agg(F.sum(size).alias("bytes"))
+    return dict(totals.select(F.concat_ws("/", *folders), "bytes").collect())
+
+
+def _rewrite_in_runs(
+    table: Table, partition: str, most_files: int, runs_per_file: int, target_bytes: int
+) -> None:
+    """Sort a partition into short runs on disk, then copy consecutive runs into each file."""
+    spark, scratch = table.location.spark, Scratch(table.committer.staged, "runs")
+    folder = scratch / "sorted"
+
+    def in_files(rows: DataFrame) -> DataFrame:
+        ranges = _sorted_ranges(table, most_files * runs_per_file, rows)
+        ranges.sortWithinPartitions(*table.spec.sort_order).write.parquet(folder.path)
+        reader = spark.read.schema(rows.schema)
+        runs = [reader.parquet((folder / name).path) for name in sorted(folder.glob("*.parquet"))]
+        count = min(most_files, len(runs), math.ceil(folder.size() / target_bytes))
+        bounds = pairwise(len(runs) * number // count for number in range(count + 1))
+        return _end_to_end([_end_to_end(runs[low:high]).coalesce(1) for low, high in bounds])
+
+    try:
+        with (
+            # Otherwise a union of one-task frames runs as one task, which writes one file.
+            setting(spark, "spark.sql.unionOutputPartitioning", "false"),
+            # With a writer to spare, a task doesn't sort its rows by partition first.
+            setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "2"),
+        ):
+            table.rewrite([partition], in_files, sort=False)
+    finally:
+        scratch.remove(scratch.location)
+
+
+def _end_to_end(frames: list[DataFrame]) -> DataFrame:
+    """A union by halves, since adding frames one by one analyzes the first ones over and over."""
+    if len(frames) == 1:
+        return frames[0]
+    middle = len(frames) // 2
+    return _end_to_end(frames[:middle]).union(_end_to_end(frames[middle:]))
+
+
 def _one_task_each(table: Table, tasks: int, rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks, *table.partition_columns)
 

@@ -218,13 +218,14 @@ class Table:
             self.prepare()
             self.revise(self.partitions_in(reach), change, batch_id, reach)
 
-    def rewrite(self, partitions: Collection[str], change: Transform) -> None:
+    def rewrite(self, partitions: Collection[str], change: Transform, sort: bool = True) -> None:
         """Like :meth:`revise`, for a ``change`` that only drops or repartitions stored rows.
 
         They keep their batch ids and partitions. A task writes one file per partition it holds.
+        Without ``sort``, the change must give each task its rows in the table's sort order.
         """
         if partitions:
-            self._rewrite(partitions, change, uuid.uuid4().hex)
+            self._rewrite(partitions, change, uuid.uuid4().hex, sort=sort)
 
     @property
     def _is_sliced(self) -> bool:
@@ -269,9 +270,10 @@ class Table:
         """Gather small partitions into one task each, and split large ones over many."""
         return rows.hint("rebalance", *self.partition_columns)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        ordered = rows.sortWithinPartitions(*self.partition_columns, *self._declared.sort_order)
-        return ordered.write.partitionBy(*self.partition_columns)
+    def _writer(self, rows: DataFrame, sort: bool = True) -> DataFrameWriter:
+        if sort:
+            rows = rows.sortWithinPartitions(*self.partition_columns, *self._declared.sort_order)
+        return rows.write.partitionBy(*self.partition_columns)
 
     def _rewrite(
         self,
@@ -280,6 +282,7 @@ class Table:
         batch_id: str,
         incoming: Reach = Reach(),
         after: Callable[[], object] | None = None,
+        sort: bool = True,
     ) -> None:
         if not self._begin(batch_id):
             return
@@ -294,5 +297,5 @@ class Table:
             if after:
                 after()
 
-        writer = self._writer(change(self.read_stored(partitions)))
+        writer = self._writer(change(self.read_stored(partitions)), sort)
         self.committer.commit(writer, batch_id, old_files, approve)
