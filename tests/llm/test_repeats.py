@@ -4,12 +4,14 @@ import random
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, corpus, prose
 from tests.support import assert_same_rows, records
+from tidemill.llm import repeats
 from tidemill.llm.repeats import remove_repeats, strip_repeats
 from tidemill.llm.suffix_array import suffix_arrays
 
@@ -72,6 +74,46 @@ def test_removal_equals_brute_force_however_the_work_is_divided(spark, width, li
     assert sorted(records(found), key=lambda row: row["doc_id"]) == list(brute_force(texts, width))
 
 
+def original_windows(passages, width):
+    """The passage and start of each original window, for passages of (group, rank, data)."""
+    rows = pa.record_batch(list(map(list, zip(*passages))), names=["group", "rank", "data"])
+    runs = zip(*repeats._original_runs(rows, width))
+    return [(holder, first + n) for holder, first, windows in runs for n in range(windows)]
+
+
+def test_only_the_quoted_part_of_a_passage_is_sorted(monkeypatch):
+    sorted_bytes, source = [], prose(1, 200).encode()
+
+    def counting(data, lengths):
+        sorted_bytes.append(len(data))
+        return suffix_arrays(data, lengths)
+
+    monkeypatch.setattr(repeats, "suffix_arrays", counting)
+    found = original_windows([(7, 1, source[500:560]), (7, 2, source)], 50)
+    unquoted = [(1, at) for at in range(len(source) - 49) if not 500 <= at <= 510]
+    assert found == [(0, at) for at in range(11)] + unquoted
+    assert 120 <= sum(sorted_bytes) < len(source) / 5
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=300)
+@given(st.randoms(use_true_random=True), st.sampled_from([8, 13, 50]), st.integers(1, 4))
+def test_original_windows_are_those_of_no_lower_rank(generator, width, letters):
+    source, passages = bytes(generator.choices(b"abcd"[:letters], k=6 * width)), []
+    for group in sorted(generator.choices(range(3), k=generator.randint(1, 12))):
+        start = generator.randrange(5 * width)
+        data = bytearray(source[start : start + generator.randint(width, 4 * width)])
+        data[generator.randrange(len(data))] = generator.choice(b"az")
+        # Equal windows always share a group, so each group has letters of its own.
+        passages.append((group, generator.randrange(4), bytes(x + 30 * group for x in data)))
+
+    assert original_windows(passages, width) == [
+        (number, at)
+        for number, (group, rank, data) in enumerate(passages)
+        for at in range(len(data) - width + 1)
+        if not any(other < rank and data[at : at + width] in text for _, other, text in passages)
+    ]
+
+
 def test_stripping_keeps_whole_characters_and_all_other_columns(spark):
     shared, own = "s" * 50, prose(1)
     # "é" and "è" begin with the same byte, and "é" and "©" end with the same one.

@@ -78,31 +78,34 @@ class Totals:
     byte_planes: bool = False
     fan_out: int = FAN_OUT
 
-    def exchange(
+    def exchange[Prepared](
         self,
         rows: DataFrame,
-        summarize: Callable[[pa.Table], tuple[np.ndarray, Values]],
-        finish: Callable[[pa.Table, np.ndarray, Values], pa.Table],
+        summarize: Callable[[Prepared], tuple[np.ndarray, Values]],
+        finish: Callable[[Prepared, np.ndarray, Values], pa.Table],
         schema: T.StructType | str,
+        prepare: Callable[[pa.Table], Prepared] = lambda rows: rows,
     ) -> DataFrame:
         """Call ``finish(rows, keys, totals)`` for each ``block`` of ``rows``.
 
         ``summarize`` gives a block's distinct keys and its own values for them. It is called twice,
-        and must give the same whatever the order of the rows.
+        and must give the same whatever the order of the rows. Both functions get the rows as
+        ``prepare`` returns them, so a task does the work that they have in common once.
         """
 
-        def entries_of(block: pa.Table) -> tuple[np.ndarray, _Entries]:
+        def entries_of(block: Prepared) -> tuple[np.ndarray, _Entries]:
             keys, values = summarize(block)
             routes = (mix(keys) >> np.uint64(32)).astype(np.uint32) % self._radix**self._levels
             sent = (keys >> 16).astype(np.int32) if self.short_keys else keys.view(np.int64)
             return keys, _Entries(sent, routes.astype(np.int32), values)
 
         def ask(block: pa.Table) -> pa.Table:
-            return self._questions(block["block"][0].as_py(), 0, entries_of(block)[1])
+            return self._questions(block["block"][0].as_py(), 0, entries_of(prepare(block))[1])
 
         def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
-            keys, entries = entries_of(block)
-            return finish(block, keys, self._with_answers(entries, answers))
+            prepared = prepare(block)
+            keys, entries = entries_of(prepared)
+            return finish(prepared, keys, self._with_answers(entries, answers))
 
         by_block = rows.groupBy("block")
         answers = self._answers(by_block.applyInArrow(ask, self._question_schema), level=1)
@@ -142,7 +145,11 @@ class Totals:
         if not self.byte_planes:
             return gather(rows, name)
         planes = [flat_bytes(plane)[0] for plane in rows[name].flatten()]
-        return np.column_stack(planes).view(f"i{len(planes)}").ravel()
+        numbers = np.zeros((len(planes[0]), len(planes)), np.uint8)
+        for place, plane in enumerate(planes):
+            if plane.any():
+                numbers[:, place] = plane
+        return numbers.view(f"i{len(planes)}").ravel()
 
     def _answers(self, questions: DataFrame, level: int) -> DataFrame:
         """For each row of questions, by how much the totals differ from the values in it."""

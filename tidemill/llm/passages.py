@@ -13,11 +13,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.llm.arrays import MIXER, flat_bytes, ranges, runs, runs_between
+from tidemill.llm.arrays import MIXER, flat_bytes, mix, ranges, runs, runs_between
 from tidemill.llm.blocks import Totals, Values
 
 MIN_WIDTH = 8
@@ -62,6 +61,15 @@ class _Segments(NamedTuple):
     rows: np.ndarray
 
 
+class _Anchored(NamedTuple):
+    """A block's segments, each with the first that has its anchor, and that anchor's holders."""
+
+    block: Block
+    segments: _Segments
+    leaders: np.ndarray
+    holders: np.ndarray
+
+
 def candidate_passages(texts: DataFrame, blocks: int, width: int, fan_out: int) -> DataFrame:
     """The passages of ``texts`` (``block``, ``rank``, ``data``) whose windows may occur elsewhere.
 
@@ -71,9 +79,10 @@ def candidate_passages(texts: DataFrame, blocks: int, width: int, fan_out: int)
     reducers = {"holders": np.add, "place": np.minimum}
     return Totals(blocks, reducers, short_keys=True, fan_out=fan_out).exchange(
         texts.select("block", "rank", "data"),
-        partial(_count_anchors, width=width),
+        _count_anchors,
         partial(_cut_passages, width=width),
         _PASSAGES,
+        partial(_anchor, width=width),
     )
 
 
@@ -104,13 +113,44 @@ def regroup_by_cores(passages: DataFrame, width: int) -> DataFrame:
     )
 
 
+def contested_stretches(passages: Block, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of windows that another passage of their group may have, in smaller groups.
+
+    Once equal passages are merged, many anchors are left with one holder, and the rest of a group
+    falls apart into runs of anchors. Returns each stretch's new group, start and number of windows,
+    group by group. A group stays whole if its stretches, which overlap, would take more bytes.
+    """
+    segments = _segments(passages, width)
+    groups = passages.rows["group"].to_numpy()[segments.rows]
+    leaders, holders = _leaders(segments.anchors + mix(groups), segments.rows)
+    is_shared = holders[leaders] > 1
+    is_break = (holders < 2) | (np.diff(segments.rows, prepend=-1) > 0)
+    labels = np.where(is_shared, is_break.cumsum()[leaders], 0)
+
+    def stretches() -> tuple[np.ndarray, np.ndarray]:
+        is_apart = (labels[1:] != labels[:-1]) | (segments.rows[1:] != segments.rows[:-1])
+        firsts, _ = runs_between(is_apart, len(labels))
+        is_contested = labels[firsts] != 0
+        return firsts[is_contested], np.add.reduceat(segments.windows, firsts)[is_contested]
+
+    firsts, windows = stretches()
+    group_firsts, sizes = runs(groups)
+    numbers = np.arange(len(sizes)).repeat(sizes)
+    whole = np.diff(segments.starts[group_firsts], append=len(passages.data))
+    stays_whole = np.bincount(numbers[firsts], windows + width - 1, len(sizes)) > whole
+    labels = np.where(stays_whole[numbers], ~numbers, labels)
+    firsts, windows = stretches()
+    order = labels[firsts].argsort(kind="stable")
+    return labels[firsts[order]], segments.starts[firsts[order]], windows[order]
+
+
 def _gram_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """The hash of every substring of an anchor's length."""
     gram = 8 * max(1, width // 12)
     words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)) * MIXER
     words ^= words >> np.uint64(32)
-    hashes = np.zeros(len(data) - gram + 1, np.uint64)
-    for shift in range(0, gram, 8):
+    hashes = words[: len(data) - gram + 1] * MIXER
+    for shift in range(8, gram, 8):
         hashes += words[shift : shift + len(hashes)]
         hashes *= MIXER
     return hashes
@@ -154,39 +194,53 @@ def _segments(block: Block, width: int) -> _Segments:
         is_start[low + 1 : low + len(anchors)] |= anchors[1:] != anchors[:-1]
         found.append(anchors[is_start[low : low + len(anchors)].nonzero()[0]])
     starts = is_start[:count].nonzero()[0]
-    rows = block.row_at(starts)
+    rows = np.arange(len(block.rows)).repeat(np.diff(starts.searchsorted(block.offsets)))
     is_inside = starts + width <= block.offsets[rows + 1]
     columns = starts, np.diff(starts, append=count), np.concatenate(found), rows
     return _Segments(*(column[is_inside] for column in columns))
 
 
-def _count_anchors(rows: pa.Table, width: int) -> tuple[np.ndarray, Values]:
-    """A block's distinct anchors, with the place where each first is and how often it is held.
+def _leaders(anchors: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each segment the first with its anchor, and for those first ones how often it is held.
 
-    An anchor that only one document has counts once, however often it repeats there.
+    An anchor that only one row has counts once, however often it repeats there.
     """
-    segments = _segments(Block.of(rows), width)
-    order = segments.anchors.argsort()
-    firsts, sizes = runs(segments.anchors[order])
-    first, last = np.minimum.reduceat(order, firsts), np.maximum.reduceat(order, firsts)
-    holders = np.zeros(len(order), np.int64)
-    holders[first] = np.where(segments.rows[first] == segments.rows[last], 1, sizes)
+    order = anchors.argsort()
+    firsts, sizes = runs(anchors[order])
+    leaders, holders = np.arange(len(order)), np.ones(len(order), np.int64)
+    firsts, sizes = firsts[sizes > 1], sizes[sizes > 1]
+    repeated, bounds = order[ranges(firsts, sizes)], sizes.cumsum() - sizes
+    first, last = np.minimum.reduceat(repeated, bounds), np.maximum.reduceat(repeated, bounds)
+    leaders[repeated], holders[repeated] = first.repeat(sizes), 0
+    holders[first] = np.where(rows[first] == rows[last], 1, sizes)
+    return leaders, holders
+
+
+def _anchor(rows: pa.Table, width: int) -> _Anchored:
+    block = Block.of(rows)
+    segments = _segments(block, width)
+    return _Anchored(block, segments, *_leaders(segments.anchors, segments.rows))
+
+
+def _count_anchors(anchored: _Anchored) -> tuple[np.ndarray, Values]:
+    """A block's distinct anchors, with the place where each first is and how often it is held."""
+    block, segments, _, holders = anchored
     distinct = holders.nonzero()[0]
-    places = rows["block"][0].as_py() << 32 | distinct // _ANCHORS_PER_GROUP
+    places = block.rows["block"][0].as_py() << 32 | distinct // _ANCHORS_PER_GROUP
     return segments.anchors[distinct], {"holders": holders[distinct], "place": places}
 
 
-def _cut_passages(rows: pa.Table, anchors: np.ndarray, totals: Values, width: int) -> pa.Table:
+def _cut_passages(anchored: _Anchored, anchors: np.ndarray, totals: Values, width: int) -> pa.Table:
     """Join a block's neighboring segments of one group into passages."""
     by_anchor = ~(anchors >> np.uint64(1)).view(np.int64)
     group_of = np.where(totals["holders"] > _COMMON_HOLDERS, by_anchor, totals["place"])
     is_shared = totals["holders"] > 1
 
-    block = Block.of(rows)
-    segments = _segments(block, width)
-    found = pc.index_in(segments.anchors, pa.array(anchors[is_shared])).fill_null(-1).to_numpy()
-    starts, windows = segments.starts[found >= 0], segments.windows[found >= 0]
-    groups = group_of[is_shared][found[found >= 0]]
+    block, segments, leaders, holders = anchored
+    numbers = (holders > 0).cumsum()[leaders] - 1
+    shared = is_shared[numbers].nonzero()[0]
+    starts, windows = segments.starts[shared], segments.windows[shared]
+    groups = group_of[numbers[shared]]
     is_break = (groups[1:] != groups[:-1]) | (starts[1:] != (starts + windows)[:-1])
     firsts, _ = runs_between(is_break, len(starts))
     windows = np.add.reduceat(windows, firsts)
@@ -207,4 +261,4 @@ def _cut_passages(rows: pa.Table, anchors: np.ndarray, totals: Values, width: in
     )
     distinct = passages.group_by(["group", "data", "rank"], use_threads=False)
     listed = distinct.aggregate([("start", "list")]).rename_columns({"start_list": "starts"})
-    return listed.append_column("block", pa.repeat(rows["block"][0], len(listed)))
+    return listed.append_column("block", pa.repeat(block.rows["block"][0], len(listed)))

@@ -21,6 +21,7 @@ from tidemill.llm.passages import (
     MIN_WIDTH,
     Block,
     candidate_passages,
+    contested_stretches,
     has_common_anchor,
     regroup_by_cores,
 )
@@ -34,6 +35,7 @@ from tidemill.workers import prepare_workers
 MIN_BYTES = 50
 GROUP_BYTES = 1 << 16
 _SORT_BYTES = 1 << 20
+_LONG_GROUP_BYTES = 1 << 12
 
 _ORIGINALS = "block long, starts array<int>, skipped int, windows int"
 _ADDED = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
@@ -134,21 +136,27 @@ def _original_windows(passages: DataFrame, width: int, group_bytes: int) -> Data
     distinct = distinct.where(~has_common_anchor()).unionByName(store(pieces, "distinct-pieces"))
     size = F.sum(F.octet_length("data"))
     sizes = distinct.groupBy("group").agg(size.alias("size"))
-    crowded = store(sizes.where(F.col("size") > group_bytes).select("group"), "crowded-groups")
-    crowded = broadcast_if_small(crowded)
+    is_long = F.col("size") > min(_LONG_GROUP_BYTES, group_bytes)
+    long_groups = store(sizes.where(is_long), "long-groups")
+    fitting = broadcast_if_small(long_groups.where(F.col("size") <= group_bytes))
+    crowded = broadcast_if_small(long_groups.where(F.col("size") > group_bytes))
+
+    # A task takes as many steps as its longest group needs, so the few long ones are kept together.
+    short = distinct.join(broadcast_if_small(long_groups), "group", "left_anti")
+    short = short.withColumn("size", size.over(Window.partitionBy("group")))
+    long = distinct.join(fitting, "group").repartition("group")
+    originals = _sort_groups(long, width).unionByName(_sort_groups(short, width))
+    overflow = _single_windows(distinct.join(crowded, "group", "left_semi"), width)
+    return originals.unionByName(_all_windows(_first_of_pieces(overflow), width))
 
+
+def _sort_groups(passages: DataFrame, width: int) -> DataFrame:
+    """The original windows of passages that are partitioned by group and have its ``size``."""
     # Groups are sorted side by side, which works best when they are of similar size.
-    sortable = (
-        distinct.join(crowded, "group", "left_anti")
-        .withColumn("size", size.over(Window.partitionBy("group")))
-        .sortWithinPartitions("size", "group")
-    )
-    originals = sortable.mapInArrow(
+    return passages.sortWithinPartitions("size", "group").mapInArrow(
         lambda batches: (_find_originals(rows, width) for rows in _whole_groups(batches)),
         _ORIGINALS,
     )
-    overflow = _single_windows(distinct.join(crowded, "group", "left_semi"), width)
-    return originals.unionByName(_all_windows(_first_of_pieces(overflow), width))
 
 
 def _single_windows(passages: DataFrame, width: int) -> DataFrame:
@@ -190,23 +198,32 @@ def _find_originals(passages: pa.RecordBatch, width: int) -> pa.RecordBatch:
     )
 
 
+def _sorted_windows(passages: Block, width: int) -> np.ndarray:
+    """The starts of the windows that two passages may share, in the order of the suffix arrays."""
+    groups, starts, windows = contested_stretches(passages, width)
+    lengths = windows + width - 1
+    positions = arrays.ranges(starts, lengths)
+    group_firsts, _ = arrays.runs(groups)
+    suffixes = suffix_arrays(passages.data[positions], np.add.reduceat(lengths, group_firsts))
+    is_window = positions < (starts + windows).repeat(lengths)
+    return positions[suffixes[is_window[suffixes]]]
+
+
 def _original_runs(passages: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
-    """Build each group's suffix array, where equal windows are neighbors, and rank those."""
+    """Build each group's suffix arrays, where equal windows are neighbors, and rank those."""
     data, offsets = arrays.flat_bytes(passages["data"])
     lengths = np.diff(offsets)
-    group_firsts, _ = arrays.runs(passages["group"].to_numpy())
-    suffixes = suffix_arrays(data, np.add.reduceat(lengths, group_firsts))
+    suffixes = _sorted_windows(Block(passages, data, offsets), width)
 
     passage_at = np.arange(len(passages), dtype=np.int32).repeat(lengths)
-    suffixes = suffixes[suffixes + width <= offsets[1:][passage_at[suffixes]]]
     words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)).copy()
-    differs = np.zeros(len(suffixes) - 1, bool)
+    differs = np.zeros_like(suffixes[1:], bool)
     for shift in [*range(0, width - 8, 8), width - 8]:
         part = words[shift:][suffixes]
         differs |= part[1:] != part[:-1]
     firsts, sizes = arrays.runs_between(differs, len(suffixes))
     ranks = passages["rank"].to_numpy()[passage_at[suffixes]]
-    is_original = np.zeros(len(data), bool)
+    is_original = np.arange(width, len(data) + width) <= offsets[1:].repeat(lengths)
     is_original[suffixes] = ranks == np.minimum.reduceat(ranks, firsts).repeat(sizes)
 
     begins, windows = arrays.runs(is_original)
