@@ -42,6 +42,23 @@ def runs_between(is_break: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarr
     return edges[:-1], edges[1:] - edges[:-1]
 
 
+def sort_with_positions(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit keys in ascending order, and where each came from. Equal keys keep their order.
+
+    A position rides in its key's low bits, which is several times quicker than a stable argsort.
+    Keys that leave no room for it are replaced by their ranks first.
+    """
+    bits = len(keys).bit_length()
+    if keys.view(np.uint64).max(initial=0) >> (63 - bits):
+        distinct, ranks = np.unique(keys, return_inverse=True)
+        ranks, positions = sort_with_positions(ranks)
+        return distinct[ranks], positions
+    packed = keys << bits
+    packed |= np.arange(len(keys))
+    packed.sort()
+    return packed >> bits, packed & ((1 << bits) - 1)
+
+
 def flat_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries end to end, and their offsets. Null is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

@@ -5,8 +5,10 @@ Training Data" (2010). The vocabulary and the n-gram counts cover all documents
 the cluster: one exchange gives each block the ids of its tokens, and a second their n-gram counts.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +63,31 @@ class NgramSettings:
             raise ValueError("min_count must be at least 1, and prior must be positive")
 
 
+class _Tokens(NamedTuple):
+    """A block's distinct tokens, and for each of its tokens the number of the distinct one."""
+
+    rows: pa.Table
+    distinct: np.ndarray
+    numbers: np.ndarray
+
+
+class _Occurrences(NamedTuple):
+    """The distinct n-grams of one order, their counts, and where each ends, n-gram by n-gram."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    positions: np.ndarray
+
+
+class _Grams(NamedTuple):
+    """Where a block's rows begin, which tokens are the target's, and its n-grams from 1 up."""
+
+    rows: pa.Table
+    offsets: np.ndarray
+    is_target: np.ndarray
+    orders: list[_Occurrences]
+
+
 def cross_entropy_difference(
     docs: DataFrame,
     is_target: Column,
@@ -98,9 +125,10 @@ def cross_entropy_difference(
     reducers = {"target": np.add, "background": np.add}
     scores = Totals(blocks, reducers, byte_planes=True, fan_out=fan_out).exchange(
         store(_encode(rows, vocabulary, outcomes, blocks, fan_out), "token-ids"),
-        partial(_count_grams, order=settings.order, outcomes=outcomes),
-        partial(_score, settings=settings, outcomes=outcomes),
+        _count_grams,
+        partial(_score, prior=settings.prior, outcomes=outcomes),
         T.StructType([rows.schema["id"], *T.StructType.fromDDL(_SCORES)]),
+        partial(_sort_grams, order=settings.order, outcomes=outcomes),
     )
     return scores.withColumnRenamed("id", id_column)
 
@@ -132,6 +160,8 @@ def _encode(
 
     The vocabulary's entries are dealt over the blocks as rows of one token. Every other row offers
     the unknown id, which is lower than any word's, so a token's id is the greatest on offer.
+
+    A row's ids are one binary value, which Spark copies whole. An array is converted id by id.
     """
     text = F.col("text")
     tokens = _token_hashes(text).alias("tokens")
@@ -139,48 +169,62 @@ def _encode(
     entries = vocabulary.select(
         block_of(blocks, "token"), F.array("token").alias("tokens"), "token_id"
     )
-    id_type, dtype = (T.IntegerType(), np.int32) if outcomes < 2**31 else (T.LongType(), np.int64)
     return Totals(blocks, {"token_id": np.maximum}, byte_planes=True, fan_out=fan_out).exchange(
         texts.unionByName(entries, allowMissingColumns=True),
         _offer_ids,
-        partial(_take_ids, dtype=dtype),
-        T.StructType([*texts.drop("tokens").schema, T.StructField("ids", T.ArrayType(id_type))]),
+        partial(_take_ids, dtype=_id_type(outcomes)),
+        T.StructType([*texts.drop("tokens").schema, T.StructField("ids", T.BinaryType())]),
+        _number_tokens,
     )
 
 
-def _offer_ids(rows: pa.Table) -> tuple[np.ndarray, Values]:
+def _id_type(outcomes: int) -> type:
+    return np.int32 if outcomes < 2**31 else np.int64
+
+
+def _number_tokens(rows: pa.Table) -> _Tokens:
+    encoded = pc.dictionary_encode(gather(rows, "tokens"))
+    distinct, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return _Tokens(rows, distinct, ranks.astype(np.int32).take(encoded.indices.to_numpy()))
+
+
+def _offer_ids(tokens: _Tokens) -> tuple[np.ndarray, Values]:
     """A block's distinct tokens in ascending order, with the ids that it has entries for."""
-    distinct = np.sort(pc.unique(pc.list_flatten(rows["tokens"])).to_numpy())
-    entries = rows.filter(rows["token_id"].is_valid())
-    ids = np.full(len(distinct), _UNKNOWN, np.int64)
-    ids[distinct.searchsorted(gather(entries, "tokens"))] = entries["token_id"].to_numpy()
-    return distinct, {"token_id": ids}
+    offered = tokens.rows["token_id"]
+    starts = arrays.offsets_of(lengths_of(tokens.rows, "tokens"))[:-1]
+    ids = np.full(len(tokens.distinct), _UNKNOWN, np.int64)
+    ids[tokens.numbers[starts[offered.is_valid().to_numpy()]]] = offered.drop_null().to_numpy()
+    return tokens.distinct, {"token_id": ids}
 
 
-def _take_ids(rows: pa.Table, distinct: np.ndarray, totals: Values, dtype: type) -> pa.Table:
-    texts = rows.filter(rows["token_id"].is_null())
-    numbers = pc.index_in(gather(texts, "tokens"), pa.array(distinct)).to_numpy()
-    ends = arrays.offsets_of(lengths_of(texts, "tokens"))
-    ids = np.insert(totals["token_id"].astype(dtype)[numbers], ends[1:], _END)
-    ids = arrays.lists(ids, ends + np.arange(len(ends)))
-    return texts.select(["block", "id", "is_target"]).append_column("ids", ids)
+def _take_ids(tokens: _Tokens, distinct: np.ndarray, totals: Values, dtype: type) -> pa.Table:
+    rows = tokens.rows
+    is_text, lengths = rows["token_id"].is_null().to_numpy(), lengths_of(rows, "tokens")
+    numbers = tokens.numbers[is_text.repeat(lengths)]
+    ends = arrays.offsets_of(lengths[is_text])
+    ids = np.insert(totals["token_id"].astype(dtype).take(numbers), ends[1:], _END)
+    ids = arrays.binaries(ids, ends + np.arange(len(ends)))
+    return rows.select(["block", "id", "is_target"]).filter(is_text).append_column("ids", ids)
 
 
-def _grams(rows: pa.Table, order: int, outcomes: int) -> np.ndarray:
-    """For each n up to ``order``, the key of the n-gram that ends at each token.
+def _sort_grams(rows: pa.Table, order: int, outcomes: int) -> _Grams:
+    """For each n up to ``order``, sort the keys of the n-grams that end at the block's tokens.
 
-    The empty 0-gram counts the tokens. Before its start, a document is taken to have end tokens.
+    Before its start, a document is taken to have end tokens.
     """
-    ids = gather(rows, "ids")
-    starts = arrays.offsets_of(lengths_of(rows, "ids"))[:-1]
-    grams = np.zeros((order + 1, len(ids)), np.int64)
-    padding = np.zeros(1, np.int64)
+    data, offsets = arrays.flat_bytes(rows["ids"])
+    ids = data.view(_id_type(outcomes))
+    offsets //= ids.itemsize
+    keys, padding, orders = np.zeros(len(ids), np.int64), np.zeros(1, np.int64), []
     for n in range(1, order + 1):
-        grams[n, 1:] = grams[n - 1, :-1]
-        grams[n, starts] = padding
-        grams[n] = _extend(grams[n], ids, n, outcomes.bit_length())
+        histories = np.roll(keys, 1)
+        histories[offsets[:-1]] = padding
+        keys = _extend(histories, ids, n, outcomes.bit_length())
         padding = _extend(padding, _END, n, outcomes.bit_length())
-    return grams
+        ordered, positions = arrays.sort_with_positions(keys)
+        firsts, counts = arrays.runs(ordered)
+        orders.append(_Occurrences(ordered[firsts], counts, positions))
+    return _Grams(rows, offsets, rows["is_target"].to_numpy().repeat(np.diff(offsets)), orders)
 
 
 def _extend(histories: np.ndarray, ids: np.ndarray | int, n: int, id_bits: int) -> np.ndarray:
@@ -195,37 +239,30 @@ def _extend(histories: np.ndarray, ids: np.ndarray | int, n: int, id_bits: int)
     return ~(hashes >> np.uint64(1)).view(np.int64)
 
 
-def _is_target_token(rows: pa.Table) -> np.ndarray:
-    return rows["is_target"].to_numpy().repeat(lengths_of(rows, "ids"))
+def _count_grams(grams: _Grams) -> tuple[np.ndarray, Values]:
+    """A block's distinct n-grams, order by order, with its counts for both models.
 
-
-def _count_grams(rows: pa.Table, order: int, outcomes: int) -> tuple[np.ndarray, Values]:
-    """A block's distinct n-grams in ascending order, with its counts for both models."""
-    grams = _grams(rows, order, outcomes)
-    distinct, background = np.unique(grams, return_counts=True)
-    in_target, counts = np.unique(grams[:, _is_target_token(rows)], return_counts=True)
-    target = np.zeros(len(distinct), np.int64)
-    target[distinct.searchsorted(in_target)] = counts
+    The empty 0-gram comes first, and counts the tokens.
+    """
+    parts = [([0], [np.count_nonzero(grams.is_target)], [len(grams.is_target)])]
+    for keys, counts, positions in grams.orders:
+        in_target = arrays.offsets_of(grams.is_target[positions])[arrays.offsets_of(counts)]
+        parts.append((keys, np.diff(in_target), counts))
+    distinct, target, background = map(np.concatenate, zip(*parts))
     return distinct, {"target": target, "background": background}
 
 
 def _score(
-    rows: pa.Table, distinct: np.ndarray, totals: Values, settings: NgramSettings, outcomes: int
+    grams: _Grams, distinct: np.ndarray, totals: Values, prior: float, outcomes: int
 ) -> pa.Table:
-    grams = _grams(rows, settings.order, outcomes)
-    numbers = pc.index_in(grams.ravel(), pa.array(distinct)).to_numpy().reshape(grams.shape)
-    target, background = totals["target"], totals["background"]
-    lengths = lengths_of(rows, "ids").astype(np.int64)
-    offsets = arrays.offsets_of(lengths)
-    own = _counts_within_rows(numbers, lengths)
-    target_losses = _token_losses(
-        target[numbers] - own * _is_target_token(rows), offsets, outcomes, settings.prior
-    )
-    empty_gram = numbers[0, 0]
-    scale = target[empty_gram] / background[empty_gram]
-    background_losses = _token_losses(
-        (background[numbers] - own) * scale, offsets, outcomes, settings.prior
-    )
+    rows, offsets, lengths = grams.rows, grams.offsets, np.diff(grams.offsets)
+    scale = totals["target"][0] / totals["background"][0]
+    target, background = [], []
+    for numbers, own in _numbered_grams(grams):
+        target.append(totals["target"].take(numbers) - own * grams.is_target)
+        background.append((totals["background"].take(numbers) - own) * scale)
+    target_losses = _token_losses(target, offsets, outcomes, prior)
+    background_losses = _token_losses(background, offsets, outcomes, prior)
     target_bits = np.add.reduceat(target_losses, offsets[:-1]) / lengths
     background_bits = np.add.reduceat(background_losses, offsets[:-1]) / lengths
     differences = (target_losses - background_losses).astype(np.float32)
@@ -241,25 +278,30 @@ def _score(
     )
 
 
-def _counts_within_rows(numbers: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """For each numbered n-gram, how often it occurs in the same row."""
-    owners = np.arange(len(lengths)).repeat(lengths) << 32
-    counts = np.empty(numbers.shape, np.int32)
-    for of_order, found in zip(numbers, counts):
-        order = (keys := owners | of_order).argsort()
-        _, sizes = arrays.runs(keys[order])
-        found[order] = sizes.repeat(sizes)
-    return counts
+def _numbered_grams(grams: _Grams) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each n from 0: the number of the n-gram at each token, and its count in the same row."""
+    lengths = np.diff(grams.offsets).astype(np.int32)
+    yield np.zeros(1, np.int32), lengths.repeat(lengths)
+    owners, first = np.arange(len(lengths), dtype=np.int32).repeat(lengths), 1
+    for keys, counts, positions in grams.orders:
+        ordered = np.arange(first, first + len(keys), dtype=np.int32).repeat(counts)
+        holders = owners[positions]
+        is_break = (ordered[1:] != ordered[:-1]) | (holders[1:] != holders[:-1])
+        _, sizes = arrays.runs_between(is_break, len(positions))
+        numbers, own = np.empty_like(owners), np.empty_like(owners)
+        numbers[positions], own[positions] = ordered, sizes.astype(np.int32).repeat(sizes)
+        yield numbers, own
+        first += len(keys)
 
 
 def _token_losses(
-    counts: np.ndarray, offsets: np.ndarray, outcomes: int, prior: float
+    counts: list[np.ndarray], offsets: np.ndarray, outcomes: int, prior: float
 ) -> np.ndarray:
     """The bits that each token costs, given the count of each order's n-gram that ends there."""
     probability = (counts[1] + 1) / (counts[0] + outcomes)
     for n in range(2, len(counts)):
         history = np.roll(counts[n - 1], 1)
         # As many documents begin as end.
-        history[offsets[:-1]] = counts[1, offsets[1:] - 1]
+        history[offsets[:-1]] = counts[1][offsets[1:] - 1]
         probability = (counts[n] + prior * probability) / (history + prior)
     return -np.log2(probability)
