@@ -83,6 +83,12 @@ def physical_plan(rows: DataFrame):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def is_cache_filled(rows: DataFrame):
+    """Whether all partitions of cached rows have been computed."""
+    entry = rows._jdf.sparkSession().sharedState().cacheManager().lookupCachedData(rows._jdf)
+    return entry.get().cachedRepresentation().cacheBuilder().isCachedColumnBuffersLoaded()
+
+
 def data_files(table, day="*"):
     return sorted(Path(table.location.path).glob(f"dt={day}/**/*.parquet"))
 

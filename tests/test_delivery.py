@@ -5,11 +5,24 @@ from datetime import timedelta
 import pytest
 
 from tests.streams import Stream
-from tests.support import NOON, NOW, anomaly, at, feed, log_event, values
+from tests.support import (
+    NOON,
+    NOW,
+    anomalies_of,
+    anomaly,
+    at,
+    feed,
+    is_cache_filled,
+    log_event,
+    stopped_at,
+    values,
+)
+from tidemill.jobs import delivery
 from tidemill.jobs.delivery import Destination, Dispatcher
 from tidemill.jobs.detection import detect_and_alert
-from tidemill.operators.alerts import parse_alerts
+from tidemill.operators.alerts import parse_alerts, severe_anomalies
 from tidemill.schemas import ANOMALIES, PAYMENT
+from tidemill.sources.batches import BatchLog
 from tidemill.sources.tables import Table
 from tidemill.streaming.anomalies import start_alert_delivery
 
@@ -72,6 +85,62 @@ def test_a_pager_gets_the_strongest_anomaly_of_each_alert_across_batches(warehou
     assert pager.received == ["first", "stronger tie", "last"]
 
 
+def test_a_batch_is_read_before_the_destinations_share_it(spark, warehouse, monkeypatch):
+    rows, filled = anomalies_of(spark, [anomaly(NOON)]), []
+    monkeypatch.setattr(
+        delivery, "run_together", lambda *_: filled.append(is_cache_filled(severe_anomalies(rows)))
+    )
+    Dispatcher(warehouse, [Destination("all", Inbox())]).dispatch(rows, "batch")
+    assert filled == [True]
+
+
+@pytest.mark.parametrize(("pause", "count"), [(None, 4), (PAUSE, 3)])
+def test_only_a_second_offer_reads_the_outbox_and_it_equals_the_first(
+    spark, warehouse, pause, count
+):
+    offers, from_outbox = [], []
+
+    def refuse(messages, _delivery_id):
+        offers.append(values(parse_alerts(messages), "body", "severity", "event_type"))
+        from_outbox.append(any("/outbox_desk/" in file for file in messages.inputFiles()))
+        raise ConnectionError("down on purpose")
+
+    rows = [
+        *[anomaly(NOON)] * 2,
+        anomaly(at(microseconds=1), "", description="", raw_value=-0.0, threshold=float("nan")),
+        anomaly(at(days=-400), severity="CRITICAL", description="zu heiß\n🔥", region="東"),
+        anomaly(NOON, severity=None),
+    ]
+    dispatcher = Dispatcher(warehouse, [Destination("desk", refuse, {}, pause, await_ties=False)])
+    dispatcher.dispatch(anomalies_of(spark, []), "empty")
+    dispatcher.dispatch(anomalies_of(spark, rows), "odd")
+    dispatcher.flush()
+    assert from_outbox == [False, True]
+    assert len(offers[0]) == count and offers[0] == offers[1]
+
+
+def test_a_throttled_delivery_comes_in_no_more_parts_than_its_batch(spark, warehouse):
+    parts = []
+
+    def note_parts(messages, _delivery_id):
+        parts.append(messages.rdd.getNumPartitions())
+
+    rows = anomalies_of(spark, [anomaly(at(seconds=number), f"d{number}") for number in range(20)])
+    dispatcher = Dispatcher(warehouse, [Destination("pager", note_parts, pause=PAUSE)])
+    dispatcher.dispatch(rows.coalesce(1), "batch")
+    assert parts == [1]
+
+
+def test_a_repeated_batch_delivers_what_its_first_try_stored(spark, warehouse):
+    inbox = Inbox()
+    dispatcher = Dispatcher(warehouse, [Destination("all", inbox)])
+    with stopped_at(BatchLog, "finish"):
+        dispatcher.dispatch(anomalies_of(spark, [anomaly(NOON, description="stored")]), "batch")
+    for _ in range(2):
+        dispatcher.dispatch(anomalies_of(spark, [anomaly(NOON, description="other")]), "batch")
+    assert inbox.received == ["stored"]
+
+
 def test_detection_alerts_a_sink_of_the_caller_s(spark, warehouse):
     inbox = Inbox()
     detect_and_alert(feed(spark, [log_event(level="ERROR")]), warehouse, "batch", NOW, sink=inbox)

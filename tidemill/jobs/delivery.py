@@ -19,7 +19,7 @@ from tidemill.jobs.concurrency import run_together
 from tidemill.operators.alerts import ROUTING_ATTRIBUTES, alert_messages, severe_anomalies
 from tidemill.operators.throttle import anomalies_that_alert, strongest_per_moment
 from tidemill.schemas import ANOMALIES, ByValue
-from tidemill.scratch import cached
+from tidemill.scratch import cached, fill_cache
 from tidemill.sources.slices import reach_of
 from tidemill.sources.warehouse import Warehouse
 
@@ -85,6 +85,7 @@ class Dispatcher:
     def dispatch(self, anomalies: DataFrame, batch_id: str) -> None:
         """Deliver a batch, once per id, after whatever is still waiting from earlier ones."""
         with cached(severe_anomalies(anomalies)) as severe:
+            fill_cache(severe)
             actions = [partial(outbox.dispatch, severe, batch_id) for outbox in self._outboxes]
             run_together(self._spark, actions)
 
@@ -121,23 +122,27 @@ class _Outbox:
             severe = severe.where(F.col(name).isin(values))
         self._announce(batch_id)
         if self._destination.pause is None:
-            self._sent.append(severe, batch_id, rebalance=True)
+            self._store_and_deliver(severe, batch_id)
         else:
             self._throttle(severe.union(self._held.read()), batch_id, self._destination.await_ties)
-        self.deliver()
 
     def flush(self) -> None:
         if self._held.partitions():
             self._announce(batch_id := f"released-{uuid.uuid4().hex}")
             self._throttle(self._held.read(), batch_id, await_ties=False)
-        self.deliver()
+        else:
+            self.deliver()
+
+    def deliver(self, at_hand: Mapping[str, DataFrame] | None = None) -> None:
+        """Offer the pending deliveries in order, up to the first that is refused.
 
-    def deliver(self) -> None:
-        """Offer the pending deliveries in order, up to the first that is refused."""
-        batches = self._sent.committer.batches
+        Their anomalies are read from the outbox, unless they are ``at_hand`` under the batch's id.
+        """
+        batches, at_hand = self._sent.committer.batches, at_hand or {}
         for batch_id in filter(batches.is_finished, self._pending.names()):
             if batches.folders_of(batch_id):
-                messages = alert_messages(self._sent.read_batch(batch_id))
+                rows = at_hand[batch_id] if batch_id in at_hand else self._sent.read_batch(batch_id)
+                messages = alert_messages(rows)
                 try:
                     self._destination.send(messages, batch_id)
                 except Exception as error:
@@ -149,6 +154,13 @@ class _Outbox:
         if not (self._delivered / f"{batch_id}.delivered").exists():
             (self._pending / batch_id).touch()
 
+    def _store_and_deliver(self, alerting: DataFrame, batch_id: str) -> None:
+        """Store cached anomalies and offer them. A repeated batch offers what it stored before."""
+        self._sent.prepare()
+        is_repeated = self._sent.committer.batches.is_finished(batch_id)
+        self._sent.append(alerting, batch_id, rebalance=True)
+        self.deliver(None if is_repeated else {batch_id: alerting})
+
     def _throttle(self, severe: DataFrame, batch_id: str, await_ties: bool) -> None:
         pause, moment = self._destination.pause, F.unix_micros("timestamp")
         with cached(strongest_per_moment(severe)) as moments:
@@ -157,6 +169,8 @@ class _Outbox:
             ready = moments.where(~is_held)
             sent = self._sent.read_around(reach_of(ready, "timestamp", pause), batch_id)
             with cached(anomalies_that_alert(ready, sent, pause)) as alerting:
-                self._sent.append(alerting, batch_id, rebalance=True)
+                # As many parts as the batch came in, not a tiny one per shuffle partition.
+                parts = max(1, severe.rdd.getNumPartitions())
+                self._store_and_deliver(alerting.coalesce(parts), batch_id)
             # What is held changes last, so that a second try starts from the same rows.
             self._held.revise(self._held.partitions(), lambda _: moments.where(is_held), batch_id)

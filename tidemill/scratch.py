@@ -46,6 +46,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def fill_cache(rows: DataFrame) -> None:
+    """Compute :func:`cached` rows now, ahead of actions that will use them side by side.
+
+    Executors don't wait for one another's unfinished blocks, so each action would compute its own.
+    """
+    rows.select().write.format("noop").save(mode="append")
+
+
 class Scratch:
     """A new, uniquely named folder. Only what lies inside one is ever deleted by the library."""
 
