@@ -13,6 +13,7 @@ from tests.support import (
     envelope,
     feed,
     frame,
+    is_cache_filled,
     log_event,
     payment_event,
     records,
@@ -20,7 +21,8 @@ from tests.support import (
     values,
 )
 from tidemill.jobs.chain import process_feed
-from tidemill.jobs.ingest import ingest, merge_backlog
+from tidemill.jobs.concurrency import run_together
+from tidemill.jobs.ingest import ingest, merge_backlog, store_all
 from tidemill.jobs.migration import rebuild_facts
 from tidemill.operators.triage import triage
 from tidemill.operators.validate import revalidate
@@ -155,6 +157,31 @@ def test_a_backlog_adds_only_unknown_and_unrecognizable_messages(spark, warehous
     assert warehouse.audit.read().count() == 6
 
 
+def test_a_batch_is_decoded_before_its_outputs_share_it(spark, warehouse, monkeypatch):
+    triaged, filled = triage(feed(spark, [sensor_event()]), NOW), []
+
+    def note_and_run(session, writes):
+        filled.append(is_cache_filled(triaged))
+        run_together(session, writes)
+
+    monkeypatch.setattr("tidemill.jobs.ingest.run_together", note_and_run)
+    store_all(triaged, warehouse, "batch")
+    assert filled and all(filled)
+
+
+def test_repeated_null_and_empty_batches_reach_all_their_outputs(spark, warehouse):
+    events = [sensor_event(), sensor_event(humidity_pct=101), sensor_event(battery_pct=64.5)]
+    batches = {
+        "empty": [],
+        "unaudited": [{"message_id": None, "data": None}, {"message_id": "", "data": ""}] * 2,
+        "repeated": [envelope(event, message_id="same") for event in events] * 2,
+    }
+    for batch_id, envelopes in batches.items():
+        ingest(feed(spark, envelopes), warehouse, batch_id, NOW)
+    outputs = warehouse.audit, warehouse.facts, warehouse.quarantine, warehouse.dead_letters
+    assert [output.read().count() for output in outputs] == [6, 2, 2, 4]
+
+
 def test_facts_rebuilt_from_the_audit_log_equal_the_ingested_ones(messages, warehouse):
     ingest(messages, warehouse, "batch", NOW)
     ingested = records(warehouse.facts.read())

@@ -43,13 +43,15 @@ def store_all(triaged: DataFrame, warehouse: Warehouse, batch_id: str) -> None:
     Each output remembers the batch by itself, so a run that stops between two can be repeated.
     Messages read from envelope files also leave their corrupt lines and a tally per file.
     """
-    writes = [partial(store_audit, triaged), partial(store_facts, triaged)]
+    writes = [partial(store_facts, triaged)]
     if "corrupt_line" in triaged.columns:
         writes.append(partial(_store_file_accounts, triaged))
         writes.append(partial(store_dead_letters, triaged.where(F.isnull("corrupt_line"))))
     else:
         writes.append(partial(store_dead_letters, triaged))
     with cached(triaged):
+        # One write fills the cache first. Started together, each could decode the batch for itself.
+        store_audit(triaged, warehouse, batch_id)
         run_together(triaged.sparkSession, [partial(w, warehouse, batch_id) for w in writes])
 
 
