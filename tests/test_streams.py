@@ -21,15 +21,20 @@ from tests.support import (
     at,
     data_files,
     envelope,
+    is_cache_filled,
     log,
     log_event,
     payment,
     reading,
     records,
+    rollup,
+    rollups_of,
     sensor_event,
     unreadable,
     values,
 )
+from tidemill.jobs.concurrency import meanwhile
+from tidemill.operators.rollups import merge_partials
 from tidemill.plans import inputs, streams_sql
 from tidemill.schemas import ANOMALIES, ENVELOPE, FACTS
 from tidemill.sources.envelopes import stream_envelopes
@@ -146,6 +151,59 @@ def test_a_row_a_month_ahead_on_both_clocks_costs_a_backlog_nothing(stream, ware
     assert counts == [(at(days=-9), 1), (NOON, 3), (at(days=30), 1)]
 
 
+def test_only_windows_in_stored_slices_are_merged_and_before_both_writes(stream, monkeypatch):
+    merges, seen = [], []
+
+    def note_merge(*arguments):
+        merges.append(merge_partials(*arguments))
+        return merges[-1]
+
+    def note_and_start(session, upsert):
+        seen.append((is_cache_filled(merges[-1]), values(merges[-1], "window_start", "events")))
+        return meanwhile(session, upsert)
+
+    rows = stream(partial(start_rollups, as_of=NOW), FACTS.name, FACTS.schema)
+    rows.deliver([reading(NOON)])
+    monkeypatch.setattr("tidemill.streaming.rollups.merge_partials", note_merge)
+    monkeypatch.setattr("tidemill.streaming.rollups.meanwhile", note_and_start)
+    rows.deliver([reading(at(minutes=minute)) for minute in (-1, 0, 2, 3, 1440)])
+    assert seen == [(True, [(NOON, 2), (at(minutes=2), 1)])]
+
+
+def test_rollups_match_null_keys_and_replace_only_the_touched_rows(spark, stream, warehouse):
+    before, after, ancient = at(hours=-1), at(hours=1), at(days=-25_000)
+    loaded = [rollup(before, entity, region=None, event_count=9) for entity in (None, "other")]
+    warehouse.rollups.append(rollups_of(spark, loaded * 2), "history")
+
+    def unnamed(*times):
+        return [reading(time, None, region=None) for time in times]
+
+    rows = stream(partial(start_rollups, as_of=NOON), FACTS.name, FACTS.schema)
+    rows.deliver([*unnamed(NOON, NOON, ancient), reading(NOON, "", region=None)])
+    rows.job = partial(start_rollups, as_of=NOW)
+    rows.deliver([])
+    rows.deliver(unnamed(ancient, before, NOON, after, after))
+
+    rollups = warehouse.rollups.read()
+    assert values(rollups, "window_start", "entity_id", "event_count", "computed_at") == [
+        (ancient, None, 2, NOW),
+        (before, None, 1, NOW),
+        *[(before, "other", 9, before)] * 2,
+        (NOON, None, 3, NOW),
+        (NOON, "", 1, NOON),
+        (after, None, 2, NOW),
+    ]
+
+
+def test_new_windows_between_many_stored_slices_are_counted_once(stream, warehouse):
+    times = [at(minutes=3 * number) for number in range(80)]
+    rows = stream(partial(start_rollups, as_of=NOW), FACTS.name, FACTS.schema)
+    rows.deliver(map(reading, times[::2]))
+    rows.deliver(map(reading, times))
+    counts = values(warehouse.rollups.read(), "window_start", "event_count")
+    assert counts == list(zip(times, [2, 1] * 40))
+
+
 @pytest.mark.parametrize(
     ("job", "source", "name", "delivery", "sql"),
     [

stream_minute_rollups: merge only the windows that may be stored

Symptom: Every window of a batch was aggregated and cached a second time, even where nothing was stored to merge it with.
Evidence: On 2 million facts the query had 43 stages, shuffled 250 MB and read 4.32 million rows from caches. Three batches launched eight stages to fill the cache of merged totals.
Fix: Merge and join only the windows in stored slices, and merge them once, before both tables are written. The others go straight to the writers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1106 -> 1242 s, shuffle 2.18 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 19.60 -> 12.55 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 3364 -> 3312 s, shuffle 11.07 -> 9.21 GB, spill 10.43 -> 10.09 GB, read 105.86 -> 66.59 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 919 -> 1107 MB; with hot keys, at 1 GB of input CPU 797 -> 1113 s, shuffle 2.00 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 17.77 -> 11.40 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -5,9 +5,11 @@ length follows the volume: a quiet day is a single slice, and a busy one has up
 Lengths are chosen anew whenever rows are rewritten, so slices of one day may overlap.
 """
 
+from __future__ import annotations
+
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 from itertools import chain, pairwise
@@ -45,6 +47,17 @@ class Reach:
         position = bisect_left(minutes, first, key=lambda minute: minute % MINUTES_PER_DAY)
         return position < len(minutes) and minutes[position] % MINUTES_PER_DAY < end
 
+    def within(self, partitions: Iterable[str]) -> Reach:
+        """Only the minutes that lie in some days or slices. Their rows are not counted."""
+        covered = defaultdict(set)
+        for day, first, end in map(span_of, filter(self.touches, partitions)):
+            covered[day].update(range(first, end))
+        minutes = {
+            day: [minute for minute in self.minutes[day] if minute % MINUTES_PER_DAY in of_day]
+            for day, of_day in covered.items()
+        }
+        return Reach(minutes)
+
     def may_hold(self, time: str) -> Column:
         """A filter that file statistics can answer: all the minutes, and the shorter gaps."""
         minutes = sorted(chain.from_iterable(self.minutes.values()))

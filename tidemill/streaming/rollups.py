@@ -21,8 +21,8 @@ from tidemill.operators.rollups import (
 from tidemill.operators.triage import fact_rows, triage
 from tidemill.rules import STANDARD_CHECKS, Checks
 from tidemill.schemas import ByDay, TableSpec
-from tidemill.scratch import cached
-from tidemill.sources.slices import reach_of
+from tidemill.scratch import cached, fill_cache
+from tidemill.sources.slices import Reach, reach_of
 from tidemill.sources.warehouse import Warehouse
 from tidemill.streaming.progress import Progress, start_batches
 
@@ -46,7 +46,8 @@ def start_rollups(
     decided from the fact alone, so neither the order of arrival nor a wrong clock loses any other.
 
     There is no watermark and no state on the executors. Each window's unrounded totals are kept in
-    :data:`ROLLUP_PARTIALS`, and a batch reads only the slices that it has facts for.
+    :data:`ROLLUP_PARTIALS`, and a batch reads only the slices that it has facts for. Its windows
+    outside the stored slices have nothing to correct, and are written without a merge or a join.
     """
     partials = warehouse.table(ROLLUP_PARTIALS)
     partials.prepare()
@@ -56,15 +57,21 @@ def start_rollups(
         with cached(partial_minutes(inputs, F.lit(True).alias("is_touched"))) as added:
             if not (reach := reach_of(added, "window_start")):
                 return
+            warehouse.rollups.prepare()
             slices = partials.partitions_in(reach)
-            both = partials.read(slices).unionByName(added, allowMissingColumns=True)
+            overlap = reach.within([*slices, *warehouse.rollups.partitions_in(reach)])
+            revisited, opened = _split_windows(added, reach, overlap)
+            both = partials.read(slices).unionByName(revisited, allowMissingColumns=True)
             with cached(merge_partials(both, F.max("is_touched").alias("is_touched"))) as merged:
-                fresh = finish_minutes(merged.where("is_touched"), instant(as_utc(as_of)))
-                correct = partial(_with_corrections, fresh=fresh)
+                if overlap:
+                    fill_cache(merged)
+                finish = partial(finish_minutes, computed_at=instant(as_utc(as_of)))
+                fresh, totals = finish(merged.where("is_touched")), merged.unionByName(opened)
+                correct = partial(_with_corrections, fresh=fresh, opened=finish(opened))
                 upsert = partial(warehouse.rollups.revise_around, reach, correct, batch_id)
                 # The totals change last: until then, a second try computes the same rows.
                 with meanwhile(inputs.sparkSession, upsert) as upserted:
-                    partials.revise(slices, lambda _: merged, batch_id, reach, after=upserted)
+                    partials.revise(slices, lambda _: totals, batch_id, reach, after=upserted)
 
     is_on_time = elapsed_micros("window_start", "ingested_at") < micros(MINUTE + lateness)
     on_time = rollup_inputs(facts).where(is_on_time).select(*ROLLUP_KEY, "failed", *SUMMED)
@@ -84,7 +91,15 @@ def start_feed_rollups(
     return start_rollups(facts, warehouse, progress, as_of, lateness)
 
 
-def _with_corrections(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+def _split_windows(added: DataFrame, reach: Reach, overlap: Reach) -> tuple[DataFrame, DataFrame]:
+    """The windows that may be stored already, and the rest. A side without minutes is not read."""
+    is_all_stored = overlap.minutes == reach.minutes
+    may_be_stored = F.lit(True) if is_all_stored else overlap.may_hold("window_start")
+    return added.where(may_be_stored), added.where(~may_be_stored)
+
+
+def _with_corrections(stored: DataFrame, fresh: DataFrame, opened: DataFrame) -> DataFrame:
+    """Put ``fresh`` rows in place of their keys' stored ones; add ``opened``, which have none."""
     key = F.struct(*ROLLUP_KEY).alias("key")
     others = stored.select("*", key).join(fresh.select(key), "key", "left_anti")
-    return others.drop("key").unionByName(fresh)
+    return others.drop("key").unionByName(fresh).unionByName(opened)
